@@ -49,7 +49,7 @@ def segment_guests(guests: DataFrame, folder: str, *, segments: int = 6, seed: i
     with storage.cached(_placed(tally(guests, *HABITS).sortWithinPartitions(*HABITS))) as habits:
         if habits.isEmpty():
             return guests.selectExpr("reviewer_id", "0 AS segment", "'' AS description", *HABITS)
-        estimator = KMeans(k=segments, seed=seed, weightCol="copies", predictionCol="cluster", tol=0.01)
+        estimator = KMeans(k=segments, seed=seed, weightCol="copies", predictionCol="cluster", tol=0.01, solver="row")
         estimator.fit(habits).write().overwrite().save(f"{folder}/centres")
         model = KMeansModel.load(f"{folder}/centres")
         profiles = storage.stored(_profiles(model.transform(habits)), f"{folder}/profiles")

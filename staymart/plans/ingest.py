@@ -1,7 +1,7 @@
 """Loading delivered CSV files into the published tables, incrementally.
 
 A ledger beside the tables records which delivery of each file was loaded. A run redoes exactly the
-partitions that have a current file which the ledger does not know, and records them only once they are
+partitions that have a file whose current delivery is another one, and records them only once they are
 written. That one rule covers a first load, new and repeated deliveries, and a restart after a crash.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staymart.cleaning.tables import clean
-from staymart.functions.expressions import literals
+from staymart.functions.expressions import literals, named
 from staymart.schemas import DATASETS, SNAPSHOT, Dataset
 from staymart.session import side_by_side
 from staymart.sources import csv_files, csv_repair, storage, tables
@@ -99,7 +99,8 @@ def started_run(
     book = ledger(spark, warehouse)
     wanted = f"{delivered.IS_DATA_FILE} AND dataset IN ({literals(dataset.name for dataset in datasets)})"
     files = (delivered.current(deliveries) if files is None else files).where(wanted)
-    units = tables.partitions_of(files.join(book.read(), ["file_name", "delivery_id"], "left_anti"), UNIT)
+    loaded = book.read().groupBy("file_name").agg(*named(delivery_id="max_by(delivery_id, run)"))
+    units = tables.partitions_of(files.join(loaded, ["file_name", "delivery_id"], "left_anti"), UNIT)
 
     earlier_runs = (int(folder.rpartition("=")[2]) for folder in storage.matching(spark, book.folder, "run=*"))
     number = max(earlier_runs, default=0) + 1

@@ -108,9 +108,10 @@ def _search_in_slabs(sites: DataFrame, offers: DataFrame, reach: float, tile_siz
 
 def _search(sites: DataFrame, offers: DataFrame, tile: tuple[str, ...], reach: float) -> DataFrame:
     added = [StructField("found", LongType()), *(StructField(name, DoubleType()) for name in _MIDDLE)]
+    # Both sides stem from one table. Unless one is renamed, Spark prunes the shared columns from the other.
     return (
         sites.groupBy(*tile)
-        .cogroup(offers.groupBy(*tile))
+        .cogroup(offers.toDF(*offers.columns).groupBy(*tile))
         .applyInArrow(
             lambda left, right: middle_prices(left, right, reach),
             StructType([*sites.schema, *added]).toNullable(),

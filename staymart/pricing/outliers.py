@@ -86,8 +86,10 @@ def clip_prices_until_stable(calendar: DataFrame, *, deviations: float = 3.0) ->
         settled.append(spread.where("stable").selectExpr("*", f"{rounds} AS rounds"))
         if spread.where("NOT stable").isEmpty():
             break
-        remaining = prices.join(spread.where("NOT stable"), list(SNAPSHOT)).where(
-            "price BETWEEN min_price AND max_price AND abs(ln(price) - centre) <= reach"
+        remaining = (
+            prices.join(spread.where("NOT stable"), list(SNAPSHOT))
+            .where("price BETWEEN min_price AND max_price AND abs(ln(price) - centre) <= reach")
+            .select(*remaining.columns)
         )
     return stacked(settled).selectExpr(
         *SNAPSHOT, "rounds", "kept_rows", "all_rows - kept_rows AS dropped_rows", "min_price", "max_price", "avg_price"
@@ -95,11 +97,11 @@ def clip_prices_until_stable(calendar: DataFrame, *, deviations: float = 3.0) ->
 
 
 def _log_spread(prices: DataFrame, deviations: float) -> DataFrame:
-    centre = "sum(copies * ln(price)) / sum(copies)"
-    variance = f"sum(copies * pow(ln(price), 2)) / sum(copies) - pow({centre}, 2)"
+    centres = prices.groupBy(*SNAPSHOT).agg(*named(centre="sum(copies * ln(price)) / sum(copies)"))
     within_reach = "greatest(centre - ln(min_price), ln(max_price) - centre) <= reach"
     return (
-        prices.groupBy(*SNAPSHOT)
+        prices.join(centres, list(SNAPSHOT))
+        .groupBy(*SNAPSHOT, "centre")
         .agg(
             *named(
                 all_rows=f"coalesce(max(all_rows), {ROWS})",
@@ -107,8 +109,7 @@ def _log_spread(prices: DataFrame, deviations: float) -> DataFrame:
                 min_price="min(price)",
                 max_price="max(price)",
                 avg_price="sum(copies * price) / sum(copies)",
-                centre=centre,
-                reach=f"{deviations}D * sqrt(greatest({variance}, 0))",
+                reach=f"{deviations}D * sqrt(sum(copies * pow(ln(price) - centre, 2)) / sum(copies))",
             )
         )
         .selectExpr("*", f"min_price = max_price OR {within_reach} AS stable")

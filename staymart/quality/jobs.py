@@ -10,18 +10,17 @@ from staymart.operators.nights import LISTING_CALENDAR, NIGHT
 from staymart.quality import files, keys, values
 from staymart.schemas import DATASETS, Dataset
 from staymart.session import side_by_side
-from staymart.sources import inputs, storage
-from staymart.sources.jobs import landed_blocks
+from staymart.sources import csv_files, inputs, storage
 
 
 def csv_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ragged records and invalid bytes in each landed file."""
-    return files.csv_defect_report(landed_blocks(spark, data_dir))
+    return files.csv_defect_report(csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files")))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where landed files' headers depart from the declared columns."""
-    return files.header_drift_report(landed_blocks(spark, data_dir))
+    return files.header_drift_report(csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files")))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

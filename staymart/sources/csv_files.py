@@ -41,6 +41,13 @@ def spread(blocks: DataFrame) -> DataFrame:
     return in_runs.hint("rebalance", "dataset", *SNAPSHOT, "block_run").drop("block_run")
 
 
+def readable_blocks(deliveries: DataFrame, dataset: Dataset | None = None) -> DataFrame:
+    """The blocks of the readable current data files, of one dataset or of all, spread over tasks."""
+    files = delivered.current(deliveries)
+    blocks = unpack(files.where(f"dataset = '{dataset.name}'") if dataset else files, deliveries)
+    return spread(blocks.where("header IS NOT NULL"))
+
+
 def with_layout(blocks: DataFrame) -> DataFrame:
     """Replace the header by its column ``names``, its ``width`` and the ``id_place`` of the listing id."""
     id_column = " ".join(f"WHEN '{dataset.name}' THEN '{dataset.listing_column}'" for dataset in DATASETS)

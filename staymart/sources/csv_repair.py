@@ -20,6 +20,7 @@ _IS_SOUND = literal(rf"\A{_SOUND_RECORD}\z")
 # A well-quoted field, or else whatever comes before the next comma.
 _FRAGMENT = literal(rf"({csv_text.QUOTED}|[^,]*),")
 _IS_SOUND_FRAGMENT = literal(rf'\A(?:{csv_text.QUOTED}|[^"]*)\z')
+_IS_ID = literal(r'\A"? *[0-9]+ *"?\z')
 
 
 def repair_ragged_records(blocks: DataFrame) -> DataFrame:
@@ -69,11 +70,15 @@ def salvage_records(blocks: DataFrame) -> DataFrame:
     """
     block = ("delivery_id", "block_no")
     carried = [name for name in blocks.columns if name != "text"]
-    starts_record = "size(fragments) = width AND sound OR get(fragments, id_place) RLIKE '^\"? *[0-9]+ *\"?$'"
+    in_order = over(block, "piece_index")
+    cut_short = "has_id AND NOT sound AND size(fragments) < width"
+    starts_record = f"has_id OR sound AND size(fragments) = width AND lag({cut_short}) {in_order} IS NOT TRUE"
     pieces = (
         blocks.selectExpr(*carried, f"posexplode(regexp_extract_all(text, {_PIECE}, 0)) AS (piece_index, piece)")
         .selectExpr("*", f"piece RLIKE {_IS_SOUND} AS sound", f"{_fragments('piece')} AS fragments")
-        .selectExpr("* EXCEPT (fragments)", f"count_if({starts_record}) {over(block, 'piece_index')} AS piece_group")
+        .selectExpr("*", f"get(fragments, id_place) RLIKE {_IS_ID} AS has_id")
+        .selectExpr("* EXCEPT (fragments)", f"{starts_record} AS starts_record")
+        .selectExpr("*", f"count_if(starts_record) {in_order} AS piece_group")
         .selectExpr("*", f"NOT bool_and(sound) {over([*block, 'piece_group'])} AS misquoted")
     )
     lines = "array_join(sort_array(collect_list(struct(piece_index, piece))).piece, '\\n')"

@@ -31,6 +31,7 @@ class CsvTable:
     def options(self) -> dict[str, str]:
         """Reader and writer options under which every cleaned value survives a round trip."""
         quoted = self.dialect is Dialect.QUOTED
+        escape = "\\" if quoted else '"'
         # Only plain cells keep their line breaks. Without them, a large file can be split among readers.
         multi_line = Kind.PLAIN in self.dataset.cells.values()
         return {
@@ -38,7 +39,10 @@ class CsvTable:
             "lineSep": "\n",
             "multiLine": str(multi_line).lower(),
             "quoteAll": str(quoted).lower(),
-            "escape": "\\" if quoted else '"',
+            "escape": escape,
+            "charToEscapeQuoteEscaping": escape,
+            # While skipping a column, the parser mistakes some escapes for the end of the field.
+            "columnPruning": "false",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "mode": "FAILFAST",

@@ -35,7 +35,7 @@ def file_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpacked_text_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text, header aside, each readable data file holds once unpacked."""
     return (
-        landed_blocks(spark, data_dir)
+        _blocks(spark, data_dir)
         .groupBy("file_name", *named(compressed=file_names.is_archive("file_name")))
         .agg(*named(text_bytes="sum(octet_length(text))"))
     )
@@ -43,20 +43,20 @@ def unpacked_text_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed review files, bound to their columns but not cleaned."""
-    rows = csv_files.raw_rows(landed_blocks(spark, data_dir, REVIEWS), REVIEWS)
+    rows = csv_files.raw_rows(_blocks(spark, data_dir, REVIEWS), REVIEWS)
     return rows.select("file_name", *REVIEWS.cells)
 
 
 def raw_calendar_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned records of the landed calendar files, flagged where they had to be cut or padded."""
-    rows = csv_files.raw_rows(landed_blocks(spark, data_dir, CALENDAR), CALENDAR)
+    rows = csv_files.raw_rows(_blocks(spark, data_dir, CALENDAR), CALENDAR)
     return rows.select("file_name", *CALENDAR.cells, "ragged")
 
 
 def files_with_invalid_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that lose bytes for not being UTF-8, and how many records are still read from them."""
     return (
-        landed_blocks(spark, data_dir)
+        _blocks(spark, data_dir)
         .groupBy("file_name")
         .agg(*named(invalid_bytes="sum(invalid_bytes)", records=f"sum(size({csv_text.records('text')}))"))
         .where("invalid_bytes > 0")
@@ -65,17 +65,13 @@ def files_with_invalid_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every record that has too few or too many fields, after repair."""
-    return csv_repair.repair_ragged_records(storage.materialized(landed_blocks(spark, data_dir), "blocks"))
+    return csv_repair.repair_ragged_records(storage.materialized(_blocks(spark, data_dir), "blocks"))
 
 
 def recover_misquoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the files that have unclosed or stray quotes, with the damaged ones mended."""
-    return csv_repair.recover_misquoted_files(landed_blocks(spark, data_dir))
+    return csv_repair.recover_misquoted_files(_blocks(spark, data_dir))
 
 
-def landed_blocks(spark: SparkSession, data_dir: str, dataset: Dataset | None = None) -> DataFrame:
-    """The blocks of the readable current data files, of one dataset or of all."""
-    landed = inputs.table(spark, data_dir, "landed_files")
-    files = deliveries.current(landed)
-    blocks = csv_files.unpack(files.where(f"dataset = '{dataset.name}'") if dataset else files, landed)
-    return csv_files.spread(blocks.where("header IS NOT NULL"))
+def _blocks(spark: SparkSession, data_dir: str, dataset: Dataset | None = None) -> DataFrame:
+    return csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files"), dataset)

@@ -7,7 +7,7 @@ names AS (
     FROM parts
 )
 SELECT delivery_id, file_name, CASE WHEN valid THEN part.city END AS city,
-    CASE WHEN valid THEN part.day::DATE END AS snapshot_date,
+    CASE WHEN valid THEN TRY_CAST(part.day AS DATE) END AS snapshot_date,
     CASE WHEN valid THEN
         CASE WHEN part.file ILIKE '%listings%' THEN 'listings' WHEN part.file ILIKE '%calendar%' THEN 'calendar'
         WHEN part.file ILIKE '%reviews%' THEN 'reviews' ELSE 'other' END

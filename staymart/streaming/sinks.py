@@ -52,4 +52,4 @@ class LiveTable:
         log.write(entries.selectExpr("*", f"{batch}L AS batch"))
         if touched := [partition[:-1] for partition in log.partitions(batch=batch)]:
             rows = clustered(self.derive(log.read(touched)), self.partition_by)
-            PartitionedTable(spark, f"{folder}/table", rows.schema, self.partition_by).write(rows)
+            PartitionedTable(spark, f"{folder}/table", rows.schema, self.partition_by).replace(rows, touched)

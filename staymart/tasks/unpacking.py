@@ -75,7 +75,7 @@ def _decoded(file: dict, block_size: int) -> Iterator[tuple[str, int]]:
     for chunk in _chunks(file, block_size):
         decoded = decoder.decode(chunk)
         dropped += len(chunk) - len(decoded.encode())
-        text += decoded.removeprefix("﻿") if at_start else decoded
+        text += decoded.removeprefix("\ufeff") if at_start else decoded
         at_start = at_start and not decoded
         if len(text) >= cut_at:
             end = _WHOLE_RECORDS.match(text).end()
