@@ -7,7 +7,8 @@ WITH cells AS (
 typed AS (
     SELECT
     nullif(trim(regexp_replace(
-        regexp_replace(COLUMNS(['listing_id', 'available']), '(https?://|www\.)[^\p{Z}\x09-\x0D\x1C-\x1F\x85]+', '', 'g'),
+        regexp_replace(COLUMNS(['listing_id', 'available']),
+            '(https?://|www\.)[^\p{Z}\x09-\x0D\x1C-\x1F\x85]+', '', 'g'),
         '[\p{Z}\x09-\x0D\x1C-\x1F\x85]+', ' ', 'g'), ' '), ''),
     CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND date >= '0001'
         THEN TRY_CAST(date AS DATE) END AS calendar_date,

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from staymart.functions import cells
-from staymart.schemas import SNAPSHOT, Dataset
+from staymart.functions.expressions import named
+from staymart.operators.tallies import ROWS, tally, with_months
+from staymart.schemas import CALENDAR, SNAPSHOT, Dataset
 
 
 def clean(
@@ -39,16 +41,16 @@ def clean(
     return raw.selectExpr(*(f"{values[name]} AS `{name}`" for name in wanted), *carry)
 
 
-def evaluated_once(rows: DataFrame) -> DataFrame:
-    """The same freshly cleaned rows, for a report that goes on to filter or join on them.
+def evaluated_once(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The same freshly cleaned rows, for a report that goes on to filter or join on ``columns``.
 
     Spark pushes a filter below a projection by copying the expression into it, which would run each
-    rule two or three times per row and skip no data. A filter cannot pass a generator, so the cleaned
-    columns are handed through one. Filters on city and snapshot still reach the scan.
+    rule two or three times per row and skip no data. A filter cannot pass a generator, so those columns
+    are handed through one. By default that is all but city and snapshot, whose filters can skip data.
     """
-    columns = rows.columns
-    cleaned = ", ".join(f"`{name}`" for name in columns if name not in SNAPSHOT)
-    return rows.selectExpr(*(name for name in columns if name in SNAPSHOT), f"inline(array(struct({cleaned})))")
+    fenced = columns or [name for name in rows.columns if name not in SNAPSHOT]
+    others = (f"`{name}`" for name in rows.columns if name not in fenced)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(f'`{name}`' for name in fenced)})))")
 
 
 def clean_tally(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
@@ -58,5 +60,12 @@ def clean_tally(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> Dat
     first spares most of the cleaning. Cells that differ only in dirt give separate rows.
     """
     raw_names = {dataset.column_of(cell): cell for cell in dataset.cells}
-    counted = raw.groupBy(*(raw_names.get(name, name) for name in columns)).count()
-    return evaluated_once(clean(counted, dataset, columns, carry=["`count` AS copies"]))
+    counted = tally(raw, *(raw_names.get(name, name) for name in columns))
+    return evaluated_once(clean(counted, dataset, columns, carry=["copies"]))
+
+
+def clean_month_tally(raw_calendar: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``clean_tally``, but per ``month``, and with a mask of the ``days`` that the copies fall on."""
+    dated = clean(raw_calendar, CALENDAR, ["calendar_date"], carry=columns)
+    counted = with_months(dated).groupBy(*columns, "month").agg(*named(days="bit_or(days)", copies=ROWS))
+    return evaluated_once(clean(counted, CALENDAR, columns, carry=["month", "days", "copies"]))

@@ -1,14 +1,17 @@
 """Cleaning rules for one CSV cell.
 
-No rule can fail, with or without ANSI mode: a value that cannot be read becomes null. Most cells are
-already tidy, so the costly rules first try a cheap test that lets such cells through.
+No rule can fail, with or without ANSI mode: a value that cannot be read becomes null.
+
+Most cells are already tidy, so each rule first tries a cheap test that lets those through. The general
+case sits in a lambda. Spark interprets lambdas instead of generating code for them, which keeps the code
+for a whole row small enough for the JVM to compile; otherwise cleaning runs five times slower.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from staymart.functions.expressions import literal, literals
+from staymart.functions.expressions import literal, literals, with_value
 from staymart.schemas import Kind
 
 # Cells that stand for a missing value. They match exactly, before any trimming.
@@ -17,12 +20,16 @@ NULL_TOKENS = ("", "N/A", "NaN", "null", "NULL")
 # The inside of a character class for Unicode white space; Java's \s knows only six of these.
 WHITE_SPACE = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
 
-_URL = literal(rf"(?:https?://|www\.)[^{WHITE_SPACE}]+")
+# A web address starts with one of these three prefixes and runs up to the next white space.
+_ADDRESS = rf"(?:https?://|www\.)[^{WHITE_SPACE}]+"
+
+_URL = literal(_ADDRESS)
+_NO_WORDS = literal(rf"\A(?:[{WHITE_SPACE}]+|{_ADDRESS})*+\z")
 _SPACES = literal(rf"[{WHITE_SPACE}]+")
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PADDED_DECIMAL = literal(rf"\A[{WHITE_SPACE}]*+({_DECIMAL})[{WHITE_SPACE}]*+\z")
 _SHORT_DECIMAL = literal(r"\A-?[0-9]{1,20}(?:\.[0-9]*)?\z")
-_ISO_DATE = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+_DOLLARS = literal(r"\A\$[0-9][0-9,]{0,20}\.[0-9]*\z")
 
 # The range from 0 to z has no white space, dot or slash, so such a cell needs no cleaning.
 _SINGLE_WORD = literal(r"\A[0-z]+\z")
@@ -51,40 +58,52 @@ def quotes_doubled(cell: str) -> str:
 
 def text(cell: str) -> str:
     """Single-spaced text without web addresses; null if nothing is left."""
-    tidy = f"if({cell} RLIKE {_SINGLE_WORD}, {cell}, {single_spaced(without_urls(cell))})"
-    # Unlike nullif, this form evaluates its argument once even inside a conditional branch.
-    return f"get(array_remove(array({tidy}), ''), 0)"
+    tidied = with_value(single_spaced(without_urls(cell)), "words", "if(words = '', NULL, words)")
+    return f"if({cell} RLIKE {_SINGLE_WORD}, {cell}, {tidied})"
 
 
 def flag(cell: str) -> str:
     """Lower-case text in which ``t`` and ``f`` are spelled out. Other values pass through."""
     spelled_out = "WHEN 't' THEN 'true' WHEN 'f' THEN 'false'"
-    lowered = f"lower({text(cell)})"
-    return f"CASE {cell} {spelled_out} ELSE CASE {lowered} {spelled_out} ELSE {lowered} END END"
+    tidied = with_value(f"lower({text(cell)})", "word", f"CASE word {spelled_out} ELSE word END")
+    return f"CASE {cell} {spelled_out} ELSE {tidied} END"
 
 
 def number(cell: str) -> str:
     """A finite number in decimal or exponent notation. A bare cast would also take ``12d`` and ``inf``."""
-    parsed = f"try_cast(regexp_extract({cell}, {_PADDED_DECIMAL}, 1) AS DOUBLE)"
-    return (
-        f"CASE WHEN {cell} RLIKE {_SHORT_DECIMAL} THEN CAST({cell} AS DOUBLE)"
-        f" WHEN abs({parsed}) < double('Infinity') THEN {parsed} END"
-    )
+    return f"if({cell} RLIKE {_SHORT_DECIMAL}, try_cast({cell} AS DOUBLE), {_any_number(cell)})"
 
 
 def integer(cell: str) -> str:
     """A number without its fraction; null if it does not fit 32 bits."""
-    return f"try_cast({number(cell)} AS INT)"
+    return f"if({_only_digits(cell)}, try_cast({cell} AS INT), try_cast({_any_number(cell)} AS INT))"
 
 
 def price(cell: str) -> str:
-    """An amount written with a dollar sign and thousands commas."""
-    return number(f"replace(replace({cell}, '$', ''), ',', '')")
+    """An amount that may be written with a dollar sign and thousands commas."""
+    dollars = f"try_cast(replace(substr({cell}, 2), ',', '') AS DOUBLE)"
+    any_amount = _any_number(f"replace(replace({cell}, '$', ''), ',', '')")
+    return f"if({cell} RLIKE {_DOLLARS}, {dollars}, {any_amount})"
 
 
 def date(cell: str) -> str:
     """A real day written as ``YYYY-MM-DD``. A bare cast would also take ``2025`` and ``2025-2-9``."""
-    return f"if({cell} RLIKE {_ISO_DATE}, try_cast({cell} AS DATE), NULL)"
+    # With both dashes in place and a digit last, the cast rejects everything else, faster than a pattern.
+    shaped = (
+        f"octet_length({cell}) = 10 AND substr({cell}, 5, 1) = '-' AND substr({cell}, 8, 1) = '-'"
+        f" AND {_only_digits(f'substr({cell}, 10)')} AND {cell} >= '0001'"
+    )
+    return f"if({shaped}, try_cast({cell} AS DATE), NULL)"
+
+
+def _any_number(cell: str) -> str:
+    digits = f"regexp_extract({cell}, {_PADDED_DECIMAL}, 1)"
+    finite = "digits != '' AND abs(try_cast(digits AS DOUBLE)) < double('Infinity')"
+    return with_value(digits, "digits", f"if({finite}, try_cast(digits AS DOUBLE), NULL)")
+
+
+def _only_digits(cell: str) -> str:
+    return f"trim(LEADING '0123456789' FROM {cell}) = ''"
 
 
 _RULES = {
@@ -100,4 +119,12 @@ _RULES = {
 def cleaned(cell: str, kind: Kind, tokens: Sequence[str] = NULL_TOKENS) -> str:
     """The typed value of a raw cell: null for a missing-value token, else the result of its kind's rule."""
     value = cell if kind is Kind.PLAIN else _RULES[kind](cell)
-    return f"if({cell} IN ({literals(tokens)}), NULL, {value})" if tokens else value
+    return f"if({cell} NOT IN ({literals(tokens)}), {value}, NULL)" if tokens else value
+
+
+def is_lost(cell: str, kind: Kind) -> str:
+    """Whether a cell holds something other than a missing-value token, and yet cleans to null."""
+    if kind is Kind.PLAIN:
+        return "false"
+    unreadable = f"{cell} RLIKE {_NO_WORDS}" if kind in (Kind.TEXT, Kind.FLAG) else f"{_RULES[kind](cell)} IS NULL"
+    return f"if({cell} NOT IN ({literals(NULL_TOKENS)}), {unreadable}, false)"

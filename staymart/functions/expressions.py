@@ -28,6 +28,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def with_value(expression: str, name: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``expression``. That is evaluated once, however often it is used."""
+    return f"transform(array({expression}), {name} -> {body})[0]"
+
+
 def month_label(date: str) -> str:
     """A date's month as ``YYYY-MM``."""
     return f"substr(CAST({date} AS STRING), 1, 7)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from staymart.functions.expressions import month_label, named, over
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing, with_adjacent_snapshots
 from staymart.operators.nights import state_masks
-from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, ROWS, tally, with_copies
+from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, ROWS, with_copies
 from staymart.schemas import SNAPSHOT
 
 TRACKED_COLUMNS = ("price", "room_type", "host_id")

@@ -57,7 +57,7 @@ def snapshot_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely bookings and cancellations between snapshots, per month of stay."""
-    return changes.booking_pickup(inputs.calendar(spark, data_dir, *NIGHT, "available"))
+    return changes.booking_pickup(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available"))
 
 
 def late_and_withdrawn_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

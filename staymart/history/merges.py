@@ -77,9 +77,10 @@ def merge_nights(table: PartitionedTable, calendar: DataFrame) -> None:
     dated = evaluated_once(calendar).where("listing_id IS NOT NULL AND calendar_date IS NOT NULL")
     incoming = _as_versions(dated.selectExpr("*", stay_year), [*key, "available", "price"])
     order = "struct(-unix_date(last_seen), isnull(price), price, isnull(available), available)"
+    # Spark sorts to find this minimum, and compares keys far faster if the first one tells them apart.
     merged = (
         stored.unionByName(incoming)
-        .groupBy(*key)
+        .groupBy(*named(sort_prefix="xxhash64(listing_id) ^ unix_date(calendar_date)"), *key)
         .agg(*named(winner=f"min({order})", first_seen="min(first_seen)", last_seen="max(last_seen)"))
         .select(*key, "winner.available", "winner.price", "first_seen", "last_seen")
     )

@@ -1,4 +1,7 @@
-"""Open and closed nights. Each night of a listing counts once, however many rows report it."""
+"""Open and closed nights. Each night of a listing counts once, however many rows report it.
+
+Calendars may be month tallies.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame
 from staymart.functions.expressions import month_label, named, over
 from staymart.operators import nights
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing
+from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, PRICED_ROWS, ROWS, with_months
 from staymart.schemas import SNAPSHOT
 
 
@@ -49,17 +53,30 @@ def monthly_occupancy_and_revenue(listings: DataFrame, calendar: DataFrame) -> D
 
     Hosts also close nights for their own use, so both figures are upper bounds.
     """
+    # A night is sold at its lowest price, so each price claims the nights that no lower one has.
+    month = [*LISTING, "month"]
+    cheaper = over(month, "price", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     months = (
-        by_listing(nights.night_states(calendar))
-        .groupBy(*LISTING, *named(month="trunc(calendar_date, 'MM')"))
+        by_listing(nights.month_masks(calendar, "price", priced="price > 0", **nights.STATES))
+        .select(
+            *month,
+            "price",
+            *named(
+                known=f"bit_or(open | closed) {over(month)}",
+                closed=f"bit_or(closed) {over(month)} & ~bit_or(open) {over(month)}",
+                claimed=f"priced & ~coalesce(bit_or(priced) {cheaper}, 0)",
+            ),
+        )
+        .groupBy(*month)
         .agg(
             *named(
-                nights="count(*)",
-                closed_nights="count_if(closed)",
-                sold_nights="count(if(closed, price, NULL))",
-                revenue="sum(if(closed, price, NULL))",
+                nights="max(bit_count(known))",
+                closed_nights="max(bit_count(closed))",
+                sold_nights="sum(bit_count(closed & claimed))",
+                revenue="sum(bit_count(closed & claimed) * price)",
             )
         )
+        .where("nights > 0")
     )
     return (
         months.join(one_row_per_listing(listings, "neighbourhood_cleansed"), list(LISTING))
@@ -79,12 +96,11 @@ def monthly_occupancy_and_revenue(listings: DataFrame, calendar: DataFrame) -> D
 def monthly_calendar_summary(calendar: DataFrame) -> DataFrame:
     """Calendar rows, available rows and the mean positive price per snapshot and month of stay."""
     measures = {
-        "calendar_rows": "count(*)",
-        "available_rows": "count_if(available = 'true')",
-        "avg_price": "avg(if(price > 0, price, NULL))",
+        "calendar_rows": ROWS, "available_rows": AVAILABLE_ROWS, "avg_price": f"try_divide({PRICE_SUM}, {PRICED_ROWS})"
     }
     return (
-        calendar.groupBy(*SNAPSHOT, *named(month="trunc(calendar_date, 'MM')"))
+        with_months(calendar)
+        .groupBy(*SNAPSHOT, "month")
         .agg(*named(**measures))
         .selectExpr(*SNAPSHOT, f"{month_label('month')} AS stay_month", *measures)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.market import analyses, availability, marts, networks, supply
-from staymart.operators.nights import LISTING_CALENDAR, NIGHT
+from staymart.operators.nights import LISTING_CALENDAR
 from staymart.sources import inputs, storage, tables
 
 
@@ -109,19 +109,19 @@ def listings_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and seven-day open share over each snapshot's whole calendar."""
-    return availability.availability_trend(inputs.calendar(spark, data_dir, *NIGHT, "available"))
+    return availability.availability_trend(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available"))
 
 
 def availability_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's calendar as stretches of open and closed nights."""
-    return availability.availability_runs(inputs.calendar(spark, data_dir, *NIGHT, "available"))
+    return availability.availability_runs(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available"))
 
 
 def monthly_occupancy_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated occupancy and revenue per neighbourhood and month."""
     return availability.monthly_occupancy_and_revenue(
         inputs.listings(spark, data_dir, "neighbourhood_cleansed"),
-        inputs.calendar(spark, data_dir, *NIGHT, "available", "price"),
+        inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available", "price"),
     )
 
 
@@ -139,7 +139,7 @@ def market_cube(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Store price and availability with all subtotals for dashboards, and return that table."""
     cube = marts.market_cube(
         inputs.listings(spark, data_dir, "neighbourhood_cleansed", "room_type"),
-        inputs.calendar(spark, data_dir, *NIGHT, "available", "price"),
+        inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available", "price"),
     )
     return tables.stored_by(cube, f"{storage.output_folder(spark, output_dir, 'marts')}/market_cube")
 

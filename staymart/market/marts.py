@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import month_label, named, over
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing
-from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, PRICED_ROWS, ROWS, with_copies
+from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, PRICED_ROWS, ROWS, with_copies, with_months
 from staymart.schemas import SNAPSHOT
 
 CUBE_DIMENSIONS = ("neighbourhood_cleansed", "room_type", "stay_month")
@@ -63,12 +63,12 @@ def market_cube(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
     A listing has one neighbourhood and one room type but many months. Counting it in its first month only
     makes distinct listings add up across months, so subtotals come from the finest cells rather than from
-    eight copies of the calendar.
+    eight copies of the calendar, which may be a month tally.
     """
     sums = {name: f"sum({name})" for name in _CALENDAR_SUMS}
     cells = (
-        by_listing(with_copies(calendar))
-        .groupBy(*LISTING, *named(month="trunc(calendar_date, 'MM')"))
+        by_listing(with_months(calendar))
+        .groupBy(*LISTING, "month")
         .agg(*named(**_CALENDAR_SUMS))
         .selectExpr("*", f"row_number() {over(LISTING, 'month')} = 1 AS first_month")
         .join(one_row_per_listing(listings, "neighbourhood_cleansed", "room_type"), list(LISTING))

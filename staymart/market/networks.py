@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import named
 from staymart.operators.components import connected_components
-from staymart.operators.skew import salted_lookup
+from staymart.operators.skew import Lookup
 from staymart.sources.storage import materialized
 
 
@@ -20,8 +20,8 @@ def operator_networks(listings: DataFrame) -> DataFrame:
         "host_id", "id", "if(license RLIKE '[0-9]', license, NULL) AS license"
     )
     holdings = materialized(holdings.distinct(), "host-holdings")
-    labels = connected_components(materialized(_links(holdings), "host-links")).withColumnRenamed("node", "host_id")
-    labelled = salted_lookup(holdings, labels, "host_id", spread_by="id", how="left").selectExpr(
+    labels = Lookup(connected_components(materialized(_links(holdings), "host-links")))
+    labelled = labels.attach(holdings, ["host_id"], spread_by=["id"], how="left").selectExpr(
         "host_id", "id", "coalesce(component, host_id) AS component"
     )
     operators = labelled.groupBy("component").agg(
@@ -32,19 +32,20 @@ def operator_networks(listings: DataFrame) -> DataFrame:
         )
     )
     hosts = labelled.select("host_id", "component").distinct()
-    return salted_lookup(hosts, operators, "component", spread_by="host_id").drop("component")
+    return Lookup(operators).attach(hosts, ["component"], spread_by=["host_id"]).drop("component")
 
 
 def _links(holdings: DataFrame) -> DataFrame:
     """An edge from each holder of a shared licence to its first holder, rather than to all the others."""
-    holders = holdings.where("license IS NOT NULL").select("license", "host_id")
+    holders = holdings.where("license IS NOT NULL")
     shared = (
         holders.groupBy("license")
         .agg(*named(first_holder="min(host_id)", last_holder="max(host_id)"))
         .where("first_holder != last_holder")
     )
     return (
-        salted_lookup(holders, shared, "license", spread_by="host_id")
+        Lookup(shared)
+        .attach(holders, ["license"], spread_by=["host_id", "id"])
         .where("host_id != first_holder")
         .selectExpr("host_id AS node", "first_holder AS other")
         .distinct()

@@ -7,16 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 
-HASH_BUCKETS = 512
 
-
-def with_features(rows: DataFrame, categories: Mapping[str, str], numbers: Sequence[str]) -> DataFrame:
+def with_features(
+    rows: DataFrame, categories: Mapping[str, str], numbers: Sequence[str], *, buckets: int = 256
+) -> DataFrame:
     """Add ``features``: one hashed indicator per category expression, then the non-null number expressions."""
     tokens = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in categories.items())
     number_names = [f"number_{index}" for index in range(len(numbers))]
     rows = rows.selectExpr(
         "*", f"array({tokens}) AS tokens", *(f"double({value}) AS {name}" for name, value in zip(number_names, numbers))
     )
-    rows = HashingTF(inputCol="tokens", outputCol="indicators", numFeatures=HASH_BUCKETS).transform(rows)
+    rows = HashingTF(inputCol="tokens", outputCol="indicators", numFeatures=buckets).transform(rows)
     rows = VectorAssembler(inputCols=["indicators", *number_names], outputCol="features").transform(rows)
     return rows.drop("tokens", "indicators", *number_names)

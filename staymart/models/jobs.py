@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.cleaning.tables import clean
 from staymart.models import guest_segments, listing_price, night_occupancy, review_demand
 from staymart.operators.entities import LISTING
-from staymart.operators.nights import NIGHT
+from staymart.operators.nights import LISTING_CALENDAR, NIGHT
 from staymart.schemas import REVIEWS
 from staymart.sources import inputs, storage
 
@@ -38,7 +38,8 @@ def predict_night_occupancy(spark: SparkSession, data_dir: str, output_dir: str
     """The chance that each night of a city's newest snapshot is closed, learned from earlier snapshots."""
     folder = f"{storage.output_folder(spark, output_dir, 'models')}/night_occupancy"
     months = night_occupancy.listing_months(
-        inputs.calendar(spark, data_dir, *NIGHT, "available"), inputs.listings(spark, data_dir, "room_type")
+        inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available"),
+        inputs.listings(spark, data_dir, "room_type"),
     )
     nights = night_occupancy.examples(storage.materialized(months, "listing-months"))
     if not night_occupancy.train(nights, folder):

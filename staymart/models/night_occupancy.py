@@ -2,7 +2,7 @@
 
 A logistic regression weighs how far ahead the night is, whether it was open or closed when last seen,
 the listing's habit of closing nights, the weekday and the room type. All of these are coarse, so nights
-are counted per combination first and the fit iterates over those counts, not over the calendar.
+are counted per combination first, and the model is fitted and evaluated on those, not on the calendar.
 """
 
 from __future__ import annotations
@@ -14,11 +14,20 @@ from staymart.functions.expressions import named, over
 from staymart.models.features import with_features
 from staymart.operators.entities import one_row_per_listing
 from staymart.operators.nights import EACH_DAY, LISTING_CALENDAR, NIGHT, state_masks
+from staymart.operators.skew import Lookup
 from staymart.sources import storage
 
 _TRAITS = ("last_state", "horizon", "weekend", "habit", "room_type")
-_CATEGORIES = {"last": "last_state", "outlook": "concat(last_state, horizon)", "weekend": "weekend", "room": "room_type"}
-_NUMBERS = ("habit_known", "if(last_state = 'unseen', habit_known, 0)", "horizon")
+
+# Nights that were open, closed or unseen each get their own level and their own slope over the horizon.
+_NUMBERS = (
+    "last_state = 'open'",
+    "last_state = 'closed'",
+    *(f"if(last_state = '{state}', horizon, 0)" for state in ("open", "closed", "unseen")),
+    "habit_known",
+    "if(last_state = 'unseen', habit_known, 0)",
+    "weekend",
+)
 
 
 def listing_months(calendar: DataFrame, listings: DataFrame) -> DataFrame:
@@ -48,11 +57,11 @@ def listing_months(calendar: DataFrame, listings: DataFrame) -> DataFrame:
 
 def examples(months: DataFrame) -> DataFrame:
     """One row per open or closed night with its traits. ``newest`` marks the nights to predict."""
-    newest = months.groupBy("city").agg(*named(newest_snapshot="max(snapshot_date)"))
+    newest = Lookup(months.groupBy("city").agg(*named(newest_snapshot="max(snapshot_date)")))
     last_state = """CASE WHEN getbit(open_before, day) = 1 THEN 'open'
                          WHEN getbit(closed_before, day) = 1 THEN 'closed' ELSE 'unseen' END"""
     return (
-        months.join(newest, "city")
+        newest.attach(months, ["city"], spread_by=["listing_id"])
         .selectExpr("*", "snapshot_date = newest_snapshot AS newest")
         .selectExpr("*", "rint(10 * coalesce(past_habit, if(newest, NULL, other_months))) / 10 AS habit")
         .selectExpr("*", EACH_DAY)
@@ -87,9 +96,10 @@ def predict(nights: DataFrame, folder: str) -> DataFrame:
     """The ``newest`` nights with the saved model's ``p_closed``, and the ``base_rate`` it was trained on."""
     closed_share = _closed_share(nights.sparkSession.read.parquet(f"{folder}/counts"))
     model = GeneralizedLinearRegressionModel.load(f"{folder}/regression")
-    return model.transform(_encoded(nights.where("newest"), closed_share)).selectExpr(
-        *NIGHT, "closed", "prediction AS p_closed", f"{closed_share}D AS base_rate"
-    )
+    newest = nights.where("newest").selectExpr(*NIGHT, "closed", f"struct({', '.join(_TRAITS)}) AS traits")
+    scores = model.transform(_encoded(newest.select("traits").distinct().select("traits", "traits.*"), closed_share))
+    scored = Lookup(scores.select("traits", "prediction")).attach(newest, ["traits"], spread_by=["listing_id"])
+    return scored.selectExpr(*NIGHT, "closed", "prediction AS p_closed", f"{closed_share}D AS base_rate")
 
 
 def prediction_error(predictions: DataFrame) -> DataFrame:
@@ -108,4 +118,4 @@ def _closed_share(counts: DataFrame) -> float | None:
 def _encoded(rows: DataFrame, closed_share: float) -> DataFrame:
     """A listing without a past is taken to have the average habit."""
     centred = rows.selectExpr("*", f"coalesce(habit - {closed_share}D, 0) AS habit_known")
-    return with_features(centred, _CATEGORIES, _NUMBERS)
+    return with_features(centred, {"room": "room_type"}, _NUMBERS, buckets=32)

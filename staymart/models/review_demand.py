@@ -37,7 +37,9 @@ def monthly_demand(reviews: DataFrame) -> DataFrame:
         .selectExpr("*", f"{until_next} AS until_next", f"min(step) {_CITY} AS first_step")
         .where("first_step < 0")
         .selectExpr("*", "explode(sequence(0, until_next - 1)) AS ahead")
-        .selectExpr("city", "add_months(month, ahead) AS month", "step + ahead AS step", "if(ahead = 0, demand, 0) AS demand")
+        .selectExpr(
+            "city", "add_months(month, ahead) AS month", "step + ahead AS step", "if(ahead = 0, demand, 0) AS demand"
+        )
     )
 
 
@@ -63,7 +65,9 @@ def forecast_review_demand(reviews: DataFrame) -> DataFrame:
 def forecast_error(forecasts: DataFrame) -> DataFrame:
     """The summed absolute error of the forecast, beside that of the baseline."""
     return forecasts.selectExpr(
-        "count(*) AS months", "sum(abs(forecast - actual)) AS model_error", "sum(abs(baseline - actual)) AS baseline_error"
+        "count(*) AS months",
+        "sum(abs(forecast - actual)) AS model_error",
+        "sum(abs(baseline - actual)) AS baseline_error",
     )
 
 
@@ -76,7 +80,9 @@ def _with_trend(months: DataFrame) -> DataFrame:
 
     slope = "if(two_years, (mean_product - mean_time * mean_demand) / (mean_square - pow(mean_time, 2)), 0)"
     return (
-        months.selectExpr("*", f"12 * {year} + 5.5D AS time", f"if(step < 0, pow({YEARLY_DECAY}, -{year}), NULL) AS weight")
+        months.selectExpr(
+            "*", f"12 * {year} + 5.5D AS time", f"if(step < 0, pow({YEARLY_DECAY}, -{year}), NULL) AS weight"
+        )
         .select(
             "*",
             *named(

@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import named
-from staymart.operators.skew import salted_lookup
+from staymart.operators.skew import Lookup
 from staymart.sources.storage import materialized
 from staymart.tasks.graphs import local_roots
 
@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label both ends of the ``(node, other)`` edges with a ``component``, named after one of its nodes."""
     labels = None
     for seed in count():
-        roots = materialized(_roots(edges, seed), "component-roots")
+        roots = Lookup(_roots(edges, seed))
         if labels is None:
-            labels = roots.withColumnRenamed("root", "component")
+            labels = roots.table.withColumnRenamed("root", "component")
         else:
-            labels = materialized(_moved(labels, "component", roots, spread_by="node"), "component-labels")
-        edges = _moved(_moved(edges, "node", roots, spread_by="other"), "other", roots, spread_by="node")
-        edges = edges.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        edges = materialized(edges.distinct(), "component-edges")
+            labels = materialized(_moved(labels, "component", roots, beside="node"), "component-labels")
+        moved = _moved(_moved(edges, "node", roots, beside="other"), "other", roots, beside="node")
+        left = moved.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        edges = materialized(left.distinct(), "component-edges")
         if edges.isEmpty():
             return labels
 
@@ -46,7 +46,7 @@ def _roots(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _moved(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
-    """``rows`` with the nodes in ``column`` replaced by their roots, where they have one."""
-    found = salted_lookup(rows, roots.withColumnRenamed("node", column), column, spread_by=spread_by, how="left")
-    return found.selectExpr(spread_by, f"coalesce(root, {column}) AS {column}")
+def _moved(rows: DataFrame, column: str, roots: Lookup, beside: str) -> DataFrame:
+    """Two-column ``rows`` with the nodes in ``column`` replaced by their roots, where they have one."""
+    found = roots.attach(rows, [column], spread_by=[beside], how="left")
+    return found.selectExpr(beside, f"coalesce(root, {column}) AS {column}")

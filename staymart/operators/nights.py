@@ -2,6 +2,7 @@
 
 Masks merge with a bitwise OR, so repeated rows vanish before the shuffle, which carries about a
 thirtieth of the calendar. Later windows see a listing's months, however many rows it had.
+The calendar may be given as plain rows or as a month tally.
 """
 
 from __future__ import annotations
@@ -11,46 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import named, over
+from staymart.operators.tallies import with_months
 from staymart.schemas import SNAPSHOT
 
 LISTING_CALENDAR = (*SNAPSHOT, "listing_id")
 NIGHT = (*LISTING_CALENDAR, "calendar_date")
 
+STATES = {"open": "available = 'true'", "closed": "available = 'false'"}
+
 # One row per bit position, which is the number of days since the first of the month.
 EACH_DAY = "explode(sequence(0, 30)) AS day"
 
 
-def month_masks(calendar: DataFrame, **conditions: str) -> DataFrame:
+def month_masks(calendar: DataFrame, *by: str, **conditions: str) -> DataFrame:
     """Per listing, snapshot and ``month``, a mask for each keyword: the nights with a row that meets it.
 
-    Rows without a listing or a date set no bit, but keep their snapshot in the result.
+    ``by`` names further columns to keep apart. Rows without a listing or a date set no bit, but keep their
+    snapshot in the result.
     """
-    bit = "if(listing_id IS NULL OR calendar_date IS NULL, 0L, shiftleft(1L, dayofmonth(calendar_date) - 1))"
-    masks = {name: f"bit_or(if({test}, {bit}, 0L))" for name, test in conditions.items()}
-    return calendar.groupBy(*LISTING_CALENDAR, *named(month="trunc(calendar_date, 'MM')")).agg(*named(**masks))
+    days = "if(listing_id IS NULL OR days IS NULL, 0L, days)"
+    masks = {name: f"bit_or(if({test}, {days}, 0L))" for name, test in conditions.items()}
+    return with_months(calendar).groupBy(*LISTING_CALENDAR, "month", *by).agg(*named(**masks))
 
 
 def state_masks(calendar: DataFrame) -> DataFrame:
     """Month masks of ``open`` and ``closed`` nights. One available row is enough to make a night open."""
-    masks = month_masks(calendar, open="available = 'true'", closed="available = 'false'")
+    masks = month_masks(calendar, **STATES)
     return masks.selectExpr(*LISTING_CALENDAR, "month", "open", "closed & ~open AS closed")
 
 
-def night_states(calendar: DataFrame) -> DataFrame:
-    """One row per open or closed night: whether it is ``closed``, and its lowest positive ``price``."""
-    return (
-        calendar.where("listing_id IS NOT NULL AND calendar_date IS NOT NULL")
-        .groupBy(*NIGHT)
-        .agg(
-            *named(
-                closed="min(CASE available WHEN 'true' THEN false WHEN 'false' THEN true END)",
-                price="min(if(price > 0, price, NULL))",
-            )
-        )
-        .where("closed IS NOT NULL")
-    )
-
-
 def runs(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the ``run_start`` and ``run_end`` of each stretch of consecutive nights set in ``mask``.
 

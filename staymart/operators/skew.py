@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymart.sources.storage import materialized
 
 
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, how: str = "inner", salts: int = 256
-) -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, sharing each key among up to ``salts`` tasks.
+class Lookup:
+    """A narrow table with one row per key, computed once and counted so that each join can be chosen safely.
 
-    ``spread_by`` is a column that varies within a key. A lookup row is copied only to the salts that its
-    key really has, so rare keys are not multiplied. Spark's own skew handling does not apply here when
-    the lookup side comes straight from an aggregation.
+    Up to ``max_broadcast_rows`` it is broadcast. Beyond that each key is shared among up to ``salts``
+    tasks, and its row is copied only to the salts that the key really has, so rare keys are not multiplied.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt")
-    copies = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+    def __init__(self, table: DataFrame, *, max_broadcast_rows: int = 500_000, salts: int = 1024) -> None:
+        self.table = materialized(table, "lookup")
+        self._is_small = self.table.count() <= max_broadcast_rows
+        self._salts = salts
+
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows`` on ``keys`` to the table's leading columns. ``spread_by`` should vary within a key."""
+        table = self.table.toDF(*keys, *self.table.columns[len(keys) :])
+        if self._is_small:
+            return rows.join(F.broadcast(table), list(keys), how)
+        salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {self._salts}) AS salt")
+        copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
+        return salted.join(copies, [*keys, "salt"], how).drop("salt")

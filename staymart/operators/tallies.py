@@ -22,6 +22,20 @@ def with_copies(rows: DataFrame) -> DataFrame:
     return rows if "copies" in rows.columns else rows.selectExpr("*", "1L AS copies")
 
 
+def with_months(calendar: DataFrame) -> DataFrame:
+    """``calendar`` as a month tally, in which ``month`` and a bit mask of ``days`` replace the date.
+
+    Bit 0 is the first of the month. Both are null for rows without a date.
+    """
+    if "days" in calendar.columns:
+        return calendar
+    return with_copies(calendar).selectExpr(
+        "* EXCEPT (calendar_date)",
+        "trunc(calendar_date, 'MM') AS month",
+        "shiftleft(1L, dayofmonth(calendar_date) - 1) AS days",
+    )
+
+
 def tally(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per distinct combination of ``columns``, with its ``copies``."""
     return with_copies(rows).groupBy(*columns).agg(*named(copies=ROWS))

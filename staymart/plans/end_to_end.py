@@ -8,8 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.functions.expressions import named
 from staymart.plans import ingest, reporting
+from staymart.sources import deliveries as delivered
 from staymart.sources import storage
 from staymart.sources.catalog import Database
 from staymart.sources.raw_zone import RawZone
@@ -52,20 +52,15 @@ class SnapshotFlow:
             self.register()
         if "analyse" in stages:
             self.analyse()
+        log.info("Files by outcome: %s", dict(self.file_report().groupBy("outcome").count().collect()))
 
     def extract(self, manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
         """Unpack the requested files into the raw zone and return the outcome of each request."""
-        report = self.raw_zone.extract(manifest, deliveries)
-        counts = {status: f"count_if(status = '{status}')" for status in ("ok", "missing", "corrupt")}
-        log.info("Requested files: %s", report.agg(*named(**counts)).first().asDict())
-        return report
+        return self.raw_zone.extract(manifest, deliveries)
 
     def load(self) -> None:
         """Clean and publish the raw zone's CSV files, as far as they changed since the last load."""
         ingest.ingest(self.raw_zone.csv_files(), self.database.warehouse)
-        entries = ingest.ledger(self.spark, self.database.warehouse).read()
-        counts = named(read="count_if(readable)", unreadable="count_if(NOT readable)")
-        log.info("Files in the ledger: %s", entries.agg(*counts).first().asDict())
 
     def register(self) -> None:
         """Rebuild the database over the published tables."""
@@ -75,6 +70,16 @@ class SnapshotFlow:
         """Run the standard analyses on the registered tables, or on the snapshots that ``where`` selects."""
         return reporting.run_analyses(self.database, f"{self.folder}/results", where=where)
 
+    def file_report(self) -> DataFrame:
+        """Each file's ``outcome`` so far: missing, corrupt, skipped (no data file), unreadable or loaded."""
+        not_loaded = (
+            delivered.described(self.raw_zone.report().select("file_name", "status").distinct())
+            .where(f"status != 'ok' OR ({delivered.IS_DATA_FILE}) IS NOT TRUE")
+            .selectExpr("file_name", "if(status = 'ok', 'skipped', status) AS outcome")
+        )
+        loaded = ingest.loaded_files(self.spark, self.database.warehouse)
+        return not_loaded.union(loaded.selectExpr("file_name", "if(readable, 'loaded', 'unreadable')"))
+
     def result(self, analysis: str) -> DataFrame:
         """The stored result of an analysis, in its order."""
         rows = self.spark.read.parquet(storage.as_pattern(f"{self.folder}/results/{analysis}"))

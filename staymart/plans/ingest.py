@@ -19,7 +19,7 @@ from staymart.cleaning.tables import clean
 from staymart.functions.expressions import literals, named
 from staymart.schemas import DATASETS, SNAPSHOT, Dataset
 from staymart.session import side_by_side
-from staymart.sources import csv_files, csv_repair, storage, tables
+from staymart.sources import csv_files, csv_salvage, storage, tables
 from staymart.sources import deliveries as delivered
 
 log = logging.getLogger(__name__)
@@ -29,11 +29,25 @@ UNIT = ("dataset", *SNAPSHOT)
 _LEDGER_COLUMNS = """file_name STRING, delivery_id BIGINT, city STRING, snapshot_date DATE, readable BOOLEAN,
     header_fields INT, records BIGINT, short_records BIGINT, long_records BIGINT, invalid_bytes BIGINT,
     run INT, dataset STRING"""
+_RUN_SUMMARY = {
+    "files": "count(*)",
+    "unreadable_files": "count_if(NOT readable)",
+    "records": "sum(records)",
+    "ragged_records": "sum(short_records + long_records)",
+}
 
 
 def ledger(spark: SparkSession, warehouse: str) -> tables.PartitionedTable:
     """One row per file and run that loaded it. This is also the report of unreadable and ragged files."""
-    return tables.PartitionedTable(spark, f"{warehouse}/ledger", StructType.fromDDL(_LEDGER_COLUMNS), ["run", "dataset"])
+    return tables.PartitionedTable(
+        spark, f"{warehouse}/ledger", StructType.fromDDL(_LEDGER_COLUMNS), ["run", "dataset"]
+    )
+
+
+def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each file's latest ledger entry, which describes what the tables hold of it now."""
+    entries = ledger(spark, warehouse).read()
+    return entries.groupBy("file_name").agg(*named(entry="max_by(struct(*), run)")).select("entry.*")
 
 
 def ingest(
@@ -70,18 +84,19 @@ class Run:
     def write(self, dataset: Dataset, *, salvage: bool = False) -> None:
         """Replace the dataset's pending partitions, whatever an earlier attempt left in them."""
         if partitions := self._partitions(dataset):
-            split = csv_repair.salvage_records if salvage else csv_files.split_records
+            split = csv_salvage.salvage_records if salvage else csv_files.split_records
             rows = clean(csv_files.raw_rows(self._blocks(dataset), dataset, split), dataset)
             table = tables.published(self.blocks.sparkSession, self.warehouse, dataset)
             table.replace(tables.clustered(rows) if salvage else rows, partitions)
 
     def record(self, dataset: Dataset) -> None:
         """Mark the dataset's pending partitions as finished."""
-        if partitions := self._partitions(dataset):
-            entries = csv_files.file_statistics(self._blocks(dataset)).selectExpr("*", f"{self.number} AS run")
+        if self._partitions(dataset):
             book = ledger(self.blocks.sparkSession, self.warehouse)
-            book.write(entries)
-            log.info("Loaded %d %s partitions; file defects are in %s", len(partitions), dataset.name, book.folder)
+            book.write(csv_files.file_statistics(self._blocks(dataset)).selectExpr("*", f"{self.number} AS run"))
+            if log.isEnabledFor(logging.INFO):
+                summary = book.read([(str(self.number), dataset.name)]).agg(*named(**_RUN_SUMMARY)).first()
+                log.info("Run %d loaded %s: %s", self.number, dataset.name, summary.asDict())
 
     def _partitions(self, dataset: Dataset) -> list[tables.Partition]:
         return [unit[1:] for unit in self.units if unit[0] == dataset.name]
@@ -99,8 +114,8 @@ def started_run(
     book = ledger(spark, warehouse)
     wanted = f"{delivered.IS_DATA_FILE} AND dataset IN ({literals(dataset.name for dataset in datasets)})"
     files = (delivered.current(deliveries) if files is None else files).where(wanted)
-    loaded = book.read().groupBy("file_name").agg(*named(delivery_id="max_by(delivery_id, run)"))
-    units = tables.partitions_of(files.join(loaded, ["file_name", "delivery_id"], "left_anti"), UNIT)
+    pending = files.join(loaded_files(spark, warehouse), ["file_name", "delivery_id"], "left_anti")
+    units = tables.partitions_of(pending, UNIT)
 
     earlier_runs = (int(folder.rpartition("=")[2]) for folder in storage.matching(spark, book.folder, "run=*"))
     number = max(earlier_runs, default=0) + 1

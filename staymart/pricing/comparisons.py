@@ -101,7 +101,9 @@ def event_price_uplift(calendar: DataFrame, events: DataFrame, *, baseline_days:
     periods = {"event": during, "baseline": f"calendar_date BETWEEN {first_day} AND {last_day} AND NOT {during}"}
     measures = {}
     for period, condition in periods.items():
-        rows, opened, prices = (f"sum({name}) FILTER (WHERE {condition})" for name in ("day_rows", "open_rows", "price_sum"))
+        rows, opened, prices = (
+            f"sum({name}) FILTER (WHERE {condition})" for name in ("day_rows", "open_rows", "price_sum")
+        )
         measures[f"{period}_rows"] = f"coalesce({rows}, 0)"
         measures[f"{period}_price"] = f"{prices} / {rows}"
         measures[f"{period}_open_share"] = f"{opened} / {rows}"

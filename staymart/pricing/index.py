@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import month_label, named, over
-from staymart.operators.tallies import with_copies
+from staymart.operators.tallies import with_months
 from staymart.tasks.least_squares import month_effects
 
 
@@ -17,7 +17,8 @@ def like_for_like_price_index(calendar: DataFrame) -> DataFrame:
     connects to the earliest has no index.
 
     Subtracting each listing's mean removes the listing effects exactly. Spark adds up the remaining
-    normal equations, one per month, and only that small system is solved in a task.
+    normal equations, one per month, and only that small system is solved in a task. The calendar may be a
+    month tally.
     """
     effects = (
         _normal_equations(calendar)
@@ -32,9 +33,9 @@ def like_for_like_price_index(calendar: DataFrame) -> DataFrame:
 def _normal_equations(calendar: DataFrame) -> DataFrame:
     listing = over(["city", "listing_id"])
     observations = (
-        with_copies(calendar)
-        .where("listing_id IS NOT NULL AND calendar_date IS NOT NULL AND price > 0")
-        .groupBy("city", "listing_id", *named(month="trunc(calendar_date, 'MM')"))
+        with_months(calendar)
+        .where("listing_id IS NOT NULL AND month IS NOT NULL AND price > 0")
+        .groupBy("city", "listing_id", "month")
         .agg(*named(level="sum(copies * ln(price)) / sum(copies)"))
         .selectExpr(
             "city",

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.cleaning.tables import clean
 from staymart.operators.nights import LISTING_CALENDAR
 from staymart.pricing import comparisons, index, nearby, outliers
 from staymart.schemas import CALENDAR, SNAPSHOT
-from staymart.sources import inputs, storage, tables
+from staymart.sources import inputs, storage
 
 
 def price_outliers(
@@ -17,9 +16,9 @@ def price_outliers(
     """Copy calendar rows with implausible prices to a quarantine, and list the listings they belong to."""
     folder = storage.output_folder(spark, output_dir, "price-outliers")
     prices = storage.materialized(_listing_prices(spark, data_dir), "listing-prices")
-    limits = storage.stored(outliers.price_limits(prices, factor=factor), f"{folder}/price_limits")
-    flagged = outliers.flag_prices(clean(inputs.raw(spark, data_dir, CALENDAR), CALENDAR), limits)
-    storage.stored(tables.clustered(flagged.where("reason IS NOT NULL")), f"{folder}/price_quarantine")
+    limits = outliers.price_limits(prices, factor=factor)
+    flagged = outliers.implausible_rows(inputs.raw(spark, data_dir, CALENDAR), limits)
+    storage.stored(flagged, f"{folder}/price_quarantine")
     return outliers.listings_with_outliers(prices, limits)
 
 
@@ -66,7 +65,7 @@ def nearby_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly price index, free of changes in which listings are offered."""
-    calendar = inputs.calendar(spark, data_dir, "city", "listing_id", "calendar_date", "price")
+    calendar = inputs.calendar_months(spark, data_dir, "city", "listing_id", "price")
     return index.like_for_like_price_index(calendar)
 
 

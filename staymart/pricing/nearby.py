@@ -25,7 +25,8 @@ from staymart.tasks.neighbourhoods import MIDDLE_RANKS, middle_prices
 
 EARTH_RADIUS_M = 6_371_000
 
-_CUBE_EDGE_IN_REACHES = 16
+# Cubes of about a city's width: few offers reach across an edge, and few tiles are nearly empty.
+_CUBE_EDGE_IN_REACHES = 64
 _SITE = (*SNAPSHOT, "room_type", "x", "y", "z")
 _CUBE = (*SNAPSHOT, "room_type", "cube_x", "cube_y", "cube_z")
 _TILE = (*_CUBE, "lane", "slab")

@@ -6,31 +6,42 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from staymart.functions import exact
+from staymart.cleaning.tables import clean, evaluated_once
+from staymart.functions import cells, exact
 from staymart.functions.expressions import named, over
 from staymart.operators.combine import stacked
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing
 from staymart.operators.quantiles import values_at_ranks
+from staymart.operators.skew import Lookup
 from staymart.operators.tallies import ROWS, tally, with_copies
-from staymart.schemas import SNAPSHOT
+from staymart.schemas import CALENDAR, SNAPSHOT, Kind
 from staymart.sources.storage import materialized
 
 
-def price_limits(calendar: DataFrame, *, factor: float = 4.0) -> DataFrame:
+def price_limits(calendar: DataFrame, *, factor: float = 4.0) -> Lookup:
     """Each snapshot's plausible range: from its lower quartile over ``factor`` to its upper one times it."""
     quartiles = values_at_ranks(
         calendar.where("price > 0"), SNAPSHOT, "price", q1="(n + 3) div 4", q3="(3 * n + 3) div 4"
     )
-    return quartiles.selectExpr(*SNAPSHOT, f"q1 / {factor}D AS lower_limit", f"q3 * {factor}D AS upper_limit")
+    return Lookup(quartiles.selectExpr(*SNAPSHOT, f"q1 / {factor}D AS lower_limit", f"q3 * {factor}D AS upper_limit"))
 
 
-def flag_prices(calendar: DataFrame, limits: DataFrame) -> DataFrame:
+def flag_prices(calendar: DataFrame, limits: Lookup) -> DataFrame:
     """The rows with a positive price, with their limits and a ``reason``: low, high, or null if plausible."""
     reason = "CASE WHEN price < lower_limit THEN 'low' WHEN price > upper_limit THEN 'high' END AS reason"
-    return calendar.where("price > 0").join(limits, list(SNAPSHOT)).selectExpr("*", reason)
+    return limits.attach(calendar.where("price > 0"), SNAPSHOT, spread_by=["*"]).selectExpr("*", reason)
 
 
-def listings_with_outliers(calendar: DataFrame, limits: DataFrame) -> DataFrame:
+def implausible_rows(raw_calendar: DataFrame, limits: Lookup) -> DataFrame:
+    """The whole cleaned rows whose price is outside ``limits``. Of all others only the price is cleaned."""
+    price = cells.cleaned("price", Kind.PRICE)
+    priced = raw_calendar.selectExpr("* EXCEPT (price)", "price AS raw_price", f"{price} AS price")
+    flagged = flag_prices(evaluated_once(priced, ["price"]), limits).where("reason IS NOT NULL")
+    raw_again = flagged.drop("price").withColumnRenamed("raw_price", "price")
+    return clean(raw_again, CALENDAR, carry=["lower_limit", "upper_limit", "reason"])
+
+
+def listings_with_outliers(calendar: DataFrame, limits: Lookup) -> DataFrame:
     """The listings that have prices outside ``limits``, with how many are too low and too high."""
     return (
         flag_prices(with_copies(calendar).where("listing_id IS NOT NULL"), limits)
@@ -49,7 +60,7 @@ def listings_with_outliers(calendar: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def plausible_neighbourhood_ranking(
-    listings: DataFrame, calendar: DataFrame, limits: DataFrame, *, min_listings: int = 5, limit: int = 20
+    listings: DataFrame, calendar: DataFrame, limits: Lookup, *, min_listings: int = 5, limit: int = 20
 ) -> DataFrame:
     """Each snapshot's dearest neighbourhoods, counting only prices within ``limits``."""
     prices = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.cleaning.tables import clean
 from staymart.operators.combine import per_dataset
-from staymart.operators.nights import LISTING_CALENDAR, NIGHT
+from staymart.operators.nights import LISTING_CALENDAR
 from staymart.quality import files, keys, values
 from staymart.schemas import DATASETS, Dataset
 from staymart.session import side_by_side
@@ -64,4 +64,4 @@ def review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights that are missing inside each listing's calendar."""
-    return keys.calendar_gaps(inputs.calendar(spark, data_dir, *NIGHT))
+    return keys.calendar_gaps(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from staymart.cleaning.tables import evaluated_once
 from staymart.functions import cells
 from staymart.functions.expressions import literals, named
 from staymart.schemas import PARSED_TYPES, SNAPSHOT, Dataset, Kind
@@ -11,25 +12,23 @@ from staymart.schemas import PARSED_TYPES, SNAPSHOT, Dataset, Kind
 
 def missing_value_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per snapshot and raw column: cells that are null, that spell a missing value, and that cleaning loses."""
-    counts = {}
-    for cell, kind in dataset.cells.items():
-        counts[cell] = (
-            f"named_struct('column_name', '{cell}', 'row_count', count(*),"
-            f" 'null_cells', count(*) - count(`{cell}`), 'token_cells', count_if({_is_token(cell)}),"
-            f" 'lost_cells', {'0L' if kind is Kind.PLAIN else f'count_if({_is_lost(cell, kind)})'})"
-        )
-    profiles = raw.groupBy(*SNAPSHOT).agg(*named(profiles=f"array({', '.join(counts.values())})"))
+    counts = (
+        f"""struct('{cell}' AS column_name, count(*) AS row_count, count(*) - count(`{cell}`) AS null_cells,
+            count_if(`{cell}` IN ({literals(cells.NULL_TOKENS)})) AS token_cells,
+            count_if({cells.is_lost(f"`{cell}`", kind)}) AS lost_cells)"""
+        for cell, kind in dataset.cells.items()
+    )
+    profiles = raw.groupBy(*SNAPSHOT).agg(*named(profiles=f"array({', '.join(counts)})"))
     return profiles.selectExpr(*SNAPSHOT, "inline_outer(profiles)")
 
 
 def rejected_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The raw rows in which a number, price or date cannot be read, with their ``rejected_columns``."""
-    names = ", ".join(f"if({_is_lost(cell, kind)}, '{cell}', NULL)" for cell, kind in _parsed_cells(dataset).items())
-    # As the output of a generator, the list is worked out once rather than again for the filter.
-    checked = raw.selectExpr("*", f"explode(array(concat_ws(',', {names}))) AS rejected_columns")
-    return checked.where("rejected_columns != ''").selectExpr(
-        "* EXCEPT (rejected_columns)", "split(rejected_columns, ',') AS rejected_columns"
+    names = ", ".join(
+        f"if({cells.is_lost(f'`{cell}`', kind)}, '{cell}', NULL)" for cell, kind in _parsed_cells(dataset).items()
     )
+    checked = evaluated_once(raw.selectExpr("*", f"concat_ws(',', {names}) AS rejected"), ["rejected"])
+    return checked.where("rejected != ''").selectExpr("* EXCEPT (rejected)", "split(rejected, ',') AS rejected_columns")
 
 
 def rejected_values(rejected: DataFrame, dataset: Dataset) -> DataFrame:
@@ -44,11 +43,3 @@ def rejected_values(rejected: DataFrame, dataset: Dataset) -> DataFrame:
 
 def _parsed_cells(dataset: Dataset) -> dict[str, Kind]:
     return {cell: kind for cell, kind in dataset.cells.items() if kind in PARSED_TYPES}
-
-
-def _is_token(cell: str) -> str:
-    return f"`{cell}` IN ({literals(cells.NULL_TOKENS)})"
-
-
-def _is_lost(cell: str, kind: Kind) -> str:
-    return f"if(NOT {_is_token(cell)}, {cells.cleaned(f'`{cell}`', kind, tokens=())} IS NULL, false)"

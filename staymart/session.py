@@ -13,8 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A calendar compresses to about a byte per row, so even small files are worth splitting.
+    # A calendar compresses to about a byte per row, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": str(128 << 10),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Remembering every review seen by a stream needs state that can spill to disk.

@@ -53,7 +53,8 @@ class Database:
         """Declare a dataset's table over its Parquet folder, or its CSV folder if options are given."""
         storage_format = "parquet"
         if csv_options:
-            storage_format = f"csv OPTIONS ({', '.join(f'{key} {literal(value)}' for key, value in csv_options.items())})"
+            options = ", ".join(f"{key} {literal(value)}" for key, value in csv_options.items())
+            storage_format = f"csv OPTIONS ({options})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(dataset)} ({dataset.schema.toDDL()})"
             f" USING {storage_format} PARTITIONED BY ({', '.join(SNAPSHOT)})"

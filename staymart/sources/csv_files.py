@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions import csv_text
 from staymart.functions.expressions import literals, named, over
-from staymart.schemas import DATASETS, SNAPSHOT, Dataset
+from staymart.schemas import SNAPSHOT, Dataset
 from staymart.sources import deliveries as delivered
 from staymart.tasks.unpacking import text_blocks
 
@@ -21,7 +21,7 @@ BLOCK_SIZE = 1 << 20
 
 _BLOCK_COLUMNS = """file_name STRING, delivery_id BIGINT, city STRING, snapshot_date DATE, dataset STRING,
     block_no BIGINT, header STRING, text STRING, invalid_bytes BIGINT"""
-_BLOCKS_PER_TASK = 64
+_BLOCKS_PER_RUN = 8
 
 
 def unpack(files: DataFrame, deliveries: DataFrame, *, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -37,7 +37,7 @@ def unpack(files: DataFrame, deliveries: DataFrame, *, block_size: int = BLOCK_S
 
 def spread(blocks: DataFrame) -> DataFrame:
     """Gather small files by the partition they belong to, and deal large ones out in runs of blocks."""
-    in_runs = blocks.selectExpr("*", f"block_no div {_BLOCKS_PER_TASK} AS block_run")
+    in_runs = blocks.selectExpr("*", f"block_no div {_BLOCKS_PER_RUN} AS block_run")
     return in_runs.hint("rebalance", "dataset", *SNAPSHOT, "block_run").drop("block_run")
 
 
@@ -49,11 +49,9 @@ def readable_blocks(deliveries: DataFrame, dataset: Dataset | None = None) -> Da
 
 
 def with_layout(blocks: DataFrame) -> DataFrame:
-    """Replace the header by its column ``names``, its ``width`` and the ``id_place`` of the listing id."""
-    id_column = " ".join(f"WHEN '{dataset.name}' THEN '{dataset.listing_column}'" for dataset in DATASETS)
-    return blocks.selectExpr("* EXCEPT (header)", f"{csv_text.fields('header')} AS names").selectExpr(
-        "*", "size(names) AS width", f"int(array_position(names, CASE dataset {id_column} END)) - 1 AS id_place"
-    )
+    """Replace the header by its column ``names`` and its ``width``."""
+    with_names = blocks.selectExpr("* EXCEPT (header)", f"{csv_text.fields('header')} AS names")
+    return with_names.selectExpr("*", "size(names) AS width")
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def raw_rows(
     """
     places = f"transform(array({literals(dataset.cells)}), cell -> int(array_position(names, cell)) - 1)"
     bound = with_layout(blocks.where(f"dataset = '{dataset.name}'")).selectExpr(
-        *FILE, "block_no", "text", "width", "id_place", f"{places} AS places"
+        *FILE, "block_no", "text", "width", f"{places} AS places"
     )
     cells = (f"get(fields, places[{index}]) AS `{cell}`" for index, cell in enumerate(dataset.cells))
     return split(bound).selectExpr(*FILE, *cells, "size(fields) != width AS ragged")

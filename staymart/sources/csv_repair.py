@@ -1,26 +1,25 @@
-"""Repairing CSV records that have the wrong width or misplaced quotes."""
+"""Repairing CSV records that have too few or too many fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from staymart.functions import cells, csv_text
-from staymart.functions.expressions import literal, named, over
+from staymart.functions import cells
 from staymart.schemas import Kind
-from staymart.sources.csv_files import FILE, numbered_records, with_layout
-from staymart.sources.storage import materialized
+from staymart.sources.csv_files import numbered_records, with_layout
 
-_SOUND_FIELD = rf'(?>{csv_text.QUOTED}|(?:[^",\r\n]+|\r(?!\n))*+)'
-_SOUND_RECORD = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+"
+_OPENS = """startswith(field, '"') AND NOT endswith(field, '"')"""
+_CLOSES = """endswith(field, '"') AND NOT endswith(field, '""')"""
 
-# A well-quoted record, which may span lines, or else one physical line.
-_PIECE = literal(rf"(?<![^\n])(?!\r?\n|\z)(?:{_SOUND_RECORD}(?=\r?\n|\z)|(?:[^\r\n]+|\r(?!\n))++)")
-_IS_SOUND = literal(rf"\A{_SOUND_RECORD}\z")
-
-# A well-quoted field, or else whatever comes before the next comma.
-_FRAGMENT = literal(rf"({csv_text.QUOTED}|[^,]*),")
-_IS_SOUND_FRAGMENT = literal(rf'\A(?:{csv_text.QUOTED}|[^"]*)\z')
-_IS_ID = literal(r'\A"? *[0-9]+ *"?\z')
+# The position in ``fields`` at which each repaired value starts, and one past the end.
+_STARTS = f"""aggregate(
+    fields,
+    named_struct('starts', CAST(array() AS ARRAY<INT>), 'seen', 0, 'joining', false),
+    (walk, field) -> named_struct(
+        'starts', if(walk.joining, walk.starts, array_append(walk.starts, walk.seen + 1)),
+        'seen', walk.seen + 1,
+        'joining', if(walk.joining, NOT ({_CLOSES}), {_OPENS})),
+    walk -> array_append(walk.starts, walk.seen + 1))"""
 
 
 def repair_ragged_records(blocks: DataFrame) -> DataFrame:
@@ -29,24 +28,13 @@ def repair_ragged_records(blocks: DataFrame) -> DataFrame:
     A value that starts with a quote and does not end with one is taken for the first fragment of a text
     that was split at its commas. Fragments are rejoined, and the record is then cut or padded.
     """
-    opens = """startswith(field, '"') AND NOT endswith(field, '"')"""
-    closes = """endswith(field, '"') AND NOT endswith(field, '""')"""
-    # Walks the fields once, noting the position at which each repaired value starts.
-    starts = f"""aggregate(
-        fields,
-        named_struct('starts', CAST(array() AS ARRAY<INT>), 'seen', 0, 'joining', false),
-        (walk, field) -> named_struct(
-            'starts', if(walk.joining, walk.starts, array_append(walk.starts, walk.seen + 1)),
-            'seen', walk.seen + 1,
-            'joining', if(walk.joining, NOT ({closes}), {opens})),
-        walk -> array_append(walk.starts, walk.seen + 1))"""
-    value = "array_join(slice(fields, get(starts, index), get(starts, index + 1) - get(starts, index)), ',')"
+    fragments = "slice(fields, get(starts, index), get(starts, index + 1) - get(starts, index))"
     return (
         numbered_records(with_layout(blocks))
         .where("size(fields) != width")
-        .selectExpr("*", f"{starts} AS starts")
+        .selectExpr("*", f"{_STARTS} AS starts")
         .selectExpr("*", "posexplode(names) AS (index, column_name)")
-        .selectExpr("*", f"{value} AS cell")
+        .selectExpr("*", f"array_join({fragments}, ',') AS cell")
         .selectExpr(
             "file_name",
             "record_no",
@@ -56,89 +44,3 @@ def repair_ragged_records(blocks: DataFrame) -> DataFrame:
             "size(starts) <= size(fields) AS rejoined",
         )
     )
-
-
-def salvage_records(blocks: DataFrame) -> DataFrame:
-    """Split blocks into records without letting a misplaced quote swallow its neighbours.
-
-    This stands in for ``split_records``. It takes blocks ``with_layout`` and adds a ``salvaged`` flag.
-
-    Text is cut into well-quoted records and, where there is none, single lines. A piece that has neither
-    the full width nor an id in its place continues the one before; if any piece of such a group is
-    misquoted, the group is one damaged record. Its surplus commas are given to its first misquoted field,
-    which restores a record with one damaged field exactly. Undamaged records come out as they always do.
-    """
-    block = ("delivery_id", "block_no")
-    carried = [name for name in blocks.columns if name != "text"]
-    in_order = over(block, "piece_index")
-    cut_short = "has_id AND NOT sound AND size(fragments) < width"
-    starts_record = f"has_id OR sound AND size(fragments) = width AND lag({cut_short}) {in_order} IS NOT TRUE"
-    pieces = (
-        blocks.selectExpr(*carried, f"posexplode(regexp_extract_all(text, {_PIECE}, 0)) AS (piece_index, piece)")
-        .selectExpr("*", f"piece RLIKE {_IS_SOUND} AS sound", f"{_fragments('piece')} AS fragments")
-        .selectExpr("*", f"get(fragments, id_place) RLIKE {_IS_ID} AS has_id")
-        .selectExpr("* EXCEPT (fragments)", f"{starts_record} AS starts_record")
-        .selectExpr("*", f"count_if(starts_record) {in_order} AS piece_group")
-        .selectExpr("*", f"NOT bool_and(sound) {over([*block, 'piece_group'])} AS misquoted")
-    )
-    lines = "array_join(sort_array(collect_list(struct(piece_index, piece))).piece, '\\n')"
-    suspect = f"""fragment NOT RLIKE {_IS_SOUND_FRAGMENT}
-        OR NOT misquoted AND size(fragments) > width AND startswith(fragment, '\"\"\"')"""
-    surplus = "greatest(size(fragments) - width, 0)"
-    lost_its_opening = """endswith(get(fragments, suspect - 1), '"') AND NOT startswith(get(fragments, suspect - 1), '"')"""
-    return (
-        pieces.groupBy(*carried, "piece_group", "misquoted", *named(own_record="if(misquoted, NULL, piece_index)"))
-        .agg(*named(record_index="min(piece_index)", fragments=_fragments(lines)))
-        .selectExpr("*", f"int(array_position(transform(fragments, fragment -> {suspect}), true)) AS suspect")
-        .selectExpr("*", f"if({lost_its_opening}, greatest(suspect - {surplus}, 1), suspect) AS first", f"{surplus} + 1 AS span")
-        .selectExpr(*carried, "record_index", f"{_mended_fields()} AS fields", "suspect > 0 AS salvaged")
-    )
-
-
-def recover_misquoted_files(blocks: DataFrame) -> DataFrame:
-    """Every record of the files in which some record had to be ``salvaged``, numbered from 1.
-
-    ``cells`` is a JSON object of the record's raw values under the header's names.
-    """
-    records = materialized(
-        salvage_records(with_layout(blocks).select(*FILE, "block_no", "text", "names", "width", "id_place")),
-        "salvaged-records",
-    )
-    file = ["delivery_id"]
-    offsets = (
-        records.groupBy(*file, "block_no")
-        .agg(*named(records="count(*)", damaged="bool_or(salvaged)"))
-        .selectExpr(
-            *file,
-            "block_no",
-            f"sum(records) {over(file, 'block_no')} - records AS records_before",
-            f"bool_or(damaged) {over(file)} AS damaged",
-        )
-    )
-    entries = "transform(array_distinct(names), name -> struct(name, get(fields, int(array_position(names, name)) - 1)))"
-    return records.join(offsets.where("damaged"), [*file, "block_no"]).selectExpr(
-        "file_name",
-        "dataset",
-        f"records_before + row_number() {over([*file, 'block_no'], 'record_index')} AS record_no",
-        "salvaged",
-        f"to_json(map_from_entries({entries})) AS cells",
-    )
-
-
-def _fragments(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), {_FRAGMENT}, 1)"
-
-
-def _mended_fields() -> str:
-    """The values of ``fragments``, of which ``span`` from ``first`` on make up one if there is a ``suspect``."""
-
-    def values(fragments: str) -> str:
-        return f"transform({fragments}, field -> {csv_text.unquoted('field')})"
-
-    parts = "slice(fragments, first, span)"
-    joined = f"array_join(if(misquoted, {parts}, {values(parts)}), ',')"
-    # An odd run of quotes at either end includes the enclosing quote; all other quotes are text.
-    enclosing = literal(r'\A"(?=(?:"")*+(?!"))|(?<!")"(?=(?:"")*+\z)')
-    mended = f"""replace(regexp_replace({joined}, {enclosing}, ''), '""', '"')"""
-    before, after = "slice(fragments, 1, first - 1)", "slice(fragments, first + span, size(fragments))"
-    return f"if(suspect = 0, {values('fragments')}, concat({values(before)}, array({mended}), {values(after)}))"

@@ -1,0 +1,131 @@
+"""Reading CSV files with unclosed or stray quotes, without letting one swallow the records around it.
+
+Only a well-quoted field may hold commas and line breaks here. Text is cut at all other line ends into
+*pieces*, and at all other commas into *fragments*. A piece starts a record if it begins with an id or a
+date, leaves a quote open, or is sound and complete; otherwise it continues the one before. A group with a
+misquoted piece is one damaged record, whose surplus fragments are given to its first misquoted field.
+
+This is a best guess. It restores a record in which one field is damaged and none is missing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from staymart.functions.csv_text import QUOTED, unquoted
+from staymart.functions.expressions import literal, named, over
+from staymart.sources.csv_files import FILE, split_records, with_layout
+from staymart.sources.storage import materialized
+
+_BLOCK = ("delivery_id", "block_no")
+
+# A quote that seems to close only after a line that starts with a long id belongs to a later record.
+_WELL_QUOTED = r'"(?:[^"\n]+|""|\n(?! *[0-9][0-9-]{3,}[ \t]*,(?! )))*+"(?=,|\r?\n|\z)'
+_ANY_FIELD = rf"(?>{_WELL_QUOTED}|(?:[^,\r\n]+|\r(?!\n))*+)"
+_PIECE_AND_LINE_ENDS = literal(rf"(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+(?:\r?\n)*+")
+_FINAL_LINE_ENDS = literal(r"(?:\r?\n)++\z")
+_FRAGMENT = literal(rf"({_WELL_QUOTED}|[^,]*),")
+
+_IS_SOUND_FRAGMENT = literal(rf'\A(?:{QUOTED}|[^"]*)\z')
+_HAS_OPENING_QUOTE = literal(r'\A"(?:"")*+(?!")')
+_STARTS_WITH_KEY = literal(r'\A"? *[0-9][0-9-]*[ \t]*"?,(?! )')
+
+# Every quote encloses a whole field, and no value itself starts with one.
+_IS_BEYOND_SUSPICION = literal(rf'\A(?:[^"]+|(?<![^,\n])(?!"{{3}}){QUOTED}(?=,|\r?\n|\z))*+\z')
+
+# An odd run of quotes at either end of a field includes an enclosing quote; all other quotes are text.
+_ENCLOSING_QUOTE = literal(r'\A"(?=(?:"")*+(?!"))|(?<!")"(?=(?:"")*+\z)')
+
+
+def salvage_records(blocks: DataFrame) -> DataFrame:
+    """A stand-in for ``split_records`` that takes blocks ``with_layout`` and adds a ``salvaged`` flag.
+
+    Undamaged records come out as they always do, and only blocks with a suspicious quote are shuffled.
+    """
+    sound = split_records(blocks.where(f"text RLIKE {_IS_BEYOND_SUSPICION}")).selectExpr("*", "false AS salvaged")
+    return sound.unionByName(_mended(blocks.where(f"text NOT RLIKE {_IS_BEYOND_SUSPICION}")))
+
+
+def recover_misquoted_files(blocks: DataFrame) -> DataFrame:
+    """Every record of the files in which some record had to be ``salvaged``, numbered from 1.
+
+    ``cells`` is a JSON object of the record's raw values under the header's names.
+    """
+    blocks = materialized(blocks.selectExpr("*", f"text NOT RLIKE {_IS_BEYOND_SUSPICION} AS suspicious"), "blocks")
+    suspects = blocks.join(blocks.where("suspicious").select("delivery_id"), "delivery_id", "left_semi")
+    suspects = with_layout(suspects).select(*FILE, "block_no", "text", "names", "width")
+    records = materialized(salvage_records(suspects), "salvaged-records")
+    offsets = (
+        records.groupBy(*_BLOCK)
+        .agg(*named(records="count(*)", damaged="bool_or(salvaged)"))
+        .selectExpr(
+            *_BLOCK,
+            f"sum(records) {over(['delivery_id'], 'block_no')} - records AS records_before",
+            f"bool_or(damaged) {over(['delivery_id'])} AS damaged",
+        )
+    )
+    cell = "get(fields, int(array_position(names, name)) - 1)"
+    return records.join(offsets.where("damaged"), list(_BLOCK)).selectExpr(
+        "file_name",
+        "dataset",
+        f"records_before + row_number() {over(_BLOCK, 'record_index')} AS record_no",
+        "salvaged",
+        f"to_json(map_from_entries(transform(array_distinct(names), name -> struct(name, {cell})))) AS cells",
+    )
+
+
+def _mended(blocks: DataFrame) -> DataFrame:
+    carried = [name for name in blocks.columns if name != "text"]
+    # A writer that split a quoted text at its commas leaves sound fields, the first starting with a quote.
+    split_text = f"NOT misquoted AND size(fragments) > width AND startswith(fragment, {literal('"' * 3)})"
+    suspects = f"transform(fragments, fragment -> fragment NOT RLIKE {_IS_SOUND_FRAGMENT} OR {split_text})"
+    lost_its_opening = """get(fragments, suspect - 1) RLIKE '(?s)^[^"].*"$'"""
+    return (
+        _grouped_pieces(blocks, carried)
+        .selectExpr("*", f"int(array_position({suspects}, true)) AS suspect")
+        .selectExpr("*", "greatest(size(fragments) - width, 0) + 1 AS span")
+        .selectExpr("*", f"if({lost_its_opening}, greatest(suspect - span + 1, 1), suspect) AS first")
+        .selectExpr(*carried, "record_index", f"{_mended_fields()} AS fields", "suspect > 0 AS salvaged")
+    )
+
+
+def _grouped_pieces(blocks: DataFrame, carried: list[str]) -> DataFrame:
+    """One row per record with its ``fragments``, and whether any of its pieces is ``misquoted``."""
+    in_order = over(_BLOCK, "piece_index")
+    after_unfinished = f"lag(left_open AND size(fragments) < width, 1, false) {in_order}"
+    complete = f"sound AND size(fragments) = width AND NOT {after_unfinished}"
+    starts_record = f"piece RLIKE {_STARTS_WITH_KEY} OR left_open OR {complete}"
+    unsound = f"fragment NOT RLIKE {_IS_SOUND_FRAGMENT}"
+    pieces = f"posexplode(regexp_extract_all(text, {_PIECE_AND_LINE_ENDS}, 0)) AS (piece_index, piece)"
+    lines = "array_join(sort_array(collect_list(struct(piece_index, piece))).piece, '')"
+    return (
+        blocks.selectExpr(*carried, pieces)
+        .selectExpr("*", f"{_fragments('piece')} AS fragments")
+        .selectExpr(
+            "*",
+            f"NOT exists(fragments, fragment -> {unsound}) AS sound",
+            f"exists(fragments, fragment -> fragment RLIKE {_HAS_OPENING_QUOTE} AND {unsound}) AS left_open",
+        )
+        .selectExpr("* EXCEPT (fragments)", f"{starts_record} AS starts_record")
+        .selectExpr("*", f"count_if(starts_record) {in_order} AS piece_group")
+        .selectExpr("*", f"NOT bool_and(sound) {over([*_BLOCK, 'piece_group'])} AS misquoted")
+        .groupBy(*carried, "piece_group", "misquoted", *named(own_record="if(misquoted, NULL, piece_index)"))
+        .agg(*named(record_index="min(piece_index)", fragments=_fragments(lines)))
+    )
+
+
+def _fragments(record: str) -> str:
+    return f"regexp_extract_all(concat(regexp_replace({record}, {_FINAL_LINE_ENDS}, ''), ','), {_FRAGMENT}, 1)"
+
+
+def _mended_fields() -> str:
+    """The values of ``fragments``, of which ``span`` from ``first`` on make up one if there is a ``suspect``."""
+
+    def values(fragments: str) -> str:
+        return f"transform({fragments}, field -> {unquoted('field')})"
+
+    parts = "slice(fragments, first, span)"
+    joined = f"array_join(if(misquoted, {parts}, {values(parts)}), ',')"
+    mended = f"""replace(regexp_replace({joined}, {_ENCLOSING_QUOTE}, ''), '""', '"')"""
+    before, after = "slice(fragments, 1, first - 1)", "slice(fragments, first + span, size(fragments))"
+    return f"if(suspect = 0, {values('fragments')}, concat({values(before)}, array({mended}), {values(after)}))"

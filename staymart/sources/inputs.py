@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.cleaning.tables import clean, clean_tally, evaluated_once
+from staymart.cleaning.tables import clean, clean_month_tally, clean_tally, evaluated_once
 from staymart.schemas import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT, Dataset
 from staymart.sources import storage
 
@@ -59,6 +59,11 @@ def calendar_tally(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return clean_tally(raw(spark, data_dir, CALENDAR), CALENDAR, columns)
 
 
+def calendar_months(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The given calendar columns per ``month``, with their ``copies`` and a mask of the ``days`` they cover."""
+    return clean_month_tally(raw(spark, data_dir, CALENDAR), columns)
+
+
 def review_tally(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given review columns with a count of ``copies``, for columns whose values repeat a lot."""
     return clean_tally(raw(spark, data_dir, REVIEWS), REVIEWS, columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staymart.functions import file_names
 from staymart.functions.expressions import literal, named, over
@@ -13,9 +14,15 @@ from staymart.sources import manifest as manifests
 from staymart.sources import storage
 from staymart.tasks.unpacking import extract_files
 
-# Patterns that a name may not match in storage, and their percent codes: separators, which would lead
-# out of the folder, and the leading characters that hide a file from Spark.
-_NAME_ESCAPES = (("%", "%25"), ("[+]", "%2B"), ("/", "%2F"), (":", "%3A"), (r"\x00", "%00"), (r"\A\.", "%2E"), (r"\A_", "%5F"))
+_REPORT_COLUMNS = """file_name STRING, url STRING, dataset STRING, status STRING, delivery_id BIGINT,
+    unpacked_bytes BIGINT, target STRING"""
+
+# What is percent-encoded in a stored name: characters that a path cannot hold or that would lead out of
+# the folder, and the leading characters that hide a file from Spark.
+_NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\x00": "%00", r"\A\.": "%2E", r"\A_": "%5F"}
+
+# If both x.csv and x.csv.gz are requested, the archive is unpacked into this subfolder.
+_TWIN_FOLDER = "unpacked"
 
 
 @dataclass(frozen=True)
@@ -26,23 +33,23 @@ class RawZone:
     folder: str
 
     def extract(self, manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
-        """Unpack the current delivery of every requested file into its folder, and report on each request.
+        """Unpack the current delivery of every requested file into its folder, and return the ``report``.
 
-        A request's ``status`` is ok, missing or corrupt, and one file's trouble stops no other. A raw file
-        that already has the right content is left alone.
+        One file's trouble stops no other. A raw file that already has the right content is left alone.
         """
         storage.stored(manifests.skipped_rows(manifest), f"{self.folder}/_reports/skipped_manifest_rows")
         latest = delivered.current(deliveries).select("file_name", "delivery_id")
         requests = storage.materialized(manifests.requests(manifest).join(latest, "file_name", "left"), "requests")
-        files = self._with_targets(requests.where("delivery_id IS NOT NULL"))
-        written = delivered.with_bytes(files, deliveries).mapInArrow(
-            extract_files, "file_name STRING, target STRING, unpacked_bytes BIGINT"
-        )
+        files = delivered.with_bytes(self._with_targets(requests.where("delivery_id IS NOT NULL")), deliveries)
+        written = files.mapInArrow(extract_files, "file_name STRING, target STRING, unpacked_bytes BIGINT")
         status = "CASE WHEN delivery_id IS NULL THEN 'missing' WHEN unpacked_bytes IS NULL THEN 'corrupt' ELSE 'ok' END"
-        report = requests.join(written, "file_name", "left").selectExpr(
-            "file_name", "url", "dataset", f"{status} AS status", "delivery_id", "unpacked_bytes", "target"
-        )
-        return storage.stored(report, self._report_folder)
+        report = requests.join(written, "file_name", "left").selectExpr("*", f"{status} AS status")
+        storage.stored(report, f"{self.folder}/_reports/requests")
+        return self.report()
+
+    def report(self) -> DataFrame:
+        """Each request of the latest extraction with its ``status`` (ok, missing or corrupt) and ``target``."""
+        return storage.read_stored(self.spark, f"{self.folder}/_reports/requests", StructType.fromDDL(_REPORT_COLUMNS))
 
     def csv_files(self) -> DataFrame:
         """Every CSV file in the zone, as deliveries. A dataset without a folder simply has none.
@@ -50,37 +57,36 @@ class RawZone:
         If a file's latest delivery was corrupt or empty, what an earlier one left behind must not be
         loaded. Such a file is listed without a path, which makes it unreadable.
         """
-        files = delivered.in_folder(self.spark, self.folder, "*.csv")
-        if storage.exists(self.spark, self._report_folder):
-            report = self.spark.read.parquet(storage.as_pattern(self._report_folder))
-            void = report.where("endswith(target, '.csv') AND coalesce(unpacked_bytes, 0) = 0")
-            void = void.selectExpr("target AS path", "delivery_id AS void_id").distinct()
-            files = files.join(void, "path", "full")
-        else:
-            files = files.selectExpr("*", "CAST(NULL AS BIGINT) AS void_id")
+        void = (
+            self.report()
+            .where("endswith(target, '.csv') AND coalesce(unpacked_bytes, 0) = 0")
+            .selectExpr("target AS path", "delivery_id AS void_id")
+            .distinct()
+        )
         stored_name = "substring_index(path, '/', -1)"
         name = f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})"
-        is_twin = f"endswith(path, concat('/unpacked/', {stored_name}))"
-        return files.selectExpr(
-            "coalesce(void_id, delivery_id) AS delivery_id",
-            f"concat({name}, if({is_twin}, '.unpacked.csv', '')) AS file_name",
-            "landed_at",
-            "if(void_id IS NULL, path, NULL) AS path",
+        is_twin = f"endswith(path, concat('/{_TWIN_FOLDER}/', {stored_name}))"
+        return (
+            delivered.in_folder(self.spark, self.folder, "*.csv")
+            .join(void, "path", "full")
+            .selectExpr(
+                "coalesce(void_id, delivery_id) AS delivery_id",
+                f"concat({name}, if({is_twin}, '.gz.csv', '')) AS file_name",
+                "landed_at",
+                "if(void_id IS NULL, path, NULL) AS path",
+            )
         )
 
-    @property
-    def _report_folder(self) -> str:
-        return f"{self.folder}/_reports/requests"
-
     def _with_targets(self, requests: DataFrame) -> DataFrame:
-        """One row per file with its ``target`` path. An archive that has a plain twin goes to a subfolder."""
+        """One row per requested file with the ``target`` path it is unpacked to."""
         name = r"regexp_replace(file_name, r'\.gz\z', '')"
-        for pattern, code in _NAME_ESCAPES:
+        for pattern, code in _NAME_ESCAPES.items():
             name = f"regexp_replace({name}, {literal(pattern)}, '{code}')"
-        is_twin = f"{file_names.is_archive('file_name')} AND count(*) {over([name])} > 1"
         root = literal(storage.qualified(self.spark, self.folder))
+        is_twin = f"{file_names.is_archive('file_name')} AND count(*) {over(['stored_name'])} > 1"
+        target = f"concat_ws('/', {root}, dataset, if({is_twin}, '{_TWIN_FOLDER}', NULL), stored_name)"
         return (
             requests.groupBy("file_name", "delivery_id")
-            .agg(*named(dataset="min(dataset)"))
-            .selectExpr("*", f"concat_ws('/', {root}, dataset, if({is_twin}, 'unpacked', NULL), {name}) AS target")
+            .agg(*named(dataset="min(dataset)", stored_name=name))
+            .selectExpr("file_name", "delivery_id", f"{target} AS target")
         )

@@ -37,7 +37,14 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
 def stored(frame: DataFrame, folder: str) -> DataFrame:
     """Make ``frame`` the content of the Parquet table at ``folder`` and read it back."""
     frame.write.mode("overwrite").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return read_stored(frame.sparkSession, folder, frame.schema)
+
+
+def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``folder``, or no rows if nothing has been stored there yet."""
+    if not exists(spark, folder):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(as_pattern(folder))
 
 
 def materialized(frame: DataFrame, label: str) -> DataFrame:

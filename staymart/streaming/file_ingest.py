@@ -50,7 +50,9 @@ class LiveWarehouse:
     def load_batch(self, deliveries: DataFrame, batch: int) -> None:
         """Apply one batch. It decides from earlier batches' entries only, so a replay does the same again."""
         files = storage.materialized(self._newer_than_loaded(deliveries, batch), "arrived-files")
-        replaced = files.where("loaded.records > 0").selectExpr("dataset", *SNAPSHOT, "loaded.batch", "loaded.delivery_id")
+        replaced = files.where("loaded.records > 0").selectExpr(
+            "dataset", *SNAPSHOT, "loaded.batch", "loaded.delivery_id"
+        )
         stale_folders = partitions_of(replaced, ["dataset", *SNAPSHOT, "batch"])
 
         with storage.cached(csv_files.unpack(files, deliveries)) as blocks:

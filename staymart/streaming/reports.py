@@ -15,7 +15,7 @@ from staymart.history.changes import price_changes, price_observations
 from staymart.market.analyses import availability_by_date
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing
 from staymart.operators.nights import LISTING_CALENDAR
-from staymart.operators.tallies import PRICE_SUM, ROWS
+from staymart.operators.tallies import PRICE_SUM, ROWS, tally
 from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT
 from staymart.sources import storage
 from staymart.sources.tables import clustered, partitions_of
@@ -30,9 +30,10 @@ _PRICE_SUMS = {
 }
 
 
-def _latest_availability(log: DataFrame) -> DataFrame:
-    latest = named(latest="max_by(struct(total_listings, available_listings, pct_available), batch)")
-    return log.groupBy(*SNAPSHOT, "calendar_date").agg(*latest).select(*SNAPSHOT, "calendar_date", "latest.*")
+def _availability(log: DataFrame) -> DataFrame:
+    latest = log.groupBy(*SNAPSHOT, "date", "available").agg(*named(copies="max_by(copies, batch)"))
+    calendar = clean(latest, CALENDAR, [*SNAPSHOT, "calendar_date", "available"], carry=["copies"])
+    return availability_by_date(calendar, *SNAPSHOT)
 
 
 def _reviews_by_month(log: DataFrame) -> DataFrame:
@@ -46,10 +47,7 @@ def _prices_by_segment(log: DataFrame) -> DataFrame:
 
 
 DAILY_AVAILABILITY = LiveTable(
-    """city STRING, snapshot_date DATE, calendar_date DATE, total_listings BIGINT, available_listings BIGINT,
-    pct_available DOUBLE""",
-    SNAPSHOT,
-    _latest_availability,
+    "city STRING, snapshot_date DATE, date STRING, available STRING, copies BIGINT", SNAPSHOT, _availability
 )
 MONTHLY_REVIEWS = LiveTable("city STRING, id STRING, review_date DATE", ["city"], _reviews_by_month)
 NEIGHBOURHOOD_PRICES = LiveTable(
@@ -62,13 +60,15 @@ PRICE_CHANGES = LiveTable("city STRING, snapshot_date DATE, id STRING, price DOU
 
 
 def follow_daily_availability(raw_calendar: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``DAILY_AVAILABILITY`` current. Spark's state holds two counts per city, snapshot and date."""
-    calendar = evaluated_once(clean(raw_calendar, CALENDAR, [*SNAPSHOT, "calendar_date", "available"]))
+    """Keep ``DAILY_AVAILABILITY`` current.
+
+    Spark's state counts rows per snapshot and raw date and flag. Only those counts are cleaned, not the rows.
+    """
 
-    def on_batch(changed_dates: DataFrame, batch: int) -> None:
-        DAILY_AVAILABILITY.update(raw_calendar.sparkSession, folder, changed_dates.repartition(*SNAPSHOT), batch)
+    def on_batch(changed_counts: DataFrame, batch: int) -> None:
+        DAILY_AVAILABILITY.update(raw_calendar.sparkSession, folder, changed_counts.repartition(*SNAPSHOT), batch)
 
-    return start(availability_by_date(calendar, *SNAPSHOT), folder, on_batch, interval)
+    return start(tally(raw_calendar, *SNAPSHOT, "date", "available"), folder, on_batch, interval)
 
 
 def follow_monthly_reviews(raw_reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -41,9 +41,27 @@ TEXTS = (
     "#tag",
     "\ufffd \U0001f600 \uff5e zero\u200bwidth",
 )
-NUMBERS = ("0", "-1", " 3 ", "\u00a04\u2003", "2.", ".5", "2.9", "+1e1", "1e999", "2147483648", "1,000", "12d", "inf", "٣", "1\n")
+NUMBERS = (
+    "0",
+    "-1",
+    " 3 ",
+    "\u00a04\u2003",
+    "2.",
+    ".5",
+    "2.9",
+    "+1e1",
+    "1e999",
+    "2147483648",
+    "1,000",
+    "12d",
+    "inf",
+    "٣",
+    "1\n",
+)
 PRICES = ("$0.00", "-$15.00", "$", "1.200,00", "1.234,56", "2e2", " $1,340.505 ", "€70", "$250,000.00", "nan", "0x10")
-DATES = ("2025", "2025-2-9", "2025-02-30", "2025-02-03 00:00:00", " 2025-02-03", "2025-02-03\n", "0000-01-01", "2024-02-29")
+DATES = (
+    "2025", "2025-2-9", "2025-02-30", "2025-02-03 00:00:00", " 2025-02-03", "2025-02-03\n", "0000-01-01", "2024-02-29"
+)
 FLAGS = ("T", "F", "TRUE", " t ", "False", "Yes", "0", "f www.a.example")
 DIRT = {
     Kind.PLAIN: TEXTS,
@@ -133,7 +151,7 @@ def _cells(dataset: Dataset, chance: random.Random) -> dict:
     cells = {}
     for cell, kind in dataset.cells.items():
         luck = chance.random()
-        cells[cell] = pick(MISSING) if luck < 0.06 else sound[cell] if cell in sound and luck > 0.12 else pick(DIRT[kind])
+        cells[cell] = sound[cell] if cell in sound and luck > 0.12 else pick(MISSING if luck < 0.06 else DIRT[kind])
     return cells
 
 
@@ -197,7 +215,9 @@ def _manifest(landed: list[dict]) -> list[dict]:
             files = [each["file_name"].removeprefix(prefix) for each in landed if each["file_name"].startswith(prefix)]
             files = [None, "never-landed.csv", *(file for file in files if city != "007" or "REVIEWS" not in file)]
             rows.append({"snapshot": str(day), "name": city, "files": files, "base_url": "https://a.example//"})
-    changes = ({}, {"base_url": "https://b.example"}, {"base_url": "/"}, {"name": ""}, {"snapshot": None}, {"files": None})
+    changes = (
+        {}, {"base_url": "https://b.example"}, {"base_url": "/"}, {"name": ""}, {"snapshot": None}, {"files": None}
+    )
     return rows + [rows[0] | change for change in changes]
 
 

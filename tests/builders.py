@@ -28,10 +28,22 @@ ARROW_SCHEMAS = {
         {"snapshot": pa.string(), "name": pa.string(), "files": pa.list_(pa.string()), "base_url": pa.string()}
     ),
     "area_census": pa.schema(
-        {"city": pa.string(), "neighbourhood": pa.string(), "census_year": pa.int32(), "residents": pa.int64(), "dwellings": pa.int64()}
+        {
+            "city": pa.string(),
+            "neighbourhood": pa.string(),
+            "census_year": pa.int32(),
+            "residents": pa.int64(),
+            "dwellings": pa.int64(),
+        }
     ),
     "city_events": pa.schema(
-        {"event_id": pa.int64(), "city": pa.string(), "title": pa.string(), "start_date": pa.date32(), "end_date": pa.date32()}
+        {
+            "event_id": pa.int64(),
+            "city": pa.string(),
+            "title": pa.string(),
+            "start_date": pa.date32(),
+            "end_date": pa.date32(),
+        }
     ),
 }
 

@@ -37,7 +37,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str, *, order
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         expected = database.execute(statement)
-        columns = [(name, _SPARK_TYPE_NAMES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
+        columns = [
+            (name, _SPARK_TYPE_NAMES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description
+        ]
         assert frame.dtypes == columns
         assert_same_rows(frame, expected.fetchall(), ordered=ordered)
 

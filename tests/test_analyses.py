@@ -55,7 +55,9 @@ def reviews(spark):
         ("2", "r5", date(2024, 12, 31), None, None),
         ("4", "r6", date(2025, 2, 11), "u1", "Uma"),
     ]
-    return frame(spark, "listing_id STRING, id STRING, review_date DATE, reviewer_id STRING, reviewer_name STRING", rows)
+    return frame(
+        spark, "listing_id STRING, id STRING, review_date DATE, reviewer_id STRING, reviewer_name STRING", rows
+    )
 
 
 def test_mean_price_is_not_a_mean_of_listing_means(listings, calendar):
@@ -125,14 +127,24 @@ def test_review_volume_starts_with_the_newest_month(reviews):
 
 def exact_means(spark, rows) -> dict:
     values = frame(spark, "key INT, value DOUBLE, copies BIGINT", rows).repartition(3)
-    return dict(rows_of(values.groupBy("key").agg(*named(total=exact.total("value", "copies"))).selectExpr("key", exact.mean("total"))))
+    return dict(
+        rows_of(
+            values.groupBy("key").agg(
+                *named(total=exact.total("value", "copies"))
+            ).selectExpr("key", exact.mean("total"))
+        )
+    )
 
 
 def test_exact_mean_rounds_half_a_cent_away_from_zero(spark):
     chance = random.Random(2)
-    pairs = [[Decimal(chance.randrange(-(10**digits), 10**digits)) / 100 for _ in range(2)] for digits in (3, 6, 13) * 200]
+    pairs = [
+        [Decimal(chance.randrange(-(10**digits), 10**digits)) / 100 for _ in range(2)] for digits in (3, 6, 13) * 200
+    ]
     found = exact_means(spark, [(key, float(value), 10**9) for key, pair in enumerate(pairs) for value in pair])
-    assert found == {key: float((sum(pair) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)) for key, pair in enumerate(pairs)}
+    assert found == {
+        key: float((sum(pair) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)) for key, pair in enumerate(pairs)
+    }
 
 
 def test_exact_mean_copes_with_tiny_huge_and_missing_values(spark):

@@ -7,11 +7,11 @@ import random
 
 import pytest
 
+from staymart.cleaning.tables import clean
 from staymart.plans import ingest
 from staymart.schemas import LISTINGS, REVIEWS
-from staymart.sources import csv_files, csv_repair, deliveries, inputs, tables
+from staymart.sources import csv_files, csv_salvage, deliveries, inputs, tables
 from staymart.sources.csv_tables import CsvTable, Dialect
-from staymart.cleaning.tables import clean
 from tests import brute_force
 from tests.builders import JANUARY, csv_bytes, delivery, frame, landed, read_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -68,7 +68,7 @@ def test_quote_inside_a_field_and_lone_return_are_ordinary(spark):
 )
 def test_salvage_restores_the_damaged_record_and_keeps_its_neighbours(spark, damaged, comment):
     content = f'listing_id,comments,id\n1,"fine,\nthanks",11\n2,{damaged},12\n3,"also, fine",13\n4,short\n'
-    found = csv_repair.recover_misquoted_files(blocks_of(spark, content.encode())).orderBy("record_no")
+    found = csv_salvage.recover_misquoted_files(blocks_of(spark, content.encode())).orderBy("record_no")
     assert [(row.record_no, row.salvaged, *json.loads(row.cells).values()) for row in found.collect()] == [
         (1, False, "1", "fine,\nthanks", "11"),
         (2, True, "2", comment, "12"),
@@ -81,7 +81,7 @@ def test_salvage_leaves_sound_records_as_they_are(spark, data_dir):
     blocks = csv_files.with_layout(csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files")))
     record = ["delivery_id", "block_no", "record_index"]
     plain = csv_files.split_records(blocks).selectExpr(*record, "fields AS plain_fields")
-    both = csv_repair.salvage_records(blocks).join(plain, record, "full")
+    both = csv_salvage.salvage_records(blocks).join(plain, record, "full")
     sound = "if(salvaged, size(plain_fields) > width AND size(fields) = width, fields <=> plain_fields)"
     assert rows_of(both.selectExpr(sound).distinct()) == [(True,)]
 
@@ -96,8 +96,17 @@ def test_ingest_can_salvage_while_loading(spark, tmp_path):
 @pytest.mark.parametrize(
     "dialect, lines",
     [
-        (Dialect.QUOTED, ['"listing_id","id","review_date","reviewer_id","reviewer_name","comments"', r'"","7","2025-01-02","","","a \"b\", c\\"']),
-        (Dialect.PLAIN, ["listing_id,id,review_date,reviewer_id,reviewer_name,comments", ',7,2025-01-02,,,"a ""b"", c\\"']),
+        (
+            Dialect.QUOTED,
+            [
+                '"listing_id","id","review_date","reviewer_id","reviewer_name","comments"',
+                r'"","7","2025-01-02","","","a \"b\", c\\"',
+            ],
+        ),
+        (
+            Dialect.PLAIN,
+            ["listing_id,id,review_date,reviewer_id,reviewer_name,comments", ',7,2025-01-02,,,"a ""b"", c\\"'],
+        ),
     ],
 )
 def test_exported_file_is_written_in_its_dialect(spark, tmp_path, dialect, lines):
@@ -110,7 +119,8 @@ def test_exported_file_is_written_in_its_dialect(spark, tmp_path, dialect, lines
 
 @pytest.mark.parametrize("dialect", Dialect)
 @pytest.mark.parametrize(
-    "dataset, columns", [(LISTINGS, ["id", "source", "name", "neighbourhood"]), (REVIEWS, ["listing_id", "id", "comments"])]
+    "dataset, columns",
+    [(LISTINGS, ["id", "source", "name", "neighbourhood"]), (REVIEWS, ["listing_id", "id", "comments"])],
 )
 def test_any_text_survives_an_export(spark, tmp_path, dialect, dataset, columns):
     chance = random.Random(3)

@@ -7,11 +7,11 @@ import json
 import pytest
 
 from staymart import cli
+from staymart.market.analyses import ORDER
 from staymart.plans import ingest, publish
 from staymart.plans import jobs as plans
 from staymart.plans.end_to_end import SnapshotFlow
 from staymart.plans.reporting import HEADLINE_COLUMNS
-from staymart.market.analyses import ORDER
 from staymart.registry import JOBS
 from staymart.schemas import CALENDAR, DATASETS, LISTINGS, REVIEWS
 from staymart.sources import manifest, storage, tables
@@ -130,13 +130,19 @@ def test_migration_fails_if_rows_go_missing(spark, tmp_path, monkeypatch):
 
 
 def test_flow_is_repeatable_and_follows_a_corrupt_redelivery(spark, tmp_path):
-    cities = [{"name": "a", "files": ["listings.csv", "calendar.csv.gz", "reviews.csv"], "base_url": "u"}, {"name": "b"}]
+    cities = [
+        {"name": "a", "files": ["listings.csv", "calendar.csv.gz", "reviews.csv"], "base_url": "u"}, {"name": "b"}
+    ]
     wanted = manifest.from_settings(spark, {"snapshot": JANUARY, "cities": cities})
-    files = [delivery(1, "a_2025-01-15_listings.csv", LISTING_FILE), delivery(2, "a_2025-01-15_calendar.csv.gz", CALENDAR_FILE)]
+    files = [
+        delivery(1, "a_2025-01-15_listings.csv", LISTING_FILE),
+        delivery(2, "a_2025-01-15_calendar.csv.gz", CALENDAR_FILE),
+    ]
     flow = SnapshotFlow(spark, str(tmp_path), "repeated_flow")
     flow.run(wanted, landed(spark, *files))
     assert (tmp_path / "raw/calendar/a_2025-01-15_calendar.csv").read_bytes() == CALENDAR_FILE
     assert rows_of(flow.result("market_overview")) == [(1, 750.01, 500.01, 1000.0, 1, 1, 1)]
+    assert_same_rows(flow.file_report().groupBy("outcome").count(), [("loaded", 2), ("missing", 1)])
     skipped = spark.read.parquet(f"{tmp_path}/raw/_reports/skipped_manifest_rows")
     assert rows_of(skipped.select("name", "problem")) == [("b", "no_base_url")]
 
@@ -167,11 +173,16 @@ def test_all_analyses_deliver_what_each_gives_alone(spark, awkward_dir, tmp_path
 
 def test_command_line_takes_a_landing_folder_to_results(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    for file in (delivery(1, "a b_2025-01-15_listings.csv.gz", LISTING_FILE), delivery(2, "a b_2025-01-15_calendar.csv", CALENDAR_FILE)):
+    for file in (
+        delivery(1, "a b_2025-01-15_listings.csv.gz", LISTING_FILE),
+        delivery(2, "a b_2025-01-15_calendar.csv", CALENDAR_FILE),
+    ):
         (tmp_path / "landing" / file["file_name"]).write_bytes(file["content"])
     city = {"name": "a b", "files": ["listings.csv.gz", "calendar.csv"], "base_url": "https://a.example"}
     (tmp_path / "cities.json").write_text(json.dumps({"snapshot": "2025-01-15", "cities": [city]}))
-    cli.main(["snapshots", f"{tmp_path}/out", "--manifest", f"{tmp_path}/cities.json", "--landing", f"{tmp_path}/landing"])
+    cli.main(
+        ["snapshots", f"{tmp_path}/out", "--manifest", f"{tmp_path}/cities.json", "--landing", f"{tmp_path}/landing"]
+    )
     found = SnapshotFlow(spark, f"{tmp_path}/out").result("price_by_room_and_neighbourhood")
     assert rows_of(found) == [("Whole", "Beach", 750.01, 1)]
 

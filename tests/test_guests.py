@@ -39,7 +39,9 @@ def test_distinct_guest_estimates_are_within_five_percent(spark, data_dir):
 
 def test_new_snapshot_extends_the_stored_sketches(spark, tmp_path):
     for day, guests in ((JANUARY, range(0, 30_000)), (FEBRUARY, range(10_000, 50_000))):
-        rows = [{"reviewer_id": str(guest), "date": "2024-06-01", "city": "a", "snapshot_date": day} for guest in guests]
+        rows = [
+            {"reviewer_id": str(guest), "date": "2024-06-01", "city": "a", "snapshot_date": day} for guest in guests
+        ]
         found = jobs.distinct_reviewers(spark, write_data_dir(tmp_path / str(day), raw_reviews=rows), f"{tmp_path}/out")
     assert [(rows, abs(estimate - 50_000) < 2500) for *_, rows, estimate in rows_of(found)] == [(70_000, True)] * 4
 
@@ -52,7 +54,9 @@ def test_frequent_guests_in_the_tables(spark, data_dir):
 def test_frequent_guests_among_far_more_ids_than_the_sketch_tracks(spark):
     guest = """CASE WHEN id % 500 = 1 THEN 'on the limit' WHEN id % 1100 = 2 THEN 'too rare'
                     WHEN id % 3 = 0 THEN 'everywhere' ELSE string(id) END"""
-    reviews = spark.range(0, 300_000, 1, 8).selectExpr("'a' AS city", f"{guest} AS reviewer_id", "DATE '2024-06-01' AS review_date")
+    reviews = spark.range(0, 300_000, 1, 8).selectExpr(
+        "'a' AS city", f"{guest} AS reviewer_id", "DATE '2024-06-01' AS review_date"
+    )
     found = rows_of(sketches.frequent_reviewers(reviews))
     assert_frequent(found, Counter(rows_of(reviews.select("city", "reviewer_id"))))
     assert len(found) == 2

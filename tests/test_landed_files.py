@@ -45,7 +45,11 @@ def rows_per_unit(files) -> Counter:
 
 @pytest.mark.parametrize(
     "job, dataset",
-    [(plans.ingest_listing_files, LISTINGS), (plans.ingest_calendar_files, CALENDAR), (plans.ingest_review_files, REVIEWS)],
+    [
+        (plans.ingest_listing_files, LISTINGS),
+        (plans.ingest_calendar_files, CALENDAR),
+        (plans.ingest_review_files, REVIEWS),
+    ],
 )
 def test_ingest_publishes_every_record_cleaned(spark, data_dir, current, job, dataset):
     assert_same_rows(job(spark, data_dir).drop("processed_date"), brute_force.table_rows(current, dataset))
@@ -70,7 +74,9 @@ def test_transform_writes_cleaned_csv_and_an_outcome_per_file(spark, data_dir, c
 
 def test_extract_unpacks_what_the_manifest_requests(spark, data_dir, requests, requested, tmp_path):
     outcomes = {
-        file.name: ("corrupt", file.delivery_id, None) if file.content is None else ("ok", file.delivery_id, len(file.content))
+        file.name: ("corrupt", file.delivery_id, None)
+        if file.content is None
+        else ("ok", file.delivery_id, len(file.content))
         for file in requested
     }
     expected = [(*request, *outcomes.get(request[0], ("missing", None, None))) for request in requests]
@@ -93,7 +99,10 @@ def test_end_to_end_run_describes_the_requested_files(spark, data_dir, requested
         if listing[0] is not None and listing[0] == night[0] and night[3] is not None
     ]
     prices = [price for _, price in pairs]
-    rounded = [float(value.quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in (sum(prices) / len(prices), min(prices), max(prices))]
+    rounded = [
+        float(value.quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for value in (sum(prices) / len(prices), min(prices), max(prices))
+    ]
     ids, *variety = (
         len({listing[column] for listing, _ in pairs} - {None})
         for column in ("id", "room_type", "neighbourhood_cleansed", "host_id")
@@ -121,7 +130,13 @@ def test_resumed_ingest_finishes_what_the_first_run_left(spark, data_dir, readab
 
 def test_streamed_ingest_counts_each_file(spark, data_dir, readable):
     expected = [
-        (file.name, *file.unit, file.delivery_id, len(file.records), len({row[0] for row in file.clean_rows()} - {None}))
+        (
+            file.name,
+            *file.unit,
+            file.delivery_id,
+            len(file.records),
+            len({row[0] for row in file.clean_rows()} - {None}),
+        )
         for file in readable
         if file.records
     ]

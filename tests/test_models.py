@@ -7,7 +7,7 @@ import statistics
 from collections import Counter
 
 from staymart.models import jobs
-from staymart.operators.nights import NIGHT, night_states
+from staymart.operators.nights import NIGHT
 from staymart.sources import inputs
 from tests.builders import FEBRUARY, JANUARY, read_rows, write_data_dir
 from tests.comparing import assert_same_rows, rows_of
@@ -29,14 +29,19 @@ def test_price_model_beats_the_median_and_ignores_held_out_prices(spark, sample_
 
 
 def test_price_model_scores_missing_and_unseen_attributes(spark, awkward_dir, tmp_path):
-    rows = [*read_rows(awkward_dir, "raw_listings"), {"id": "5", "city": "unseen", "snapshot_date": JANUARY, "bedrooms": "1e300"}]
+    rows = [
+        *read_rows(awkward_dir, "raw_listings"),
+        {"id": "5", "city": "unseen", "snapshot_date": JANUARY, "bedrooms": "1e300"},
+    ]
     found = jobs.predict_listing_price(spark, write_data_dir(tmp_path, raw_listings=rows)).collect()
     assert "unseen" in {row.city for row in found}
     assert all(0 < row.predicted_price < math.inf for row in found)
 
 
 def test_occupancy_model_beats_the_base_rate_and_ignores_the_newest_flags(spark, sample_dir, tmp_path):
-    nights = rows_of(night_states(inputs.calendar(spark, sample_dir, *NIGHT, "available", "price")).drop("price"))
+    flags = inputs.calendar(spark, sample_dir, *NIGHT, "available").where("available IN ('true', 'false')").dropna()
+    closed = {row[:4]: row[4] == "false" for row in sorted(rows_of(flags))}
+    nights = [(*night, state) for night, state in closed.items()]
     newest = dict(sorted(night[:2] for night in nights))
     base_rate = statistics.fmean(night[4] for night in nights if night[1] < newest[night[0]])
     found = rows_of(jobs.predict_night_occupancy(spark, sample_dir))
@@ -92,7 +97,12 @@ def test_forecast_beats_last_years_mean_and_ignores_the_test_year(spark, sample_
 
 
 def test_forecast_is_finite_for_short_and_ancient_histories(spark, tmp_path):
-    dates = {"one month": ["2023-12-05"], "ancient": ["0001-01-01"], "gone": ["2015-01-01", "2016-05-01"], "new": ["2024-06-01"]}
+    dates = {
+        "one month": ["2023-12-05"],
+        "ancient": ["0001-01-01"],
+        "gone": ["2015-01-01", "2016-05-01"],
+        "new": ["2024-06-01"],
+    }
     rows = [{"id": day, "date": day, "city": city, "snapshot_date": JANUARY} for city in dates for day in dates[city]]
     found = jobs.forecast_review_demand(spark, write_data_dir(tmp_path, raw_reviews=rows)).collect()
     assert Counter(row.city for row in found) == {"one month": 12, "ancient": 12, "gone": 12}
@@ -106,7 +116,14 @@ def test_segments_separate_regulars_from_one_time_guests(spark, tmp_path):
         "lapsed": ["2017-03-01"],
     }
     rows = [
-        {"id": f"{kind}{guest}{day}", "reviewer_id": f"{kind} {guest}", "listing_id": day, "date": day, "city": "a", "snapshot_date": snapshot}
+        {
+            "id": f"{kind}{guest}{day}",
+            "reviewer_id": f"{kind} {guest}",
+            "listing_id": day,
+            "date": day,
+            "city": "a",
+            "snapshot_date": snapshot,
+        }
         for kind, days in habits.items()
         for guest in range(20)
         for day in days

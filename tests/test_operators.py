@@ -12,7 +12,7 @@ import pytest
 from staymart.operators import nights
 from staymart.operators.components import connected_components
 from staymart.operators.quantiles import medians, positions
-from staymart.operators.skew import salted_lookup
+from staymart.operators.skew import Lookup
 from tests.builders import JANUARY, frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -25,15 +25,26 @@ def test_medians_and_ranks_are_exact(spark):
         for kind, draw in draws.items()
         for size in (1, 2, 3, 10, 500)
     }
-    rows = frame(spark, "kind STRING, size INT, value DOUBLE, copies BIGINT", [key + row for key in groups for row in groups[key]])
+    rows = frame(
+        spark,
+        "kind STRING, size INT, value DOUBLE, copies BIGINT",
+        [key + row for key in groups for row in groups[key]],
+    )
     spelled_out = {key: sorted(value for value, copies in groups[key] for _ in range(copies)) for key in groups}
     assert_same_rows(
         medians(rows, ["kind", "size"], "value", smallest="1", largest="n"),
-        [(*key, len(each), statistics.fmean(each), statistics.median(each), each[0], each[-1]) for key, each in spelled_out.items()],
+        [
+            (*key, len(each), statistics.fmean(each), statistics.median(each), each[0], each[-1])
+            for key, each in spelled_out.items()
+        ],
     )
     assert_same_rows(
         positions(rows, ["kind", "size"], "value"),
-        [(*key, value, each.count(value), each.index(value)) for key, each in spelled_out.items() for value in set(each)],
+        [
+            (*key, value, each.count(value), each.index(value))
+            for key, each in spelled_out.items()
+            for value in set(each)
+        ],
     )
 
 
@@ -73,7 +84,10 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark, many_small_ta
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_lookup_equals_a_plain_join(spark, how):
-    rows = frame(spark, "key STRING, item INT", [(("hot", "hot", "cold", "lost", None)[item % 5], item) for item in range(500)])
-    lookup = frame(spark, "key STRING, label STRING", [("hot", "h"), ("cold", "c"), ("unused", "u")])
-    assert_same_rows(salted_lookup(rows, lookup, "key", spread_by="item", how=how), rows_of(rows.join(lookup, "key", how)))
+@pytest.mark.parametrize("max_broadcast_rows", [2, 3], ids=["salted", "broadcast"])
+def test_lookup_equals_a_plain_join(spark, how, max_broadcast_rows):
+    keys = ("hot", "hot", "cold", "lost", None)
+    rows = frame(spark, "key STRING, item INT", [(keys[item % 5], item) for item in range(500)])
+    table = frame(spark, "key STRING, label STRING", [("hot", "h"), ("cold", "c"), ("unused", "u")])
+    found = Lookup(table, max_broadcast_rows=max_broadcast_rows).attach(rows, ["key"], spread_by=["*"], how=how)
+    assert_same_rows(found, rows_of(rows.join(table, "key", how)))

@@ -27,7 +27,9 @@ def crowded_listings() -> list[tuple]:
     places += [(chance.gauss(-16.8, 0.003), (chance.gauss(180, 0.003) + 180) % 360 - 180) for _ in range(150)]
     places += [(90 - chance.random() * 0.006, chance.uniform(-180, 180)) for _ in range(150)] + [(0.0, 0.0)]
     prices = [chance.choice((100.0, float(chance.randint(40, 400)))) for _ in places]
-    return [("a", JANUARY, str(number), "Whole", price, *place) for number, (price, place) in enumerate(zip(prices, places))]
+    return [
+        ("a", JANUARY, str(number), "Whole", price, *place) for number, (price, place) in enumerate(zip(prices, places))
+    ]
 
 
 @pytest.mark.parametrize("tile_size", [50_000, 400])
@@ -40,19 +42,24 @@ def test_neighbours_match_an_all_pairs_search(spark, tile_size):
         near = price[(2 * 6_371_000 * np.arcsin(np.sqrt(haversine)) <= 500) & (np.arange(len(rows)) != at)]
         median = float(np.median(near)) if len(near) else None
         expected.append((*row[:3], row[4], len(near), median, median and row[4] / median))
-    columns = "city STRING, snapshot_date DATE, id STRING, room_type STRING, price DOUBLE, latitude DOUBLE, longitude DOUBLE"
+    columns = """city STRING, snapshot_date DATE, id STRING, room_type STRING, price DOUBLE,
+        latitude DOUBLE, longitude DOUBLE"""
     assert_same_rows(nearby.nearby_price_comparison(frame(spark, columns, rows), tile_size=tile_size), expected)
 
 
 def test_price_index_matches_a_dense_least_squares_fit(spark, sample_dir):
     logs = defaultdict(lambda: defaultdict(list))
-    for city, listing, night, price in rows_of(inputs.calendar(spark, sample_dir, "city", "listing_id", "calendar_date", "price")):
+    for city, listing, night, price in rows_of(
+        inputs.calendar(spark, sample_dir, "city", "listing_id", "calendar_date", "price")
+    ):
         if listing and night and price and price > 0:
             logs[city][listing, f"{night:%Y-%m}"].append(math.log(price))
     expected = []
     for city, seen in logs.items():
         listings, months = (sorted(set(side)) for side in zip(*seen))
-        design = [[month == each for each in months[1:]] + [listing == each for each in listings] for listing, month in seen]
+        design = [
+            [month == each for each in months[1:]] + [listing == each for each in listings] for listing, month in seen
+        ]
         effects = np.linalg.lstsq(np.array(design, float), [np.mean(each) for each in seen.values()])[0]
         for month, effect in zip(months, [0, *effects]):
             expected.append((city, month, sum(month == each for _, each in seen), 100 * math.exp(effect)))
@@ -60,9 +67,17 @@ def test_price_index_matches_a_dense_least_squares_fit(spark, sample_dir):
 
 
 def test_price_index_chains_months_and_leaves_unconnected_ones_null(spark):
-    prices = {"1": {1: 10.0, 2: 20.0}, "2": {2: 500.0, 4: 750.0}, "3": {3: 7.0, 5: 9.0}, "4": {6: 1.0}, None: {1: 3.0, 6: 3.0}}
-    rows = [("a", listing, datetime.date(2025, month, 9), price) for listing in prices for month, price in prices[listing].items()]
-    rows += [("a", "1", None, 5.0), ("a", "1", datetime.date(2025, 3, 1), 0.0), ("b", "1", datetime.date(2025, 7, 1), 5.0)]
+    prices = {
+        "1": {1: 10.0, 2: 20.0}, "2": {2: 500.0, 4: 750.0}, "3": {3: 7.0, 5: 9.0}, "4": {6: 1.0}, None: {1: 3.0, 6: 3.0}
+    }
+    rows = [
+        ("a", listing, datetime.date(2025, month, 9), price)
+        for listing in prices
+        for month, price in prices[listing].items()
+    ]
+    rows += [
+        ("a", "1", None, 5.0), ("a", "1", datetime.date(2025, 3, 1), 0.0), ("b", "1", datetime.date(2025, 7, 1), 5.0)
+    ]
     found = index.like_for_like_price_index(frame(spark, _NIGHTS, rows))
     assert_same_rows(
         found.select("city", "stay_month", "price_index"),
@@ -74,7 +89,9 @@ def test_price_index_chains_months_and_leaves_unconnected_ones_null(spark):
 def test_clipping_goes_on_until_nothing_drops(spark):
     chance = random.Random(9)
     groups = {
-        "ladder": [round(chance.gauss(100, 5), 2) for _ in range(60)] + [100 * math.exp(0.4 * 4**step) for step in range(5)],
+        "ladder": [round(chance.gauss(100, 5), 2) for _ in range(60)] + [
+            100 * math.exp(0.4 * 4**step) for step in range(5)
+        ],
         "equal": [80.0] * 30,
         "nearly equal": [1_000_000.0] * 50 + [1_000_000.01],
         "single": [5.0],
@@ -84,15 +101,30 @@ def test_clipping_goes_on_until_nothing_drops(spark):
         kept, passes = np.array(prices), 0
         while np.ptp(kept) and (far := abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std()).any():
             kept, passes = kept[~far], passes + 1
-        expected.append((city, JANUARY, passes, len(kept), len(prices) - len(kept), *map(float, (kept.min(), kept.max(), kept.mean()))))
+        expected.append(
+            (
+                city,
+                JANUARY,
+                passes,
+                len(kept),
+                len(prices) - len(kept),
+                *map(float, (kept.min(), kept.max(), kept.mean())),
+            )
+        )
     assert expected[0][2] >= 5
     rows = [(city, JANUARY, price) for city in groups for price in (*groups[city], 0.0, None)]
-    assert_same_rows(outliers.clip_prices_until_stable(frame(spark, "city STRING, snapshot_date DATE, price DOUBLE", rows)), expected)
+    assert_same_rows(
+        outliers.clip_prices_until_stable(frame(spark, "city STRING, snapshot_date DATE, price DOUBLE", rows)), expected
+    )
 
 
 def test_price_quarantine_holds_every_flagged_row_with_its_reason(spark, awkward_dir, tmp_path):
-    low, high = jobs.price_outliers(spark, awkward_dir, str(tmp_path)).selectExpr("sum(low_rows)", "sum(high_rows)").first()
+    low, high = jobs.price_outliers(
+        spark, awkward_dir, str(tmp_path)
+    ).selectExpr("sum(low_rows)", "sum(high_rows)").first()
     quarantine = spark.read.parquet(f"{tmp_path}/price_quarantine")
     assert set(CALENDAR.schema.names) < set(quarantine.columns)
-    assert_same_rows(quarantine.where("listing_id IS NOT NULL").groupBy("reason").count(), [("low", low), ("high", high)])
+    assert_same_rows(
+        quarantine.where("listing_id IS NOT NULL").groupBy("reason").count(), [("low", low), ("high", high)]
+    )
     assert not quarantine.where("listing_id IS NULL").isEmpty()
