@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -23,8 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staymart").setLevel(logging.INFO)
     if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:36}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
     elif options.command == "run":
         if options.output_dir and "output_dir" not in inspect.signature(JOBS[options.job]).parameters:
             parser.error(f"{options.job} keeps no tables of its own; use --save to store its result")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from staymart.functions import cells
-from staymart.functions.expressions import literal
+from staymart.functions.expressions import literal, with_value
 from staymart.schemas import DATASETS
 
 OTHER_DATASET = "other"
@@ -18,12 +18,13 @@ def dataset_of(file: str) -> str:
     return f"CASE {tests} ELSE '{OTHER_DATASET}' END"
 
 
-def name_parts(file_name: str) -> dict[str, str]:
-    """Expressions for ``city``, ``snapshot_date`` and ``dataset``; all null if the name is malformed."""
+def name_parts(file_name: str) -> str:
+    """Generates the columns ``city``, ``snapshot_date`` and ``dataset``; all null if the name is malformed."""
     city, day, file = (f"regexp_extract({file_name}, {_NAME}, {group})" for group in (1, 2, 3))
-    valid = f"{city} != '' AND {file} != '' AND {cells.date(day)} IS NOT NULL"
-    parts = {"city": city, "snapshot_date": cells.date(day), "dataset": dataset_of(file)}
-    return {name: f"if({valid}, {part}, NULL)" for name, part in parts.items()}
+    parts = f"struct({city} AS city, {with_value(day, 'day', cells.date('day'))} AS day, {file} AS file)"
+    valid = "part.city != '' AND part.day IS NOT NULL AND part.file != ''"
+    columns = f"struct(part.city AS city, part.day AS snapshot_date, {dataset_of('part.file')} AS dataset)"
+    return f"inline(array({with_value(parts, 'part', f'if({valid}, {columns}, NULL)')}))"
 
 
 def is_archive(file_name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import month_label, named, over
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing, with_adjacent_snapshots
-from staymart.operators.nights import state_masks
+from staymart.operators.nights import LISTING_CALENDAR, price_masks, state_masks
 from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, ROWS, with_copies
 from staymart.schemas import SNAPSHOT
 
@@ -112,13 +112,35 @@ def booking_pickup(calendar: DataFrame) -> DataFrame:
         .groupBy(*SNAPSHOT, "seen_before", "month")
         .agg(*named(**counts))
     )
-    return (
-        with_adjacent_snapshots(comparisons)
-        .where("seen_before = previous_snapshot AND compared_nights > 0")
-        .selectExpr(
-            *SNAPSHOT, f"{month_label('month')} AS stay_month", *counts, "try_divide(taken, was_open) AS pickup_rate"
-        )
+    return _against_previous_snapshot(comparisons, *counts, "try_divide(taken, was_open) AS pickup_rate")
+
+
+def night_repricing(calendar: DataFrame) -> DataFrame:
+    """Per snapshot and month of stay, how hosts repriced the nights that stayed open since the last one.
+
+    ``price_ratio`` is the geometric mean of new over old price, unchanged nights included. Cuts that deepen
+    as a month draws near are last-minute discounts.
+    """
+    same_month = over(["city", "listing_id", "month"], "snapshot_date")
+    # A night has one lowest price, so a month has at most 31 offers.
+    offers = "collect_list(if(open & lowest != 0, struct(price, open & lowest), NULL))"
+    counts = {
+        "compared_nights": "sum(nights)",
+        "raised": "sum(if(price > price_before, nights, 0))",
+        "lowered": "sum(if(price < price_before, nights, 0))",
+    }
+    comparisons = (
+        price_masks(calendar)
+        .groupBy(*LISTING_CALENDAR, "month")
+        .agg(*named(offers=offers))
+        .select("*", *named(seen_before=f"lag(snapshot_date) {same_month}", offers_before=f"lag(offers) {same_month}"))
+        .selectExpr("*", "inline_outer(offers) AS (price, days)")
+        .selectExpr("*", "inline_outer(offers_before) AS (price_before, days_before)")
+        .selectExpr("*", "bit_count(days & days_before) AS nights")
+        .groupBy(*SNAPSHOT, "seen_before", "month")
+        .agg(*named(**counts, log_change="sum(nights * ln(price / price_before))"))
     )
+    return _against_previous_snapshot(comparisons, *counts, "exp(log_change / compared_nights) AS price_ratio")
 
 
 def late_and_withdrawn_reviews(reviews: DataFrame) -> DataFrame:
@@ -171,3 +193,12 @@ def price_changes(listings: DataFrame) -> DataFrame:
         .where("price != previous_price")
         .selectExpr("*", "price / previous_price AS price_ratio")
     )
+
+
+def _against_previous_snapshot(comparisons: DataFrame, *measures: str) -> DataFrame:
+    """Keep the months that were ``seen_before`` in the city's previous snapshot rather than an earlier one."""
+    return (
+        with_adjacent_snapshots(comparisons)
+        .where("seen_before = previous_snapshot AND compared_nights > 0")
+        .selectExpr(*SNAPSHOT, f"{month_label('month')} AS stay_month", *measures)
+    )

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.cleaning.tables import clean
 from staymart.history import changes, merges
-from staymart.operators.nights import LISTING_CALENDAR, NIGHT
+from staymart.operators.nights import LISTING_CALENDAR
 from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT
 from staymart.sources import inputs, storage, tables
 
@@ -14,8 +13,7 @@ from staymart.sources import inputs, storage, tables
 def upsert_current_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each snapshot into the stored table of every listing's newest version, and return it."""
     table = merges.current_listings(spark, storage.output_folder(spark, output_dir, "history"))
-    columns = (*SNAPSHOT, "id", "last_scraped", "name", "host_id", "neighbourhood_cleansed", "room_type", "price")
-    for snapshot in merges.snapshots_of(clean(inputs.raw(spark, data_dir, LISTINGS), LISTINGS, columns)):
+    for snapshot in merges.cleaned_snapshots(inputs.raw(spark, data_dir, LISTINGS), LISTINGS):
         merges.merge_listings(table, snapshot)
     return table.read().drop("last_scraped")
 
@@ -23,7 +21,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str, output_dir: str
 def merge_review_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each snapshot into the stored table that has every review once, and return it."""
     table = merges.review_history(spark, storage.output_folder(spark, output_dir, "history"))
-    for snapshot in merges.snapshots_of(clean(inputs.raw(spark, data_dir, REVIEWS), REVIEWS)):
+    for snapshot in merges.cleaned_snapshots(inputs.raw(spark, data_dir, REVIEWS), REVIEWS):
         merges.merge_reviews(table, snapshot)
     return table.read()
 
@@ -31,8 +29,7 @@ def merge_review_history(spark: SparkSession, data_dir: str, output_dir: str | N
 def merge_latest_nights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each snapshot into the stored table of every night's last known state, and return it."""
     table = merges.latest_nights(spark, storage.output_folder(spark, output_dir, "history"))
-    calendar = clean(inputs.raw(spark, data_dir, CALENDAR), CALENDAR, [*NIGHT, "available", "price"])
-    for snapshot in merges.snapshots_of(calendar):
+    for snapshot in merges.cleaned_snapshots(inputs.raw(spark, data_dir, CALENDAR), CALENDAR):
         merges.merge_nights(table, snapshot)
     return table.read().drop("stay_year")
 
@@ -60,6 +57,11 @@ def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.booking_pickup(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available"))
 
 
+def night_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hosts raise or cut the prices of unsold nights from one snapshot to the next."""
+    return changes.night_repricing(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available", "price"))
+
+
 def late_and_withdrawn_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that each snapshot adds to, or takes from, months that had already been reported."""
     return changes.late_and_withdrawn_reviews(inputs.reviews(spark, data_dir, *SNAPSHOT, "id", "review_date"))

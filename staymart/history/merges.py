@@ -12,15 +12,22 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staymart.cleaning.tables import evaluated_once
+from staymart.cleaning.tables import clean
 from staymart.functions.expressions import named
-from staymart.schemas import SNAPSHOT
+from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT, Dataset
+from staymart.sources.storage import scratch_folder
 from staymart.sources.tables import Partition, PartitionedTable, clustered, partitions_of
 
 # After the snapshot date, these decide between rows of one id. The greatest wins, and null is lowest.
 _LISTING_ORDER = ("last_scraped", "price", "city", "name", "host_id", "neighbourhood_cleansed", "room_type")
 _REVIEW_ORDER = ("review_date", "comments", "listing_id", "reviewer_id", "reviewer_name", "city")
 
+_MERGED_COLUMNS = {
+    LISTINGS: ("id", *_LISTING_ORDER, "snapshot_date"),
+    REVIEWS: ("id", *_REVIEW_ORDER, "snapshot_date"),
+    CALENDAR: ("listing_id", "calendar_date", "available", "price", *SNAPSHOT),
+}
+
 
 def current_listings(spark: SparkSession, folder: str) -> PartitionedTable:
     """One row per listing id. A listing is ``active`` while its city's newest snapshot has it."""
@@ -49,10 +56,16 @@ def merge_log(table: PartitionedTable) -> PartitionedTable:
     return PartitionedTable(table.spark, f"{table.folder}_log", StructType.fromDDL(columns))
 
 
-def snapshots_of(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` cut by snapshot date, oldest first."""
-    for (day,) in partitions_of(rows, ["snapshot_date"]):
-        yield rows.where(f"snapshot_date = DATE '{day}'")
+def cleaned_snapshots(raw: DataFrame, dataset: Dataset) -> Iterator[DataFrame]:
+    """The cleaned columns that a merge needs, one snapshot date at a time and oldest first.
+
+    They are sorted into scratch folders by date first, so ``raw`` is read once however many dates it has.
+    """
+    spark = raw.sparkSession
+    rows = clean(clustered(raw), dataset, _MERGED_COLUMNS[dataset])
+    staged = PartitionedTable(spark, scratch_folder(spark, "snapshots"), rows.schema, ["snapshot_date"])
+    staged.write(rows)
+    return (staged.read([partition]) for partition in staged.partitions())
 
 
 def merge_listings(table: PartitionedTable, listings: DataFrame) -> None:
@@ -72,10 +85,9 @@ def merge_reviews(table: PartitionedTable, reviews: DataFrame) -> None:
 def merge_nights(table: PartitionedTable, calendar: DataFrame) -> None:
     """Merge cleaned calendar rows into ``latest_nights``. Within a snapshot the cheapest row wins."""
     key = ("city", "stay_year", "listing_id", "calendar_date")
-    stay_year = "year(calendar_date) AS stay_year"
-    stored = table.read(partitions_of(calendar.selectExpr("city", stay_year), table.partition_by))
-    dated = evaluated_once(calendar).where("listing_id IS NOT NULL AND calendar_date IS NOT NULL")
-    incoming = _as_versions(dated.selectExpr("*", stay_year), [*key, "available", "price"])
+    dated = calendar.dropna(subset=list(CALENDAR.key)).selectExpr("*", "year(calendar_date) AS stay_year")
+    incoming = _as_versions(dated, [*key, "available", "price"])
+    stored = table.read(partitions_of(incoming, table.partition_by))
     order = "struct(-unix_date(last_seen), isnull(price), price, isnull(available), available)"
     # Spark sorts to find this minimum, and compares keys far faster if the first one tells them apart.
     merged = (

@@ -18,41 +18,21 @@ from staymart.functions.expressions import month_label, named
 from staymart.operators.entities import by_listing
 from staymart.operators.tallies import AVAILABLE_ROWS, ROWS, tally, with_copies
 
-# The order of each result. A leading minus sorts that column in descending order.
-ORDER = {
-    "price_by_room_and_neighbourhood": ("-avg_price", "room_type", "neighbourhood_cleansed"),
-    "daily_availability": ("calendar_date",),
-    "most_reviewed_listings": ("-num_reviews", "id", "name"),
-    "most_active_reviewers": ("-num_reviews", "reviewer_id", "reviewer_name"),
-    "property_types_by_neighbourhood": ("-total_listings", "neighbourhood_cleansed", "property_type"),
-    "price_by_capacity_and_room": ("-avg_price", "accommodates_num", "room_type"),
-    "least_reviewed_listings": ("total_reviews", "id", "name"),
-    "multi_listing_hosts": ("-avg_rating", "host_id", "host_name"),
-    "market_overview": ("total_listings",),
-    "priciest_neighbourhoods": ("-avg_price", "neighbourhood_cleansed"),
-    "monthly_review_volume": ("-review_month",),
-}
-
 _PAIR_PRICES = exact.combined("prices", "copies")
 _AVG_PRICE = f"{exact.mean('prices')} AS avg_price"
 _PRICE_RANGE = {"min_price": "round(min(min_price), 2)", "max_price": "round(max(max_price), 2)"}
 
 
-def sort_order(analysis: str) -> list[Column]:
-    """The sort columns of the analysis with this name."""
-    return [F.desc_nulls_last(name[1:]) if name[0] == "-" else F.asc_nulls_last(name) for name in ORDER[analysis]]
-
-
 def price_by_room_and_neighbourhood(listings: DataFrame, calendar: DataFrame, *, limit: int = 50) -> DataFrame:
     """The dearest combinations of room type and neighbourhood, by mean positive nightly price."""
     keys = ("room_type", "neighbourhood_cleansed")
     groups = _priced_groups(listings, calendar, *keys).selectExpr(*keys, _AVG_PRICE, "total_listings")
-    return groups.orderBy(sort_order("price_by_room_and_neighbourhood")).limit(limit)
+    return groups.orderBy(_highest("avg_price", "room_type", "neighbourhood_cleansed")).limit(limit)
 
 
 def daily_availability(calendar: DataFrame, *, limit: int = 30) -> DataFrame:
     """The earliest dates' available share of calendar rows. Unknown availability counts as unavailable."""
-    return availability_by_date(calendar).orderBy(sort_order("daily_availability")).limit(limit)
+    return availability_by_date(calendar).orderBy(_lowest("calendar_date")).limit(limit)
 
 
 def availability_by_date(calendar: DataFrame, *keys: str) -> DataFrame:
@@ -80,7 +60,7 @@ def most_reviewed_listings(
         .join(_prices_per_id(calendar.where("price IS NOT NULL")), "id")
         .join(review_rows.withColumnRenamed("copies", "review_rows"), "id")
         .selectExpr("id", "name", "copies * prices.weight * review_rows AS num_reviews", _AVG_PRICE)
-        .orderBy(sort_order("most_reviewed_listings"))
+        .orderBy(_highest("num_reviews", "id", "name"))
         .limit(limit)
     )
 
@@ -96,7 +76,7 @@ def most_reviewed_listings_true_count(
         .join(_prices_per_id(calendar.where("price IS NOT NULL")), "id")
         .join(review_counts.where("num_reviews > 0"), "id")
         .selectExpr("id", "name", "num_reviews", _AVG_PRICE)
-        .orderBy(sort_order("most_reviewed_listings"))
+        .orderBy(_highest("num_reviews", "id", "name"))
         .limit(limit)
     )
 
@@ -108,7 +88,7 @@ def most_active_reviewers(reviews: DataFrame, *, limit: int = 5) -> DataFrame:
         .where("reviewer_id IS NOT NULL AND review_date IS NOT NULL")
         .groupBy("reviewer_id", "reviewer_name")
         .agg(*named(num_reviews=ROWS, first_review="min(review_date)", last_review="max(review_date)"))
-        .orderBy(sort_order("most_active_reviewers"))
+        .orderBy(_highest("num_reviews", "reviewer_id", "reviewer_name"))
         .limit(limit)
     )
 
@@ -119,7 +99,7 @@ def property_types_by_neighbourhood(listings: DataFrame, *, limit: int = 50) ->
         listings.where("neighbourhood_cleansed IS NOT NULL AND property_type IS NOT NULL")
         .groupBy("neighbourhood_cleansed", "property_type")
         .agg(*named(total_listings="count(DISTINCT id)"))
-        .orderBy(sort_order("property_types_by_neighbourhood"))
+        .orderBy(_highest("total_listings", "neighbourhood_cleansed", "property_type"))
         .limit(limit)
     )
 
@@ -129,7 +109,7 @@ def price_by_capacity_and_room(listings: DataFrame, calendar: DataFrame) -> Data
     return (
         _priced_groups(listings, calendar, "accommodates", "room_type")
         .selectExpr("accommodates AS accommodates_num", "room_type", _AVG_PRICE, "total_listings")
-        .orderBy(sort_order("price_by_capacity_and_room"))
+        .orderBy(_highest("avg_price", "accommodates_num", "room_type"))
     )
 
 
@@ -141,7 +121,7 @@ def least_reviewed_listings(listings: DataFrame, calendar: DataFrame, *, limit:
         .distinct()
         .join(_prices_per_id(calendar.where("price IS NOT NULL")), "id")
         .selectExpr("id", "name", "total_reviews", _AVG_PRICE)
-        .orderBy(sort_order("least_reviewed_listings"))
+        .orderBy(_lowest("total_reviews", "id", "name"))
         .limit(limit)
     )
 
@@ -168,7 +148,7 @@ def multi_listing_hosts(
             "total_listings",
             f"{exact.mean('ratings')} AS avg_rating",
         )
-        .orderBy(sort_order("multi_listing_hosts"))
+        .orderBy(_highest("avg_rating", "host_id", "host_name"))
         .limit(limit)
     )
 
@@ -200,7 +180,7 @@ def priciest_neighbourhoods(
         _priced_groups(listings, calendar, "neighbourhood_cleansed")
         .where(f"total_listings >= {min_listings:d}")
         .selectExpr("neighbourhood_cleansed", "total_listings", _AVG_PRICE, "min_price", "max_price")
-        .orderBy(sort_order("priciest_neighbourhoods"))
+        .orderBy(_highest("avg_price", "neighbourhood_cleansed"))
         .limit(limit)
     )
 
@@ -213,11 +193,19 @@ def monthly_review_volume(reviews: DataFrame, *, limit: int = 24) -> DataFrame:
         .groupBy(*named(month="trunc(review_date, 'MM')"))
         .agg(*named(total_reviews=ROWS))
         .selectExpr(f"{month_label('month')} AS review_month", "total_reviews")
-        .orderBy(sort_order("monthly_review_volume"))
+        .orderBy(_highest("review_month"))
         .limit(limit)
     )
 
 
+def _highest(measure: str, *ties: str) -> list[Column]:
+    return [F.desc_nulls_last(measure), *_lowest(*ties)]
+
+
+def _lowest(*columns: str) -> list[Column]:
+    return [F.asc_nulls_last(column) for column in columns]
+
+
 def _prices_per_id(calendar: DataFrame) -> DataFrame:
     return (
         by_listing(with_copies(calendar))

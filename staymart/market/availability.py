@@ -48,32 +48,39 @@ def availability_runs(calendar: DataFrame) -> DataFrame:
     )
 
 
+def stranded_nights(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per snapshot and room type, the open nights that no guest can book.
+
+    These lie in a stretch with a closed night on either side that is shorter than the listing's minimum
+    stay. Plain availability counts them, and so overstates what is on offer.
+    """
+    in_order = over(LISTING, "run_start")
+    enclosed = f"lag(run_end) {in_order} = run_start - 1 AND lead(run_start) {in_order} = run_end + 1"
+    return (
+        by_listing(availability_runs(calendar))
+        .selectExpr("*", f"{enclosed} AS enclosed")
+        .where("state = 'open'")
+        .join(one_row_per_listing(listings, "room_type", "minimum_nights"), list(LISTING))
+        .groupBy(*SNAPSHOT, "room_type")
+        .agg(*named(open_nights="sum(nights)", stranded="sum(if(enclosed AND nights < minimum_nights, nights, 0))"))
+        .selectExpr("*", "stranded / open_nights AS stranded_share")
+    )
+
+
 def monthly_occupancy_and_revenue(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Occupancy and revenue per neighbourhood and month, if every closed night was sold at its price.
+    """Occupancy and revenue per neighbourhood and month, if every closed night was sold at its lowest price.
 
     Hosts also close nights for their own use, so both figures are upper bounds.
     """
-    # A night is sold at its lowest price, so each price claims the nights that no lower one has.
-    month = [*LISTING, "month"]
-    cheaper = over(month, "price", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     months = (
-        by_listing(nights.month_masks(calendar, "price", priced="price > 0", **nights.STATES))
-        .select(
-            *month,
-            "price",
-            *named(
-                known=f"bit_or(open | closed) {over(month)}",
-                closed=f"bit_or(closed) {over(month)} & ~bit_or(open) {over(month)}",
-                claimed=f"priced & ~coalesce(bit_or(priced) {cheaper}, 0)",
-            ),
-        )
-        .groupBy(*month)
+        by_listing(nights.price_masks(calendar))
+        .groupBy(*LISTING, "month")
         .agg(
             *named(
-                nights="max(bit_count(known))",
+                nights="max(bit_count(open | closed))",
                 closed_nights="max(bit_count(closed))",
-                sold_nights="sum(bit_count(closed & claimed))",
-                revenue="sum(bit_count(closed & claimed) * price)",
+                sold_nights="sum(bit_count(closed & lowest))",
+                revenue="sum(bit_count(closed & lowest) * price)",
             )
         )
         .where("nights > 0")

@@ -101,6 +101,11 @@ def operator_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.operator_networks(inputs.listings(spark, data_dir, "host_id", "license"))
 
 
+def licence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each neighbourhood's listings state a real licence number."""
+    return supply.licence_coverage(inputs.listings(spark, data_dir, "neighbourhood_cleansed", "license"))
+
+
 def listings_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing density per neighbourhood, against census residents and dwellings."""
     listings = inputs.listings(spark, data_dir, "neighbourhood_cleansed")
@@ -117,6 +122,14 @@ def availability_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.availability_runs(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available"))
 
 
+def stranded_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many open nights cannot be booked because they lie in gaps below the minimum stay."""
+    return availability.stranded_nights(
+        inputs.listings(spark, data_dir, "room_type", "minimum_nights"),
+        inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available"),
+    )
+
+
 def monthly_occupancy_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated occupancy and revenue per neighbourhood and month."""
     return availability.monthly_occupancy_and_revenue(

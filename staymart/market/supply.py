@@ -53,6 +53,27 @@ def host_concentration(listings: DataFrame) -> DataFrame:
     )
 
 
+def licence_coverage(listings: DataFrame) -> DataFrame:
+    """Per snapshot and neighbourhood, the listings with a licence number, a mere placeholder, or nothing.
+
+    A number is any entry with a digit. Far fewer ``licences`` than ``licensed`` listings means reuse.
+    """
+    is_number = "license RLIKE '[0-9]'"
+    return (
+        one_row_per_listing(listings, "neighbourhood_cleansed", "license")
+        .groupBy(*SNAPSHOT, "neighbourhood_cleansed")
+        .agg(
+            *named(
+                licensed=f"count_if({is_number})",
+                licences=f"count(DISTINCT if({is_number}, license, NULL))",
+                placeholders=f"count_if(NOT {is_number})",
+                unstated="count_if(license IS NULL)",
+                licensed_share=f"count_if({is_number}) / count(*)",
+            )
+        )
+    )
+
+
 def listings_per_resident(listings: DataFrame, census: DataFrame) -> DataFrame:
     """Listings per thousand residents and dwellings, by the latest census known in the snapshot's year.
 

@@ -52,7 +52,7 @@ def segment_guests(guests: DataFrame, folder: str, *, segments: int = 6, seed: i
         estimator = KMeans(k=segments, seed=seed, weightCol="copies", predictionCol="cluster", tol=0.01, solver="row")
         estimator.fit(habits).write().overwrite().save(f"{folder}/centres")
         model = KMeansModel.load(f"{folder}/centres")
-        profiles = storage.stored(_profiles(model.transform(habits)), f"{folder}/profiles")
+        profiles = storage.stored(_profiles(model.transform(habits), segments), f"{folder}/profiles")
     labelled = model.transform(_placed(guests)).join(profiles.select("cluster", "segment", "description"), "cluster")
     return labelled.select("reviewer_id", "segment", "description", *HABITS)
 
@@ -61,12 +61,13 @@ def _placed(habits: DataFrame) -> DataFrame:
     return habits.withColumn("features", array_to_vector(F.expr(_COORDINATES)))
 
 
-def _profiles(clustered: DataFrame) -> DataFrame:
+def _profiles(clustered: DataFrame, segments: int) -> DataFrame:
     """One row per cluster: its guests, their mean habits, and a number and description drawn from those."""
     means = {name: f"sum({name} * copies) / sum(copies)" for name in HABITS}
-    by_loyalty = "row_number() OVER (ORDER BY reviews DESC, months_since_last, cluster)"
     return (
         clustered.groupBy("cluster")
         .agg(*named(guests="sum(copies)", **means))
-        .selectExpr("*", f"{by_loyalty} AS segment", f"{_DESCRIPTION} AS description")
+        .orderBy(F.desc("reviews"), "months_since_last", "cluster")
+        .limit(segments)
+        .selectExpr("*", "int(monotonically_increasing_id()) + 1 AS segment", f"{_DESCRIPTION} AS description")
     )

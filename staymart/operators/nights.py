@@ -18,7 +18,7 @@ from staymart.schemas import SNAPSHOT
 LISTING_CALENDAR = (*SNAPSHOT, "listing_id")
 NIGHT = (*LISTING_CALENDAR, "calendar_date")
 
-STATES = {"open": "available = 'true'", "closed": "available = 'false'"}
+_STATES = {"open": "available = 'true'", "closed": "available = 'false'"}
 
 # One row per bit position, which is the number of days since the first of the month.
 EACH_DAY = "explode(sequence(0, 30)) AS day"
@@ -37,10 +37,28 @@ def month_masks(calendar: DataFrame, *by: str, **conditions: str) -> DataFrame:
 
 def state_masks(calendar: DataFrame) -> DataFrame:
     """Month masks of ``open`` and ``closed`` nights. One available row is enough to make a night open."""
-    masks = month_masks(calendar, **STATES)
+    masks = month_masks(calendar, **_STATES)
     return masks.selectExpr(*LISTING_CALENDAR, "month", "open", "closed & ~open AS closed")
 
 
+def price_masks(calendar: DataFrame) -> DataFrame:
+    """Per listing, month and ``price``: the nights for which it is the ``lowest`` positive one.
+
+    Each row also repeats its whole month's ``open`` and ``closed`` masks.
+    """
+    month = [*LISTING_CALENDAR, "month"]
+    cheaper = over(month, "price", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return month_masks(calendar, "price", priced="price > 0", **_STATES).select(
+        *month,
+        "price",
+        *named(
+            lowest=f"priced & ~coalesce(bit_or(priced) {cheaper}, 0)",
+            open=f"bit_or(open) {over(month)}",
+            closed=f"bit_or(closed) {over(month)} & ~bit_or(open) {over(month)}",
+        ),
+    )
+
+
 def runs(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the ``run_start`` and ``run_end`` of each stretch of consecutive nights set in ``mask``.
 

@@ -17,9 +17,13 @@ PRICED_ROWS = "sum(if(price > 0, copies, 0))"
 PRICE_SUM = "sum(if(price > 0, price * copies, NULL))"
 
 
+def is_tally(rows: DataFrame) -> bool:
+    return "copies" in rows.columns
+
+
 def with_copies(rows: DataFrame) -> DataFrame:
     """``rows`` as a tally: unchanged if it is one already, else with one copy of each row."""
-    return rows if "copies" in rows.columns else rows.selectExpr("*", "1L AS copies")
+    return rows if is_tally(rows) else rows.selectExpr("*", "1L AS copies")
 
 
 def with_months(calendar: DataFrame) -> DataFrame:

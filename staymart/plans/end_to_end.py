@@ -60,14 +60,19 @@ class SnapshotFlow:
 
     def load(self) -> None:
         """Clean and publish the raw zone's CSV files, as far as they changed since the last load."""
-        ingest.ingest(self.raw_zone.csv_files(), self.database.warehouse)
+        ingest.ingest(storage.materialized(self.raw_zone.csv_files(), "raw-files"), self.database.warehouse)
 
     def register(self) -> None:
         """Rebuild the database over the published tables."""
         self.database.rebuild()
 
     def analyse(self, where: str = "true") -> dict[str, DataFrame]:
-        """Run the standard analyses on the registered tables, or on the snapshots that ``where`` selects."""
+        """Run the standard analyses on the registered tables, or on the snapshots that ``where`` selects.
+
+        A session without a metastore forgets its catalog, so the tables are registered if they are not.
+        """
+        if not self.spark.catalog.databaseExists(self.database_name):
+            self.register()
         return reporting.run_analyses(self.database, f"{self.folder}/results", where=where)
 
     def file_report(self) -> DataFrame:
@@ -83,4 +88,4 @@ class SnapshotFlow:
     def result(self, analysis: str) -> DataFrame:
         """The stored result of an analysis, in its order."""
         rows = self.spark.read.parquet(storage.as_pattern(f"{self.folder}/results/{analysis}"))
-        return rows.orderBy("position").drop("position")
+        return rows.orderBy("row_order").drop("row_order")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from staymart.functions.expressions import over
 from staymart.market import analyses
 from staymart.operators.combine import stacked
 from staymart.operators.tallies import tally
@@ -13,6 +13,22 @@ from staymart.session import side_by_side
 from staymart.sources import storage
 from staymart.sources.catalog import Database
 
+# Each analysis and the tables it takes. "prices" is the calendar as a tally of listing and price.
+ANALYSES = {
+    analyses.price_by_room_and_neighbourhood: ("listings", "prices"),
+    analyses.daily_availability: ("calendar",),
+    analyses.most_reviewed_listings: ("listings", "prices", "reviews"),
+    analyses.most_active_reviewers: ("reviews",),
+    analyses.property_types_by_neighbourhood: ("listings",),
+    analyses.price_by_capacity_and_room: ("listings", "prices"),
+    analyses.least_reviewed_listings: ("listings", "prices"),
+    analyses.multi_listing_hosts: ("listings", "prices"),
+    analyses.market_overview: ("listings", "prices"),
+    analyses.priciest_neighbourhoods: ("listings", "prices"),
+    analyses.monthly_review_volume: ("reviews",),
+}
+ANALYSIS_NAMES = tuple(analysis.__name__ for analysis in ANALYSES)
+
 # A result's headline figure is the first of these columns that it has.
 HEADLINE_COLUMNS = (
     "avg_price",
@@ -27,41 +43,27 @@ HEADLINE_COLUMNS = (
 def run_analyses(database: Database, folder: str, *, where: str = "true") -> dict[str, DataFrame]:
     """Run the analyses on the registered tables and store each result under ``{folder}/{name}``.
 
-    ``where`` narrows all three tables by city or snapshot. Stored rows keep their order in ``position``.
+    ``where`` narrows all three tables by city or snapshot. Stored rows keep their order in ``row_order``.
     The seven price analyses share one pass over the calendar.
     """
-    listings, calendar, reviews = (database.table(dataset).where(where) for dataset in DATASETS)
-    prices = storage.materialized(tally(calendar, "listing_id", "price"), "listing-prices")
-    inputs = {
-        analyses.price_by_room_and_neighbourhood: (listings, prices),
-        analyses.daily_availability: (calendar,),
-        analyses.most_reviewed_listings: (listings, prices, reviews),
-        analyses.most_active_reviewers: (reviews,),
-        analyses.property_types_by_neighbourhood: (listings,),
-        analyses.price_by_capacity_and_room: (listings, prices),
-        analyses.least_reviewed_listings: (listings, prices),
-        analyses.multi_listing_hosts: (listings, prices),
-        analyses.market_overview: (listings, prices),
-        analyses.priciest_neighbourhoods: (listings, prices),
-        analyses.monthly_review_volume: (reviews,),
-    }
+    tables = {dataset.name: database.table(dataset).where(where) for dataset in DATASETS}
+    tables["prices"] = storage.materialized(tally(tables["calendar"], "listing_id", "price"), "listing-prices")
 
-    def deliver(analysis) -> tuple[str, DataFrame]:
-        name = analysis.__name__
-        # A result is a top list or a grid of two small categories, so one task can number it.
-        position = F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(analyses.sort_order(name)))
-        result = analysis(*inputs[analysis]).select(position.alias("position"), "*")
-        return name, storage.stored(result, f"{folder}/{name}")
+    def deliver(analysis) -> DataFrame:
+        result = analysis(*(tables[name] for name in ANALYSES[analysis]))
+        in_order = result.selectExpr("*", "monotonically_increasing_id() AS row_order")
+        return storage.stored(in_order, f"{folder}/{analysis.__name__}")
 
-    return dict(side_by_side(database.spark, deliver, inputs))
+    return dict(zip(ANALYSIS_NAMES, side_by_side(database.spark, deliver, ANALYSES)))
 
 
 def headlines(results: dict[str, DataFrame]) -> DataFrame:
     """Every row of every result, reduced to its analysis, its position and its headline ``measure``."""
-    return stacked(
-        rows.selectExpr(f"'{name}' AS analysis", "position", f"double({_headline_column(rows)}) AS measure")
+    figures = stacked(
+        rows.selectExpr(f"'{name}' AS analysis", "row_order", f"double({_headline_column(rows)}) AS measure")
         for name, rows in results.items()
     )
+    return figures.selectExpr("analysis", f"row_number() {over(['analysis'], 'row_order')} AS position", "measure")
 
 
 def _headline_column(result: DataFrame) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from staymart.functions.expressions import literal, named
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing
 from staymart.operators.quantiles import medians, values_at_ranks
-from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, ROWS, tally, with_copies
+from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, ROWS, is_tally, tally, with_copies
 from staymart.schemas import SNAPSHOT
 from staymart.sources.storage import materialized
 
@@ -25,9 +25,9 @@ def price_quantiles(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     They come from counts per price. Those are far smaller than the calendar that a sketch would have to
     be fed row by row, and leave no rank error.
     """
-    prices = tally(by_listing(calendar).where("price > 0"), *LISTING, "price").join(
-        one_row_per_listing(listings, "room_type").where("room_type IS NOT NULL"), list(LISTING)
-    )
+    prices = by_listing(calendar).where("price > 0")
+    prices = prices if is_tally(prices) else tally(prices, *LISTING, "price")
+    prices = prices.join(one_row_per_listing(listings, "room_type").where("room_type IS NOT NULL"), list(LISTING))
     ranks = {f"p{percent:02d}": f"({percent} * n + 99) div 100" for percent in PERCENTILES}
     found = values_at_ranks(prices, [*SNAPSHOT, "room_type"], "price", **ranks)
     return found.selectExpr(*SNAPSHOT, "room_type", "n AS priced_rows", *ranks)

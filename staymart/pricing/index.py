@@ -1,11 +1,13 @@
-"""A monthly price index that follows the same listings over time."""
+"""Price indexes that compare each listing with itself, so the mix of listings cannot distort them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import month_label, named, over
+from staymart.operators.nights import LISTING_CALENDAR, price_masks
 from staymart.operators.tallies import with_months
+from staymart.schemas import SNAPSHOT
 from staymart.tasks.least_squares import month_effects
 
 
@@ -30,6 +32,31 @@ def like_for_like_price_index(calendar: DataFrame) -> DataFrame:
     )
 
 
+def weekday_price_index(calendar: DataFrame) -> DataFrame:
+    """Each snapshot's price level by ``weekday``, from 1 for Monday. The calendar may be a month tally.
+
+    A night's lowest price is compared with the geometric mean of its listing's month, which is 100.
+    """
+    month = over([*LISTING_CALENDAR, "month"])
+    # Every seventh bit, moved to the month's first day of that weekday.
+    on_weekday = f"shiftleft({sum(1 << day for day in range(0, 31, 7))}L, pmod(weekday - 1 - weekday(month), 7))"
+    return (
+        price_masks(calendar)
+        .where("lowest != 0")
+        .selectExpr(
+            *SNAPSHOT,
+            "month",
+            "lowest",
+            f"ln(price) - sum(bit_count(lowest) * ln(price)) {month} / sum(bit_count(lowest)) {month} AS deviation",
+        )
+        .selectExpr("*", "explode(sequence(1, 7)) AS weekday")
+        .selectExpr("*", f"bit_count(lowest & {on_weekday}) AS nights")
+        .where("nights > 0")
+        .groupBy(*SNAPSHOT, "weekday")
+        .agg(*named(nights="sum(nights)", price_index="100 * exp(sum(nights * deviation) / sum(nights))"))
+    )
+
+
 def _normal_equations(calendar: DataFrame) -> DataFrame:
     listing = over(["city", "listing_id"])
     observations = (

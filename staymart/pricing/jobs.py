@@ -69,5 +69,10 @@ def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.like_for_like_price_index(calendar)
 
 
+def weekday_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less the same listings charge on each day of the week."""
+    return index.weekday_price_index(inputs.calendar_months(spark, data_dir, *LISTING_CALENDAR, "available", "price"))
+
+
 def _listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.calendar_tally(spark, data_dir, *LISTING_CALENDAR, "price")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.cleaning.tables import clean
 from staymart.operators.combine import per_dataset
 from staymart.operators.nights import LISTING_CALENDAR
-from staymart.quality import files, keys, values
+from staymart.quality import files, keys, values, volumes
 from staymart.schemas import DATASETS, Dataset
 from staymart.session import side_by_side
 from staymart.sources import csv_files, inputs, storage
@@ -23,6 +23,11 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_drift_report(csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files")))
 
 
+def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snapshots lack a dataset, or have far fewer or more rows than the one before."""
+    return volumes.snapshot_volume_check(inputs.raw_tables(spark, data_dir))
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw column and snapshot, the cells that are missing or that cleaning would lose."""
     return per_dataset(inputs.raw_tables(spark, data_dir), values.missing_value_profile)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -52,6 +52,10 @@ class Dataset:
         """The name that a raw column has in the cleaned table."""
         return self.renames.get(cell, cell)
 
+    def with_kinds(self, **kinds: Kind) -> Dataset:
+        """This dataset with cells added or read as another kind, for example to keep a web address."""
+        return replace(self, cells={**self.cells, **kinds})
+
     @property
     def raw_schema(self) -> StructType:
         return StructType([*(StructField(cell, StringType()) for cell in self.cells), *SNAPSHOT_FIELDS])

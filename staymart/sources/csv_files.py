@@ -1,6 +1,6 @@
 """Reading delivered CSV files, plain or gzipped, whose headers and record widths cannot be trusted.
 
-A file is first unpacked into *blocks*: about a megabyte of whole records, with the file's header. From
+A file is first unpacked into *blocks*: a few hundred kilobytes of whole records, with the file's header. From
 there on everything is a Spark expression, and the blocks of one huge file can go to many tasks.
 """
 
@@ -17,11 +17,12 @@ from staymart.sources import deliveries as delivered
 from staymart.tasks.unpacking import text_blocks
 
 FILE = ("file_name", "delivery_id", *SNAPSHOT, "dataset")
-BLOCK_SIZE = 1 << 20
+BLOCK = ("delivery_id", "block_no")
+BLOCK_SIZE = 256 << 10
 
 _BLOCK_COLUMNS = """file_name STRING, delivery_id BIGINT, city STRING, snapshot_date DATE, dataset STRING,
     block_no BIGINT, header STRING, text STRING, invalid_bytes BIGINT"""
-_BLOCKS_PER_RUN = 8
+_BLOCKS_PER_RUN = 32
 
 
 def unpack(files: DataFrame, deliveries: DataFrame, *, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -45,7 +46,7 @@ def readable_blocks(deliveries: DataFrame, dataset: Dataset | None = None) -> Da
     """The blocks of the readable current data files, of one dataset or of all, spread over tasks."""
     files = delivered.current(deliveries)
     blocks = unpack(files.where(f"dataset = '{dataset.name}'") if dataset else files, deliveries)
-    return spread(blocks.where("header IS NOT NULL"))
+    return blocks.where("header IS NOT NULL").hint("rebalance", *BLOCK)
 
 
 def with_layout(blocks: DataFrame) -> DataFrame:
@@ -78,11 +79,11 @@ def raw_rows(
 
 def numbered_records(blocks: DataFrame) -> DataFrame:
     """Like ``split_records``, with each record's ``record_no`` in its file, counted from 1."""
-    sizes = blocks.selectExpr("delivery_id", "block_no", f"size({csv_text.records('text')}) AS records")
+    sizes = blocks.selectExpr(*BLOCK, f"size({csv_text.records('text')}) AS records")
     offsets = sizes.selectExpr(
-        "delivery_id", "block_no", f"sum(records) {over(['delivery_id'], 'block_no')} - records AS records_before"
+        *BLOCK, f"sum(records) {over(['delivery_id'], 'block_no')} - records AS records_before"
     )
-    numbered = split_records(blocks).join(offsets, ["delivery_id", "block_no"])
+    numbered = split_records(blocks).join(offsets, list(BLOCK))
     return numbered.selectExpr("*", "records_before + record_index + 1 AS record_no")
 
 

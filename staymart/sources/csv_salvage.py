@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.csv_text import QUOTED, unquoted
 from staymart.functions.expressions import literal, named, over
-from staymart.sources.csv_files import FILE, split_records, with_layout
+from staymart.sources.csv_files import BLOCK, FILE, split_records, with_layout
 from staymart.sources.storage import materialized
 
-_BLOCK = ("delivery_id", "block_no")
-
 # A quote that seems to close only after a line that starts with a long id belongs to a later record.
 _WELL_QUOTED = r'"(?:[^"\n]+|""|\n(?! *[0-9][0-9-]{3,}[ \t]*,(?! )))*+"(?=,|\r?\n|\z)'
 _ANY_FIELD = rf"(?>{_WELL_QUOTED}|(?:[^,\r\n]+|\r(?!\n))*+)"
@@ -56,19 +54,19 @@ def recover_misquoted_files(blocks: DataFrame) -> DataFrame:
     suspects = with_layout(suspects).select(*FILE, "block_no", "text", "names", "width")
     records = materialized(salvage_records(suspects), "salvaged-records")
     offsets = (
-        records.groupBy(*_BLOCK)
+        records.groupBy(*BLOCK)
         .agg(*named(records="count(*)", damaged="bool_or(salvaged)"))
         .selectExpr(
-            *_BLOCK,
+            *BLOCK,
             f"sum(records) {over(['delivery_id'], 'block_no')} - records AS records_before",
             f"bool_or(damaged) {over(['delivery_id'])} AS damaged",
         )
     )
     cell = "get(fields, int(array_position(names, name)) - 1)"
-    return records.join(offsets.where("damaged"), list(_BLOCK)).selectExpr(
+    return records.join(offsets.where("damaged"), list(BLOCK)).selectExpr(
         "file_name",
         "dataset",
-        f"records_before + row_number() {over(_BLOCK, 'record_index')} AS record_no",
+        f"records_before + row_number() {over(BLOCK, 'record_index')} AS record_no",
         "salvaged",
         f"to_json(map_from_entries(transform(array_distinct(names), name -> struct(name, {cell})))) AS cells",
     )
@@ -91,7 +89,7 @@ def _mended(blocks: DataFrame) -> DataFrame:
 
 def _grouped_pieces(blocks: DataFrame, carried: list[str]) -> DataFrame:
     """One row per record with its ``fragments``, and whether any of its pieces is ``misquoted``."""
-    in_order = over(_BLOCK, "piece_index")
+    in_order = over(BLOCK, "piece_index")
     after_unfinished = f"lag(left_open AND size(fragments) < width, 1, false) {in_order}"
     complete = f"sound AND size(fragments) = width AND NOT {after_unfinished}"
     starts_record = f"piece RLIKE {_STARTS_WITH_KEY} OR left_open OR {complete}"
@@ -108,7 +106,7 @@ def _grouped_pieces(blocks: DataFrame, carried: list[str]) -> DataFrame:
         )
         .selectExpr("* EXCEPT (fragments)", f"{starts_record} AS starts_record")
         .selectExpr("*", f"count_if(starts_record) {in_order} AS piece_group")
-        .selectExpr("*", f"NOT bool_and(sound) {over([*_BLOCK, 'piece_group'])} AS misquoted")
+        .selectExpr("*", f"NOT bool_and(sound) {over([*BLOCK, 'piece_group'])} AS misquoted")
         .groupBy(*carried, "piece_group", "misquoted", *named(own_record="if(misquoted, NULL, piece_index)"))
         .agg(*named(record_index="min(piece_index)", fragments=_fragments(lines)))
     )

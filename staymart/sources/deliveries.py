@@ -38,7 +38,7 @@ def in_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame
 
 def described(files: DataFrame) -> DataFrame:
     """Add the ``city``, ``snapshot_date`` and ``dataset`` that each name implies; null if it is malformed."""
-    return files.select("*", *named(**file_names.name_parts("file_name")))
+    return files.selectExpr("*", file_names.name_parts("file_name"))
 
 
 def current(deliveries: DataFrame) -> DataFrame:
@@ -52,10 +52,15 @@ def earliest(deliveries: DataFrame) -> DataFrame:
 
 
 def with_bytes(files: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Attach to chosen ``files`` their content or path. Content is shuffled only if there are very many."""
-    stored = deliveries.select("delivery_id", "content" if "content" in deliveries.columns else "path")
-    few = deliveries.count() <= MAX_BROADCAST_FILES or files.count() <= MAX_BROADCAST_FILES
-    return stored.join(F.broadcast(files) if few else files, "delivery_id")
+    """Attach to chosen ``files`` their content or path, arranged in tasks that can go on to unpack them."""
+    if "content" in deliveries.columns:
+        # Content stays where it is read, unless there are too many files to broadcast their descriptions.
+        few = deliveries.count() <= MAX_BROADCAST_FILES or files.count() <= MAX_BROADCAST_FILES
+        return deliveries.select("delivery_id", "content").join(F.broadcast(files) if few else files, "delivery_id")
+    # A list of paths looks tiny to Spark, which would leave all of the files to one task.
+    spark = deliveries.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return deliveries.select("delivery_id", "path").join(files, "delivery_id").repartition(tasks, "file_name")
 
 
 def inventory(deliveries: DataFrame) -> DataFrame:

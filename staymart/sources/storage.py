@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A reader may hold a whole row group unpacked if its rows are blocks of text, so the groups are kept small.
+_SCRATCH_ROW_GROUP_BYTES = 32 << 20
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the session's shared folder, which every executor can reach.
@@ -53,14 +56,19 @@ def materialized(frame: DataFrame, label: str) -> DataFrame:
     This cuts its lineage in a way that survives lost executors, and tells Spark its real size, so it is
     broadcast in later joins only if it is small.
     """
-    return stored(frame, scratch_folder(frame.sparkSession, label))
+    folder = scratch_folder(frame.sparkSession, label)
+    frame.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(folder)
+    return read_stored(frame.sparkSession, folder, frame.schema)
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of a ``with`` block. A lost part is recomputed."""
-    frame.persist()
+    """Keep ``frame`` on the executors for the length of a ``with`` block. A lost part is recomputed.
+
+    It is filled at once, so that jobs which then run side by side do not each compute it.
+    """
     try:
+        frame.persist().count()
         yield frame
     finally:
         frame.unpersist()

@@ -129,6 +129,7 @@ def _cells(dataset: Dataset, chance: random.Random) -> dict:
             "property_type": pick(("Flat", "House")),
             "room_type": pick(("Whole", "Whole", "Room")),
             "accommodates": pick(("2", "4")),
+            "minimum_nights": pick(("1", "2", "5")),
             "amenities": pick(_AMENITIES),
             "price": price,
             "number_of_reviews": pick(("0", "1", "4", "5", "19", "20")),

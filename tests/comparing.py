@@ -41,7 +41,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str, *, order
             (name, _SPARK_TYPE_NAMES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description
         ]
         assert frame.dtypes == columns
-        assert_same_rows(frame, expected.fetchall(), ordered=ordered)
+        rows = expected.fetchall()
+        assert rows, "the statement gives no rows, so the comparison would show nothing"
+        assert_same_rows(frame, rows, ordered=ordered)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -47,3 +48,12 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def sweep(request):
+    """Start ``check(name)`` for every selected test of a module at once; small jobs leave most cores idle."""
+    selected = {item.callspec.params["name"]: None for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield lambda check: {name: pool.submit(check, name) for name in selected}
+    pool.shutdown(cancel_futures=True)

@@ -90,6 +90,12 @@ def test_processed_date_and_null_tokens_can_be_chosen(spark):
     assert rows_of(cleaned) == [(None, "N/A", JANUARY)]
 
 
+def test_kinds_can_be_changed_and_cells_added(spark):
+    raw = frame(spark, "listing_url STRING, house_rules STRING", [("https://a.example/1", " no\npets ")])
+    dataset = LISTINGS.with_kinds(listing_url=Kind.PLAIN, house_rules=Kind.TEXT)
+    assert rows_of(clean(raw, dataset, raw.columns)) == [("https://a.example/1", "no pets")]
+
+
 def test_tally_of_raw_cells_equals_tally_of_cleaned_rows(spark):
     raw = frame(spark, "listing_id STRING, price STRING", [("1", "$5"), ("1", "$5"), (" 1", "5.0"), (None, "x")])
     assert_same_rows(tally(clean_tally(raw, CALENDAR, raw.columns), *raw.columns), [("1", 5.0, 3), (None, None, 1)])

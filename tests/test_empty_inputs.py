@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from staymart.registry import JOBS
-from tests.comparing import assert_same_rows
+from tests.comparing import rows_of
 
 TOTALS = {
     "run_snapshots_end_to_end": [(0, 0, 0, 0, None, None, None, 0, 0, 0)],
@@ -15,6 +15,11 @@ TOTALS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir, sweep):
+    return sweep(lambda name: rows_of(JOBS[name](spark, empty_dir)))
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), TOTALS.get(name, []))
+def test_job_on_empty_tables(results, name):
+    assert results[name].result() == TOTALS.get(name, [])

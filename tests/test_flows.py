@@ -7,11 +7,10 @@ import json
 import pytest
 
 from staymart import cli
-from staymart.market.analyses import ORDER
 from staymart.plans import ingest, publish
 from staymart.plans import jobs as plans
 from staymart.plans.end_to_end import SnapshotFlow
-from staymart.plans.reporting import HEADLINE_COLUMNS
+from staymart.plans.reporting import ANALYSIS_NAMES, HEADLINE_COLUMNS
 from staymart.registry import JOBS
 from staymart.schemas import CALENDAR, DATASETS, LISTINGS, REVIEWS
 from staymart.sources import manifest, storage, tables
@@ -162,12 +161,12 @@ def test_flow_is_repeatable_and_follows_a_corrupt_redelivery(spark, tmp_path):
 def test_all_analyses_deliver_what_each_gives_alone(spark, awkward_dir, tmp_path):
     headlines = plans.run_all_analyses(spark, awkward_dir, str(tmp_path))
     expected = []
-    for name in ORDER:
+    for name in ANALYSIS_NAMES:
         alone = JOBS[name](spark, awkward_dir)
-        rows = [(position, *row) for position, row in enumerate(rows_of(alone), 1)]
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/results/{name}"), rows)
-        measure = next(alone.columns.index(column) + 1 for column in HEADLINE_COLUMNS if column in alone.columns)
-        expected += [(name, row[0], float(row[measure])) for row in rows]
+        rows, stored = rows_of(alone), spark.read.parquet(f"{tmp_path}/results/{name}")
+        assert_same_rows(stored.orderBy("row_order").drop("row_order"), rows, ordered=True)
+        measure = next(alone.columns.index(column) for column in HEADLINE_COLUMNS if column in alone.columns)
+        expected += [(name, position, float(row[measure])) for position, row in enumerate(rows, 1)]
     assert_same_rows(headlines, expected)
 
 

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import pytest
 
-from staymart.market.analyses import ORDER
 from staymart.plain_sql import statement_for
+from staymart.plans.reporting import ANALYSIS_NAMES
 from staymart.registry import JOBS
 from tests.comparing import assert_matches_sql
 
 STATED = [name for name, job in JOBS.items() if statement_for(job)]
-ORDERED = {*ORDER, "most_reviewed_listings_true_count", "listings_by_price", "dearest_listings", "cheapest_listings"}
+ORDERED = {
+    *ANALYSIS_NAMES, "most_reviewed_listings_true_count", "listings_by_price", "dearest_listings", "cheapest_listings"
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, sweep):
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), statement_for(JOBS[name]), data_dir, ordered=name in ORDERED)
+
+    return sweep(compare)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, data_dir, name):
-    job = JOBS[name]
-    assert_matches_sql(job(spark, data_dir), statement_for(job), data_dir, ordered=name in ORDERED)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

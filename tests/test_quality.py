@@ -1,11 +1,11 @@
-"""What the audits leave in storage."""
+"""What the audits leave in storage, and the cases that the sample tables lack."""
 
 from __future__ import annotations
 
 from staymart.quality import jobs
 from staymart.schemas import DATASETS, PARSED_TYPES, Kind
 from tests.brute_force import clean_cell
-from tests.builders import read_rows
+from tests.builders import APRIL, FEBRUARY, JANUARY, MARCH, read_rows, write_data_dir
 from tests.comparing import assert_same_rows
 
 
@@ -21,3 +21,17 @@ def test_quarantine_holds_each_unreadable_row_once_and_raw(spark, awkward_dir, t
             ]
             expected += [(*row.values(), rejected)] if rejected else []
         assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/{dataset.name}"), expected)
+
+
+def test_volume_check_flags_missing_cut_and_doubled_snapshots(spark, tmp_path):
+    def rows(*counts: int) -> list[dict]:
+        days = (JANUARY, FEBRUARY, MARCH, APRIL)
+        return [{"city": "a", "snapshot_date": day} for day, count in zip(days, counts) for _ in range(count)]
+
+    data_dir = write_data_dir(tmp_path, raw_listings=rows(8, 10, 7, 14), raw_reviews=rows(0, 8, 0, 6))
+    found = jobs.snapshot_volume_check(spark, data_dir).orderBy("snapshot_date").collect()
+    assert {name: [row.status for row in found if row.dataset == name] for name in {row.dataset for row in found}} == {
+        "listings": ["first", "ok", "shrunk", "grown"],
+        "calendar": ["missing"] * 4,
+        "reviews": ["missing", "first", "missing", "ok"],
+    }
