@@ -1,4 +1,4 @@
-"""Cleaning whole tables. Every step is a projection, so rows are never dropped, merged or shuffled."""
+"""Cleaning whole tables, row for row, or as tallies for reports that only need counts of equal rows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from staymart.functions import cells
-from staymart.functions.expressions import named
-from staymart.operators.tallies import ROWS, tally, with_months
+from staymart.operators.tallies import month_tally, tally
 from staymart.schemas import CALENDAR, SNAPSHOT, Dataset
 
 
@@ -22,7 +21,7 @@ def clean(
     null_tokens: Sequence[str] = cells.NULL_TOKENS,
     processed_date: datetime.date | None = None,
 ) -> DataFrame:
-    """Turn raw string cells into the dataset's declared schema.
+    """Turn raw string cells into the dataset's declared schema, without dropping or shuffling a row.
 
     A declared column that ``raw`` lacks comes out null, and an undeclared one is dropped unless it is
     named in ``carry``. ``columns`` narrows the result. ``processed_date`` defaults to today.
@@ -66,6 +65,5 @@ def clean_tally(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> Dat
 
 def clean_month_tally(raw_calendar: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like ``clean_tally``, but per ``month``, and with a mask of the ``days`` that the copies fall on."""
-    dated = clean(raw_calendar, CALENDAR, ["calendar_date"], carry=columns)
-    counted = with_months(dated).groupBy(*columns, "month").agg(*named(days="bit_or(days)", copies=ROWS))
+    counted = month_tally(clean(raw_calendar, CALENDAR, ["calendar_date"], carry=columns), *columns)
     return evaluated_once(clean(counted, CALENDAR, columns, carry=["month", "days", "copies"]))

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or take a folder of landed files through the whole flow."""
+"""The command line: list or run the jobs, take landed files through the whole flow, or migrate CSV tables."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from staymart.plans import publish
 from staymart.plans.end_to_end import STAGES, SnapshotFlow
 from staymart.registry import JOBS
 from staymart.session import start_session
@@ -29,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options.output_dir and "output_dir" not in inspect.signature(JOBS[options.job]).parameters:
             parser.error(f"{options.job} keeps no tables of its own; use --save to store its result")
         _run_job(start_session(options.master), options)
+    elif options.command == "migrate":
+        publish.migrate(start_session(options.master), options.csv_folder, options.warehouse).show(50)
     else:
         if "extract" in options.stages and not (options.manifest and options.landing):
             parser.error("the extract stage needs --manifest and --landing")
@@ -43,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="the folder that holds raw_listings.parquet and the other inputs")
+    run.add_argument("data_dir", help="a folder of input tables, or a warehouse of published ones")
     run.add_argument("--output-dir", help="where the job keeps the tables, checkpoints or models it writes")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
 
@@ -53,6 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--landing", help="the folder in which files arrive")
     flow.add_argument("--database", default="staymart", help="the catalog database to rebuild")
     flow.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+
+    migrate = commands.add_parser("migrate", help="convert published quoted-CSV tables to Parquet and verify them")
+    migrate.add_argument("csv_folder", help="the folder that holds listings/, calendar/ and reviews/ as CSV")
+    migrate.add_argument("warehouse", help="where the Parquet tables go")
     return parser
 
 

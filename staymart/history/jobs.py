@@ -13,7 +13,7 @@ from staymart.sources import inputs, storage, tables
 def upsert_current_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each snapshot into the stored table of every listing's newest version, and return it."""
     table = merges.current_listings(spark, storage.output_folder(spark, output_dir, "history"))
-    for snapshot in merges.cleaned_snapshots(inputs.raw(spark, data_dir, LISTINGS), LISTINGS):
+    for snapshot in inputs.snapshots(spark, data_dir, LISTINGS, merges.MERGED_COLUMNS[LISTINGS]):
         merges.merge_listings(table, snapshot)
     return table.read().drop("last_scraped")
 
@@ -21,7 +21,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str, output_dir: str
 def merge_review_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each snapshot into the stored table that has every review once, and return it."""
     table = merges.review_history(spark, storage.output_folder(spark, output_dir, "history"))
-    for snapshot in merges.cleaned_snapshots(inputs.raw(spark, data_dir, REVIEWS), REVIEWS):
+    for snapshot in inputs.snapshots(spark, data_dir, REVIEWS, merges.MERGED_COLUMNS[REVIEWS]):
         merges.merge_reviews(table, snapshot)
     return table.read()
 
@@ -29,7 +29,7 @@ def merge_review_history(spark: SparkSession, data_dir: str, output_dir: str | N
 def merge_latest_nights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each snapshot into the stored table of every night's last known state, and return it."""
     table = merges.latest_nights(spark, storage.output_folder(spark, output_dir, "history"))
-    for snapshot in merges.cleaned_snapshots(inputs.raw(spark, data_dir, CALENDAR), CALENDAR):
+    for snapshot in inputs.snapshots(spark, data_dir, CALENDAR, merges.MERGED_COLUMNS[CALENDAR]):
         merges.merge_nights(table, snapshot)
     return table.read().drop("stay_year")
 

@@ -7,22 +7,21 @@ touches are read and rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staymart.cleaning.tables import clean
 from staymart.functions.expressions import named
-from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT, Dataset
-from staymart.sources.storage import scratch_folder
+from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT
 from staymart.sources.tables import Partition, PartitionedTable, clustered, partitions_of
 
 # After the snapshot date, these decide between rows of one id. The greatest wins, and null is lowest.
 _LISTING_ORDER = ("last_scraped", "price", "city", "name", "host_id", "neighbourhood_cleansed", "room_type")
 _REVIEW_ORDER = ("review_date", "comments", "listing_id", "reviewer_id", "reviewer_name", "city")
 
-_MERGED_COLUMNS = {
+# The cleaned columns that each merge reads.
+MERGED_COLUMNS = {
     LISTINGS: ("id", *_LISTING_ORDER, "snapshot_date"),
     REVIEWS: ("id", *_REVIEW_ORDER, "snapshot_date"),
     CALENDAR: ("listing_id", "calendar_date", "available", "price", *SNAPSHOT),
@@ -56,18 +55,6 @@ def merge_log(table: PartitionedTable) -> PartitionedTable:
     return PartitionedTable(table.spark, f"{table.folder}_log", StructType.fromDDL(columns))
 
 
-def cleaned_snapshots(raw: DataFrame, dataset: Dataset) -> Iterator[DataFrame]:
-    """The cleaned columns that a merge needs, one snapshot date at a time and oldest first.
-
-    They are sorted into scratch folders by date first, so ``raw`` is read once however many dates it has.
-    """
-    spark = raw.sparkSession
-    rows = clean(clustered(raw), dataset, _MERGED_COLUMNS[dataset])
-    staged = PartitionedTable(spark, scratch_folder(spark, "snapshots"), rows.schema, ["snapshot_date"])
-    staged.write(rows)
-    return (staged.read([partition]) for partition in staged.partitions())
-
-
 def merge_listings(table: PartitionedTable, listings: DataFrame) -> None:
     """Merge cleaned listing rows into ``current_listings``."""
     merged, cities = _merged_by_id(table, listings, _LISTING_ORDER)

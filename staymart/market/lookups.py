@@ -148,7 +148,7 @@ def available_rows_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_rows_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of review rows that each snapshot delivered."""
-    return inputs.raw(spark, data_dir, REVIEWS).groupBy(*SNAPSHOT).agg(*named(review_rows="count(*)"))
+    return inputs.reviews(spark, data_dir).groupBy(*SNAPSHOT).agg(*named(review_rows="count(*)"))
 
 
 def review_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.cleaning.tables import clean
 from staymart.models import guest_segments, listing_price, night_occupancy, review_demand
 from staymart.operators.entities import LISTING
 from staymart.operators.nights import LISTING_CALENDAR, NIGHT
-from staymart.schemas import REVIEWS
 from staymart.sources import inputs, storage
 
 log = logging.getLogger(__name__)
@@ -52,7 +50,7 @@ def predict_night_occupancy(spark: SparkSession, data_dir: str, output_dir: str
 def forecast_review_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's last twelve months of reviews beside a forecast made without them."""
     folder = f"{storage.output_folder(spark, output_dir, 'models')}/review_demand"
-    reviews = clean(inputs.raw(spark, data_dir, REVIEWS), REVIEWS)
+    reviews = inputs.reviews(spark, data_dir)
     forecasts = storage.stored(review_demand.forecast_review_demand(reviews), f"{folder}/predictions")
     _report(review_demand.forecast_error(forecasts), folder)
     return forecasts
@@ -61,7 +59,7 @@ def forecast_review_demand(spark: SparkSession, data_dir: str, output_dir: str |
 def segment_guests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every guest's loyalty segment, learned from the frequency, recency and spread of their reviews."""
     folder = f"{storage.output_folder(spark, output_dir, 'models')}/guest_segments"
-    guests = guest_segments.guest_habits(clean(inputs.raw(spark, data_dir, REVIEWS), REVIEWS))
+    guests = guest_segments.guest_habits(inputs.reviews(spark, data_dir))
     return guest_segments.segment_guests(storage.materialized(guests, "guest-habits"), folder)
 
 

@@ -43,3 +43,8 @@ def with_months(calendar: DataFrame) -> DataFrame:
 def tally(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per distinct combination of ``columns``, with its ``copies``."""
     return with_copies(rows).groupBy(*columns).agg(*named(copies=ROWS))
+
+
+def month_tally(calendar: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct combination of ``columns`` and ``month``, with its ``days`` and ``copies``."""
+    return with_months(calendar).groupBy(*columns, "month").agg(*named(days="bit_or(days)", copies=ROWS))

@@ -230,14 +230,6 @@ def export_plain_listings(spark: SparkSession, data_dir: str, output_dir: str |
     return _exported(spark, data_dir, output_dir, LISTINGS, Dialect.PLAIN).select(*PLAIN_EXPORT_SUMMARY, *SNAPSHOT)
 
 
-def migrate_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all three tables as CSV, convert those files to Parquet, and return the per-partition check."""
-    folder = storage.output_folder(spark, output_dir, "migration")
-    raw = inputs.raw_tables(spark, data_dir)
-    side_by_side(spark, lambda dataset: publish.export(raw[dataset], dataset, f"{folder}/csv"), DATASETS)
-    return publish.migrate(spark, f"{folder}/csv", f"{folder}/parquet")
-
-
 def _ingested(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset) -> DataFrame:
     warehouse = storage.output_folder(spark, output_dir, "warehouse")
     ingest.ingest(inputs.table(spark, data_dir, "landed_files"), warehouse, [dataset])

@@ -17,7 +17,10 @@ def price_outliers(
     folder = storage.output_folder(spark, output_dir, "price-outliers")
     prices = storage.materialized(_listing_prices(spark, data_dir), "listing-prices")
     limits = outliers.price_limits(prices, factor=factor)
-    flagged = outliers.implausible_rows(inputs.raw(spark, data_dir, CALENDAR), limits)
+    if inputs.is_published(spark, data_dir, CALENDAR):
+        flagged = outliers.flag_prices(inputs.calendar(spark, data_dir), limits).where("reason IS NOT NULL")
+    else:
+        flagged = outliers.implausible_raw_rows(inputs.raw(spark, data_dir, CALENDAR), limits)
     storage.stored(flagged, f"{folder}/price_quarantine")
     return outliers.listings_with_outliers(prices, limits)
 

@@ -32,7 +32,7 @@ def flag_prices(calendar: DataFrame, limits: Lookup) -> DataFrame:
     return limits.attach(calendar.where("price > 0"), SNAPSHOT, spread_by=["*"]).selectExpr("*", reason)
 
 
-def implausible_rows(raw_calendar: DataFrame, limits: Lookup) -> DataFrame:
+def implausible_raw_rows(raw_calendar: DataFrame, limits: Lookup) -> DataFrame:
     """The whole cleaned rows whose price is outside ``limits``. Of all others only the price is cleaned."""
     price = cells.cleaned("price", Kind.PRICE)
     priced = raw_calendar.selectExpr("* EXCEPT (price)", "price AS raw_price", f"{price} AS price")

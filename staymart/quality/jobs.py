@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.cleaning.tables import clean
 from staymart.operators.combine import per_dataset
 from staymart.operators.nights import LISTING_CALENDAR
 from staymart.quality import files, keys, values, volumes
@@ -46,7 +45,7 @@ def quarantine_unparsed_values(spark: SparkSession, data_dir: str, output_dir: s
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and conflicting keys per dataset and snapshot."""
-    cleaned = {dataset: clean(raw, dataset) for dataset, raw in inputs.raw_tables(spark, data_dir).items()}
+    cleaned = {dataset: inputs.cleaned(spark, data_dir, dataset) for dataset in DATASETS}
     return per_dataset(cleaned, keys.duplicate_key_audit)
 
 

@@ -1,12 +1,21 @@
-"""The input tables of a data folder, each stored as ``{name}.parquet`` (a file or a folder of files)."""
+"""The input tables of a data folder, each stored as ``{name}.parquet`` (a file or a folder of files).
+
+A warehouse of published tables can stand in for a data folder wherever cleaned rows are enough. Reports
+then skip the cleaning, and only audits of raw cells and the loading jobs need the real thing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.cleaning.tables import clean, clean_month_tally, clean_tally, evaluated_once
+from staymart.operators.tallies import month_tally, tally
 from staymart.schemas import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT, Dataset
-from staymart.sources import storage
+from staymart.sources import storage, tables
 
 SCHEMAS = {
     **{f"raw_{dataset.name}": dataset.raw_schema for dataset in DATASETS},
@@ -39,31 +48,70 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
     return {dataset: raw(spark, data_dir, dataset) for dataset in DATASETS}
 
 
+def is_published(spark: SparkSession, data_dir: str, dataset: Dataset) -> bool:
+    """Whether the folder has the dataset as a published table instead of a raw one."""
+    has_raw = storage.exists(spark, f"{data_dir}/raw_{dataset.name}.parquet")
+    return not has_raw and storage.exists(spark, tables.published(spark, data_dir, dataset).folder)
+
+
+def cleaned(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
+    """A dataset's cleaned rows. Naming the ``columns`` makes filters and joins on them cheaper."""
+    if is_published(spark, data_dir, dataset):
+        return tables.published(spark, data_dir, dataset).read().select(*columns or ["*"])
+    rows = clean(raw(spark, data_dir, dataset), dataset, columns)
+    return evaluated_once(rows) if columns else rows
+
+
 def listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Cleaned listing rows: city, snapshot, ``id`` and the given columns."""
-    return evaluated_once(clean(raw(spark, data_dir, LISTINGS), LISTINGS, [*SNAPSHOT, "id", *columns]))
+    return cleaned(spark, data_dir, LISTINGS, *SNAPSHOT, "id", *columns)
 
 
 def calendar(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given columns of the cleaned calendar."""
-    return evaluated_once(clean(raw(spark, data_dir, CALENDAR), CALENDAR, columns))
+    return cleaned(spark, data_dir, CALENDAR, *columns)
 
 
 def reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given columns of the cleaned reviews."""
-    return evaluated_once(clean(raw(spark, data_dir, REVIEWS), REVIEWS, columns))
+    return cleaned(spark, data_dir, REVIEWS, *columns)
 
 
 def calendar_tally(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given calendar columns with a count of ``copies``, for columns whose values repeat a lot."""
-    return clean_tally(raw(spark, data_dir, CALENDAR), CALENDAR, columns)
+    return _tally(spark, data_dir, CALENDAR, columns)
+
+
+def review_tally(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The given review columns with a count of ``copies``, for columns whose values repeat a lot."""
+    return _tally(spark, data_dir, REVIEWS, columns)
 
 
 def calendar_months(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given calendar columns per ``month``, with their ``copies`` and a mask of the ``days`` they cover."""
+    if is_published(spark, data_dir, CALENDAR):
+        return month_tally(calendar(spark, data_dir), *columns)
     return clean_month_tally(raw(spark, data_dir, CALENDAR), columns)
 
 
-def review_tally(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The given review columns with a count of ``copies``, for columns whose values repeat a lot."""
-    return clean_tally(raw(spark, data_dir, REVIEWS), REVIEWS, columns)
+def snapshots(spark: SparkSession, data_dir: str, dataset: Dataset, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """The cleaned ``columns``, one snapshot date at a time and oldest first.
+
+    Raw rows are first sorted into scratch folders by date, so they are read once however many dates they have.
+    """
+    if is_published(spark, data_dir, dataset):
+        source = tables.published(spark, data_dir, dataset)
+    else:
+        rows = clean(tables.clustered(raw(spark, data_dir, dataset)), dataset, columns)
+        folder = storage.scratch_folder(spark, "snapshots")
+        source = tables.PartitionedTable(spark, folder, rows.schema, ["snapshot_date"])
+        source.write(rows)
+    date_of = itemgetter(-1)
+    for _, partitions in groupby(sorted(source.partitions(), key=date_of), date_of):
+        yield source.read(partitions).select(*columns)
+
+
+def _tally(spark: SparkSession, data_dir: str, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+    if is_published(spark, data_dir, dataset):
+        return tally(cleaned(spark, data_dir, dataset), *columns)
+    return clean_tally(raw(spark, data_dir, dataset), dataset, columns)

@@ -9,7 +9,7 @@ import pyarrow as pa
 MIDDLE_RANKS = 3
 
 # Sites and offers are compared one by one only when they make at most this many combinations.
-_DIRECT_COMPARISONS = 1 << 14
+_DIRECT_COMPARISONS = 1 << 17
 
 # Metres of slack, so that rounding never settles an offer that lies on the edge of the circle.
 _MARGIN = 1e-6
@@ -26,7 +26,7 @@ def middle_prices(sites: pa.Table, offers: pa.Table, reach: float) -> pa.Table:
     far less than comparing every site with every offer.
     """
     offers = offers.sort_by("price")
-    site_points, offer_points = (np.column_stack([table[axis] for axis in "xyz"]) for table in (sites, offers))
+    site_points, offer_points = (np.array([table[axis] for axis in "xyz"]) for table in (sites, offers))
     price, copies = offers["price"].to_numpy(), offers["copies"].to_numpy()
     cheaper = sites["cheaper"].to_numpy().copy()
     found = cheaper + sites["dearer"].to_numpy()
@@ -34,39 +34,46 @@ def middle_prices(sites: pa.Table, offers: pa.Table, reach: float) -> pa.Table:
 
     pending = [(np.arange(len(sites)), np.arange(len(offers)))]
     while pending:
-        here, open_offers = pending.pop()
-        points = site_points[here]
-        if len(here) > 1 and len(here) * len(open_offers) > _DIRECT_COMPARISONS:
-            for half in np.array_split(here[points[:, np.ptp(points, axis=0).argmax()].argsort()], 2):
-                centre = site_points[half].mean(axis=0, keepdims=True)
-                radius = np.sqrt(_squared_distances(centre, site_points[half]).max()) + _MARGIN
-                distance = np.sqrt(_squared_distances(centre, offer_points[open_offers])[0])
-                near = open_offers[distance <= reach + radius]
-                certain = distance[distance <= reach + radius] <= reach - radius
-                low, high = _outside_middle(copies[near], certain, cheaper[half], found[half])
-                cheaper[half] += copies[near[low]].sum()
-                found[half] += copies[near[low | high]].sum()
-                pending.append((half, near[~(low | high)]))
-        elif len(open_offers):
-            within = _squared_distances(points, offer_points[open_offers]) <= reach**2
-            running = (within * copies[open_offers]).cumsum(axis=1)
-            found[here] += running[:, -1]
-            for step in range(MIDDLE_RANKS):
-                rank = found[here] // 2 + step - cheaper[here]
-                at_rank = price[open_offers[(running >= rank[:, None]).argmax(axis=1)]]
-                middle[step, here] = np.where((rank >= 1) & (rank <= running[:, -1]), at_rank, np.nan)
+        here, unsettled = pending.pop()
+        if not len(here) or not len(unsettled):
+            continue
+        centre = site_points[:, here].mean(axis=1, keepdims=True)
+        points, others = site_points[:, here] - centre, offer_points.take(unsettled, axis=1) - centre
+        if len(here) == 1 or len(here) * len(unsettled) <= _DIRECT_COMPARISONS:
+            counts, running = _running_counts(points, others, copies[unsettled], reach)
+            found[here] += counts
+            ranks = found[here] // 2 + np.arange(MIDDLE_RANKS)[:, None] - cheaper[here]
+            at_ranks = unsettled[running.searchsorted(counts.cumsum() - counts + ranks) % len(unsettled)]
+            middle[:, here] = np.where((ranks >= 1) & (ranks <= counts), price[at_ranks], np.nan)
+            continue
+        radius, distance = np.sqrt(_squared(points).max()) + _MARGIN, np.sqrt(_squared(others))
+        possible = copies[unsettled] * (distance <= reach + radius)
+        certain = possible * (distance <= reach - radius)
+        start, stop = _middle_span(possible, certain, cheaper[here], found[here])
+        cheaper[here] += certain[:start].sum()
+        certain[start:stop] = 0
+        found[here] += certain.sum()
+        remaining = unsettled[possible > certain]
+        along_widest_axis = here[points[np.ptp(points, axis=1).argmax()].argsort()]
+        pending += [(half, remaining) for half in np.array_split(along_widest_axis, 2)]
 
     prices = {f"middle_{step}": pa.array(values, from_pandas=True) for step, values in enumerate(middle)}
     return pa.table({**{name: sites[name] for name in sites.column_names}, "found": found, **prices})
 
 
-def _outside_middle(copies, certain, cheaper, found):
-    """Which of the ``certain`` offers rank below, and which above, the middle of every site."""
-    certain_copies = copies * certain
-    lowest = ((found + certain_copies.sum()) // 2 - cheaper).min()
-    highest = ((found + copies.sum()) // 2 - cheaper).max() + MIDDLE_RANKS - 1
-    return certain & (copies.cumsum() < lowest), certain & (certain_copies.cumsum() - certain_copies >= highest)
+def _middle_span(possible, certain, cheaper, found) -> tuple[int, int]:
+    """The offers, by position, outside of which none can stand at a middle rank of any of the sites."""
+    lowest_rank = ((found + certain.sum()) // 2 - cheaper).min()
+    highest_rank = ((found + possible.sum()) // 2 - cheaper).max() + MIDDLE_RANKS - 1
+    return possible.cumsum().searchsorted(lowest_rank), certain.cumsum().searchsorted(highest_rank) + 1
 
 
-def _squared_distances(points, others):
-    return sum((points[:, axis, None] - others[:, axis]) ** 2 for axis in range(3))
+def _running_counts(points, others, copies, reach):
+    """The copies within reach of each point, and their running total over all points and offers in turn."""
+    within = points.T @ others - _squared(others) / 2 >= (_squared(points)[:, None] - reach**2) / 2
+    running = (within * copies).cumsum()
+    return np.diff(running[len(copies) - 1 :: len(copies)], prepend=0), running
+
+
+def _squared(points):
+    return np.einsum("ij,ij->j", points, points)

@@ -13,7 +13,7 @@ from staymart.plans.end_to_end import SnapshotFlow
 from staymart.plans.reporting import ANALYSIS_NAMES, HEADLINE_COLUMNS
 from staymart.registry import JOBS
 from staymart.schemas import CALENDAR, DATASETS, LISTINGS, REVIEWS
-from staymart.sources import manifest, storage, tables
+from staymart.sources import inputs, manifest, storage, tables
 from staymart.sources.catalog import Database
 from tests.builders import FEBRUARY, JANUARY, delivery, file_states, frame, landed
 from tests.comparing import assert_same_rows, rows_of
@@ -198,3 +198,13 @@ def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = (storage.scratch_folder(spark, "label") for _ in range(2))
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_command_line_migrates_csv_tables_without_changing_a_value(spark, awkward_dir, tmp_path):
+    exported = {
+        dataset: publish.export(raw, dataset, f"{tmp_path}/csv")
+        for dataset, raw in inputs.raw_tables(spark, awkward_dir).items()
+    }
+    cli.main(["migrate", f"{tmp_path}/csv", f"{tmp_path}/parquet"])
+    for dataset, old in exported.items():
+        assert_same_rows(tables.published(spark, f"{tmp_path}/parquet", dataset).read(), rows_of(old.read()))

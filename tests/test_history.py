@@ -24,7 +24,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 )
 def test_late_and_repeated_snapshots_give_the_same_table(spark, awkward_dir, tmp_path, dataset, open_table, merge, job):
     table = open_table(spark, str(tmp_path))
-    snapshots = list(merges.cleaned_snapshots(inputs.raw(spark, awkward_dir, dataset), dataset))
+    snapshots = list(inputs.snapshots(spark, awkward_dir, dataset, merges.MERGED_COLUMNS[dataset]))
     for index in (2, 3, 0, 2, 1):
         merge(table, snapshots[index])
     assert_matches_sql(table.read().drop("last_scraped", "stay_year"), statement_for(job), awkward_dir)
