@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 
 
-def with_features(
-    rows: DataFrame, categories: Mapping[str, str], numbers: Sequence[str], *, buckets: int = 256
-) -> DataFrame:
-    """Add ``features``: one hashed indicator per category expression, then the non-null number expressions."""
-    tokens = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in categories.items())
-    number_names = [f"number_{index}" for index in range(len(numbers))]
-    rows = rows.selectExpr(
-        "*", f"array({tokens}) AS tokens", *(f"double({value}) AS {name}" for name, value in zip(number_names, numbers))
-    )
-    rows = HashingTF(inputCol="tokens", outputCol="indicators", numFeatures=buckets).transform(rows)
-    rows = VectorAssembler(inputCols=["indicators", *number_names], outputCol="features").transform(rows)
-    return rows.drop("tokens", "indicators", *number_names)
+def with_features(rows: DataFrame, tokens: str, numbers: Sequence[str], *, buckets: int) -> DataFrame:
+    """Add ``features``: hashed counts of an array of ``tokens``, followed by the non-null ``numbers``."""
+    names = [f"number_{index}" for index in range(len(numbers))]
+    columns = (f"double({number}) AS {name}" for name, number in zip(names, numbers))
+    rows = rows.selectExpr("*", f"array_compact({tokens}) AS tokens", *columns)
+    rows = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets).transform(rows)
+    rows = VectorAssembler(inputCols=["counts", *names], outputCol="features").transform(rows)
+    return rows.drop("tokens", "counts", *names)

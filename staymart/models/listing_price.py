@@ -1,8 +1,8 @@
 """Suggesting a nightly price from what a listing is and where it lies.
 
-The log price is the sum of three parts, fitted in turn: the city's median, a ridge regression on the
-listing's attributes, and its neighbourhood's mean residual. Cities and neighbourhoods are kept as tables
-and joined, so the regression stays small however many of them there are.
+The log price is the city's median, plus a ridge regression on the listing's attributes, plus what its
+place adds. Each of the last two is fitted on what the other leaves unexplained, twice over. Cities and
+neighbourhoods are kept as tables and joined, so the regression stays small however many there are.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.expressions import named
+from staymart.functions.amenities import amenity_names
+from staymart.functions.expressions import named, over
 from staymart.models.features import with_features
-from staymart.operators.entities import LISTING, one_row_per_listing
+from staymart.operators.entities import one_row_per_listing
 from staymart.operators.quantiles import medians
 from staymart.sources import storage
 
@@ -24,28 +25,28 @@ ATTRIBUTES = (
     "accommodates",
     "bedrooms",
     "bathrooms",
+    "amenities",
     "review_scores_rating",
 )
 
 # A log error beyond this is taken for a typing error. The listing still counts, but pulls no harder.
 _WIDEST_LABEL, _WIDEST_RESIDUAL = 2.0, 1.0
 
-# A neighbourhood's effect is damped as if it had this many further listings at the city's level.
-_AREA_DAMPING = 3
+# Each effect is damped as if this many further examples had shown none.
+_ATTRIBUTE_DAMPING, _CITY_DAMPING, _AREA_DAMPING = 25, 5, 2
+
+# Room type and capacity matter most. Scaling them up lets the ridge penalty hold them back less.
+_EMPHASIS = 4
 
 _AREA = ["city", "neighbourhood_cleansed"]
-_CATEGORIES = {
-    "room": "room_type",
-    "property": "property_type",
-    "guests_known": "accommodates > 0",
-    "bedrooms_known": "bedrooms >= 0",
-    "bathrooms_known": "bathrooms >= 0",
-    "rated": "review_scores_rating > 0",
-}
+_TOKENS = f"""concat(array_repeat('room ' || room_type, {_EMPHASIS}), array('property ' || property_type),
+    coalesce(amenities, array()))"""
+
+# An unknown size is taken to be a typical one.
 _NUMBERS = (
-    "if(accommodates > 0, ln(least(accommodates, 32)), 0)",
-    "if(bedrooms >= 0, log1p(least(bedrooms, 16)), 0)",
-    "if(bathrooms >= 0, log1p(least(bathrooms, 16)), 0)",
+    f"{_EMPHASIS} * ln(if(accommodates > 0, least(accommodates, 32), 3))",
+    "log1p(if(bedrooms >= 0, least(bedrooms, 16), 1))",
+    "log1p(if(bathrooms >= 0, least(bathrooms, 16), 1))",
     "if(review_scores_rating > 0, least(review_scores_rating, 5) - 4.5, 0)",
 )
 
@@ -53,7 +54,10 @@ _NUMBERS = (
 def examples(listings: DataFrame) -> DataFrame:
     """One row per listing and snapshot. Ids ending in 0 or 5 are ``held_out``, in all their snapshots."""
     return one_row_per_listing(listings, "price", *ATTRIBUTES).selectExpr(
-        *LISTING, *ATTRIBUTES, "right(id, 1) IN ('0', '5') AS held_out", "if(price > 0, price, NULL) AS price"
+        "* EXCEPT (amenities, price)",
+        f"{amenity_names('amenities')} AS amenities",
+        "right(id, 1) IN ('0', '5') AS held_out",
+        "if(price > 0, price, NULL) AS price",
     )
 
 
@@ -62,14 +66,18 @@ def train(rows: DataFrame, folder: str) -> bool:
     training = rows.where("NOT held_out AND price IS NOT NULL")
     levels = medians(training, ["city"], "price").selectExpr("city", "n", "ln(median) AS city_level")
     cities = storage.stored(levels, f"{folder}/cities")
-    if cities.isEmpty():
+    (size,) = cities.selectExpr("sum(n)").first()
+    if not size:
         return False
-    label = f"{_clipped('ln(price) - city_level', _WIDEST_LABEL)} AS label"
-    training = with_features(training.join(cities, "city").selectExpr("*", label), _CATEGORIES, _NUMBERS)
-    regression = LinearRegression(solver="normal", regParam=0.02).fit(training)
+    above_city = f"{_clipped('ln(price) - city_level', _WIDEST_LABEL)} AS above_city"
+    training = _encoded(training.join(cities, "city").selectExpr("*", above_city))
+    estimator = LinearRegression(solver="normal", standardization=False, regParam=_ATTRIBUTE_DAMPING / size)
+
+    regression = estimator.fit(training.selectExpr("features", "above_city AS label"))
+    places = storage.materialized(_place_effects(regression.transform(training)), "place-effects")
+    regression = estimator.fit(_with_place(training, places).selectExpr("features", "above_city - place AS label"))
     regression.write().overwrite().save(f"{folder}/regression")
-    effect = f"sum({_clipped('label - prediction', _WIDEST_RESIDUAL)}) / (count(*) + {_AREA_DAMPING})"
-    storage.stored(regression.transform(training).groupBy(_AREA).agg(*named(area_effect=effect)), f"{folder}/areas")
+    storage.stored(_place_effects(regression.transform(training)), f"{folder}/places")
     return True
 
 
@@ -79,11 +87,10 @@ def predict(rows: DataFrame, folder: str) -> DataFrame:
     cities = read(f"{folder}/cities")
     average_level = cities.selectExpr("sum(n * city_level) / sum(n)").scalar()
     regression = LinearRegressionModel.load(f"{folder}/regression")
-    log_price = "least(city_level + prediction + coalesce(area_effect, 0), 700)"
+    log_price = "least(city_level + prediction + place, 700)"
     return (
-        regression.transform(with_features(rows, _CATEGORIES, _NUMBERS))
+        _with_place(regression.transform(_encoded(rows)), read(f"{folder}/places"))
         .join(cities, "city", "left")
-        .join(read(f"{folder}/areas"), _AREA, "left")
         .withColumn("city_level", F.coalesce("city_level", average_level))
         .selectExpr(*rows.columns, f"greatest(round(exp({log_price}), 2), 0.01D) AS predicted_price")
     )
@@ -103,5 +110,28 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _encoded(rows: DataFrame) -> DataFrame:
+    return with_features(rows, _TOKENS, _NUMBERS, buckets=256)
+
+
+def _place_effects(scored: DataFrame) -> DataFrame:
+    """Per neighbourhood, the damped mean residual of its city, and its own on top of that."""
+    city = over(["city"])
+    return (
+        scored.groupBy(_AREA)
+        .agg(*named(size="count(*)", residual=f"sum({_clipped('above_city - prediction', _WIDEST_RESIDUAL)})"))
+        .selectExpr("*", f"sum(residual) {city} / (sum(size) {city} + {_CITY_DAMPING}) AS city_effect")
+        .selectExpr(*_AREA, "city_effect", f"(residual - size * city_effect) / (size + {_AREA_DAMPING}) AS area_effect")
+    )
+
+
+def _with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
+    return (
+        rows.join(places.groupBy("city").agg(*named(city_effect="max(city_effect)")), "city", "left")
+        .join(places.drop("city_effect"), _AREA, "left")
+        .selectExpr("*", "coalesce(city_effect, 0) + coalesce(area_effect, 0) AS place")
+    )
+
+
 def _clipped(value: str, widest: float) -> str:
     return f"greatest(least({value}, {widest}D), -{widest}D)"

@@ -118,4 +118,4 @@ def _closed_share(counts: DataFrame) -> float | None:
 def _encoded(rows: DataFrame, closed_share: float) -> DataFrame:
     """A listing without a past is taken to have the average habit."""
     centred = rows.selectExpr("*", f"coalesce(habit - {closed_share}D, 0) AS habit_known")
-    return with_features(centred, {"room": "room_type"}, _NUMBERS, buckets=32)
+    return with_features(centred, "array(room_type)", _NUMBERS, buckets=32)

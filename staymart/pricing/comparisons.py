@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from staymart.functions.expressions import literal, named
+from staymart.functions.amenities import amenity_names
+from staymart.functions.expressions import named
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing
 from staymart.operators.quantiles import medians, values_at_ranks
 from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, ROWS, is_tally, tally, with_copies
@@ -13,11 +14,6 @@ from staymart.sources.storage import materialized
 
 PERCENTILES = (5, 50, 95, 99)
 
-# Spark's JSON reader also accepts numbers, single quotes and trailing text, so the shape is checked first.
-_JSON_GAP = r"[ \t\r\n]*+"
-_JSON_STRING = rf'"(?:[^"\\\x00-\x1F]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_JSON_GAP}'
-_JSON_STRING_ARRAY = literal(rf"\A\[{_JSON_GAP}(?:{_JSON_STRING}(?:,{_JSON_GAP}{_JSON_STRING})*+)?\]\z")
-
 
 def price_quantiles(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Low, middle and high percentiles of positive nightly prices per snapshot and room type.
@@ -59,12 +55,11 @@ def amenity_price_premium(listings: DataFrame) -> DataFrame:
 
     Amenity names are compared trimmed and in lower case. A listing with a broken list is left out.
     """
-    names = "transform(from_json(amenities, 'ARRAY<STRING>'), item -> lower(trim(item)))"
     # No amenity has an empty name, so giving it to every listing yields the snapshot's own median.
     offered = (
         one_row_per_listing(listings, "price", "amenities")
-        .where(f"price > 0 AND amenities RLIKE {_JSON_STRING_ARRAY}")
-        .selectExpr(*SNAPSHOT, "price", f"explode(array_union({names}, array(''))) AS amenity")
+        .where("price > 0")
+        .selectExpr(*SNAPSHOT, "price", f"explode(array_append({amenity_names('amenities')}, '')) AS amenity")
     )
     prices = materialized(medians(offered, [*SNAPSHOT, "amenity"], "price"), "amenity-medians")
     overall = prices.where("amenity = ''").selectExpr(*SNAPSHOT, "n AS all_listings", "median AS overall_median")

@@ -58,6 +58,7 @@ def weekday_price_index(calendar: DataFrame) -> DataFrame:
 
 
 def _normal_equations(calendar: DataFrame) -> DataFrame:
+    """The cells of each city's month-by-month matrix. A listing enters with one row per month it covers."""
     listing = over(["city", "listing_id"])
     observations = (
         with_months(calendar)

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from staymart.functions.expressions import named, over
 from staymart.operators.entities import LISTING, one_row_per_listing
 from staymart.operators.quantiles import positions
+from staymart.operators.skew import Lookup
 from staymart.operators.tallies import tally
 from staymart.schemas import SNAPSHOT
 from staymart.sources.storage import materialized
@@ -31,6 +32,7 @@ _SITE = (*SNAPSHOT, "room_type", "x", "y", "z")
 _CUBE = (*SNAPSHOT, "room_type", "cube_x", "cube_y", "cube_z")
 _TILE = (*_CUBE, "lane", "slab")
 _MIDDLE = tuple(f"middle_{step}" for step in range(MIDDLE_RANKS))
+_FINDINGS = ("found", *_MIDDLE)
 
 
 def nearby_price_comparison(listings: DataFrame, *, radius_m: float = 500.0, tile_size: int = 50_000) -> DataFrame:
@@ -44,7 +46,8 @@ def nearby_price_comparison(listings: DataFrame, *, radius_m: float = 500.0, til
     lower, upper = (f"if({first} < price, {first}, {second})" for first, second in zip(_MIDDLE, _MIDDLE[1:]))
     median = f"CASE WHEN found % 2 = 0 THEN {lower} WHEN found > 1 THEN {lower} / 2 + {upper} / 2 END"
     return (
-        located.join(_around_sites(located, reach, tile_size), list(_SITE))
+        Lookup(_around_sites(located, reach, tile_size))
+        .attach(located, _SITE, spread_by=["id"])
         .selectExpr(*LISTING, "price", "found - 1 AS neighbours", f"{median} AS neighbour_median")
         .selectExpr("*", "price / neighbour_median AS price_ratio")
     )
@@ -81,14 +84,15 @@ def _around_sites(located: DataFrame, reach: float, tile_size: int) -> DataFrame
     crowded = offers.groupBy(*_CUBE).agg(*named(cuts=f"ceil(count(*) / {tile_size:d})")).where("cuts > 1")
     crowded = materialized(crowded, "crowded-cubes")
     if crowded.isEmpty():
-        return _search(sites, offers, _CUBE, reach)
+        return _search(sites, offers, _CUBE, reach).select(*_SITE, *_FINDINGS)
     quiet = [rows.join(crowded, list(_CUBE), "left_anti") for rows in (sites, offers)]
     busy = [rows.join(crowded, list(_CUBE)) for rows in (sites, offers)]
-    found = _search(*quiet, _CUBE, reach).select(*_SITE, "found", *_MIDDLE)
+    found = _search(*quiet, _CUBE, reach).select(*_SITE, *_FINDINGS)
     return found.unionByName(_search_in_slabs(*busy, reach, tile_size))
 
 
 def _search_in_slabs(sites: DataFrame, offers: DataFrame, reach: float, tile_size: int) -> DataFrame:
+    """Search crowded cubes. Offers of one price may be dealt to several slabs, as their order is free."""
     places = positions(offers.drop("copies"), _CUBE, "price").withColumnRenamed("copies", "equals")
     offers = offers.join(places, [*_CUBE, "price"]).selectExpr(
         *offers.columns, f"(before + pmod(xxhash64(x, y, z), equals)) div {tile_size:d} AS slab"
@@ -103,7 +107,7 @@ def _search_in_slabs(sites: DataFrame, offers: DataFrame, reach: float, tile_siz
     return (
         _search(materialized(counted, "slab-counts"), offers, _TILE, reach)
         .groupBy(*_SITE)
-        .agg(*named(**{name: f"max({name})" for name in ("found", *_MIDDLE)}))
+        .agg(*named(**{name: f"max({name})" for name in _FINDINGS}))
     )
 
 
