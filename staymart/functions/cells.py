@@ -4,7 +4,7 @@ No rule can fail, with or without ANSI mode: a value that cannot be read becomes
 
 Most cells are already tidy, so each rule first tries a cheap test that lets those through. The general
 case sits in a lambda. Spark interprets lambdas instead of generating code for them, which keeps the code
-for a whole row small enough for the JVM to compile; otherwise cleaning runs five times slower.
+for a whole row small enough for the JVM to compile; otherwise cleaning runs three times slower.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ _ADDRESS = rf"(?:https?://|www\.)[^{WHITE_SPACE}]+"
 _URL = literal(_ADDRESS)
 _NO_WORDS = literal(rf"\A(?:[{WHITE_SPACE}]+|{_ADDRESS})*+\z")
 _SPACES = literal(rf"[{WHITE_SPACE}]+")
+_ONLY_ORDINARY_SPACES = literal(rf"\A(?:[ -~]+|[^{WHITE_SPACE}])*+\z")
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PADDED_DECIMAL = literal(rf"\A[{WHITE_SPACE}]*+({_DECIMAL})[{WHITE_SPACE}]*+\z")
 _SHORT_DECIMAL = literal(r"\A-?[0-9]{1,20}(?:\.[0-9]*)?\z")
@@ -48,7 +49,8 @@ def without_urls(cell: str) -> str:
 
 def single_spaced(cell: str) -> str:
     """The cell on one line, trimmed, with single spaces between words."""
-    return f"trim(regexp_replace({cell}, {_SPACES}, ' '))"
+    already = f"NOT contains(line, '  ') AND line RLIKE {_ONLY_ORDINARY_SPACES}"
+    return with_value(cell, "line", f"trim(if({already}, line, regexp_replace(line, {_SPACES}, ' ')))")
 
 
 def quotes_doubled(cell: str) -> str:

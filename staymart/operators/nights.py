@@ -1,7 +1,7 @@
 """A calendar as bit masks: one row per listing and month, one bit per night.
 
 Masks merge with a bitwise OR, so repeated rows vanish before the shuffle, which carries about a
-thirtieth of the calendar. Later windows see a listing's months, however many rows it had.
+thirtieth of the calendar. Later windows see a listing's months, or one month's distinct prices, not rows.
 The calendar may be given as plain rows or as a month tally.
 """
 

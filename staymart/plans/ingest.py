@@ -45,7 +45,7 @@ def ledger(spark: SparkSession, warehouse: str) -> tables.PartitionedTable:
 
 
 def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each file's latest ledger entry, which describes what the tables hold of it now."""
+    """Each file's latest ledger entry, which describes the delivery that the tables hold now."""
     entries = ledger(spark, warehouse).read()
     return entries.groupBy("file_name").agg(*named(entry="max_by(struct(*), run)")).select("entry.*")
 
@@ -117,9 +117,9 @@ def started_run(
     pending = files.join(loaded_files(spark, warehouse), ["file_name", "delivery_id"], "left_anti")
     units = tables.partitions_of(pending, UNIT)
 
-    earlier_runs = (int(folder.rpartition("=")[2]) for folder in storage.matching(spark, book.folder, "run=*"))
-    number = max(earlier_runs, default=0) + 1
+    number = storage.last_run(spark, book.folder) + 1
     if units:
+        # The run takes its number now, so one that dies before recording anything still counts.
         storage.make_folder(spark, f"{book.folder}/run={number}")
     blocks = csv_files.unpack(files.where(tables.in_partitions(UNIT, units)), deliveries)
     with storage.cached(blocks):

@@ -17,6 +17,9 @@ from staymart.operators.tallies import ROWS, tally, with_copies
 from staymart.schemas import CALENDAR, SNAPSHOT, Kind
 from staymart.sources.storage import materialized
 
+# In deviations. A price exactly on the edge, such as one odd price among ten, stays despite rounding.
+_EDGE_SLACK = 1e-10
+
 
 def price_limits(calendar: DataFrame, *, factor: float = 4.0) -> Lookup:
     """Each snapshot's plausible range: from its lower quartile over ``factor`` to its upper one times it."""
@@ -89,6 +92,8 @@ def clip_prices_until_stable(calendar: DataFrame, *, deviations: float = 3.0) ->
     kept is always a price interval. So the calendar is read once, into counts per price, and each pass
     only narrows the intervals of the snapshots that are still changing.
     """
+    if deviations < 1:
+        raise ValueError("Clipping at less than one deviation could drop every price")
     prices = materialized(tally(calendar.where("price > 0"), *SNAPSHOT, "price"), "price-counts")
     remaining = prices.selectExpr("*", "CAST(NULL AS BIGINT) AS all_rows")
     settled = []
@@ -120,7 +125,7 @@ def _log_spread(prices: DataFrame, deviations: float) -> DataFrame:
                 min_price="min(price)",
                 max_price="max(price)",
                 avg_price="sum(copies * price) / sum(copies)",
-                reach=f"{deviations}D * sqrt(sum(copies * pow(ln(price) - centre, 2)) / sum(copies))",
+                reach=f"{deviations + _EDGE_SLACK}D * sqrt(sum(copies * pow(ln(price) - centre, 2)) / sum(copies))",
             )
         )
         .selectExpr("*", f"min_price = max_price OR {within_reach} AS stable")

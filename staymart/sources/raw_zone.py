@@ -12,10 +12,11 @@ from staymart.functions.expressions import literal, named, over
 from staymart.sources import deliveries as delivered
 from staymart.sources import manifest as manifests
 from staymart.sources import storage
+from staymart.sources.tables import PartitionedTable
 from staymart.tasks.unpacking import extract_files
 
 _REPORT_COLUMNS = """file_name STRING, url STRING, dataset STRING, status STRING, delivery_id BIGINT,
-    unpacked_bytes BIGINT, target STRING"""
+    unpacked_bytes BIGINT, target STRING, run INT"""
 
 # What is percent-encoded in a stored name: characters that a path cannot hold or that would lead out of
 # the folder, and the leading characters that hide a file from Spark.
@@ -27,7 +28,7 @@ _TWIN_FOLDER = "unpacked"
 
 @dataclass(frozen=True)
 class RawZone:
-    """Raw files live in ``{folder}/{dataset}/``, and the latest extraction's reports in ``{folder}/_reports/``."""
+    """Raw files live in ``{folder}/{dataset}/``, and every extraction's reports in ``{folder}/_reports/``."""
 
     spark: SparkSession
     folder: str
@@ -37,19 +38,20 @@ class RawZone:
 
         One file's trouble stops no other. A raw file that already has the right content is left alone.
         """
-        storage.stored(manifests.skipped_rows(manifest), f"{self.folder}/_reports/skipped_manifest_rows")
+        run = storage.last_run(self.spark, self._skipped_rows_folder) + 1
+        manifests.skipped_rows(manifest).write.parquet(f"{self._skipped_rows_folder}/run={run}")
         latest = delivered.current(deliveries).select("file_name", "delivery_id")
         requests = storage.materialized(manifests.requests(manifest).join(latest, "file_name", "left"), "requests")
         files = delivered.with_bytes(self._with_targets(requests.where("delivery_id IS NOT NULL")), deliveries)
         written = files.mapInArrow(extract_files, "file_name STRING, target STRING, unpacked_bytes BIGINT")
         status = "CASE WHEN delivery_id IS NULL THEN 'missing' WHEN unpacked_bytes IS NULL THEN 'corrupt' ELSE 'ok' END"
         report = requests.join(written, "file_name", "left").selectExpr("*", f"{status} AS status")
-        storage.stored(report, f"{self.folder}/_reports/requests")
+        report.write.parquet(f"{self._requests.folder}/run={run}")
         return self.report()
 
     def report(self) -> DataFrame:
         """Each request of the latest extraction with its ``status`` (ok, missing or corrupt) and ``target``."""
-        return storage.read_stored(self.spark, f"{self.folder}/_reports/requests", StructType.fromDDL(_REPORT_COLUMNS))
+        return self._requests.read([(str(storage.last_run(self.spark, self._requests.folder)),)]).drop("run")
 
     def csv_files(self) -> DataFrame:
         """Every CSV file in the zone, as deliveries. A dataset without a folder simply has none.
@@ -58,10 +60,11 @@ class RawZone:
         loaded. Such a file is listed without a path, which makes it unreadable.
         """
         void = (
-            self.report()
-            .where("endswith(target, '.csv') AND coalesce(unpacked_bytes, 0) = 0")
-            .selectExpr("target AS path", "delivery_id AS void_id")
-            .distinct()
+            self._requests.read()
+            .where("endswith(target, '.csv')")
+            .groupBy(*named(path="target"))
+            .agg(*named(void_id="max_by(if(unpacked_bytes > 0, NULL, delivery_id), run)"))
+            .where("void_id IS NOT NULL")
         )
         stored_name = "substring_index(path, '/', -1)"
         name = f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})"
@@ -77,6 +80,15 @@ class RawZone:
             )
         )
 
+    @property
+    def _requests(self) -> PartitionedTable:
+        schema = StructType.fromDDL(_REPORT_COLUMNS)
+        return PartitionedTable(self.spark, f"{self.folder}/_reports/requests", schema, ["run"])
+
+    @property
+    def _skipped_rows_folder(self) -> str:
+        return f"{self.folder}/_reports/skipped_manifest_rows"
+
     def _with_targets(self, requests: DataFrame) -> DataFrame:
         """One row per requested file with the ``target`` path it is unpacked to."""
         name = r"regexp_replace(file_name, r'\.gz\z', '')"

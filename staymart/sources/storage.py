@@ -106,6 +106,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def last_run(spark: SparkSession, folder: str) -> int:
+    """The highest number among the ``run=N`` folders in ``folder``, or 0 if it has none."""
+    return max((int(path.rpartition("=")[2]) for path in matching(spark, folder, "run=*")), default=0)
+
+
 def first_file(spark: SparkSession, folder: str) -> str | None:
     """Any one file in ``folder``, or None if it is missing or empty."""
     system, location = _locate(spark, folder)

@@ -152,6 +152,9 @@ def test_flow_is_repeatable_and_follows_a_corrupt_redelivery(spark, tmp_path):
     files.append(delivery(3, "a_2025-01-15_calendar.csv.gz", b"cut", hour=1, packed=True))
     flow.run(wanted, landed(spark, *files), ["extract", "load"])
     assert published_ids(spark, tmp_path / "tables", CALENDAR).isEmpty()
+    next_snapshot = manifest.from_settings(spark, {"snapshot": FEBRUARY, "cities": cities})
+    flow.run(next_snapshot, landed(spark, *files), ["extract", "load"])
+    assert published_ids(spark, tmp_path / "tables", CALENDAR).isEmpty()
 
     files.append(delivery(4, "a_2025-01-15_calendar.csv.gz", CALENDAR_FILE, hour=2))
     flow.run(wanted, landed(spark, *files), ["extract", "load"])

@@ -118,6 +118,12 @@ def test_clipping_goes_on_until_nothing_drops(spark):
     )
 
 
+def test_price_exactly_three_deviations_away_is_kept(spark):
+    rows = [(str(odd), JANUARY, float(price)) for odd in range(101, 400, 7) for price in [100] * 9 + [odd]]
+    found = outliers.clip_prices_until_stable(frame(spark, "city STRING, snapshot_date DATE, price DOUBLE", rows))
+    assert set(rows_of(found.select("rounds", "kept_rows"))) == {(0, 10)}
+
+
 def test_price_quarantine_holds_every_flagged_row_with_its_reason(spark, awkward_dir, tmp_path):
     low, high = jobs.price_outliers(
         spark, awkward_dir, str(tmp_path)
