@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def with_features(rows: DataFrame, tokens: str, numbers: Sequence[str], *, buckets: int) -> DataFrame:
@@ -16,3 +18,16 @@ def with_features(rows: DataFrame, tokens: str, numbers: Sequence[str], *, bucke
     rows = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets).transform(rows)
     rows = VectorAssembler(inputCols=["counts", *names], outputCol="features").transform(rows)
     return rows.drop("tokens", "counts", *names)
+
+
+def training_set(rows: DataFrame, label: str, weight: str = "1") -> DataFrame:
+    """The ``features``, ``label`` and ``weight`` of ``rows``, ready for a penalised regression.
+
+    MLlib does not penalise a feature that never varies, such as an unused hash bucket, and then swaps its
+    exact solver for an iterative one whose result differs from run to run. One more row, which differs in
+    every feature and weighs next to nothing, prevents that.
+    """
+    size = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+    unlike_any = array_to_vector(F.expr(f"array_repeat(-9D, {size})"))
+    extra = rows.sparkSession.range(1, numPartitions=1).select(unlike_any, F.lit(0.5), F.lit(1e-9))
+    return rows.selectExpr("features", f"double({label}) AS label", f"double({weight}) AS weight").union(extra)

@@ -46,13 +46,14 @@ def segment_guests(guests: DataFrame, folder: str, *, segments: int = 6, seed: i
     Most guests share their habits with many others, so k-means runs over the distinct habits, weighted by
     their guests. The model and a table of segment ``profiles`` are saved in ``folder``.
     """
-    with storage.cached(_placed(tally(guests, *HABITS).sortWithinPartitions(*HABITS))) as habits:
-        if habits.isEmpty():
-            return guests.selectExpr("reviewer_id", "0 AS segment", "'' AS description", *HABITS)
-        estimator = KMeans(k=segments, seed=seed, weightCol="copies", predictionCol="cluster", tol=0.01, solver="row")
-        estimator.fit(habits).write().overwrite().save(f"{folder}/centres")
-        model = KMeansModel.load(f"{folder}/centres")
-        profiles = storage.stored(_profiles(model.transform(habits), segments), f"{folder}/profiles")
+    habits = _placed(storage.materialized(tally(guests, *HABITS).sortWithinPartitions(*HABITS), "distinct-habits"))
+    if habits.isEmpty():
+        return guests.selectExpr("reviewer_id", "0 AS segment", "'' AS description", *HABITS)
+    # The default solver fails when there are fewer distinct habits than segments.
+    estimator = KMeans(k=segments, seed=seed, weightCol="copies", predictionCol="cluster", tol=0.01, solver="row")
+    estimator.fit(habits).write().overwrite().save(f"{folder}/centres")
+    model = KMeansModel.load(f"{folder}/centres")
+    profiles = storage.stored(_profiles(model.transform(habits), segments), f"{folder}/profiles")
     labelled = model.transform(_placed(guests)).join(profiles.select("cluster", "segment", "description"), "cluster")
     return labelled.select("reviewer_id", "segment", "description", *HABITS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.amenities import amenity_names
 from staymart.functions.expressions import named, over
-from staymart.models.features import with_features
+from staymart.models.features import training_set, with_features
 from staymart.operators.entities import one_row_per_listing
 from staymart.operators.quantiles import medians
 from staymart.sources import storage
@@ -71,11 +71,13 @@ def train(rows: DataFrame, folder: str) -> bool:
         return False
     above_city = f"{_clipped('ln(price) - city_level', _WIDEST_LABEL)} AS above_city"
     training = _encoded(training.join(cities, "city").selectExpr("*", above_city))
-    estimator = LinearRegression(solver="normal", standardization=False, regParam=_ATTRIBUTE_DAMPING / size)
+    estimator = LinearRegression(
+        solver="normal", weightCol="weight", standardization=False, regParam=_ATTRIBUTE_DAMPING / size
+    )
 
-    regression = estimator.fit(training.selectExpr("features", "above_city AS label"))
+    regression = estimator.fit(training_set(training, "above_city"))
     places = storage.materialized(_place_effects(regression.transform(training)), "place-effects")
-    regression = estimator.fit(_with_place(training, places).selectExpr("features", "above_city - place AS label"))
+    regression = estimator.fit(training_set(_with_place(training, places), "above_city - place"))
     regression.write().overwrite().save(f"{folder}/regression")
     storage.stored(_place_effects(regression.transform(training)), f"{folder}/places")
     return True

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import named, over
-from staymart.models.features import with_features
+from staymart.models.features import training_set, with_features
 from staymart.operators.entities import one_row_per_listing
 from staymart.operators.nights import EACH_DAY, LISTING_CALENDAR, NIGHT, state_masks
 from staymart.operators.skew import Lookup
@@ -87,8 +87,9 @@ def train(nights: DataFrame, folder: str) -> bool:
     closed_share = _closed_share(counts)
     if closed_share is None:
         return False
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="nights", regParam=1e-3, tol=1e-3)
-    estimator.fit(_encoded(counts, closed_share)).write().overwrite().save(f"{folder}/regression")
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3)
+    model = estimator.fit(training_set(_encoded(counts, closed_share), "label", weight="nights"))
+    model.write().overwrite().save(f"{folder}/regression")
     return True
 
 
