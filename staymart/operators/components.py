@@ -36,11 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first node in hash order that any one task finds connected to it."""
+    node_type = edges.schema["node"].dataType.simpleString()
     return (
         edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         .hint("rebalance", "node")
         .selectExpr("*", f"xxhash64({seed}, node) AS node_order", f"xxhash64({seed}, other) AS other_order")
-        .mapInArrow(local_roots, "node STRING, root STRING")
+        .mapInArrow(local_roots, f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(*named(root=f"min(struct(xxhash64({seed}, root), root)).root"))
     )
