@@ -29,10 +29,9 @@ def calibrated_fit(features: np.ndarray, labels: np.ndarray, trusted: int, penal
     The scale is fitted to margins from models that had not seen the row, against softened targets (Platt,
     "Probabilistic outputs for support vector machines", 1999).
     """
-    folds = np.where(np.arange(len(labels)) < trusted, np.arange(len(labels)) % _FOLDS, -1)
     margins = np.zeros(len(labels))
     for fold in range(_FOLDS):
-        held_out = folds == fold
+        held_out = np.arange(len(labels)) % _FOLDS == fold
         model = _fit(features[~held_out], labels[~held_out], penalty)
         margins[held_out] = features[held_out] @ model.weights + model.bias
 
