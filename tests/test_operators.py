@@ -65,13 +65,6 @@ def test_runs_continue_across_month_and_year_ends(spark):
     assert_same_rows(nights.runs(nights.month_masks(calendar, mask="true"), ["listing_id"]), expected)
 
 
-@pytest.fixture
-def many_small_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_components_are_found_when_no_task_sees_a_whole_one(spark, many_small_tasks):
     chain = [(f"c{index:03}", f"c{index + 1:03}") for index in range(300)]
     star = [("s", f"s{index}") for index in range(200)]
