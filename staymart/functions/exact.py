@@ -1,57 +1,79 @@
 """Means and percentages that round to the right cent, whatever the partitioning.
 
 A sum of doubles depends on the order of addition, which moves means that lie on half a cent. A *total*
-is a struct that avoids this. ``units`` adds values as whole multiples of 1e-12 in a decimal, and
-``weight`` counts them. Values from 1e15 up have no cents to lose and could overflow the decimal, so
-they are added as doubles in ``excess``.
+is a struct that avoids this. No one decimal type is wide enough, so a value is cut into three whole
+numbers that are added separately: ``high`` counts 1e15s, ``units`` 1e-12s and ``fine`` 1e-31s. ``weight``
+counts the values. Values from 1e33 up are added as doubles in ``excess``.
 """
 
 from __future__ import annotations
 
+from staymart.functions.expressions import with_value
+
 _UNITS_PER_ONE = 10**12
-_LARGEST_EXACT = "1e15"
+_FINE_PER_UNIT = 10**19
+_HIGH = 10**15
+_PARTS = ("high", "units", "fine", "excess", "weight")
 
 
 def total(value: str, weight: str) -> str:
     """Aggregate: the total of the non-null values, each taken ``weight`` times."""
-    units = f"CAST(try_cast({value} AS DECIMAL(27, 12)) * {_UNITS_PER_ONE}BD AS DECIMAL(38, 0))"
+    # Nearly all values are whole cents, which need no decimal digits. The rest are cut up in a lambda.
+    cents = f"abs({value}) < 1e12 AND {value} = rint({value} * 100) / 100"
+    large, near = "try_cast(value AS DECIMAL(35, 2))", "try_cast(value AS DECIMAL(27, 12))"
+    low = f"if(abs(value) < {_HIGH}D, {near}, CAST({large} % {_HIGH}BD AS DECIMAL(27, 12)))"
+    rest = "try_cast(value AS DECIMAL(37, 31)) - try_cast(value AS DECIMAL(18, 12))"
+
+    def part(of_cents: str, of_any: str) -> str:
+        return f"if({cents}, {of_cents}, {with_value(value, 'value', f'CAST({of_any} AS DECIMAL(38, 0))')})"
+
     return _weighted_sums(
-        units=units,
-        excess=f"if(abs({value}) >= {_LARGEST_EXACT}, {value}, NULL)",
-        count=f"if({value} IS NULL, 0, 1)",
-        weight=weight,
+        weight,
+        high=part("NULL", f"if(abs(value) < {_HIGH}D, NULL, {large} div {_HIGH}BD)"),
+        units=part(f"bigint(rint({value} * 100)) * {_UNITS_PER_ONE // 100}BD", f"{low} * {_UNITS_PER_ONE}BD"),
+        fine=part("NULL", f"({rest}) * {_UNITS_PER_ONE * _FINE_PER_UNIT}BD"),
+        excess=f"if(abs({value}) >= 1e33, {value}, NULL)",
+        weight=f"if({value} IS NULL, 0, 1)",
     )
 
 
 def combined(totals: str, weight: str = "1") -> str:
     """Aggregate: the total of totals, each taken ``weight`` times."""
-    return _weighted_sums(f"{totals}.units", f"{totals}.excess", f"{totals}.weight", weight)
+    return _weighted_sums(weight, **{name: f"{totals}.{name}" for name in _PARTS})
 
 
 def mean(totals: str) -> str:
-    """A total's mean, rounded half up to two decimals; null if it holds no values."""
-    weight = f"nullif({totals}.weight, 0)"
-    rough = f"({totals}.excess + coalesce(double({totals}.units), 0) / {_UNITS_PER_ONE}) / {weight}"
-    precise = quotient(f"{totals}.units", f"CAST({weight} AS DECIMAL(19, 0)) * {_UNITS_PER_ONE}BD")
-    return f"if({totals}.excess IS NULL, {precise}, round({rough}, 2))"
+    """A total's mean, rounded half up to two decimals; null if it holds no values.
+
+    A mean from 1e15 up has no cents that a double could show, and is divided as a double.
+    """
+    high, units, fine, excess = (f"coalesce(total.{name}, 0)" for name in _PARTS[:4])
+    weight = "if(total.weight = 0, NULL, total.weight)"
+    rough = f"({excess} + double({high}) * {_HIGH} + double({units}) / {_UNITS_PER_ONE}) / {weight}"
+    whole_units = f"{high} * {_HIGH * _UNITS_PER_ONE}BD + {units} + {fine} div {_FINE_PER_UNIT}BD"
+    # A remainder that pulls towards zero takes the sum below its last whole unit.
+    cut = f"summed - if(sign(summed) * sign({fine} % {_FINE_PER_UNIT}BD) < 0, int(sign(summed)), 0)"
+    thousandths = f"({cut}) div (CAST({weight} AS DECIMAL(19, 0)) * {_UNITS_PER_ONE // 1000}BD)"
+    has_cents = f"{excess} = 0 AND abs({high}) < 1e10 AND abs({rough}) < {_HIGH}D"
+    precise = with_value(whole_units, "summed", _rounded(thousandths))
+    return with_value(totals, "total", f"if({has_cents}, {precise}, round({rough}, 2))")
 
 
 def percentage(part: str, whole: str) -> str:
     """One count as a percentage of another, rounded half up to two decimals."""
-    return quotient(f"CAST({part} AS DECIMAL(19, 0)) * 100", f"nullif({whole}, 0)")
+    return _rounded(f"CAST({part} AS DECIMAL(19, 0)) * 100000 div nullif({whole}, 0)")
 
 
-def quotient(numerator: str, denominator: str) -> str:
-    """The ratio of two whole numbers, rounded half up to two decimals.
+def share(amount: str, count: str) -> str:
+    """An amount divided by a positive whole number, rounded half up to two decimals."""
+    thousandths = f"CAST({amount} AS DECIMAL(38, 22)) div ({count} * 0.001BD)"
+    return f"if(abs({amount}) < {_HIGH}D, {_rounded(thousandths)}, round({amount} / {count}, 2))"
 
-    Integer division cuts after the third decimal, which alone decides the rounding.
-    """
-    thousandths = f"({numerator}) * 1000 div ({denominator})"
+
+def _rounded(thousandths: str) -> str:
+    """Integer division cuts after the third decimal, which alone decides the rounding."""
     return f"double(round(CAST({thousandths} AS DECIMAL(19, 0)) * 0.001, 2))"
 
 
-def _weighted_sums(units: str, excess: str, count: str, weight: str) -> str:
-    return (
-        f"named_struct('units', sum({units} * ({weight})), 'excess', sum({excess} * ({weight})),"
-        f" 'weight', sum({count} * ({weight})))"
-    )
+def _weighted_sums(times: str, /, **parts: str) -> str:
+    return f"struct({', '.join(f'sum({part} * ({times})) AS {name}' for name, part in parts.items())})"

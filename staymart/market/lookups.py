@@ -37,8 +37,7 @@ def listing_stay_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_per_guest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced listing row's advertised price per guest, to the cent."""
     listings = inputs.listings(spark, data_dir, "price", "accommodates").where("price > 0 AND accommodates > 0")
-    to_the_cent = "round(try_cast(price AS DECIMAL(27, 12)) / accommodates, 2)"
-    return listings.selectExpr(*LISTING, f"coalesce(double({to_the_cent}), price / accommodates) AS guest_price")
+    return listings.selectExpr(*LISTING, f"{exact.share('price', 'accommodates')} AS guest_price")
 
 
 def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:

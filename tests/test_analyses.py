@@ -150,3 +150,24 @@ def test_exact_mean_rounds_half_a_cent_away_from_zero(spark):
 def test_exact_mean_copes_with_tiny_huge_and_missing_values(spark):
     rows = [(1, 1.004999999999, 1), (2, 1e30, 1), (2, 5.0, 3), (3, None, 4), (4, 1.005, 10**15), (4, 1.0, 1)]
     assert exact_means(spark, rows) == {1: 1.0, 2: 2.5e29, 3: None, 4: 1.0}
+
+
+def test_exact_mean_keeps_far_digits_and_survives_cancelling_values(spark):
+    expected = {
+        (1.0049999999999,): 1.0,
+        (-1.0049999999999,): -1.0,
+        (1.0049999999999, 1.0050000000001): 1.01,
+        (0.01, -1e-25): 0.0,
+        (1e15, -1e15, 0.075): 0.03,
+        (9e14, -9e14, 0.075): 0.03,
+        (3e30, -1e30, -2e30, 0.02): 0.01,
+        (1e300, -1e300, 0.075): 0.03,
+        (1000000000000000.5, -999999999999999.0): 0.75,
+    }
+    found = exact_means(spark, [(key, value, 3) for key, values in enumerate(expected) for value in values])
+    assert found == dict(enumerate(expected.values()))
+
+
+def test_share_is_rounded_once(spark):
+    amounts = frame(spark, "amount DOUBLE, count INT", [(1.0049999999999, 1), (2.01, 2), (1e-30, 3), (1e300, 4)])
+    assert rows_of(amounts.selectExpr(exact.share("amount", "count"))) == [(1.0,), (1.01,), (0.0,), (2.5e299,)]
