@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from staymart.functions.expressions import month_label, named, over
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing, with_adjacent_snapshots
 from staymart.operators.nights import LISTING_CALENDAR, price_masks, state_masks
+from staymart.operators.skew import Lookup
 from staymart.operators.tallies import AVAILABLE_ROWS, PRICE_SUM, ROWS, with_copies
 from staymart.schemas import SNAPSHOT
 
@@ -27,8 +28,8 @@ def listing_change_history(listings: DataFrame) -> DataFrame:
     in_time = over(["city", "id"], "snapshot_date")
     unchanged = " AND ".join(f"{name} <=> lag({name}) {in_time}" for name in TRACKED_COLUMNS)
     return (
-        one_row_per_listing(listings, *TRACKED_COLUMNS)
-        .join(with_adjacent_snapshots(listings.select(*SNAPSHOT).distinct()), list(SNAPSHOT))
+        Lookup(with_adjacent_snapshots(listings.select(*SNAPSHOT).distinct()))
+        .attach(one_row_per_listing(listings, *TRACKED_COLUMNS), SNAPSHOT, spread_by=["id"])
         .selectExpr("*", f"lag(next_snapshot) {in_time} <=> snapshot_date AND {unchanged} AS continues")
         .selectExpr("*", f"int(count_if(NOT continues) {in_time}) AS version")
         .groupBy("city", "id", "version", *TRACKED_COLUMNS)

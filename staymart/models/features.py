@@ -4,30 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def with_features(rows: DataFrame, tokens: str, numbers: Sequence[str], *, buckets: int) -> DataFrame:
-    """Add ``features``: hashed counts of an array of ``tokens``, followed by the non-null ``numbers``."""
+    """Add ``all_features``: hashed counts of an array of ``tokens``, followed by the non-null ``numbers``."""
     names = [f"number_{index}" for index in range(len(numbers))]
     columns = (f"double({number}) AS {name}" for name, number in zip(names, numbers))
     rows = rows.selectExpr("*", f"array_compact({tokens}) AS tokens", *columns)
     rows = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets).transform(rows)
-    rows = VectorAssembler(inputCols=["counts", *names], outputCol="features").transform(rows)
+    rows = VectorAssembler(inputCols=["counts", *names], outputCol="all_features").transform(rows)
     return rows.drop("tokens", "counts", *names)
 
 
-def training_set(rows: DataFrame, label: str, weight: str = "1") -> DataFrame:
-    """The ``features``, ``label`` and ``weight`` of ``rows``, ready for a penalised regression.
+def varying_features(rows: DataFrame) -> VectorSlicer:
+    """The step that keeps as ``features`` those that vary among ``rows``, or the first if none does.
 
     MLlib does not penalise a feature that never varies, such as an unused hash bucket, and then swaps its
-    exact solver for an iterative one whose result differs from run to run. One more row, which differs in
-    every feature and weighs next to nothing, prevents that.
+    exact solver for an iterative one whose result differs from run to run.
     """
-    size = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
-    unlike_any = array_to_vector(F.expr(f"array_repeat(-9D, {size})"))
-    extra = rows.sparkSession.range(1, numPartitions=1).select(unlike_any, F.lit(0.5), F.lit(1e-9))
-    return rows.selectExpr("features", f"double({label}) AS label", f"double({weight}) AS weight").union(extra)
+    (extremes,) = rows.select(Summarizer.metrics("min", "max").summary(rows["all_features"])).first()
+    varying = np.flatnonzero(extremes["min"].toArray() < extremes["max"].toArray()).tolist()
+    return VectorSlicer(inputCol="all_features", outputCol="features", indices=varying or [0])

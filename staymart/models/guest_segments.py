@@ -54,7 +54,8 @@ def segment_guests(guests: DataFrame, folder: str, *, segments: int = 6, seed: i
     estimator.fit(habits).write().overwrite().save(f"{folder}/centres")
     model = KMeansModel.load(f"{folder}/centres")
     profiles = storage.stored(_profiles(model.transform(habits), segments), f"{folder}/profiles")
-    labelled = model.transform(_placed(guests)).join(profiles.select("cluster", "segment", "description"), "cluster")
+    one_row_per_segment = F.broadcast(profiles.select("cluster", "segment", "description"))
+    labelled = model.transform(_placed(guests)).join(one_row_per_segment, "cluster")
     return labelled.select("reviewer_id", "segment", "description", *HABITS)
 
 

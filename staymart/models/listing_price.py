@@ -7,15 +7,19 @@ neighbourhoods are kept as tables and joined, so the regression stays small howe
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.amenities import amenity_names
 from staymart.functions.expressions import named, over
-from staymart.models.features import training_set, with_features
+from staymart.models.features import varying_features, with_features
 from staymart.operators.entities import one_row_per_listing
 from staymart.operators.quantiles import medians
+from staymart.operators.skew import Lookup
 from staymart.sources import storage
 
 ATTRIBUTES = (
@@ -29,9 +33,6 @@ ATTRIBUTES = (
     "review_scores_rating",
 )
 
-# A log error beyond this is taken for a typing error. The listing still counts, but pulls no harder.
-_WIDEST_LABEL, _WIDEST_RESIDUAL = 2.0, 1.0
-
 # Each effect is damped as if this many further examples had shown none.
 _ATTRIBUTE_DAMPING, _CITY_DAMPING, _AREA_DAMPING = 25, 5, 2
 
@@ -42,13 +43,19 @@ _AREA = ["city", "neighbourhood_cleansed"]
 _TOKENS = f"""concat(array_repeat('room ' || room_type, {_EMPHASIS}), array('property ' || property_type),
     coalesce(amenities, array()))"""
 
-# An unknown size is taken to be a typical one.
-_NUMBERS = (
-    f"{_EMPHASIS} * ln(if(accommodates > 0, least(accommodates, 32), 3))",
-    "log1p(if(bedrooms >= 0, least(bedrooms, 16), 1))",
-    "log1p(if(bathrooms >= 0, least(bathrooms, 16), 1))",
-    "if(review_scores_rating > 0, least(review_scores_rating, 5) - 4.5, 0)",
-)
+
+@dataclass(frozen=True)
+class Limits:
+    """Values beyond which a cell is taken for a typing error. The listing still counts, but pulls no harder.
+
+    ``label`` bounds the log price's distance from its city's median, and ``residual`` the log error that is put
+    down to the place. Train and predict with the same limits; ``math.inf`` turns one off.
+    """
+
+    label: float = 2.0
+    residual: float = 1.0
+    guests: float = 32
+    rooms: float = 16
 
 
 def examples(listings: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def examples(listings: DataFrame) -> DataFrame:
     )
 
 
-def train(rows: DataFrame, folder: str) -> bool:
+def train(rows: DataFrame, folder: str, limits: Limits = Limits()) -> bool:
     """Fit on every priced example that is not held out and save the model. False if there is none."""
     training = rows.where("NOT held_out AND price IS NOT NULL")
     levels = medians(training, ["city"], "price").selectExpr("city", "n", "ln(median) AS city_level")
@@ -69,30 +76,30 @@ def train(rows: DataFrame, folder: str) -> bool:
     (size,) = cities.selectExpr("sum(n)").first()
     if not size:
         return False
-    above_city = f"{_clipped('ln(price) - city_level', _WIDEST_LABEL)} AS above_city"
-    training = _encoded(training.join(cities, "city").selectExpr("*", above_city))
-    estimator = LinearRegression(
-        solver="normal", weightCol="weight", standardization=False, regParam=_ATTRIBUTE_DAMPING / size
-    )
-
-    regression = estimator.fit(training_set(training, "above_city"))
-    places = storage.materialized(_place_effects(regression.transform(training)), "place-effects")
-    regression = estimator.fit(training_set(_with_place(training, places), "above_city - place"))
-    regression.write().overwrite().save(f"{folder}/regression")
-    storage.stored(_place_effects(regression.transform(training)), f"{folder}/places")
+    above_city = f"{_clipped('ln(price) - city_level', limits.label)} AS above_city"
+    training = _encoded(Lookup(cities).attach(training, ["city"], spread_by=["id"]), limits)
+    training = storage.materialized(training.selectExpr("id", *_AREA, "all_features", above_city), "price-examples")
+    regression = LinearRegression(solver="normal", standardization=False, regParam=_ATTRIBUTE_DAMPING / size)
+    estimator = Pipeline(stages=[varying_features(training), regression])
+
+    model = estimator.fit(training.selectExpr("all_features", "above_city AS label"))
+    placed = _with_place(training, _place_effects(model.transform(training), limits))
+    model = estimator.fit(placed.selectExpr("all_features", "above_city - place AS label"))
+    model.write().overwrite().save(f"{folder}/regression")
+    storage.stored(_place_effects(model.transform(training), limits), f"{folder}/places")
     return True
 
 
-def predict(rows: DataFrame, folder: str) -> DataFrame:
+def predict(rows: DataFrame, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Add ``predicted_price``, to the cent, from the saved model. An unknown city gets the average level."""
     read = rows.sparkSession.read.parquet
     cities = read(f"{folder}/cities")
     average_level = cities.selectExpr("sum(n * city_level) / sum(n)").scalar()
-    regression = LinearRegressionModel.load(f"{folder}/regression")
+    scored = PipelineModel.load(f"{folder}/regression").transform(_encoded(rows, limits))
     log_price = "least(city_level + prediction + place, 700)"
     return (
-        _with_place(regression.transform(_encoded(rows)), read(f"{folder}/places"))
-        .join(cities, "city", "left")
+        Lookup(cities)
+        .attach(_with_place(scored, read(f"{folder}/places")), ["city"], spread_by=["id"], how="left")
         .withColumn("city_level", F.coalesce("city_level", average_level))
         .selectExpr(*rows.columns, f"greatest(round(exp({log_price}), 2), 0.01D) AS predicted_price")
     )
@@ -112,28 +119,35 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _encoded(rows: DataFrame) -> DataFrame:
-    return with_features(rows, _TOKENS, _NUMBERS, buckets=256)
+def _encoded(rows: DataFrame, limits: Limits) -> DataFrame:
+    """An unknown size is taken to be a typical one."""
+    numbers = (
+        f"{_EMPHASIS} * ln(if(accommodates > 0, {_clipped('accommodates', limits.guests)}, 3))",
+        f"log1p(if(bedrooms >= 0, {_clipped('bedrooms', limits.rooms)}, 1))",
+        f"log1p(if(bathrooms >= 0, {_clipped('bathrooms', limits.rooms)}, 1))",
+        "if(review_scores_rating > 0, least(review_scores_rating, 5) - 4.5, 0)",
+    )
+    return with_features(rows, _TOKENS, numbers, buckets=256)
 
 
-def _place_effects(scored: DataFrame) -> DataFrame:
+def _place_effects(scored: DataFrame, limits: Limits) -> DataFrame:
     """Per neighbourhood, the damped mean residual of its city, and its own on top of that."""
     city = over(["city"])
     return (
         scored.groupBy(_AREA)
-        .agg(*named(size="count(*)", residual=f"sum({_clipped('above_city - prediction', _WIDEST_RESIDUAL)})"))
+        .agg(*named(size="count(*)", residual=f"sum({_clipped('above_city - prediction', limits.residual)})"))
         .selectExpr("*", f"sum(residual) {city} / (sum(size) {city} + {_CITY_DAMPING}) AS city_effect")
         .selectExpr(*_AREA, "city_effect", f"(residual - size * city_effect) / (size + {_AREA_DAMPING}) AS area_effect")
     )
 
 
 def _with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
-    return (
-        rows.join(places.groupBy("city").agg(*named(city_effect="max(city_effect)")), "city", "left")
-        .join(places.drop("city_effect"), _AREA, "left")
-        .selectExpr("*", "coalesce(city_effect, 0) + coalesce(area_effect, 0) AS place")
-    )
+    areas = Lookup(places)
+    cities = Lookup(areas.table.groupBy("city").agg(*named(city_effect="max(city_effect)")))
+    rows = areas.attach(rows, _AREA, spread_by=["id"], how="left").drop("city_effect")
+    rows = cities.attach(rows, ["city"], spread_by=["id"], how="left")
+    return rows.selectExpr("*", "coalesce(city_effect, 0) + coalesce(area_effect, 0) AS place")
 
 
 def _clipped(value: str, widest: float) -> str:
-    return f"greatest(least({value}, {widest}D), -{widest}D)"
+    return f"greatest(least({value}, double('{widest}')), -double('{widest}'))"

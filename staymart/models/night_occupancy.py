@@ -7,11 +7,12 @@ are counted per combination first, and the model is fitted and evaluated on thos
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from staymart.functions.expressions import named, over
-from staymart.models.features import training_set, with_features
+from staymart.models.features import varying_features, with_features
 from staymart.operators.entities import one_row_per_listing
 from staymart.operators.nights import EACH_DAY, LISTING_CALENDAR, NIGHT, state_masks
 from staymart.operators.skew import Lookup
@@ -72,7 +73,7 @@ def examples(months: DataFrame) -> DataFrame:
             "newest",
             "getbit(closed, day) = 1 AS closed",
             f"{last_state} AS last_state",
-            "int(sqrt(least(greatest(datediff(calendar_date, snapshot_date), 0), 144))) AS horizon",
+            "int(sqrt(greatest(datediff(calendar_date, snapshot_date), 0))) AS horizon",
             "weekday(calendar_date) IN (4, 5) AS weekend",
             "habit",
             "room_type",
@@ -87,8 +88,9 @@ def train(nights: DataFrame, folder: str) -> bool:
     closed_share = _closed_share(counts)
     if closed_share is None:
         return False
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3)
-    model = estimator.fit(training_set(_encoded(counts, closed_share), "label", weight="nights"))
+    training = _encoded(counts, closed_share)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="nights", regParam=1e-3, tol=1e-3)
+    model = Pipeline(stages=[varying_features(training), regression]).fit(training)
     model.write().overwrite().save(f"{folder}/regression")
     return True
 
@@ -96,7 +98,7 @@ def train(nights: DataFrame, folder: str) -> bool:
 def predict(nights: DataFrame, folder: str) -> DataFrame:
     """The ``newest`` nights with the saved model's ``p_closed``, and the ``base_rate`` it was trained on."""
     closed_share = _closed_share(nights.sparkSession.read.parquet(f"{folder}/counts"))
-    model = GeneralizedLinearRegressionModel.load(f"{folder}/regression")
+    model = PipelineModel.load(f"{folder}/regression")
     newest = nights.where("newest").selectExpr(*NIGHT, "closed", f"struct({', '.join(_TRAITS)}) AS traits")
     scores = model.transform(_encoded(newest.select("traits").distinct().select("traits", "traits.*"), closed_share))
     scored = Lookup(scores.select("traits", "prediction")).attach(newest, ["traits"], spread_by=["listing_id"])

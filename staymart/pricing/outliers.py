@@ -103,7 +103,8 @@ def clip_prices_until_stable(calendar: DataFrame, *, deviations: float = 3.0) ->
         if spread.where("NOT stable").isEmpty():
             break
         remaining = (
-            prices.join(spread.where("NOT stable"), list(SNAPSHOT))
+            Lookup(spread.where("NOT stable"))
+            .attach(prices, SNAPSHOT, spread_by=["price"])
             .where("price BETWEEN min_price AND max_price AND abs(ln(price) - centre) <= reach")
             .select(*remaining.columns)
         )
@@ -116,7 +117,8 @@ def _log_spread(prices: DataFrame, deviations: float) -> DataFrame:
     centres = prices.groupBy(*SNAPSHOT).agg(*named(centre="sum(copies * ln(price)) / sum(copies)"))
     within_reach = "greatest(centre - ln(min_price), ln(max_price) - centre) <= reach"
     return (
-        prices.join(centres, list(SNAPSHOT))
+        Lookup(centres)
+        .attach(prices, SNAPSHOT, spread_by=["price"])
         .groupBy(*SNAPSHOT, "centre")
         .agg(
             *named(
