@@ -4,8 +4,9 @@ No pair of listings is ever emitted. Listings at one position become a single *s
 there a single *offer*. Positions are points in space, so the poles and the date line need no care.
 Space is cut into cubes, and each cube's sites meet the offers that can reach it in one *tile* of work.
 
-A cube with too many offers is cut further: its sites into lanes by hash, and its offers into slabs by
-price. A first pass counts each site's offers per slab, which tells the second where its median lies.
+A cube with too many offers is halved along each axis, again and again. Only one that is still crowded when it
+is no wider than the reach is cut otherwise: its sites into lanes by hash, and its offers into slabs by price.
+A first pass counts each site's offers per slab, which tells the second where its median lies.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from staymart.functions.expressions import named, over
+from staymart.operators.combine import stacked
 from staymart.operators.entities import LISTING, one_row_per_listing
 from staymart.operators.quantiles import positions
 from staymart.operators.skew import Lookup
@@ -26,14 +29,16 @@ from staymart.tasks.neighbourhoods import MIDDLE_RANKS, middle_prices
 
 EARTH_RADIUS_M = 6_371_000
 
-# Cubes of about a city's width: few offers reach across an edge, and few tiles are nearly empty.
-_CUBE_EDGE_IN_REACHES = 64
+# The first cubes are about a city wide: few offers reach across an edge, and few tiles are nearly empty.
+_HALVINGS = 6
 _SITE = (*SNAPSHOT, "room_type", "x", "y", "z")
-_CUBE = (*SNAPSHOT, "room_type", "cube_x", "cube_y", "cube_z")
+_CUBE = (*SNAPSHOT, "room_type", "depth", "cube_x", "cube_y", "cube_z")
 _TILE = (*_CUBE, "lane", "slab")
 _MIDDLE = tuple(f"middle_{step}" for step in range(MIDDLE_RANKS))
 _FINDINGS = ("found", *_MIDDLE)
 
+Sides = tuple[DataFrame, DataFrame]
+
 
 def nearby_price_comparison(listings: DataFrame, *, radius_m: float = 500.0, tile_size: int = 50_000) -> DataFrame:
     """Each priced, located listing against the others of its snapshot and room type within ``radius_m``.
@@ -69,26 +74,39 @@ def _located(listings: DataFrame) -> DataFrame:
     )
 
 
-def _around_sites(located: DataFrame, reach: float, tile_size: int) -> DataFrame:
-    """Per site, the listings ``found`` within reach and the prices at their middle ranks."""
-    edge = f"{_CUBE_EDGE_IN_REACHES * reach}D"
-    sites = located.select(*_SITE).distinct()
-    sites = sites.selectExpr(
-        "*", *(f"floor({axis} / {edge}) AS cube_{axis}" for axis in "xyz"), "0L AS cheaper", "0L AS dearer"
-    )
+def cubes(located: DataFrame, reach: float, tile_size: int) -> tuple[list[Sides], Sides | None]:
+    """The sites and offers of the quiet cubes, widest first, and those of the smallest that stay crowded."""
+    sites = located.select(*_SITE).distinct().selectExpr("*", "0L AS cheaper", "0L AS dearer")
     offers = tally(located, *_SITE, "price")
+    quiet = []
+    for depth in range(_HALVINGS + 1):
+        edge = reach * 2 ** (_HALVINGS - depth)
+        sites, offers = _in_cubes(sites, depth, edge, margin=0), _in_cubes(offers, depth, edge, margin=1.001 * reach)
+        crowded = Lookup(offers.groupBy(*_CUBE).agg(*named(cuts=f"ceil(count(*) / {tile_size:d})")).where("cuts > 1"))
+        if crowded.table.isEmpty():
+            return [*quiet, (sites, offers)], None
+        marked = (crowded.attach(rows, _CUBE, spread_by="xyz", how="left") for rows in (sites, offers))
+        sites, offers = (materialized(rows, "cubes") for rows in marked)
+        quiet.append(tuple(rows.where("cuts IS NULL").drop("cuts") for rows in (sites, offers)))
+        sites, offers = sites.where("cuts > 1"), offers.where("cuts > 1")
+    return quiet, (sites, offers)
+
+
+def _in_cubes(rows: DataFrame, depth: int, edge: float, margin: float) -> DataFrame:
+    """Each row in every cube that it is within ``margin`` of, among the eight that make up its cube so far."""
     for axis in "xyz":
-        first, last = (f"floor(({axis} {sign} {1.001 * reach}D) / {edge})" for sign in "-+")
-        offers = offers.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-
-    crowded = offers.groupBy(*_CUBE).agg(*named(cuts=f"ceil(count(*) / {tile_size:d})")).where("cuts > 1")
-    crowded = materialized(crowded, "crowded-cubes")
-    if crowded.isEmpty():
-        return _search(sites, offers, _CUBE, reach).select(*_SITE, *_FINDINGS)
-    quiet = [rows.join(crowded, list(_CUBE), "left_anti") for rows in (sites, offers)]
-    busy = [rows.join(crowded, list(_CUBE)) for rows in (sites, offers)]
-    found = _search(*quiet, _CUBE, reach).select(*_SITE, *_FINDINGS)
-    return found.unionByName(_search_in_slabs(*busy, reach, tile_size))
+        first, last = (f"floor(({axis} {sign} {margin}D) / {edge}D)" for sign in "-+")
+        if depth:
+            first, last = f"greatest({first}, 2 * cube_{axis})", f"least({last}, 2 * cube_{axis} + 1)"
+        rows = rows.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+    return rows.withColumn("depth", F.lit(depth)).drop("cuts")
+
+
+def _around_sites(located: DataFrame, reach: float, tile_size: int) -> DataFrame:
+    """Per site, the listings ``found`` within reach and the prices at their middle ranks."""
+    quiet, crowded = cubes(located, reach, tile_size)
+    found = _search(*map(stacked, zip(*quiet)), _CUBE, reach).select(*_SITE, *_FINDINGS)
+    return found.unionByName(_search_in_slabs(*crowded, reach, tile_size)) if crowded else found
 
 
 def _search_in_slabs(sites: DataFrame, offers: DataFrame, reach: float, tile_size: int) -> DataFrame:

@@ -47,6 +47,18 @@ def test_neighbours_match_an_all_pairs_search(spark, tile_size):
     assert_same_rows(nearby.nearby_price_comparison(frame(spark, columns, rows), tile_size=tile_size), expected)
 
 
+def test_a_crowded_district_is_split_by_place_with_bounded_copying(spark):
+    chance = random.Random(9)
+    places = [(chance.uniform(0, 9000), chance.uniform(0, 9000), 1200.0) for _ in range(8000)]
+    rows = [("a", JANUARY, "Whole", 100.0, *place) for place in places]
+    columns = "city STRING, snapshot_date DATE, room_type STRING, price DOUBLE, x DOUBLE, y DOUBLE, z DOUBLE"
+    quiet, crowded = nearby.cubes(frame(spark, columns, rows), reach=500.0, tile_size=500)
+    assert crowded is None
+    assert sum(sites.count() for sites, _ in quiet) == len(rows)
+    meeting = (offers.join(sites, ["cube_x", "cube_y", "cube_z"], "semi") for sites, offers in quiet)
+    assert sum(offers.count() for offers in meeting) <= 4 * len(rows)
+
+
 def test_price_index_matches_a_dense_least_squares_fit(spark, sample_dir):
     logs = defaultdict(lambda: defaultdict(list))
     for city, listing, night, price in rows_of(
