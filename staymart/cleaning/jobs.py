@@ -1,12 +1,11 @@
 """Cleaning the input tables of a data folder, whole or one rule at a time.
 
-The rule traces list each distinct raw value beside what a rule makes of it, for checking a new source.
+The rule traces list raw values beside what the cleaned tables hold for them, for checking a new source.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,38 +65,44 @@ def listing_stamps(spark: SparkSession, data_dir: str, processed_date: datetime.
 
 
 def trace_text_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the text rule makes of each distinct value in the text columns."""
-    return _trace(spark, data_dir, cells.text, Kind.TEXT)
+    """What the text rule makes of each cell of the text columns. Texts seldom repeat, so they are not counted."""
+    return _with_values(_cells(spark, data_dir, Kind.TEXT), Kind.TEXT)
 
 
 def trace_price_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the price rule makes of each distinct value in the price columns."""
-    return _trace(spark, data_dir, cells.price, Kind.PRICE)
+    return _trace(spark, data_dir, Kind.PRICE)
 
 
 def trace_number_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the number rule makes of each distinct value in the number and integer columns."""
-    return _trace(spark, data_dir, cells.number, Kind.NUMBER, Kind.INTEGER)
+    return _trace(spark, data_dir, Kind.NUMBER, Kind.INTEGER)
 
 
 def trace_flag_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the flag rule makes of each distinct availability value."""
-    return _trace(spark, data_dir, cells.flag, Kind.FLAG)
+    return _trace(spark, data_dir, Kind.FLAG)
 
 
 def trace_date_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the date rule makes of each distinct value in the date columns."""
-    return _trace(spark, data_dir, cells.date, Kind.DATE)
+    return _trace(spark, data_dir, Kind.DATE)
 
 
-def _trace(spark: SparkSession, data_dir: str, rule: Callable[[str], str], *kinds: Kind) -> DataFrame:
-    values = []
-    for dataset, raw in inputs.raw_tables(spark, data_dir).items():
-        if columns := [cell for cell, kind in dataset.cells.items() if kind in kinds]:
-            values.append(raw.unpivot(named(dataset=f"'{dataset.name}'"), columns, "column_name", "raw_value"))
-    return (
-        stacked(values)
-        .groupBy("dataset", "column_name", "raw_value")
-        .agg(*named(cells="count(*)"))
-        .selectExpr("*", f"{rule('raw_value')} AS value")
+def _trace(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFrame:
+    values = _cells(spark, data_dir, *kinds)
+    return _with_values(values.groupBy(*values.columns).agg(*named(cells="count(*)")), *kinds)
+
+
+def _cells(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFrame:
+    return stacked(
+        raw.unpivot(named(dataset=f"'{dataset.name}'", kind=f"'{kind.value}'"), columns, "column_name", "raw_value")
+        for dataset, raw in inputs.raw_tables(spark, data_dir).items()
+        for kind in kinds
+        if (columns := [cell for cell in dataset.cells if dataset.cells[cell] is kind])
     )
+
+
+def _with_values(values: DataFrame, *kinds: Kind) -> DataFrame:
+    rules = " ".join(f"WHEN '{kind.value}' THEN {cells.cleaned('raw_value', kind)}" for kind in kinds)
+    return values.selectExpr("* EXCEPT (kind)", f"CASE kind {rules} END AS value")
