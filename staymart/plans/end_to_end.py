@@ -76,14 +76,19 @@ class SnapshotFlow:
         return reporting.run_analyses(self.database, f"{self.folder}/results", where=where)
 
     def file_report(self) -> DataFrame:
-        """Each file's ``outcome`` so far: missing, corrupt, skipped (no data file), unreadable or loaded."""
-        not_loaded = (
-            delivered.described(self.raw_zone.report().select("file_name", "status").distinct())
-            .where(f"status != 'ok' OR ({delivered.IS_DATA_FILE}) IS NOT TRUE")
-            .selectExpr("file_name", "if(status = 'ok', 'skipped', status) AS outcome")
-        )
+        """Each file's one ``outcome`` so far, and its ``salvaged_records`` if it has been read.
+
+        A file is missing, corrupt, skipped (no data file), extracted (not yet loaded), unreadable or loaded.
+        """
+        outcome = f"""CASE WHEN status != 'ok' THEN status
+                           WHEN status = 'ok' AND ({delivered.IS_DATA_FILE}) IS NOT TRUE THEN 'skipped'
+                           WHEN readable THEN 'loaded' WHEN NOT readable THEN 'unreadable' ELSE 'extracted' END"""
         loaded = ingest.loaded_files(self.spark, self.database.warehouse)
-        return not_loaded.union(loaded.selectExpr("file_name", "if(readable, 'loaded', 'unreadable')"))
+        return (
+            delivered.described(self.raw_zone.requested_files())
+            .join(loaded.selectExpr("file_name AS raw_name", "readable", "salvaged_records"), "raw_name", "full")
+            .selectExpr("coalesce(file_name, raw_name) AS file_name", f"{outcome} AS outcome", "salvaged_records")
+        )
 
     def result(self, analysis: str) -> DataFrame:
         """The stored result of an analysis, in its order."""

@@ -3,6 +3,7 @@
 A ledger beside the tables records which delivery of each file was loaded. A run redoes exactly the
 partitions that have a file whose current delivery is another one, and records them only once they are
 written. That one rule covers a first load, new and repeated deliveries, and a restart after a crash.
+A run takes on a bounded number of partitions, so a long backlog is neither unpacked nor listed all at once.
 """
 
 from __future__ import annotations
@@ -19,26 +20,28 @@ from staymart.cleaning.tables import clean
 from staymart.functions.expressions import literals, named
 from staymart.schemas import DATASETS, SNAPSHOT, Dataset
 from staymart.session import side_by_side
-from staymart.sources import csv_files, csv_salvage, storage, tables
+from staymart.sources import csv_files, storage, tables
 from staymart.sources import deliveries as delivered
 
 log = logging.getLogger(__name__)
 
 UNIT = ("dataset", *SNAPSHOT)
+UNITS_PER_RUN = 1024
 
 _LEDGER_COLUMNS = """file_name STRING, delivery_id BIGINT, city STRING, snapshot_date DATE, readable BOOLEAN,
     header_fields INT, records BIGINT, short_records BIGINT, long_records BIGINT, invalid_bytes BIGINT,
-    run INT, dataset STRING"""
+    salvaged_records BIGINT, run INT, dataset STRING"""
 _RUN_SUMMARY = {
     "files": "count(*)",
     "unreadable_files": "count_if(NOT readable)",
     "records": "sum(records)",
     "ragged_records": "sum(short_records + long_records)",
+    "salvaged_records": "sum(salvaged_records)",
 }
 
 
 def ledger(spark: SparkSession, warehouse: str) -> tables.PartitionedTable:
-    """One row per file and run that loaded it. This is also the report of unreadable and ragged files."""
+    """One row per file and run that loaded it. This is also the report of unreadable, ragged and mended files."""
     return tables.PartitionedTable(
         spark, f"{warehouse}/ledger", StructType.fromDDL(_LEDGER_COLUMNS), ["run", "dataset"]
     )
@@ -50,77 +53,94 @@ def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
     return entries.groupBy("file_name").agg(*named(entry="max_by(struct(*), run)")).select("entry.*")
 
 
+def file_outcomes(deliveries: DataFrame, warehouse: str) -> DataFrame:
+    """What became of each name's current delivery, once ``ingest`` has loaded all datasets."""
+    readable = loaded_files(deliveries.sparkSession, warehouse).where("readable")
+    return csv_files.file_outcomes(delivered.current(deliveries), readable)
+
+
 def ingest(
     deliveries: DataFrame,
     warehouse: str,
     datasets: Sequence[Dataset] = DATASETS,
     *,
     files: DataFrame | None = None,
-    salvage: bool = False,
+    units_per_run: int = UNITS_PER_RUN,
 ) -> None:
     """Bring the published tables in line with the deliveries. If they already are, nothing is written.
 
     ``deliveries`` must hold all files of a partition, not just the new ones. ``files`` chooses one delivery
-    per name and defaults to the current ones. ``salvage`` mends misplaced quotes, at the cost of a shuffle.
+    per name and defaults to the current ones. Records with misplaced quotes are mended and counted in the ledger.
+    A file whose city cannot be a folder's name is recorded as unreadable.
     """
-    with started_run(deliveries, warehouse, datasets, files=files) as run:
-
-        def load(dataset: Dataset) -> None:
-            run.write(dataset, salvage=salvage)
-            run.record(dataset)
-
-        side_by_side(deliveries.sparkSession, load, datasets)
+    finished = False
+    while not finished:
+        with started_run(deliveries, warehouse, datasets, files=files, units_per_run=units_per_run) as run:
+            side_by_side(deliveries.sparkSession, run.load, datasets)
+        finished = run.is_last
 
 
 @dataclass(frozen=True)
 class Run:
-    """One attempt at the pending ``units``, whose files are unpacked in ``blocks``."""
+    """One attempt at some pending ``units``, whose files are unpacked in ``blocks``."""
 
     number: int
     warehouse: str
     units: list[tables.Partition]
     blocks: DataFrame
+    is_last: bool
+
+    def load(self, dataset: Dataset) -> None:
+        self.write(dataset)
+        self.record(dataset)
 
-    def write(self, dataset: Dataset, *, salvage: bool = False) -> None:
+    def write(self, dataset: Dataset) -> None:
         """Replace the dataset's pending partitions, whatever an earlier attempt left in them."""
         if partitions := self._partitions(dataset):
-            split = csv_salvage.salvage_records if salvage else csv_files.split_records
-            rows = clean(csv_files.raw_rows(self._blocks(dataset), dataset, split), dataset)
-            table = tables.published(self.blocks.sparkSession, self.warehouse, dataset)
-            table.replace(tables.clustered(rows) if salvage else rows, partitions)
+            rows = clean(csv_files.raw_rows(csv_files.spread(self._blocks(dataset)), dataset), dataset)
+            tables.published(self.blocks.sparkSession, self.warehouse, dataset).replace(rows, partitions)
 
     def record(self, dataset: Dataset) -> None:
         """Mark the dataset's pending partitions as finished."""
         if self._partitions(dataset):
             book = ledger(self.blocks.sparkSession, self.warehouse)
-            book.write(csv_files.file_statistics(self._blocks(dataset)).selectExpr("*", f"{self.number} AS run"))
+            book.write(self.ledger_entries(dataset))
             if log.isEnabledFor(logging.INFO):
                 summary = book.read([(str(self.number), dataset.name)]).agg(*named(**_RUN_SUMMARY)).first()
                 log.info("Run %d loaded %s: %s", self.number, dataset.name, summary.asDict())
 
+    def ledger_entries(self, dataset: Dataset) -> DataFrame:
+        """The statistics of the dataset's files, taken where their blocks lie."""
+        return csv_files.file_statistics(self._blocks(dataset)).selectExpr("*", f"{self.number} AS run")
+
     def _partitions(self, dataset: Dataset) -> list[tables.Partition]:
         return [unit[1:] for unit in self.units if unit[0] == dataset.name]
 
     def _blocks(self, dataset: Dataset) -> DataFrame:
-        return csv_files.spread(self.blocks.where(f"dataset = '{dataset.name}'"))
+        return self.blocks.where(f"dataset = '{dataset.name}'")
 
 
 @contextmanager
 def started_run(
-    deliveries: DataFrame, warehouse: str, datasets: Sequence[Dataset] = DATASETS, *, files: DataFrame | None = None
+    deliveries: DataFrame,
+    warehouse: str,
+    datasets: Sequence[Dataset] = DATASETS,
+    *,
+    files: DataFrame | None = None,
+    units_per_run: int = UNITS_PER_RUN,
 ) -> Iterator[Run]:
-    """Work out from the ledger what is pending, and keep it unpacked for as long as the run lasts."""
+    """Work out from the ledger what is pending, and keep the next units unpacked for as long as the run lasts."""
     spark = deliveries.sparkSession
     book = ledger(spark, warehouse)
     wanted = f"{delivered.IS_DATA_FILE} AND dataset IN ({literals(dataset.name for dataset in datasets)})"
     files = (delivered.current(deliveries) if files is None else files).where(wanted)
-    pending = files.join(loaded_files(spark, warehouse), ["file_name", "delivery_id"], "left_anti")
-    units = tables.partitions_of(pending, UNIT)
+    pending = files.join(loaded_files(spark, warehouse), list(delivered.DELIVERY), "left_anti")
+    units = tables.partitions_of(pending.select(*UNIT).distinct().orderBy(*UNIT).limit(units_per_run), UNIT)
 
     number = storage.last_run(spark, book.folder) + 1
     if units:
         # The run takes its number now, so one that dies before recording anything still counts.
         storage.make_folder(spark, f"{book.folder}/run={number}")
-    blocks = csv_files.unpack(files.where(tables.in_partitions(UNIT, units)), deliveries)
+    blocks = csv_files.unpack(tables.within(files, UNIT, units), deliveries, readable_if=tables.HAS_STORABLE_CITY)
     with storage.cached(blocks):
-        yield Run(number, warehouse, units, blocks)
+        yield Run(number, warehouse, units, blocks, is_last=len(units) < units_per_run)

@@ -58,14 +58,15 @@ def scan_raw_folders(spark: SparkSession, data_dir: str, output_dir: str | None
     extract_manifest_files(spark, data_dir, zone.folder)
     found = zone.csv_files()
     files = deliveries.described(found)
-    outcomes = csv_files.file_outcomes(files, csv_files.unpack(files, found))
+    outcomes = csv_files.file_outcomes(files, csv_files.record_counts(csv_files.unpack(files, found)))
     return outcomes.select("file_name", "dataset", "status", "records")
 
 
 def transform_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the landed files into fully quoted CSV, and say what became of each."""
     landed = inputs.table(spark, data_dir, "landed_files")
-    return publish.transform_files(landed, storage.output_folder(spark, output_dir, "processed"))
+    outcomes = publish.transform_files(landed, storage.output_folder(spark, output_dir, "processed"))
+    return outcomes.drop("salvaged_records")
 
 
 def ingest_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,6 +91,35 @@ def ingest_all_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return _partition_sizes(spark, warehouse, "row_count")
 
 
+def ingest_with_salvage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load sound and damaged deliveries in one go, store each file's outcome, and measure every partition."""
+    warehouse = storage.output_folder(spark, output_dir, "warehouse")
+    delivered = inputs.all_deliveries(spark, data_dir)
+    ingest.ingest(delivered, warehouse)
+    outcomes = storage.stored(ingest.file_outcomes(delivered, warehouse), f"{warehouse}/outcomes")
+    file_counts = {
+        "files": "count(*)",
+        "unreadable_files": "count_if(status = 'unreadable')",
+        "salvaged_files": "count_if(salvaged_records > 0)",
+        "salvaged_rows": "coalesce(sum(salvaged_records), 0)",
+    }
+
+    def measured(rows: DataFrame, dataset: Dataset) -> DataFrame:
+        prose = {LISTINGS: "description", REVIEWS: "comments"}.get(dataset, "''")
+        counts = {"listings": f"count(DISTINCT {dataset.listing_column})", "text_chars": f"sum(length({prose}))"}
+        return _sizes(rows, row_count="count(*)", **counts, **publish.control_totals(dataset))
+
+    row_counts = ["row_count", "listings", "null_cells", "text_chars"]
+    return (
+        outcomes.where(deliveries.IS_DATA_FILE)
+        .groupBy(*ingest.UNIT)
+        .agg(*named(**file_counts))
+        .join(per_dataset(_published_rows(spark, warehouse), measured), list(ingest.UNIT), "left")
+        .fillna(0, row_counts)
+        .select(*ingest.UNIT, *file_counts, *row_counts, "price_sum")
+    )
+
+
 def reload_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what repeated deliveries change: load each file's first delivery, then its current one."""
     warehouse = storage.scratch_folder(spark, "warehouse")
@@ -121,7 +151,7 @@ def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         .read()
         .where("readable")
         .groupBy(*ingest.UNIT)
-        .agg(*named(finished_in_run="max(run)", files="count(*)"))
+        .agg(*named(finished_in_run=f"if(max(run) = {run.number}, 1, 2)", files="count(*)"))
         .join(_partition_sizes(spark, warehouse, "row_count"), list(ingest.UNIT), "left")
         .fillna({"row_count": 0})
     )

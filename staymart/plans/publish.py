@@ -20,10 +20,13 @@ class MigrationError(RuntimeError):
     """A converted table does not hold the rows of the CSV table it came from."""
 
 
-def publish(raw: DataFrame, dataset: Dataset, warehouse: str) -> tables.PartitionedTable:
-    """Clean raw rows into the dataset's table, replacing only the snapshots they belong to."""
+def publish(raw: DataFrame, dataset: Dataset, warehouse: str, *, by_snapshot: bool = False) -> tables.PartitionedTable:
+    """Clean raw rows into the dataset's table, replacing only the snapshots they belong to.
+
+    Say that the rows already lie ``by_snapshot`` to skip the shuffle that keeps the files few.
+    """
     table = tables.published(raw.sparkSession, warehouse, dataset)
-    table.write(clean(tables.clustered(raw), dataset))
+    table.write(clean(raw if by_snapshot else tables.clustered(raw), dataset))
     return table
 
 
@@ -39,20 +42,24 @@ def export(raw: DataFrame, dataset: Dataset, folder: str, dialect: Dialect = Dia
 
 
 def transform_files(deliveries: DataFrame, folder: str) -> DataFrame:
-    """Clean the current CSV deliveries into quoted CSV tables, and store and return each file's outcome."""
+    """Clean the current CSV deliveries into quoted CSV tables, and store and return each file's outcome.
+
+    Every partition that has a data file is replaced, also if its files turn out to hold no rows.
+    """
     spark = deliveries.sparkSession
     files = delivered.current(deliveries)
-    with storage.cached(csv_files.unpack(files, deliveries)) as blocks:
+    units = tables.partitions_of(files.where(delivered.IS_DATA_FILE), ("dataset", *SNAPSHOT))
+    with storage.cached(csv_files.unpack(files, deliveries, readable_if=tables.HAS_STORABLE_CITY)) as blocks:
 
         def write(dataset: Dataset) -> None:
-            rows = csv_files.raw_rows(csv_files.spread(blocks), dataset)
-            CsvTable(spark, f"{folder}/{dataset.name}", dataset).write(clean(rows, dataset))
+            rows = clean(csv_files.raw_rows(csv_files.spread(blocks), dataset), dataset)
+            partitions = [unit[1:] for unit in units if unit[0] == dataset.name]
+            CsvTable(spark, f"{folder}/{dataset.name}", dataset).replace(rows, partitions)
 
         side_by_side(spark, write, DATASETS)
-        outcomes = csv_files.file_outcomes(files, blocks)
-        return storage.stored(
-            outcomes.selectExpr(*csv_files.FILE, "status", "records AS rows_written"), f"{folder}/outcomes"
-        )
+        outcomes = csv_files.file_outcomes(files, csv_files.record_counts(blocks))
+        outcomes = outcomes.selectExpr(*csv_files.FILE, "status", "records AS rows_written", "salvaged_records")
+        return storage.stored(outcomes, f"{folder}/outcomes")
 
 
 def migrate(
@@ -69,14 +76,8 @@ def migrate(
         return dataset, old
 
     def compare(old: DataFrame, dataset: Dataset) -> DataFrame:
-        filled = " + ".join(f"count(`{name}`)" for name in dataset.columns)
-        new = tables.published(spark, warehouse, dataset).read().groupBy(*SNAPSHOT).agg(
-            *named(
-                parquet_rows="count(*)",
-                null_cells=f"{len(dataset.columns)} * count(*) - ({filled})",
-                price_sum="sum(price)" if "price" in dataset.cells else "CAST(NULL AS DOUBLE)",
-            )
-        )
+        totals = named(parquet_rows="count(*)", **control_totals(dataset))
+        new = tables.published(spark, warehouse, dataset).read().groupBy(*SNAPSHOT).agg(*totals)
         return old.groupBy(*SNAPSHOT).agg(*named(csv_rows="count(*)")).join(new, list(SNAPSHOT), "left")
 
     check = per_dataset(dict(side_by_side(spark, convert, datasets)), compare)
@@ -86,6 +87,15 @@ def migrate(
     return check
 
 
+def control_totals(dataset: Dataset) -> dict[str, str]:
+    """Aggregates by which two copies of a dataset's rows can be compared: their null cells and their price sum."""
+    filled = " + ".join(f"count(`{name}`)" for name in dataset.columns)
+    return {
+        "null_cells": f"{len(dataset.columns)} * count(*) - ({filled})",
+        "price_sum": "sum(price)" if "price" in dataset.cells else "CAST(NULL AS DOUBLE)",
+    }
+
+
 def latest_snapshots(table: tables.PartitionedTable) -> DataFrame:
     """Each city's newest snapshot. It is found from folder names, so no file of an older one is opened."""
     return table.read(dict(table.partitions()).items())

@@ -9,7 +9,7 @@ from staymart.operators.nights import LISTING_CALENDAR
 from staymart.quality import files, keys, values, volumes
 from staymart.schemas import DATASETS, Dataset
 from staymart.session import side_by_side
-from staymart.sources import csv_files, inputs, storage
+from staymart.sources import csv_files, deliveries, inputs, storage
 
 
 def csv_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,8 @@ def csv_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where landed files' headers depart from the declared columns."""
-    return files.header_drift_report(csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files")))
+    landed = inputs.table(spark, data_dir, "landed_files")
+    return files.header_drift_report(csv_files.unpack(deliveries.current(landed), landed, headers_only=True))
 
 
 def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.expressions import literal
 from staymart.schemas import DATASETS, SNAPSHOT, Dataset
-from staymart.sources import storage
+from staymart.sources import storage, tables
 
 _OWNER_COMMENT = "Rental market tables registered by staymart"
 
@@ -71,7 +71,7 @@ class Database:
         return f"{self.name}.{dataset.name}"
 
     def table(self, dataset: Dataset) -> DataFrame:
-        return self.spark.table(self.table_name(dataset))
+        return tables.with_empty_names(self.spark.table(self.table_name(dataset)))
 
     def _folder(self, dataset: Dataset) -> str:
         return f"{self.warehouse}/{dataset.name}"

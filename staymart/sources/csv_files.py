@@ -1,12 +1,13 @@
 """Reading delivered CSV files, plain or gzipped, whose headers and record widths cannot be trusted.
 
-A file is first unpacked into *blocks*: a few hundred kilobytes of whole records, with the file's header. From
-there on everything is a Spark expression, and the blocks of one huge file can go to many tasks.
+A file is first unpacked into *blocks*: a few hundred kilobytes of whole records, with the file's header. Records
+with misplaced quotes are mended on the way, and ``mended`` lists their places in the block. From there on
+everything is a Spark expression, and the blocks of one huge file can go to many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,26 +15,38 @@ from staymart.functions import csv_text
 from staymart.functions.expressions import literals, named, over
 from staymart.schemas import SNAPSHOT, Dataset
 from staymart.sources import deliveries as delivered
+from staymart.sources.deliveries import DELIVERY
+from staymart.tasks.records import LOOKAHEAD
 from staymart.tasks.unpacking import text_blocks
 
-FILE = ("file_name", "delivery_id", *SNAPSHOT, "dataset")
-BLOCK = ("delivery_id", "block_no")
+FILE = (*DELIVERY, *SNAPSHOT, "dataset")
+BLOCK = (*DELIVERY, "block_no")
 BLOCK_SIZE = 256 << 10
 
 _BLOCK_COLUMNS = """file_name STRING, delivery_id BIGINT, city STRING, snapshot_date DATE, dataset STRING,
-    block_no BIGINT, header STRING, text STRING, invalid_bytes BIGINT"""
+    block_no BIGINT, header STRING, text STRING, invalid_bytes BIGINT, mended ARRAY<INT>"""
 _BLOCKS_PER_RUN = 32
 
 
-def unpack(files: DataFrame, deliveries: DataFrame, *, block_size: int = BLOCK_SIZE) -> DataFrame:
+def unpack(
+    files: DataFrame,
+    deliveries: DataFrame,
+    *,
+    block_size: int = BLOCK_SIZE,
+    lookahead: int = LOOKAHEAD,
+    headers_only: bool = False,
+    readable_if: str = "true",
+) -> DataFrame:
     """The blocks of the data files among ``files``, without invalid bytes or a byte order mark.
 
-    A broken archive, or a file without a header, gives one empty block whose ``header`` is null.
+    A broken archive, a file without a header, or one that fails the condition ``readable_if`` gives one empty block
+    whose ``header`` is null. ``block_size`` never changes the records. A quote that is still open after
+    ``lookahead`` characters counts as unclosed.
     """
     stored = delivered.with_bytes(files.where(delivered.IS_DATA_FILE).select(*FILE), deliveries)
-    return stored.select(*FILE, *(name for name in stored.columns if name not in FILE)).mapInArrow(
-        lambda batches: text_blocks(batches, block_size), _BLOCK_COLUMNS
-    )
+    source = (f"if({readable_if}, {name}, NULL) AS {name}" for name in stored.columns if name not in FILE)
+    cut = partial(text_blocks, block_size=block_size, lookahead=lookahead, headers_only=headers_only)
+    return stored.selectExpr(*FILE, *source).mapInArrow(cut, _BLOCK_COLUMNS)
 
 
 def spread(blocks: DataFrame) -> DataFrame:
@@ -61,9 +74,7 @@ def split_records(blocks: DataFrame) -> DataFrame:
     return records.selectExpr("* EXCEPT (record)", f"{csv_text.fields('record')} AS fields")
 
 
-def raw_rows(
-    blocks: DataFrame, dataset: Dataset, split: Callable[[DataFrame], DataFrame] = split_records
-) -> DataFrame:
+def raw_rows(blocks: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's records as raw cells, beside their file's description and a ``ragged`` flag.
 
     Cells bind by header name, so each file may order its columns in its own way. A cell is null if the
@@ -71,27 +82,40 @@ def raw_rows(
     """
     places = f"transform(array({literals(dataset.cells)}), cell -> int(array_position(names, cell)) - 1)"
     bound = with_layout(blocks.where(f"dataset = '{dataset.name}'")).selectExpr(
-        *FILE, "block_no", "text", "width", f"{places} AS places"
+        *FILE, "text", "width", f"{places} AS places"
     )
     cells = (f"get(fields, places[{index}]) AS `{cell}`" for index, cell in enumerate(dataset.cells))
-    return split(bound).selectExpr(*FILE, *cells, "size(fields) != width AS ragged")
+    return split_records(bound).selectExpr(*FILE, *cells, "size(fields) != width AS ragged")
 
 
 def numbered_records(blocks: DataFrame) -> DataFrame:
     """Like ``split_records``, with each record's ``record_no`` in its file, counted from 1."""
     sizes = blocks.selectExpr(*BLOCK, f"size({csv_text.records('text')}) AS records")
-    offsets = sizes.selectExpr(
-        *BLOCK, f"sum(records) {over(['delivery_id'], 'block_no')} - records AS records_before"
-    )
+    offsets = sizes.selectExpr(*BLOCK, f"sum(records) {over(DELIVERY, 'block_no')} - records AS records_before")
     numbered = split_records(blocks).join(offsets, list(BLOCK))
     return numbered.selectExpr("*", "records_before + record_index + 1 AS record_no")
 
 
+def records_by_name(blocks: DataFrame) -> DataFrame:
+    """Every record, numbered from 1 in its file, and whether it had to be ``salvaged``.
+
+    ``cells`` is a JSON object of the record's raw values under the header's names.
+    """
+    cell = "get(fields, int(array_position(names, name)) - 1)"
+    return numbered_records(with_layout(blocks)).selectExpr(
+        "file_name",
+        "dataset",
+        "record_no",
+        "array_contains(mended, record_index) AS salvaged",
+        f"to_json(map_from_entries(transform(array_distinct(names), name -> struct(name, {cell})))) AS cells",
+    )
+
+
 def file_statistics(blocks: DataFrame) -> DataFrame:
     """Per file: whether it is ``readable``, its header's width, and its records and their defects."""
     widths = f"transform({csv_text.records('text')}, record -> {csv_text.width('record')})"
     return (
-        blocks.selectExpr(*FILE, "invalid_bytes", f"{csv_text.width('header')} AS width", f"{widths} AS widths")
+        blocks.selectExpr("*", f"{csv_text.width('header')} AS width", f"{widths} AS widths")
         .groupBy(*FILE)
         .agg(
             *named(
@@ -101,18 +125,21 @@ def file_statistics(blocks: DataFrame) -> DataFrame:
                 short_records="sum(size(filter(widths, each -> each < width)))",
                 long_records="sum(size(filter(widths, each -> each > width)))",
                 invalid_bytes="sum(invalid_bytes)",
+                salvaged_records="sum(size(mended))",
             )
         )
     )
 
 
-def file_outcomes(files: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``files`` with a ``status`` (bad_name, skipped, unreadable or ok) and, if ok, their ``records``."""
-    counts = (
-        blocks.where("header IS NOT NULL")
-        .groupBy("delivery_id")
-        .agg(*named(records=f"sum(size({csv_text.records('text')}))"))
-    )
+def record_counts(blocks: DataFrame) -> DataFrame:
+    """The ``records`` and ``salvaged_records`` of each readable file."""
+    counts = named(records=f"sum(size({csv_text.records('text')}))", salvaged_records="sum(size(mended))")
+    return blocks.where("header IS NOT NULL").groupBy(*DELIVERY).agg(*counts)
+
+
+def file_outcomes(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """``files`` with a ``status`` (bad_name, skipped, unreadable or ok) and, if ok, their ``record_counts``."""
     status = f"""CASE WHEN dataset IS NULL THEN 'bad_name' WHEN NOT ({delivered.IS_DATA_FILE}) THEN 'skipped'
                       WHEN records IS NULL THEN 'unreadable' ELSE 'ok' END"""
-    return files.join(counts, "delivery_id", "left").selectExpr("*", f"{status} AS status")
+    counts = counts.select(*DELIVERY, "records", "salvaged_records")
+    return files.join(counts, list(DELIVERY), "left").selectExpr("*", f"{status} AS status")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.schemas import SNAPSHOT, Dataset, Kind
-from staymart.sources import storage
+from staymart.schemas import Dataset, Kind
+from staymart.sources.tables import Partition, PartitionedTable
 
 
 class Dialect(Enum):
@@ -50,11 +51,16 @@ class CsvTable:
 
     def write(self, rows: DataFrame) -> None:
         """Overwrite the partitions that occur in ``rows``, and no others."""
-        writer = rows.write.partitionBy(*SNAPSHOT).options(partitionOverwriteMode="dynamic", **self.options)
-        writer.mode("overwrite").csv(self.folder)
+        self._table.write(rows)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Make ``rows`` the whole content of ``partitions``; one that gets no rows ends up empty."""
+        self._table.replace(rows, partitions)
 
     def read(self) -> DataFrame:
         """The table in its declared types. Nothing is cleaned again, and a malformed row is an error."""
-        if not storage.exists(self.spark, self.folder):
-            return storage.empty_frame(self.spark, self.dataset.schema)
-        return self.spark.read.schema(self.dataset.schema).options(**self.options).csv(storage.as_pattern(self.folder))
+        return self._table.read()
+
+    @property
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.folder, self.dataset.schema, file_format="csv", options=self.options)

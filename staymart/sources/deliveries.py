@@ -1,39 +1,50 @@
 """Deliveries: the arrivals of files, of which one file name may have several.
 
-A delivery has a unique ``delivery_id``, a ``file_name``, the time it ``landed_at``, and either its
-``content`` or the ``path`` where that is stored. Choosing among deliveries never touches the content.
+A delivery has a ``file_name``, a ``delivery_id`` that no other delivery of that name has, the time it
+``landed_at``, and either its ``content`` or the ``path`` where that is stored. Choosing among deliveries never
+touches the content.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from staymart.functions import file_names
 from staymart.functions.expressions import named
 from staymart.sources import storage
+from staymart.tasks.unpacking import list_files
 
+DELIVERY = ("file_name", "delivery_id")
 IS_DATA_FILE = f"dataset != '{file_names.OTHER_DATASET}' AND {file_names.is_csv('file_name')}"
 
-# Descriptions of this many files take roughly 100 MB.
-MAX_BROADCAST_FILES = 500_000
+# Descriptions of this many files take roughly 40 MB.
+MAX_BROADCAST_FILES = 200_000
 
-_FOLDER_COLUMNS = "delivery_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ, path STRING"
 
+def in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files now below ``folder`` as deliveries, with their ``length``. A rewritten file is a new delivery.
 
-def in_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The non-empty files below ``folder`` as deliveries. A file that is rewritten becomes a new delivery."""
-    if not storage.exists(spark, folder):
-        return storage.empty_frame(spark, StructType.fromDDL(_FOLDER_COLUMNS))
-    # One listing row per file: without the content column, no file is opened.
-    files = spark.read.load(storage.as_pattern(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr(
-        "xxhash64(path, modificationTime, length) AS delivery_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
-        "path",
+    Spark's own listing leaves out empty files, but an empty delivery must replace an earlier one like any other.
+    """
+    root = storage.qualified(spark, folder)
+    listing = spark.range(1, numPartitions=1).mapInArrow(
+        lambda batches: (files for _ in batches for files in list_files(root)),
+        "path STRING, length BIGINT, landed_at TIMESTAMP_NTZ",
     )
+    return storage.materialized(listing, "listing").selectExpr(
+        "xxhash64(path, landed_at, length) AS delivery_id", "substring_index(path, '/', -1) AS file_name", "*"
+    )
+
+
+def together(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The deliveries of two feeds. Of two with one name and id the later stays, and in a tie that of ``second``."""
+    times = [feed.selectExpr(*DELIVERY, f"landed_at AS at_{number}") for number, feed in enumerate((first, second))]
+    losers = times[0].join(times[1], list(DELIVERY)).selectExpr(*DELIVERY, "if(at_0 > at_1, 1, 0) AS feed")
+    both = first.selectExpr("*", "0 AS feed").unionByName(second.selectExpr("*", "1 AS feed"))
+    if count := losers.count():
+        both = both.join(F.broadcast(losers) if count <= MAX_BROADCAST_FILES else losers, losers.columns, "anti")
+    return both.drop("feed")
 
 
 def described(files: DataFrame) -> DataFrame:
@@ -56,11 +67,11 @@ def with_bytes(files: DataFrame, deliveries: DataFrame) -> DataFrame:
     if "content" in deliveries.columns:
         # Content stays where it is read, unless there are too many files to broadcast their descriptions.
         few = deliveries.count() <= MAX_BROADCAST_FILES or files.count() <= MAX_BROADCAST_FILES
-        return deliveries.select("delivery_id", "content").join(F.broadcast(files) if few else files, "delivery_id")
+        return deliveries.select(*DELIVERY, "content").join(F.broadcast(files) if few else files, list(DELIVERY))
     # A list of paths looks tiny to Spark, which would leave all of the files to one task.
     spark = deliveries.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return deliveries.select("delivery_id", "path").join(files, "delivery_id").repartition(tasks, "file_name")
+    return deliveries.select(*DELIVERY, "path").join(files, list(DELIVERY)).repartition(tasks, "file_name")
 
 
 def inventory(deliveries: DataFrame) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.cleaning.tables import clean, clean_month_tally, clean_tally, evaluated_once
 from staymart.operators.tallies import month_tally, tally
 from staymart.schemas import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT, Dataset
-from staymart.sources import storage, tables
+from staymart.sources import deliveries, storage, tables
+
+_DELIVERIES = "delivery_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ, content BINARY"
 
 SCHEMAS = {
     **{f"raw_{dataset.name}": dataset.raw_schema for dataset in DATASETS},
-    "landed_files": "delivery_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ, content BINARY",
+    "landed_files": _DELIVERIES,
+    "damaged_files": _DELIVERIES,
     "city_manifest": "snapshot STRING, name STRING, files ARRAY<STRING>, base_url STRING",
     "area_census": "city STRING, neighbourhood STRING, census_year INT, residents BIGINT, dwellings BIGINT",
     "city_events": "event_id BIGINT, city STRING, title STRING, start_date DATE, end_date DATE",
@@ -31,6 +34,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files together with those of the exporter that misplaces quotes, if the folder has that table."""
+    landed = table(spark, data_dir, "landed_files")
+    if not storage.exists(spark, f"{data_dir}/damaged_files.parquet"):
+        return landed
+    return deliveries.together(landed, table(spark, data_dir, "damaged_files"))
+
+
 def stream(spark: SparkSession, data_dir: str, name: str, *, batch_bytes: int = 64 << 30) -> DataFrame:
     """An input table as a stream of its files, about ``batch_bytes`` of them per micro-batch."""
     path = f"{data_dir}/{name}.parquet"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.functions import csv_text, file_names
 from staymart.functions.expressions import named
 from staymart.schemas import CALENDAR, REVIEWS, SNAPSHOT, Dataset
-from staymart.sources import csv_files, csv_repair, csv_salvage, deliveries, inputs, manifest, storage
+from staymart.sources import csv_files, csv_repair, deliveries, inputs, manifest, storage
 
 
 def requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,9 @@ def repair_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_misquoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records of the files that have unclosed or stray quotes, with the damaged ones mended."""
-    return csv_salvage.recover_misquoted_files(_blocks(spark, data_dir))
+    """Every record of the sound and the damaged deliveries, with those that had misplaced quotes mended and marked."""
+    blocks = csv_files.readable_blocks(inputs.all_deliveries(spark, data_dir))
+    return csv_files.records_by_name(storage.materialized(blocks, "blocks"))
 
 
 def _blocks(spark: SparkSession, data_dir: str, dataset: Dataset | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staymart.functions import file_names
-from staymart.functions.expressions import literal, named, over
+from staymart.functions.expressions import literal, named, over, with_value
 from staymart.sources import deliveries as delivered
 from staymart.sources import manifest as manifests
 from staymart.sources import storage
@@ -18,6 +18,8 @@ from staymart.tasks.unpacking import extract_files
 _REPORT_COLUMNS = """file_name STRING, url STRING, dataset STRING, status STRING, delivery_id BIGINT,
     unpacked_bytes BIGINT, target STRING, run INT"""
 
+_UNPACKED_NAME = r"regexp_replace(file_name, r'\.gz\z', '')"
+
 # What is percent-encoded in a stored name: characters that a path cannot hold or that would lead out of
 # the folder, and the leading characters that hide a file from Spark.
 _NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\x00": "%00", r"\A\.": "%2E", r"\A_": "%5F"}
@@ -25,6 +27,9 @@ _NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\x00": "%00", r"\A\.": "%
 # If both x.csv and x.csv.gz are requested, the archive is unpacked into this subfolder.
 _TWIN_FOLDER = "unpacked"
 
+# A longer name is stored under its two ends and its hash. The reports lead back from that to the full name.
+_LONGEST_STORED_NAME = 255
+
 
 @dataclass(frozen=True)
 class RawZone:
@@ -36,14 +41,14 @@ class RawZone:
     def extract(self, manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
         """Unpack the current delivery of every requested file into its folder, and return the ``report``.
 
-        One file's trouble stops no other. A raw file that already has the right content is left alone.
+        One file's trouble stops no other. A delivery that was dealt with before is not opened again, and a raw
+        file that already has the right content is left alone.
         """
         run = storage.last_run(self.spark, self._skipped_rows_folder) + 1
         manifests.skipped_rows(manifest).write.parquet(f"{self._skipped_rows_folder}/run={run}")
         latest = delivered.current(deliveries).select("file_name", "delivery_id")
         requests = storage.materialized(manifests.requests(manifest).join(latest, "file_name", "left"), "requests")
-        files = delivered.with_bytes(self._with_targets(requests.where("delivery_id IS NOT NULL")), deliveries)
-        written = files.mapInArrow(extract_files, "file_name STRING, target STRING, unpacked_bytes BIGINT")
+        written = self._extracted(self._with_targets(requests.where("delivery_id IS NOT NULL")), deliveries)
         status = "CASE WHEN delivery_id IS NULL THEN 'missing' WHEN unpacked_bytes IS NULL THEN 'corrupt' ELSE 'ok' END"
         report = requests.join(written, "file_name", "left").selectExpr("*", f"{status} AS status")
         report.write.parquet(f"{self._requests.folder}/run={run}")
@@ -53,33 +58,54 @@ class RawZone:
         """Each request of the latest extraction with its ``status`` (ok, missing or corrupt) and ``target``."""
         return self._requests.read([(str(storage.last_run(self.spark, self._requests.folder)),)]).drop("run")
 
+    def requested_files(self) -> DataFrame:
+        """Each file of the latest extraction with its ``status`` and the ``raw_name`` it has in ``csv_files``."""
+        return self.report().selectExpr("file_name", "status", f"{_raw_name('target')} AS raw_name").distinct()
+
     def csv_files(self) -> DataFrame:
         """Every CSV file in the zone, as deliveries. A dataset without a folder simply has none.
 
-        If a file's latest delivery was corrupt or empty, what an earlier one left behind must not be
-        loaded. Such a file is listed without a path, which makes it unreadable.
+        If a file's latest delivery was corrupt, what an earlier one left behind must not be loaded. Such a file is
+        listed without a path, which makes it unreadable.
         """
-        void = (
-            self._requests.read()
-            .where("endswith(target, '.csv')")
-            .groupBy(*named(path="target"))
-            .agg(*named(void_id="max_by(if(unpacked_bytes > 0, NULL, delivery_id), run)"))
-            .where("void_id IS NOT NULL")
-        )
         stored_name = "substring_index(path, '/', -1)"
-        name = f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})"
-        is_twin = f"endswith(path, concat('/{_TWIN_FOLDER}/', {stored_name}))"
+        name = f"coalesce(file_name, try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})"
+        corrupt = "delivery_id IS NOT NULL AND unpacked_bytes IS NULL"
         return (
-            delivered.in_folder(self.spark, self.folder, "*.csv")
-            .join(void, "path", "full")
+            delivered.in_folder(self.spark, self.folder)
+            .selectExpr("path", "landed_at", "delivery_id AS stored_id")
+            .join(self._last_attempts().withColumnRenamed("target", "path"), "path", "full")
+            .where(f"endswith(path, '.csv') AND (stored_id IS NOT NULL OR {corrupt})")
+            .selectExpr("* EXCEPT (file_name)", f"{name} AS file_name")
             .selectExpr(
-                "coalesce(void_id, delivery_id) AS delivery_id",
-                f"concat({name}, if({is_twin}, '.gz.csv', '')) AS file_name",
+                f"if({corrupt}, delivery_id, stored_id) AS delivery_id",
+                f"{_raw_name('path')} AS file_name",
                 "landed_at",
-                "if(void_id IS NULL, path, NULL) AS path",
+                f"if({corrupt}, NULL, path) AS path",
             )
         )
 
+    def _extracted(self, files: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Each file's ``target`` and ``unpacked_bytes``, from the reports if they still hold, else by unpacking it."""
+
+        def unpacked(chosen: DataFrame) -> DataFrame:
+            columns = "file_name STRING, target STRING, unpacked_bytes BIGINT"
+            return delivered.with_bytes(chosen, deliveries).mapInArrow(extract_files, columns)
+
+        if not storage.exists(self.spark, self._requests.folder):
+            return unpacked(files)
+        present = delivered.in_folder(self.spark, self.folder).selectExpr("path AS target", "length")
+        earlier = files.join(self._last_attempts(), files.columns).join(present, "target", "left")
+        settled = storage.materialized(earlier.where("unpacked_bytes IS NULL OR unpacked_bytes = length"), "extracted")
+        fresh = unpacked(files.join(settled, files.columns, "anti"))
+        return fresh.union(settled.select(*fresh.columns))
+
+    def _last_attempts(self) -> DataFrame:
+        """For each ``target``, the delivery that was last meant for it and its ``unpacked_bytes``."""
+        attempts = self._requests.read().where("target IS NOT NULL").groupBy("target")
+        last = attempts.agg(*named(last="max_by(struct(file_name, delivery_id, unpacked_bytes), run)"))
+        return last.select("target", "last.*")
+
     @property
     def _requests(self) -> PartitionedTable:
         schema = StructType.fromDDL(_REPORT_COLUMNS)
@@ -91,9 +117,11 @@ class RawZone:
 
     def _with_targets(self, requests: DataFrame) -> DataFrame:
         """One row per requested file with the ``target`` path it is unpacked to."""
-        name = r"regexp_replace(file_name, r'\.gz\z', '')"
+        name = _UNPACKED_NAME
         for pattern, code in _NAME_ESCAPES.items():
             name = f"regexp_replace({name}, {literal(pattern)}, '{code}')"
+        shortened = "concat_ws('~', left(name, 32), sha2(name, 256), right(name, 8))"
+        name = with_value(name, "name", f"if(octet_length(name) > {_LONGEST_STORED_NAME}, {shortened}, name)")
         root = literal(storage.qualified(self.spark, self.folder))
         is_twin = f"{file_names.is_archive('file_name')} AND count(*) {over(['stored_name'])} > 1"
         target = f"concat_ws('/', {root}, dataset, if({is_twin}, '{_TWIN_FOLDER}', NULL), stored_name)"
@@ -102,3 +130,9 @@ class RawZone:
             .agg(*named(dataset="min(dataset)", stored_name=name))
             .selectExpr("file_name", "delivery_id", f"{target} AS target")
         )
+
+
+def _raw_name(path: str) -> str:
+    """The name under which a ``file_name`` that is stored at ``path`` is loaded. Twins must not share one."""
+    is_twin = f"substring_index(substring_index({path}, '/', -2), '/', 1) = '{_TWIN_FOLDER}'"
+    return f"concat({_UNPACKED_NAME}, if({is_twin}, '.gz.csv', ''))"

@@ -1,25 +1,36 @@
-"""Parquet tables laid out in ``column=value`` folders."""
+"""Tables laid out in ``column=value`` folders."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from staymart.functions.expressions import literals
+from staymart.functions.expressions import literal
 from staymart.schemas import SNAPSHOT, Dataset
 from staymart.sources import storage
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
 
-# The characters that Spark percent-encodes in a partition folder's name.
+# Part of the layout of tables that are keyed by id: those that are stored must be rebuilt if it changes.
+ID_BUCKETS = 8
+
+# The characters that Spark percent-encodes in a partition folder's name, and the name it gives an empty value.
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# Whether a row's city can be the name of a folder. File systems allow 255 bytes and no null character.
+HAS_STORABLE_CITY = (
+    f"octet_length(city) + 2 * regexp_count(city, {literal(_ENCODED.pattern)}) <= {255 - len('city=')}"
+    " AND NOT contains(city, chr(0))"
+)
 
 
 @dataclass(frozen=True)
@@ -30,38 +41,45 @@ class PartitionedTable:
     folder: str
     schema: StructType
     partition_by: Sequence[str] = SNAPSHOT
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only ``partitions``. A partition may give just its leading values."""
+        files = self.scan(partitions)
+        if files is None:
+            return storage.empty_frame(self.spark, self.schema)
+        rows = with_empty_names(files, self.partition_by)
+        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
+
+    def scan(self, partitions: Iterable[Partition] | None = None) -> DataFrame | None:
+        """The bare file scan behind ``read``, which also has Spark's ``_metadata``; None if nothing is stored."""
         folders = [self.folder] if partitions is None else map(self._folder_of, partitions)
         found = [storage.as_pattern(folder) for folder in folders if storage.exists(self.spark, folder)]
         if not found:
-            return storage.empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*found)
-        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
+            return None
+        return self.spark.read.load(found, self.file_format, self.schema, basePath=self.folder, **self.options)
 
     def write(self, rows: DataFrame) -> None:
         """Overwrite the partitions that occur in ``rows``, and no others."""
-        writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder)
+        self._writer(rows).partitionBy(*self.partition_by).save(self.folder, partitionOverwriteMode="dynamic")
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Make ``rows`` the whole content of ``partitions``; one that gets no rows ends up empty."""
-        old_files = {folder: storage.first_file(self.spark, folder) for folder in map(self._folder_of, partitions)}
+        folders = map(self._folder_of, partitions) if storage.exists(self.spark, self.folder) else ()
+        old_files = {folder: storage.first_file(self.spark, folder) for folder in folders}
         self.write(rows)
         for folder, old_file in old_files.items():
             if old_file and storage.exists(self.spark, old_file):
-                no_rows = storage.empty_frame(self.spark, self.schema).drop(*self.partition_by)
-                no_rows.write.mode("overwrite").parquet(folder)
-
-    def partitions(self, **fixed: object) -> list[Partition]:
-        """The partitions in storage, found from folder names alone. Keywords fix a column's value."""
-        levels = (f"{name}={_encoded(str(fixed[name])) if name in fixed else '*'}" for name in self.partition_by)
-        folders = storage.matching(self.spark, self.folder, "/".join(levels))
-        depth = len(self.partition_by)
-        return sorted(
-            tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[-depth:]) for folder in folders
-        )
+                self._writer(storage.empty_frame(self.spark, self.schema).drop(*self.partition_by)).save(folder)
+
+    def partitions(self) -> list[Partition]:
+        """The partitions in storage, found from folder names alone."""
+        folders = storage.matching(self.spark, self.folder, "/".join(f"{name}=*" for name in self.partition_by))
+        return sorted(tuple(map(_decoded, folder.split("/")[-len(self.partition_by) :])) for folder in folders)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 
     def _folder_of(self, partition: Partition) -> str:
         levels = (f"{name}={_encoded(value)}" for name, value in zip(self.partition_by, partition))
@@ -80,6 +98,17 @@ def stored_by(rows: DataFrame, folder: str, partition_by: Sequence[str] = SNAPSH
     return table.read()
 
 
+def with_empty_names(rows: DataFrame, partition_by: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """Restore the empty text that Spark reads from a folder's name as null. No table here has null in those columns."""
+    texts = [name for name in partition_by if rows.schema[name].dataType == StringType()]
+    return rows.withColumns({name: F.expr(f"coalesce({name}, '')") for name in texts})
+
+
+def id_bucket(column: str) -> str:
+    """Which of ``ID_BUCKETS`` partitions an id belongs in."""
+    return f"pmod(hash({column}), {ID_BUCKETS})"
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Arrange rows so that a write makes few, well-sized files. Spark splits a hot partition over tasks."""
     return rows.hint("rebalance", *partition_by)
@@ -91,12 +120,17 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partitio
     return sorted(tuple(map(str, row)) for row in values if None not in tuple(row))
 
 
-def in_partitions(partition_by: Sequence[str], partitions: Sequence[Partition]) -> Column:
-    """The condition that a row falls in one of ``partitions``."""
-    if not partitions:
-        return F.lit(False)
-    return F.expr(f"concat_ws('/', {', '.join(partition_by)}) IN ({literals(map('/'.join, partitions))})")
+def within(rows: DataFrame, partition_by: Sequence[str], partitions: Sequence[Partition]) -> DataFrame:
+    """The rows that fall in one of ``partitions``, a list that the caller keeps short enough to broadcast."""
+    wanted = rows.sparkSession.createDataFrame(pa.table({"wanted": pa.array(partitions, pa.list_(pa.string()))}))
+    own = F.array(*(F.col(name).cast("string") for name in partition_by))
+    return rows.join(F.broadcast(wanted), own == wanted["wanted"], "semi")
 
 
 def _encoded(value: str) -> str:
-    return _ENCODED.sub(lambda match: f"%{ord(match.group()):02X}", value)
+    return _ENCODED.sub(lambda match: f"%{ord(match.group()):02X}", value) or _EMPTY_VALUE
+
+
+def _decoded(level: str) -> str:
+    value = level.partition("=")[2]
+    return "" if value == _EMPTY_VALUE else unquote(value)

@@ -1,8 +1,8 @@
 """Keeping the three published tables current while files land.
 
-Below city and snapshot, rows lie in a folder of the batch that brought them, and carry their delivery's id.
-So a new file only adds data, and a repeated delivery rewrites only the folder that held the old one.
-A ledger remembers which delivery of each name is loaded, and in which batch.
+The tables have the same layout and columns as those of a batch load. The bookkeeping lies beside them: a ledger
+remembers which delivery of each name is loaded and in which batch, and ``deliveries`` keeps each batch's cleaned
+rows with their delivery's id. A batch rebuilds only the published snapshots that its files belong to.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from staymart.cleaning.tables import clean
 from staymart.functions.expressions import named
 from staymart.schemas import DATASETS, SNAPSHOT, Dataset
 from staymart.session import side_by_side
-from staymart.sources import csv_files, storage
+from staymart.sources import csv_files, storage, tables
 from staymart.sources import deliveries as delivered
 from staymart.sources.tables import PartitionedTable, partitions_of
 from staymart.streaming import sinks
 
 _LEDGER_COLUMNS = """file_name STRING, delivery_id BIGINT, landed_at TIMESTAMP_NTZ, city STRING,
-    snapshot_date DATE, dataset STRING, status STRING, records BIGINT, batch BIGINT"""
+    snapshot_date DATE, dataset STRING, status STRING, records BIGINT, salvaged_records BIGINT, batch BIGINT"""
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,13 @@ class LiveWarehouse:
         return sinks.start(deliveries, self.folder, self.load_batch, interval)
 
     def table(self, dataset: Dataset) -> PartitionedTable:
-        """The dataset's declared columns, followed by each row's ``delivery_id`` and ``batch``."""
+        """The dataset's published table."""
+        return tables.published(self.spark, self.folder, dataset)
+
+    def delivered_rows(self, dataset: Dataset) -> PartitionedTable:
+        """The rows of the published table, each followed by its ``delivery_id`` and ``batch``."""
         schema = dataset.schema.add("delivery_id", LongType()).add("batch", LongType())
-        return PartitionedTable(self.spark, f"{self.folder}/{dataset.name}", schema, [*SNAPSHOT, "batch"])
+        return PartitionedTable(self.spark, f"{self.folder}/deliveries/{dataset.name}", schema, [*SNAPSHOT, "batch"])
 
     @property
     def ledger(self) -> PartitionedTable:
@@ -55,18 +59,21 @@ class LiveWarehouse:
         )
         stale_folders = partitions_of(replaced, ["dataset", *SNAPSHOT, "batch"])
 
-        with storage.cached(csv_files.unpack(files, deliveries)) as blocks:
+        with storage.cached(csv_files.unpack(files, deliveries, readable_if=tables.HAS_STORABLE_CITY)) as blocks:
+            filled = partitions_of(blocks.where("header IS NOT NULL"), ["dataset", *SNAPSHOT])
 
             def load(dataset: Dataset) -> None:
-                table = self.table(dataset)
-                raw = csv_files.raw_rows(csv_files.spread(blocks), dataset)
-                rows = clean(raw, dataset, carry=["delivery_id", f"{batch}L AS batch"])
-                if stale := [folder[1:] for folder in stale_folders if folder[0] == dataset.name]:
-                    rows = rows.unionByName(table.read(stale).join(replaced, "delivery_id", "left_anti"))
-                table.replace(rows, stale)
+                stale = [folder[1:] for folder in stale_folders if folder[0] == dataset.name]
+                if touched := {unit[1:3] for unit in filled + stale_folders if unit[0] == dataset.name}:
+                    kept = self.delivered_rows(dataset)
+                    raw = csv_files.raw_rows(csv_files.spread(blocks), dataset)
+                    rows = clean(raw, dataset, carry=["delivery_id", f"{batch}L AS batch"])
+                    kept.replace(rows.unionByName(kept.read(stale).join(replaced, "delivery_id", "left_anti")), stale)
+                    current = kept.read(touched).drop("delivery_id", "batch")
+                    self.table(dataset).replace(tables.clustered(current), touched)
 
             side_by_side(deliveries.sparkSession, load, DATASETS)
-            outcomes = csv_files.file_outcomes(files.drop("loaded"), blocks)
+            outcomes = csv_files.file_outcomes(files.drop("loaded"), csv_files.record_counts(blocks))
             self.ledger.write(outcomes.selectExpr("*", f"{batch}L AS batch"))
 
     def _newer_than_loaded(self, deliveries: DataFrame, batch: int) -> DataFrame:

@@ -20,7 +20,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     warehouse = LiveWarehouse(spark, storage.output_folder(spark, output_dir, "live-warehouse"))
     warehouse.follow(inputs.stream(spark, data_dir, "landed_files")).awaitTermination()
     counts = stacked(
-        warehouse.table(dataset)
+        warehouse.delivered_rows(dataset)
         .read()
         .groupBy("delivery_id")
         .agg(*named(row_count="count(*)", listings=f"count(DISTINCT {dataset.listing_column})"))
@@ -57,4 +57,4 @@ def stream_listing_price_changes(spark: SparkSession, data_dir: str, output_dir:
     """Changes of advertised prices, kept right even when snapshots arrive out of order."""
     folder = f"{storage.output_folder(spark, output_dir, 'live')}/price_changes"
     reports.follow_price_changes(inputs.stream(spark, data_dir, "raw_listings"), folder).awaitTermination()
-    return reports.PRICE_CHANGES.read(spark, folder)
+    return reports.PRICE_CHANGES.read(spark, folder).drop("bucket")

@@ -15,13 +15,14 @@ from staymart.history.changes import price_changes, price_observations
 from staymart.market.analyses import availability_by_date
 from staymart.operators.entities import LISTING, by_listing, one_row_per_listing
 from staymart.operators.nights import LISTING_CALENDAR
-from staymart.operators.tallies import PRICE_SUM, ROWS, tally
+from staymart.operators.tallies import PRICE_SUM, ROWS
 from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT
 from staymart.sources import storage
-from staymart.sources.tables import clustered, partitions_of
+from staymart.sources.tables import id_bucket, partitions_of
 from staymart.streaming.sinks import LiveTable, start
 
 _SEGMENT = (*SNAPSHOT, "neighbourhood_cleansed", "room_type")
+_BUCKET = f"{id_bucket('id')} AS bucket"
 _PRICE_SUMS = {
     "priced_rows": "sum(priced_rows)",
     "price_sum": "sum(price_sum)",
@@ -31,14 +32,15 @@ _PRICE_SUMS = {
 
 
 def _availability(log: DataFrame) -> DataFrame:
-    latest = log.groupBy(*SNAPSHOT, "date", "available").agg(*named(copies="max_by(copies, batch)"))
-    calendar = clean(latest, CALENDAR, [*SNAPSHOT, "calendar_date", "available"], carry=["copies"])
-    return availability_by_date(calendar, *SNAPSHOT)
+    return availability_by_date(log, *SNAPSHOT)
 
 
 def _reviews_by_month(log: DataFrame) -> DataFrame:
-    months = log.groupBy("city", *named(review_month=month_label("review_date")))
-    return months.agg(*named(total_reviews="count(*)", latest_review="max(review_date)"))
+    return log.groupBy("city", "review_month").agg(*named(total_reviews="count(*)", latest_review="max(review_date)"))
+
+
+def _price_changes(log: DataFrame) -> DataFrame:
+    return price_changes(log).selectExpr("*", _BUCKET)
 
 
 def _prices_by_segment(log: DataFrame) -> DataFrame:
@@ -47,43 +49,50 @@ def _prices_by_segment(log: DataFrame) -> DataFrame:
 
 
 DAILY_AVAILABILITY = LiveTable(
-    "city STRING, snapshot_date DATE, date STRING, available STRING, copies BIGINT", SNAPSHOT, _availability
+    "city STRING, snapshot_date DATE, calendar_date DATE, available STRING, copies BIGINT", SNAPSHOT, _availability
+)
+MONTHLY_REVIEWS = LiveTable(
+    "city STRING, id STRING, review_date DATE, review_month STRING", ["review_month"], _reviews_by_month
 )
-MONTHLY_REVIEWS = LiveTable("city STRING, id STRING, review_date DATE", ["city"], _reviews_by_month)
 NEIGHBOURHOOD_PRICES = LiveTable(
     """city STRING, snapshot_date DATE, neighbourhood_cleansed STRING, room_type STRING, priced_rows BIGINT,
     price_sum DOUBLE, min_price DOUBLE, max_price DOUBLE""",
     SNAPSHOT,
     _prices_by_segment,
 )
-PRICE_CHANGES = LiveTable("city STRING, snapshot_date DATE, id STRING, price DOUBLE", ["city"], price_changes)
+PRICE_CHANGES = LiveTable(
+    "city STRING, snapshot_date DATE, id STRING, price DOUBLE, bucket INT", ["city", "bucket"], _price_changes
+)
 
 
 def follow_daily_availability(raw_calendar: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``DAILY_AVAILABILITY`` current.
 
-    Spark's state counts rows per snapshot and raw date and flag. Only those counts are cleaned, not the rows.
+    Each batch logs its own counts per snapshot, date and flag. Only those counts are cleaned, not the rows.
     """
+    columns = [*SNAPSHOT, "calendar_date", "available"]
 
-    def on_batch(changed_counts: DataFrame, batch: int) -> None:
-        DAILY_AVAILABILITY.update(raw_calendar.sparkSession, folder, changed_counts.repartition(*SNAPSHOT), batch)
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        DAILY_AVAILABILITY.update(raw_calendar.sparkSession, folder, clean_tally(rows, CALENDAR, columns), batch)
 
-    return start(tally(raw_calendar, *SNAPSHOT, "date", "available"), folder, on_batch, interval)
+    return start(raw_calendar.select(*SNAPSHOT, "date", "available"), folder, on_batch, interval)
 
 
 def follow_monthly_reviews(raw_reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``MONTHLY_REVIEWS`` current, counting each (city, id, date) once.
 
     A review may be sent again years later, so none can ever be forgotten. The log, which holds each one
-    once, serves as that memory instead of a state store that could only grow.
+    once, serves as that memory instead of a state store that could only grow. A batch reads only the
+    months that it mentions, and rewrites only those in which it has a new review.
     """
     spark = raw_reviews.sparkSession
     review = ["city", "id", "review_date"]
+    month = f"{month_label('review_date')} AS review_month"
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        with storage.cached(rows.distinct()) as arrived:
-            seen = MONTHLY_REVIEWS.log(spark, folder).read(partitions_of(arrived, ["city"])).where(f"batch < {batch}")
-            MONTHLY_REVIEWS.update(spark, folder, clustered(arrived.join(seen, review, "left_anti"), ["city"]), batch)
+        with storage.cached(rows.distinct().selectExpr("*", month)) as arrived:
+            seen = MONTHLY_REVIEWS.log(spark, folder).read(partitions_of(arrived, ["review_month"]))
+            MONTHLY_REVIEWS.update(spark, folder, arrived.join(seen.where(f"batch < {batch}"), review, "anti"), batch)
 
     return start(evaluated_once(clean(raw_reviews, REVIEWS, review)).dropna(), folder, on_batch, interval)
 
@@ -110,7 +119,7 @@ def follow_neighbourhood_prices(
             .groupBy(*_SEGMENT)
             .agg(*named(**_PRICE_SUMS))
         )
-        NEIGHBOURHOOD_PRICES.update(raw_calendar.sparkSession, folder, clustered(sums), batch)
+        NEIGHBOURHOOD_PRICES.update(raw_calendar.sparkSession, folder, sums, batch)
 
     return start(raw_calendar.select(*LISTING_CALENDAR, "price"), folder, on_batch, interval)
 
@@ -119,10 +128,11 @@ def follow_price_changes(raw_listings: DataFrame, folder: str, interval: str | N
     """Keep ``PRICE_CHANGES`` current.
 
     The log keeps every price that was seen, not just the changes, because a snapshot that arrives late can
-    create, alter or cancel the change that follows it.
+    create, alter or cancel the change that follows it. A batch redoes only the id buckets that it touches in a city.
     """
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        PRICE_CHANGES.update(raw_listings.sparkSession, folder, clustered(price_observations(rows), ["city"]), batch)
+        observations = price_observations(rows).selectExpr("*", _BUCKET)
+        PRICE_CHANGES.update(raw_listings.sparkSession, folder, observations, batch)
 
     return start(clean(raw_listings, LISTINGS, [*LISTING, "price"]), folder, on_batch, interval)

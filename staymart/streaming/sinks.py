@@ -2,7 +2,7 @@
 
 After a stop, Spark replays the unfinished batch under the same number. Each batch therefore writes its
 entries to its own folders of a log, where a replay overwrites them, and then rebuilds the partitions of
-the result that it touched. Nothing has a watermark, so no row is ever too late.
+the result that it touched. Spark keeps no state and no watermark, so no row is ever too late.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from staymart.sources.tables import PartitionedTable, clustered
+from staymart.sources import storage
+from staymart.sources.tables import PartitionedTable, clustered, partitions_of
 
 
 def start(
@@ -49,7 +50,9 @@ class LiveTable:
     def update(self, spark: SparkSession, folder: str, entries: DataFrame, batch: int) -> None:
         """Log one batch's entries and rebuild the partitions they fall in."""
         log = self.log(spark, folder)
-        log.write(entries.selectExpr("*", f"{batch}L AS batch"))
-        if touched := [partition[:-1] for partition in log.partitions(batch=batch)]:
+        with storage.cached(entries):
+            touched = partitions_of(entries, self.partition_by)
+            log.write(clustered(entries, self.partition_by).selectExpr("*", f"{batch}L AS batch"))
+        if touched:
             rows = clustered(self.derive(log.read(touched)), self.partition_by)
             PartitionedTable(spark, f"{folder}/table", rows.schema, self.partition_by).replace(rows, touched)

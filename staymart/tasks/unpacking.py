@@ -1,12 +1,11 @@
 """Unpacking delivered files, the one step of an ingest that Spark has no expression for.
 
 A file is a row with a ``file_name`` and either its ``content`` or the ``path`` where it is stored. Files
-are streamed, so no task holds an unpacked file whole.
+are streamed: a task holds a few tens of megabytes of one, or one line if that is longer.
 """
 
 from __future__ import annotations
 
-import codecs
 import gzip
 import hashlib
 import io
@@ -14,30 +13,42 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
+from staymart.tasks.records import count_records, stretches
+
 _BROKEN_ARCHIVE = (EOFError, gzip.BadGzipFile, zlib.error)
 
-# A record and its line end. It does not match while a quoted field is still open.
-_RECORD = r'(?:[^"\n]+|(?<![^,\n])"(?:[^"]+|"")*+"|(?<=[^,\n])")*+\n'
-_FIRST_RECORD = re.compile(rf"(?:\r?\n)*+({_RECORD}|[^\n]+\n?)")
-_WHOLE_RECORDS = re.compile(f"(?:{_RECORD})*+")
+_CHUNK_BYTES = 4 << 20
+
+# An archive of up to this many chunks is checked by unpacking it into memory; a larger one takes a pass of its own.
+_CHUNKS_HELD = 8
 
 _BLOCK_FIELDS = pa.schema(
-    [("block_no", pa.int64()), ("header", pa.string()), ("text", pa.string()), ("invalid_bytes", pa.int64())]
+    {
+        "block_no": pa.int64(),
+        "header": pa.string(),
+        "text": pa.string(),
+        "invalid_bytes": pa.int64(),
+        "mended": pa.list_(pa.int32()),
+    }
 )
+_LISTING_FIELDS = pa.schema({"path": pa.string(), "length": pa.int64(), "landed_at": pa.timestamp("us")})
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
-    """Each file's text in blocks of whole records. An unreadable file gives one block without a header."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_size: int, lookahead: int, headers_only: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each file's text in blocks of whole, well-quoted records. An unreadable file gives one block without a header."""
     for batch in batches:
         labels = batch.drop_columns([name for name in ("content", "path") if name in batch.column_names])
         owners, blocks, size = [], [], 0
         for index, file in enumerate(_rows(batch)):
-            for block in _blocks(file, block_size):
+            for block in _blocks(file, block_size, lookahead, headers_only):
                 owners.append(index)
                 blocks.append(block)
                 size += len(block["text"])
@@ -55,37 +66,70 @@ def extract_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["file_name", "target"]).append_column("unpacked_bytes", sizes)
 
 
-def _blocks(file: dict, block_size: int) -> Iterator[dict]:
-    header, block_no, invalid_bytes = None, 0, 0
-    for text, dropped in _decoded(file, block_size) if _is_intact(file) else ():
-        invalid_bytes += dropped
-        if header is None and (first := _FIRST_RECORD.match(text)):
-            header, text = re.sub(r"\r?\n\Z", "", first[1]), text[first.end() :]
-        if header is not None:
-            yield {"block_no": block_no, "header": header, "text": text, "invalid_bytes": invalid_bytes}
-            block_no, invalid_bytes = block_no + 1, 0
-    if header is None:
-        yield {"block_no": 0, "header": None, "text": "", "invalid_bytes": 0}
-
-
-def _decoded(file: dict, block_size: int) -> Iterator[tuple[str, int]]:
-    """The file's valid UTF-8 text, cut between records, with the number of bytes dropped from each piece."""
-    decoder = codecs.getincrementaldecoder("utf-8")(errors="ignore")
-    text, dropped, at_start, cut_at = "", 0, True, block_size
-    for chunk in _chunks(file, block_size):
-        decoded = decoder.decode(chunk)
-        dropped += len(chunk) - len(decoded.encode())
-        text += decoded.removeprefix("\ufeff") if at_start else decoded
-        at_start = at_start and not decoded
-        if len(text) >= cut_at:
-            end = _WHOLE_RECORDS.match(text).end()
-            yield text[:end], dropped
-            text, dropped, cut_at = text[end:], 0, max(block_size, 2 * (len(text) - end))
-    yield text, dropped
+def list_files(folder: str) -> Iterator[pa.RecordBatch]:
+    """The files below ``folder``, empty ones too, but for those in or under a name that starts with ``.`` or ``_``."""
+    system, root = _locate(folder)
+    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+    files = (
+        {"path": folder + below, "length": entry.size, "landed_at": entry.mtime_ns // 1000}
+        for entry in entries
+        if entry.is_file and not re.search("/[._]", below := entry.path.removeprefix(root))
+    )
+    for some in batched(files, 10_000):
+        yield pa.RecordBatch.from_pylist(some, _LISTING_FIELDS)
+
+
+def _blocks(file: dict, block_size: int, lookahead: int, headers_only: bool) -> Iterator[dict]:
+    dropped: list[int] = []
+    parts = stretches(_decoded(_checked_chunks(file) or (), dropped), block_size, lookahead)
+    header, _ = next(parts, (None, False))
+    for block_no, held in enumerate(_grouped(() if headers_only else parts, block_size)):
+        text, invalid_bytes = "".join(text for text, _ in held), sum(dropped)
+        dropped.clear()
+        yield dict(zip(_BLOCK_FIELDS.names, (block_no, header, text, invalid_bytes, _mended_indexes(held))))
+
+
+def _grouped(parts: Iterable[tuple[str, bool]], block_size: int) -> Iterator[list[tuple[str, bool]]]:
+    """The stretches in groups of about a block. The last group may be empty."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if 2 * size >= block_size:
+            yield held
+            held, size = [], 0
+    yield held
+
+
+def _mended_indexes(parts: list[tuple[str, bool]]) -> list[int]:
+    indexes, records = [], 0
+    for text, mended in parts if any(mended for _, mended in parts) else ():
+        indexes += [records] * mended
+        records += count_records(text)
+    return indexes
+
+
+def _decoded(chunks: Iterable[bytes], dropped: list[int]) -> Iterator[str]:
+    """The valid UTF-8 text in pieces of whole lines. The number of bytes that each loses is added to ``dropped``."""
+    for number, lines in enumerate(_whole_lines(chunks)):
+        text = lines.decode(errors="ignore")
+        dropped.append(len(lines) - len(text.encode()))
+        yield text if number else text.removeprefix("\ufeff")
+
+
+def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    unfinished = []
+    for chunk in chunks:
+        lines, line_end, rest = chunk.rpartition(b"\n")
+        if line_end:
+            yield b"".join([*unfinished, lines, line_end])
+            unfinished = []
+        unfinished.append(rest)
+    yield b"".join(unfinished)
 
 
 def _extract(file: dict) -> int | None:
-    if not _is_intact(file):
+    if (chunks := _checked_chunks(file)) is None:
         return None
     system, target = _locate(file["target"])
     existing = system.get_file_info(target)
@@ -96,24 +140,26 @@ def _extract(file: dict) -> int | None:
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
     system.create_dir(folder)
     with system.open_output_stream(unfinished, compression=None) as output:
-        size = sum(output.write(chunk) for chunk in _chunks(file))
+        size = sum(output.write(chunk) for chunk in chunks)
     system.move(unfinished, target)
     return size
 
 
-def _is_intact(file: dict) -> bool:
-    """Whether there is a file and, if it is an archive, whether all of it unpacks."""
+def _checked_chunks(file: dict) -> Iterator[bytes] | None:
+    """The unpacked bytes, or None if there is no file or if any part of its archive is broken."""
     if file.get("content", file.get("path")) is None:
-        return False
+        return None
+    chunks = _chunks(file)
     try:
-        for _ in _chunks(file) if file["file_name"].endswith(".gz") else ():
+        held = list(islice(chunks, _CHUNKS_HELD))
+        for _ in _chunks(file) if len(held) == _CHUNKS_HELD and file["file_name"].endswith(".gz") else ():
             pass
     except _BROKEN_ARCHIVE:
-        return False
-    return True
+        return None
+    return chain(held, chunks)
 
 
-def _chunks(file: dict, size: int = 1 << 20) -> Iterator[bytes]:
+def _chunks(file: dict) -> Iterator[bytes]:
     if "content" in file:
         stored = io.BytesIO(file["content"])
     else:
@@ -121,7 +167,7 @@ def _chunks(file: dict, size: int = 1 << 20) -> Iterator[bytes]:
         stored = system.open_input_file(path)
     with stored:
         stream = gzip.GzipFile(fileobj=stored, mode="rb") if file["file_name"].endswith(".gz") else stored
-        while chunk := stream.read(size):
+        while chunk := stream.read(_CHUNK_BYTES):
             yield chunk
         if stream is not stored and stored.tell() == 0:
             raise EOFError("An empty file is no archive")

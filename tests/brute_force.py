@@ -16,6 +16,9 @@ from staymart.schemas import DATASETS, Dataset, Kind
 
 BY_NAME = {dataset.name: dataset for dataset in DATASETS}
 
+# An unclosed quote makes the rest of a file one field.
+csv.field_size_limit(1 << 30)
+
 
 def clean_cell(cell: str | None, kind: Kind):
     if cell in (None, "", "N/A", "NaN", "null", "NULL"):

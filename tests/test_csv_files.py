@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import random
 
 import pytest
 
 from staymart.cleaning.tables import clean
-from staymart.plans import ingest
 from staymart.schemas import LISTINGS, REVIEWS
-from staymart.sources import csv_files, csv_salvage, deliveries, inputs, tables
+from staymart.sources import csv_files, deliveries, inputs
 from staymart.sources.csv_tables import CsvTable, Dialect
+from staymart.tasks.records import stretches
 from tests import brute_force
 from tests.builders import JANUARY, csv_bytes, delivery, frame, landed, read_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -54,43 +56,59 @@ def test_quote_inside_a_field_and_lone_return_are_ordinary(spark):
     assert_same_rows(rows.select("id", "comments"), [("1", '50" screen'), ("2", "a\rb"), ("3", "x")])
 
 
-@pytest.mark.parametrize(
-    "damaged, comment",
-    [
-        ('"never closed, sadly', "never closed, sadly"),
-        ('never opened, sadly"', "never opened, sadly"),
-        ('"a "great" flat, really"', 'a "great" flat, really'),
-        ('a 50" screen', 'a 50" screen'),
-        ('"first line\nsecond, last', "first line\nsecond, last"),
-        ('"said ""hi"", left', 'said "hi", left'),
-        ('"""cut", at," commas"""', "cut, at, commas"),
-    ],
-)
-def test_salvage_restores_the_damaged_record_and_keeps_its_neighbours(spark, damaged, comment):
-    content = f'listing_id,comments,id\n1,"fine,\nthanks",11\n2,{damaged},12\n3,"also, fine",13\n4,short\n'
-    found = csv_salvage.recover_misquoted_files(blocks_of(spark, content.encode())).orderBy("record_no")
-    assert [(row.record_no, row.salvaged, *json.loads(row.cells).values()) for row in found.collect()] == [
-        (1, False, "1", "fine,\nthanks", "11"),
-        (2, True, "2", comment, "12"),
-        (3, False, "3", "also, fine", "13"),
-        (4, False, "4", "short", None),
-    ]
-
-
-def test_salvage_leaves_sound_records_as_they_are(spark, data_dir):
-    blocks = csv_files.with_layout(csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files")))
-    record = ["delivery_id", "block_no", "record_index"]
-    plain = csv_files.split_records(blocks).selectExpr(*record, "fields AS plain_fields")
-    both = csv_salvage.salvage_records(blocks).join(plain, record, "full")
-    sound = "if(salvaged, size(plain_fields) > width AND size(fields) = width, fields <=> plain_fields)"
-    assert rows_of(both.selectExpr(sound).distinct()) == [(True,)]
-
-
-def test_ingest_can_salvage_while_loading(spark, tmp_path):
-    files = landed(spark, delivery(1, NAME, b'listing_id,comments\n1,"open, end\n2,"next"\n'))
-    ingest.ingest(files, str(tmp_path), salvage=True)
-    published = tables.published(spark, str(tmp_path), REVIEWS).read()
-    assert_same_rows(published.select("listing_id", "comments"), [("1", "open, end"), ("2", "next")])
+DAMAGED_COMMENTS = {
+    '"never closed, sadly': "never closed, sadly",
+    'never opened, sadly"': "never opened, sadly",
+    '"a "great" flat, really"': 'a "great" flat, really',
+    'a 50" screen': 'a 50" screen',
+    'nice, a 50" screen, too': 'nice, a 50" screen, too',
+    '"first line\nsecond, last': "first line\nsecond, last",
+    'first, line\r\n\r\nsecond\nlast"': "first, line\r\n\r\nsecond\nlast",
+    '"said ""hi"", left': 'said "hi", left',
+    'said ""hi"", left"': 'said "hi", left',
+}
+SOUND_COMMENTS = ("fine,\nthanks", "Stayed twice:\n2023-05-01,2023-06-01", "Bill:\n5,88,3\nFair.", "\nlate", "plain")
+
+
+@pytest.mark.parametrize("block_size", [2, 300, csv_files.BLOCK_SIZE])
+@pytest.mark.parametrize("last_columns", [["id"], []], ids=["middle", "last"])
+def test_salvage_restores_damaged_records_and_keeps_their_neighbours(spark, block_size, last_columns):
+    rest = ["7"] * len(last_columns)
+    content, expected = csv_bytes([["listing_id", "comments", *last_columns]]), []
+    for damaged, comment in DAMAGED_COMMENTS.items():
+        for sound in SOUND_COMMENTS:
+            neighbours = [["N/A", sound, *rest], ["3", "a, b", *rest]]
+            content += f"{','.join([' 1', damaged, *rest])}\r\n".encode() + csv_bytes(neighbours)
+            expected += [(True, " 1", comment, *rest), *((False, *record) for record in neighbours)]
+    found = csv_files.records_by_name(blocks_of(spark, content, block_size=block_size)).orderBy("record_no").collect()
+    assert [(row.salvaged, *json.loads(row.cells).values()) for row in found] == expected
+    assert [row.record_no for row in found] == list(range(1, len(expected) + 1))
+
+
+def test_an_unclosed_quote_in_a_large_file_costs_no_record_and_no_large_block(spark):
+    content = b'listing_id,price\n1,"$5\n' + b"2,$1234567890123456789012345678901234.00\n" * 500_000
+    blocks = blocks_of(spark, content, f"{NAME}.gz")
+    assert blocks.selectExpr("max(length(text))").first()[0] <= 2 * csv_files.BLOCK_SIZE
+    assert rows_of(csv_files.record_counts(blocks).select("records", "salvaged_records")) == [(500_001, 1)]
+
+
+@pytest.mark.parametrize("header", ["id,a,b", "a,id", "a,b", "id"])
+def test_any_text_leaves_well_quoted_and_the_same_however_it_is_cut(header):
+    chance = random.Random(1)
+    for _ in range(2000):
+        text = f"{header}\n{''.join(chance.choices(['"', '"', ',', ',', '\n', '\r\n', '1', 'x', ' '], k=30))}"
+        whole = list(stretches(iter([text]), 1000))
+        by_line = list(stretches(iter(io.StringIO(text, newline="\n")), 1))
+        assert [part for part in whole if part[1]] == [part for part in by_line if part[1]]
+        (cut,) = {"".join(stretch for stretch, _ in parts[1:]) for parts in (whole, by_line)}
+        list(csv.reader(io.StringIO(cut, newline=""), strict=True))
+        assert not any(mended for _, mended in stretches(iter([f"{header}\n{cut}"]), 1000))
+
+
+def test_salvage_leaves_well_quoted_records_of_any_width_as_they_are(spark, data_dir):
+    assert csv_files.readable_blocks(inputs.table(spark, data_dir, "landed_files")).where("size(mended) > 0").isEmpty()
+    split_text = blocks_of(spark, b'id,comments\n1,"""cut", at," commas"""\n')
+    assert rows_of(csv_files.split_records(split_text).select("fields")) == [(["1", '"cut', " at", ' commas"'],)]
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from staymart.market import analyses
-from staymart.plans import publish
+from staymart.plans import ingest, publish
 from staymart.registry import JOBS
 from staymart.schemas import CALENDAR
 from staymart.sources import csv_files, deliveries, inputs
@@ -63,3 +63,13 @@ def test_file_content_is_unpacked_without_being_shuffled(spark, awkward_dir):
     landed = inputs.table(spark, awkward_dir, "landed_files")
     plan = executed_plan(csv_files.unpack(deliveries.current(landed), landed))
     assert "Exchange" not in plan[: re.search(r"FileScan parquet \[[^\]]*content#", plan).start()]
+
+
+def test_ledger_statistics_shuffle_no_text(spark, awkward_dir, tmp_path):
+    with ingest.started_run(inputs.table(spark, awkward_dir, "landed_files"), str(tmp_path)) as run:
+        above_blocks = executed_plan(run.ledger_entries(CALENDAR)).partition("InMemoryTableScan")[0]
+    assert re.findall("Exchange|HashAggregate", above_blocks) == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_text_rule_is_traced_without_a_shuffle(spark, awkward_dir):
+    assert "Exchange" not in executed_plan(JOBS["trace_text_rule"](spark, awkward_dir))

@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staymart.plain_sql import statement_for
+from staymart.plans import ingest
 from staymart.schemas import DATASETS, REVIEWS
+from staymart.sources import tables
+from staymart.sources.catalog import Database
 from staymart.streaming import jobs
 from staymart.streaming.file_ingest import LiveWarehouse
 from staymart.streaming.sinks import LiveTable
 from tests import brute_force
-from tests.builders import FEBRUARY, JANUARY, MARCH, delivery, read_rows, write_rows
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.builders import FEBRUARY, JANUARY, MARCH, delivery, file_states, landed, read_rows, write_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def arrive(data_dir: Path, table: str, rows: list[dict]) -> None:
@@ -65,9 +68,13 @@ def test_file_ingest_ends_with_exactly_the_current_deliveries(spark, awkward_dir
     sink = (LiveWarehouse, "load_batch")
     run_in_three_parts(spark, jobs.stream_file_ingest, "landed_files", rows, tmp_path, monkeypatch, sink)
     warehouse, current = LiveWarehouse(spark, str(tmp_path / "out")), brute_force.files(rows)
+    database = Database(spark, "streamed", warehouse.folder)
+    database.rebuild()
+    ingest.ingest(landed(spark, *rows), f"{tmp_path}/batch")
     for dataset in DATASETS:
-        published = warehouse.table(dataset).read().drop("processed_date", "delivery_id", "batch")
-        assert_same_rows(published, brute_force.table_rows(current, dataset))
+        assert_same_rows(database.table(dataset), rows_of(tables.published(spark, f"{tmp_path}/batch", dataset).read()))
+        assert spark.read.parquet(warehouse.table(dataset).folder).columns == dataset.schema.names
+        assert_same_rows(database.table(dataset).drop("processed_date"), brute_force.table_rows(current, dataset))
     statuses = dict(warehouse.ledger.read().select("delivery_id", "status").collect())
     assert all(statuses[file.delivery_id] == file.status for file in current)
 
@@ -97,3 +104,35 @@ def test_late_rows_move_and_cancel_stored_price_changes(spark, tmp_path):
         arrive(tmp_path / "in", "raw_listings", rows)
         changes = jobs.stream_listing_price_changes(spark, f"{tmp_path}/in", f"{tmp_path}/out")
         assert_same_rows(changes.select("snapshot_date", "previous_snapshot", "price_ratio"), expected)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.stream_monthly_reviews, "raw_reviews"),
+        (jobs.stream_listing_price_changes, "raw_listings"),
+        (jobs.stream_daily_availability, "raw_calendar"),
+    ],
+)
+def test_one_new_row_costs_one_partition_and_no_state(spark, tmp_path, monkeypatch, job, table):
+    rows = [
+        {"id": str(number), "date": f"2024-0{1 + number % 6}-01", "price": str(day.month), "snapshot_date": day}
+        for number in range(30)
+        for day in (JANUARY, FEBRUARY)
+    ]
+    arrive(tmp_path / "in", table, [row | {"city": "a"} for row in rows])
+    job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    (folder,) = (tmp_path / "out").iterdir()
+    before, read, scan = file_states(folder / "table"), set(), tables.PartitionedTable.scan
+
+    def recording(stored, partitions):
+        read.update(partitions)
+        return scan(stored, partitions)
+
+    monkeypatch.setattr(tables.PartitionedTable, "scan", recording)
+    monkeypatch.setattr(LiveTable, "read", lambda *_: spark.range(0))
+    arrive(tmp_path / "in", table, [rows[-1] | {"city": "a", "date": "2024-03-02", "price": "0.5"}])
+    job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    written = {Path(file).parent for file in file_states(folder / "table").keys() - before.keys()}
+    assert len(read) == len(written) == 1
+    assert not (folder / "checkpoint/state").exists()
