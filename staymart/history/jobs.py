@@ -14,16 +14,18 @@ def upsert_current_listings(spark: SparkSession, data_dir: str, output_dir: str
     """Merge each snapshot into the stored table of every listing's newest version, and return it."""
     table = merges.current_listings(spark, storage.output_folder(spark, output_dir, "history"))
     for snapshot in inputs.snapshots(spark, data_dir, LISTINGS, merges.MERGED_COLUMNS[LISTINGS]):
-        merges.merge_listings(table, snapshot)
-    return table.read().drop("last_scraped")
+        table.merge(snapshot)
+    described = ("name", "host_id", "neighbourhood_cleansed", "room_type", "price")
+    return merges.with_activity(table).select("id", "city", *described, "first_seen", "last_seen", "active")
 
 
 def merge_review_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each snapshot into the stored table that has every review once, and return it."""
     table = merges.review_history(spark, storage.output_folder(spark, output_dir, "history"))
     for snapshot in inputs.snapshots(spark, data_dir, REVIEWS, merges.MERGED_COLUMNS[REVIEWS]):
-        merges.merge_reviews(table, snapshot)
-    return table.read()
+        table.merge(snapshot)
+    described = ("listing_id", "review_date", "reviewer_id", "reviewer_name", "comments")
+    return table.read().select("id", *described, "city", "first_seen", "last_seen")
 
 
 def merge_latest_nights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,20 +1,21 @@
 """Stored tables that keep the newest version of every listing, review and night.
 
 A merge keeps, per key, the greatest row under a total order that starts with the snapshot date. So
-snapshots can be merged in any order and any number of times. Only the partitions that a snapshot
-touches are read and rewritten.
+snapshots can be merged in any order and any number of times. Only what a snapshot changes is rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staymart.functions.expressions import named
-from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT
-from staymart.sources.tables import Partition, PartitionedTable, clustered, partitions_of
+from staymart.operators.skew import Lookup
+from staymart.schemas import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT, Dataset
+from staymart.sources import storage
+from staymart.sources.tables import PartitionedTable, clustered, id_bucket, partitions_of
 
 # After the snapshot date, these decide between rows of one id. The greatest wins, and null is lowest.
 _LISTING_ORDER = ("last_scraped", "price", "city", "name", "host_id", "neighbourhood_cleansed", "room_type")
@@ -28,18 +29,108 @@ MERGED_COLUMNS = {
 }
 
 
-def current_listings(spark: SparkSession, folder: str) -> PartitionedTable:
-    """One row per listing id. A listing is ``active`` while its city's newest snapshot has it."""
-    columns = """id STRING, city STRING, name STRING, host_id STRING, neighbourhood_cleansed STRING,
-        room_type STRING, price DOUBLE, first_seen DATE, last_seen DATE, active BOOLEAN, last_scraped STRING"""
-    return PartitionedTable(spark, f"{folder}/current_listings", StructType.fromDDL(columns), ["city"])
+@dataclass(frozen=True)
+class MergedById:
+    """One row per id, stored as a narrow ``index`` that points into ``versions`` of the other columns.
+
+    Most of a snapshot repeats what is known. Such rows only move ``last_seen`` in the index, and their text is
+    neither read nor written again.
+    """
+
+    spark: SparkSession
+    folder: str
+    dataset: Dataset
+    order: tuple[str, ...]
+
+    @property
+    def index(self) -> PartitionedTable:
+        """Each id's dates, the ``fingerprint`` of its current version, and the ``run`` that stored that."""
+        columns = "id STRING, fingerprint BINARY, run INT, first_seen DATE, last_seen DATE, bucket INT, city STRING"
+        return PartitionedTable(self.spark, f"{self.folder}/index", StructType.fromDDL(columns), ["bucket", "city"])
+
+    @property
+    def versions(self) -> PartitionedTable:
+        """The new and the changed rows of each run. They are written first, so a crash leaves no dangling entry."""
+        schema = StructType([self.dataset.schema[name] for name in ("id", *self.order)]).add("run", "integer")
+        return PartitionedTable(self.spark, f"{self.folder}/versions", schema, ["run"])
+
+    @property
+    def log(self) -> PartitionedTable:
+        """The snapshots that were merged, each with its rows and how many of them had no id."""
+        columns = "city STRING, snapshot_date DATE, row_count BIGINT, rows_without_id BIGINT"
+        return PartitionedTable(self.spark, f"{self.folder}/log", StructType.fromDDL(columns))
+
+    def read(self) -> DataFrame:
+        """Each id's current version, with its ``first_seen`` and ``last_seen``."""
+        rows = self.index.read().drop("city").join(self.versions.read(), ["id", "run"])
+        return rows.select("id", *self.order, "first_seen", "last_seen")
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge cleaned rows. The index is read in the buckets of their ids, and rewritten where it changes."""
+        counts = named(row_count="count(*)", rows_without_id="count_if(id IS NULL)")
+        self.log.write(rows.groupBy(*SNAPSHOT).agg(*counts))
+        run = storage.last_run(self.spark, self.versions.folder) + 1
+        decided = self._decided(storage.materialized(self._news(rows), "merge-news"))
+        fresh = decided.where("wins").selectExpr("id", "version.*", f"{run} AS run")
+        self.versions.write(fresh)
+
+        entries = decided.selectExpr(
+            "id",
+            "if(wins, fingerprint, old.fingerprint) AS fingerprint",
+            f"if(wins, {run}, old.run) AS run",
+            "least(first_seen, old.first_seen) AS first_seen",
+            "greatest(last_seen, old.last_seen) AS last_seen",
+            "bucket",
+            "if(wins, version.city, old.city) AS city",
+        )
+        homes = decided.selectExpr("bucket", "explode(array(old.city, if(wins, version.city, NULL))) AS city")
+        if touched := partitions_of(homes, self.index.partition_by):
+            others = self.index.read(touched).join(entries, "id", "anti")
+            self.index.replace(clustered(others.unionByName(entries), self.index.partition_by), touched)
+
+    def _news(self, rows: DataFrame) -> DataFrame:
+        """Each id's best incoming ``version`` beside its ``old`` index entry, unless that already says it all."""
+        best = f"max(struct(snapshot_date, struct({', '.join(self.order)}) AS version))"
+        identified = rows.where("id IS NOT NULL").selectExpr("*", f"{id_bucket('id')} AS bucket")
+        known = self.index.read(partitions_of(identified, ["bucket"])).selectExpr("id", "struct(*) AS old")
+        seen = {"first_seen": "min(snapshot_date)", "last_seen": "max(snapshot_date)"}
+        rival = "last_seen = old.last_seen AND fingerprint != old.fingerprint"
+        return (
+            identified.groupBy("id")
+            .agg(*named(best=best, bucket="min(bucket)", **seen))
+            .selectExpr("* EXCEPT (best)", "best.version", "unhex(sha2(to_json(best.version), 256)) AS fingerprint")
+            .join(known, "id", "left")
+            .selectExpr("*", f"{rival} AS tied")
+            .where("old IS NULL OR tied OR first_seen < old.first_seen OR last_seen > old.last_seen")
+        )
+
+    def _decided(self, news: DataFrame) -> DataFrame:
+        """Add whether a different version ``wins``. Only a tie in time needs the stored version to decide that."""
+        rivals = self.versions.read(partitions_of(news.where("tied").select("old.run"), ["run"]))
+        rivals = rivals.selectExpr("id", "run", f"struct({', '.join(self.order)}) AS rival")
+        newer = "last_seen > old.last_seen AND fingerprint != old.fingerprint"
+        return (
+            news.selectExpr("*", "old.run")
+            .join(rivals, ["id", "run"], "left")
+            .selectExpr("*", f"old IS NULL OR if(tied, version > rival, {newer}) AS wins")
+        )
+
+
+def current_listings(spark: SparkSession, folder: str) -> MergedById:
+    """One row per listing id, in its newest version. Listings that vanished stay."""
+    return MergedById(spark, f"{folder}/current_listings", LISTINGS, _LISTING_ORDER)
+
+
+def review_history(spark: SparkSession, folder: str) -> MergedById:
+    """One row per review id, in its latest wording. Reviews that were withdrawn stay."""
+    return MergedById(spark, f"{folder}/review_history", REVIEWS, _REVIEW_ORDER)
 
 
-def review_history(spark: SparkSession, folder: str) -> PartitionedTable:
-    """One row per review id, in its latest wording. Reviews that were withdrawn stay."""
-    columns = """id STRING, listing_id STRING, review_date DATE, reviewer_id STRING, reviewer_name STRING,
-        comments STRING, city STRING, first_seen DATE, last_seen DATE"""
-    return PartitionedTable(spark, f"{folder}/review_history", StructType.fromDDL(columns), ["city"])
+def with_activity(table: MergedById) -> DataFrame:
+    """The table's rows, each ``active`` while its city's newest snapshot has it."""
+    newest = Lookup(table.log.read().groupBy("city").agg(*named(newest="max(snapshot_date)")))
+    rows = newest.attach(table.read(), ["city"], spread_by=["id"])
+    return rows.selectExpr("* EXCEPT (newest)", "last_seen = newest AS active")
 
 
 def latest_nights(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -49,31 +140,11 @@ def latest_nights(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/latest_nights", StructType.fromDDL(columns), ["city", "stay_year"])
 
 
-def merge_log(table: PartitionedTable) -> PartitionedTable:
-    """The snapshots given to a table keyed by id, each with its rows and how many of them had no id."""
-    columns = "city STRING, snapshot_date DATE, row_count BIGINT, rows_without_id BIGINT"
-    return PartitionedTable(table.spark, f"{table.folder}_log", StructType.fromDDL(columns))
-
-
-def merge_listings(table: PartitionedTable, listings: DataFrame) -> None:
-    """Merge cleaned listing rows into ``current_listings``."""
-    merged, cities = _merged_by_id(table, listings, _LISTING_ORDER)
-    newest = merge_log(table).read(cities).groupBy("city").agg(*named(newest="max(snapshot_date)"))
-    rows = merged.join(newest, "city").selectExpr("* EXCEPT (newest)", "last_seen = newest AS active")
-    table.replace(clustered(rows, table.partition_by), cities)
-
-
-def merge_reviews(table: PartitionedTable, reviews: DataFrame) -> None:
-    """Merge cleaned review rows into ``review_history``."""
-    merged, cities = _merged_by_id(table, reviews, _REVIEW_ORDER)
-    table.replace(clustered(merged, table.partition_by), cities)
-
-
 def merge_nights(table: PartitionedTable, calendar: DataFrame) -> None:
     """Merge cleaned calendar rows into ``latest_nights``. Within a snapshot the cheapest row wins."""
     key = ("city", "stay_year", "listing_id", "calendar_date")
     dated = calendar.dropna(subset=list(CALENDAR.key)).selectExpr("*", "year(calendar_date) AS stay_year")
-    incoming = _as_versions(dated, [*key, "available", "price"])
+    incoming = dated.selectExpr(*key, "available", "price", "snapshot_date AS first_seen", "snapshot_date AS last_seen")
     stored = table.read(partitions_of(incoming, table.partition_by))
     order = "struct(-unix_date(last_seen), isnull(price), price, isnull(available), available)"
     # Spark sorts to find this minimum, and compares keys far faster if the first one tells them apart.
@@ -84,28 +155,3 @@ def merge_nights(table: PartitionedTable, calendar: DataFrame) -> None:
         .select(*key, "winner.available", "winner.price", "first_seen", "last_seen")
     )
     table.write(clustered(merged, table.partition_by))
-
-
-def _merged_by_id(
-    table: PartitionedTable, rows: DataFrame, order: Sequence[str]
-) -> tuple[DataFrame, list[Partition]]:
-    """The cities that ``rows`` touch and their new content. An id that moves also touches its old city."""
-    counts = named(row_count="count(*)", rows_without_id="count_if(id IS NULL)")
-    merge_log(table).write(rows.groupBy(*SNAPSHOT).agg(*counts))
-
-    incoming = _as_versions(rows.where("id IS NOT NULL"), ["id", *order])
-    known = table.read().join(incoming.select("id").distinct(), "id", "left_semi")
-    cities = partitions_of(rows.select("city").union(known.select("city")), ["city"])
-    merged = (
-        table.read(cities)
-        .select(*incoming.columns)
-        .union(incoming)
-        .groupBy("id")
-        .agg(*named(winner=f"max(struct(last_seen, {', '.join(order)}))", first_seen="min(first_seen)"))
-        .select("id", "winner.*", "first_seen")
-    )
-    return merged, cities
-
-
-def _as_versions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*columns, "snapshot_date AS first_seen", "snapshot_date AS last_seen")

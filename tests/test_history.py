@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import pytest
 
 from staymart.cleaning.tables import clean
 from staymart.history import jobs, merges
 from staymart.plain_sql import statement_for
-from staymart.schemas import CALENDAR, LISTINGS, REVIEWS
+from staymart.schemas import LISTINGS, REVIEWS
 from staymart.sources import inputs
 from tests.builders import FEBRUARY, JANUARY, file_states, frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
-@pytest.mark.parametrize(
-    "dataset, open_table, merge, job",
-    [
-        (LISTINGS, merges.current_listings, merges.merge_listings, jobs.upsert_current_listings),
-        (REVIEWS, merges.review_history, merges.merge_reviews, jobs.merge_review_history),
-        (CALENDAR, merges.latest_nights, merges.merge_nights, jobs.merge_latest_nights),
-    ],
-    ids=["listings", "reviews", "nights"],
-)
-def test_late_and_repeated_snapshots_give_the_same_table(spark, awkward_dir, tmp_path, dataset, open_table, merge, job):
-    table = open_table(spark, str(tmp_path))
-    snapshots = list(inputs.snapshots(spark, awkward_dir, dataset, merges.MERGED_COLUMNS[dataset]))
-    for index in (2, 3, 0, 2, 1):
-        merge(table, snapshots[index])
-    assert_matches_sql(table.read().drop("last_scraped", "stay_year"), statement_for(job), awkward_dir)
+@pytest.mark.parametrize("job", [jobs.upsert_current_listings, jobs.merge_review_history, jobs.merge_latest_nights])
+def test_late_and_repeated_snapshots_give_the_same_table(spark, awkward_dir, monkeypatch, job):
+    in_order = inputs.snapshots
+    monkeypatch.setattr(inputs, "snapshots", lambda *arguments: itemgetter(2, 3, 0, 2, 1)(list(in_order(*arguments))))
+    assert_matches_sql(job(spark, awkward_dir), statement_for(job), awkward_dir)
 
 
 def test_listing_that_moves_leaves_its_old_city_and_touches_no_other(spark, tmp_path):
@@ -35,12 +27,23 @@ def test_listing_that_moves_leaves_its_old_city_and_touches_no_other(spark, tmp_
         return clean(frame(spark, "id STRING, city STRING, snapshot_date DATE", rows), LISTINGS)
 
     table = merges.current_listings(spark, str(tmp_path))
-    merges.merge_listings(table, listings(("1", "a", JANUARY), ("2", "b", JANUARY), ("3", "c", JANUARY)))
-    untouched = file_states(tmp_path / "current_listings/city=c")
-    merges.merge_listings(table, listings(("1", "b", FEBRUARY), (None, "b", FEBRUARY)))
+    table.merge(listings(("1", "a", JANUARY), ("2", "", JANUARY), ("3", "c", JANUARY)))
+    (other_city,) = tmp_path.glob("current_listings/index/*/city=c")
+    untouched = file_states(other_city)
+    table.merge(listings(("1", "", FEBRUARY), (None, "", FEBRUARY)))
     assert_same_rows(
-        table.read().select("id", "city", "first_seen", "active"),
-        [("1", "b", JANUARY, True), ("2", "b", JANUARY, False), ("3", "c", JANUARY, True)],
+        merges.with_activity(table).select("id", "city", "first_seen", "active"),
+        [("1", "", JANUARY, True), ("2", "", JANUARY, False), ("3", "c", JANUARY, True)],
     )
-    assert file_states(tmp_path / "current_listings/city=c") == untouched
-    assert_same_rows(merges.merge_log(table).read().where("rows_without_id > 0"), [("b", FEBRUARY, 2, 1)])
+    assert file_states(other_city) == untouched
+    assert_same_rows(table.log.read().where("rows_without_id > 0"), [("", FEBRUARY, 2, 1)])
+
+
+def test_only_changed_review_text_is_written_and_ties_go_to_the_greatest(spark, tmp_path):
+    table = merges.review_history(spark, str(tmp_path))
+    steps = [(JANUARY, "a", "a"), (FEBRUARY, "a", "m"), (FEBRUARY, "a", "b"), (FEBRUARY, "a", "z")]
+    for day, *comments in steps:
+        rows = [(str(number), comment, "a", day) for number, comment in enumerate(comments)]
+        table.merge(clean(frame(spark, "id STRING, comments STRING, city STRING, snapshot_date DATE", rows), REVIEWS))
+    assert_same_rows(table.versions.read().select("id", "comments"), [("0", "a"), ("1", "a"), ("1", "m"), ("1", "z")])
+    assert_same_rows(table.read().select("id", "comments", "last_seen"), [("0", "a", FEBRUARY), ("1", "z", FEBRUARY)])
