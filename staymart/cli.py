@@ -1,4 +1,4 @@
-"""The command line: list or run the jobs, take landed files through the whole flow, or migrate CSV tables."""
+"""The command line: list or run the jobs, take landed files through the whole flow, migrate or compact tables."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from staymart.plans import publish
+from staymart.plans import compaction, publish
 from staymart.plans.end_to_end import STAGES, SnapshotFlow
 from staymart.registry import JOBS
+from staymart.schemas import DATASETS
 from staymart.session import start_session
-from staymart.sources import deliveries, manifest
+from staymart.sources import deliveries, manifest, tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _run_job(start_session(options.master), options)
     elif options.command == "migrate":
         publish.migrate(start_session(options.master), options.csv_folder, options.warehouse).show(50)
+    elif options.command == "compact":
+        _compact(start_session(options.master), options)
     else:
         if "extract" in options.stages and not (options.manifest and options.landing):
             parser.error("the extract stage needs --manifest and --landing")
@@ -60,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     migrate = commands.add_parser("migrate", help="convert published quoted-CSV tables to Parquet and verify them")
     migrate.add_argument("csv_folder", help="the folder that holds listings/, calendar/ and reviews/ as CSV")
     migrate.add_argument("warehouse", help="where the Parquet tables go")
+
+    compact = commands.add_parser("compact", help="merge the small files of the published tables")
+    compact.add_argument("warehouse", help="the folder that holds listings/, calendar/ and reviews/ as Parquet")
+    compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES, help="the size of a full file")
     return parser
 
 
@@ -78,6 +85,12 @@ def _run_flow(spark: SparkSession, options: argparse.Namespace) -> None:
     SnapshotFlow(spark, options.folder, options.database).run(requested, landed, options.stages)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    for dataset in DATASETS:
+        report = compaction.compact(tables.published(spark, options.warehouse, dataset), options.target_bytes)
+        report.where("files_after < files_before").selectExpr(f"'{dataset.name}' AS dataset", "*").show(50)
+
+
 def _settings(path: Path) -> dict:
     text = path.read_text(encoding="utf-8")
     if path.suffix == ".json":
