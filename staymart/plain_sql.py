@@ -27,7 +27,8 @@ _VIEWS = (
 
 def statement_for(job: Callable) -> str | None:
     """One self-contained statement with the job's result, or None if SQL cannot state it."""
-    statement = _read(job.__module__.rpartition(".")[0], job.__name__)
+    own_package = job.__module__.rpartition(".")[0]
+    statement = _read(own_package, job.__name__) if own_package else None
     if statement is None:
         return None
     parts = [f"result AS (\n{statement})"]
