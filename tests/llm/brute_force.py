@@ -45,7 +45,8 @@ def seed_spans(text: str | None) -> list[tuple[str, int, int]]:
         if kind == "ip":
             return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in value.split("."))
         if kind == "card":
-            return 14 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
+            doubled = [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]
+            return 14 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
         return kind == "email" or 10 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in FORMATS.items() for match in re.finditer(pattern, text or ""))
