@@ -17,32 +17,36 @@ from staymart.llm.exact_dedup import drop_exact_copies
 from staymart.llm.jaccard_join import drop_near_copies
 from staymart.llm.mixing import mix
 from staymart.llm.quality_rules import drop_low_quality
+from staymart.llm.text import TEXT
 from staymart.sources.storage import materialized
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and empty texts do. Repeated rows are judged alike."""
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space. Null, empty and blank texts are one such group."""
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies. Texts without words all stay."""
     return drop_near_copies(docs, jobs.NEAR_COPIES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words. Null is a source too."""
     return mix(docs, jobs.RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and their number."""
-    return byte_bpe.encoded(docs, jobs.vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its token ``ids``, their number, and whether they are ``lossless``: decode to the text."""
+    vocabulary = jobs.vocabulary()
+    tokens = byte_bpe.encoded(docs.withColumn("text_sha256", F.expr(f"sha2({TEXT}, 256)")), vocabulary)
+    lossless = F.sha2(byte_bpe.decoded(F.col("ids"), vocabulary), 256) == F.col("text_sha256")
+    return tokens.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless})
 
 
 STAGES = [
