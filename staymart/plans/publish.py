@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.cleaning.tables import clean
 from staymart.functions.expressions import named
-from staymart.operators.combine import per_dataset
+from staymart.operators.combine import per_dataset, stacked
+from staymart.plans.ingest import UNIT, UNITS_PER_RUN
 from staymart.schemas import DATASETS, SNAPSHOT, Dataset
 from staymart.session import side_by_side
 from staymart.sources import csv_files, storage, tables
@@ -46,20 +48,28 @@ def transform_files(deliveries: DataFrame, folder: str) -> DataFrame:
 
     Every partition that has a data file is replaced, also if its files turn out to hold no rows.
     """
-    spark = deliveries.sparkSession
     files = delivered.current(deliveries)
-    units = tables.partitions_of(files.where(delivered.IS_DATA_FILE), ("dataset", *SNAPSHOT))
-    with storage.cached(csv_files.unpack(files, deliveries, readable_if=tables.HAS_STORABLE_CITY)) as blocks:
+    units = tables.partitions_of(files.where(delivered.IS_DATA_FILE), UNIT)
+    steps = list(batched(units, UNITS_PER_RUN)) or [()]
+    counts = stacked(_transformed(files, deliveries, some_units, folder) for some_units in steps)
+    outcomes = csv_files.file_outcomes(files, counts)
+    outcomes = outcomes.selectExpr(*csv_files.FILE, "status", "records AS rows_written", "salvaged_records")
+    return storage.stored(outcomes, f"{folder}/outcomes")
+
+
+def _transformed(files: DataFrame, deliveries: DataFrame, units: Sequence[tables.Partition], folder: str) -> DataFrame:
+    """Write the files of ``units`` and return their record counts."""
+    spark = deliveries.sparkSession
+    blocks = csv_files.unpack(tables.within(files, UNIT, units), deliveries, readable_if=tables.HAS_STORABLE_CITY)
 
-        def write(dataset: Dataset) -> None:
-            rows = clean(csv_files.raw_rows(csv_files.spread(blocks), dataset), dataset)
-            partitions = [unit[1:] for unit in units if unit[0] == dataset.name]
-            CsvTable(spark, f"{folder}/{dataset.name}", dataset).replace(rows, partitions)
+    def write(dataset: Dataset) -> None:
+        rows = clean(csv_files.raw_rows(csv_files.spread(blocks), dataset), dataset)
+        partitions = [unit[1:] for unit in units if unit[0] == dataset.name]
+        CsvTable(spark, f"{folder}/{dataset.name}", dataset).replace(rows, partitions)
 
+    with storage.cached(blocks):
         side_by_side(spark, write, DATASETS)
-        outcomes = csv_files.file_outcomes(files, csv_files.record_counts(blocks))
-        outcomes = outcomes.selectExpr(*csv_files.FILE, "status", "records AS rows_written", "salvaged_records")
-        return storage.stored(outcomes, f"{folder}/outcomes")
+        return storage.materialized(csv_files.record_counts(blocks), "record-counts")
 
 
 def migrate(
