@@ -9,7 +9,7 @@ only saves time and has no effect on the ids, and no text or id is ever shuffled
 from __future__ import annotations
 
 from base64 import b64encode
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -61,11 +61,18 @@ def encoded(
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null ids give null, and an id that the vocabulary lacks gives nothing."""
-    tokens: list[str | None] = [None] * (max(vocabulary.ranks.values()) + 1)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = b64encode(token).decode()
+    return _concatenated(ids, {rank: token for token, rank in vocabulary.ranks.items()})
+
+
+def packed(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The ids as little-endian unsigned 32-bit integers, the form in which training files hold them."""
+    return _concatenated(ids, {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()})
+
+
+def _concatenated(ids: Column, piece_of: Mapping[int, bytes]) -> Column:
+    listed = [b64encode(piece_of.get(rank, b"")).decode() for rank in range(max(piece_of) + 1)]
     # Spark joins only strings in one pass. Casts between bytes and strings keep every byte, valid or not.
-    binary_pieces = constant(tokens, "ARRAY<BINARY>").cast("ARRAY<STRING>")
+    binary_pieces = constant(listed, "ARRAY<BINARY>").cast("ARRAY<STRING>")
     return F.array_join(F.transform(ids, lambda each: F.get(binary_pieces, each)), "").cast("binary")
 
 

@@ -1,10 +1,10 @@
-"""Checksums of results that are too long for one row, or that SQL cannot turn into bytes."""
+"""Checksums of conversations, which may be too long for one row."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import batched, groupby, pairwise
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,9 +26,3 @@ def conversation_digests(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -
     parts = (part for batch in batches for part in batch.to_pylist())
     for digests in batched((digest(*group) for group in groupby(parts, itemgetter("conv_id"))), 4096):
         yield pa.RecordBatch.from_pylist(digests, schema)
-
-
-def id_digests(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian 32-bit integers."""
-    values = ids.values.to_numpy().astype("<u4")
-    return pa.array([sha256(values[start:end]).hexdigest() for start, end in pairwise(ids.offsets.to_pylist())], "string")
