@@ -46,7 +46,7 @@ def encoded(
     rows = carrying(docs, text=TEXT).withColumn("carried", F.col("carried").dropFields("text"))
     lexicon = _lexicon(docs.sparkSession, vocabulary, _common_words(rows, vocabulary, common_words, sample_documents))
     shape = named(spellings=f"CAST(NULL AS ARRAY<{_SPELLING}>)", docs="array(struct(carried, array(0) AS references))")
-    blocks = rows.mapInArrow(partial(pieces.blocks, lexicon=lexicon), rows.select(*shape).schema.toNullable())
+    blocks = rows.mapInArrow(partial(pieces.blocks, shared=lexicon), rows.select(*shape).schema.toNullable())
 
     def strung_together(words: Column) -> Column:
         def with_ids(doc: Column) -> Column:
@@ -83,7 +83,7 @@ def _common_words(rows: DataFrame, vocabulary: Vocabulary, limit: int, sample_do
     words = sample.mapInArrow(partial(pieces.block_words, pattern=vocabulary.pattern), "word BINARY")
     counted = words.where(f"length(word) <= {_LONGEST_COMMON_WORD}").groupBy("word").count()
     common = counted.orderBy(F.desc("count")).limit(limit).select("word")
-    spell = partial(pieces.spelled_words, lexicon=_lexicon(spark, vocabulary, _KNOWN.empty_table()))
+    spell = partial(pieces.spelled_words, shared=_lexicon(spark, vocabulary, _KNOWN.empty_table()))
     spread = common.repartition(spark.sparkContext.defaultParallelism)
     spelled = spread.mapInArrow(spell, f"word BINARY, spelling {_SPELLING}")
     ids = _let(_rank_map(vocabulary), lambda ranks: _merged(F.col("spelling"), ranks))
@@ -91,9 +91,10 @@ def _common_words(rows: DataFrame, vocabulary: Vocabulary, limit: int, sample_do
 
 
 def _lexicon(spark: SparkSession, vocabulary: Vocabulary, known: pa.Table) -> Broadcast:
+    """A ``Lexicon`` as a bare tuple, which an executor can unpickle without this package."""
     whole = [{"word": word, "ids": [rank]} for word, rank in vocabulary.whole_words.items()]
-    known = pa.concat_tables([known, pa.Table.from_pylist(whole, _KNOWN)]).combine_chunks()
-    return spark.sparkContext.broadcast(pieces.Lexicon(vocabulary.pattern, vocabulary.byte_ids, vocabulary.merges, known))
+    known = pa.concat_tables([known, pa.Table.from_pylist(whole, _KNOWN)])
+    return spark.sparkContext.broadcast((vocabulary.pattern, vocabulary.byte_ids, vocabulary.merges, known))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
@@ -139,7 +140,8 @@ def _merged(spelling: Column, ranks: Column) -> Column:
     def ids(cells: Column) -> Column:
         return F.transform(cells, lambda cell: cell.bitwiseAND(_ID_MASK).cast("int"))
 
-    return _if(spelling.merged, spelling.ids, F.aggregate(spelling.ids, F.transform(spelling.ids, first_cell), step, ids))
+    folded = F.aggregate(spelling.ids, F.transform(spelling.ids, first_cell), step, ids)
+    return _if(spelling.merged, spelling.ids, folded)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 
-from staymart.llm.tasks.words import lists, running, small_batches, text_bytes
+from staymart.llm.tasks.words import lists, small_batches, text_bytes
 
 # The fold takes time quadratic in a word's length, so freak words beyond this many bytes are merged by a heap.
 LONGEST_FOLDED_WORD = 256
@@ -38,18 +38,20 @@ def block_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.
         yield pa.record_batch({"word": _indexed(batch["text"], pattern)[0]})
 
 
-def spelled_words(batches: Iterable[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+def spelled_words(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Each ``word`` with its ``spelling``."""
+    lexicon = Lexicon(*shared.value)
     for batch in batches:
-        yield batch.append_column("spelling", _spellings(batch["word"], lexicon.value))
+        yield batch.append_column("spelling", _spellings(batch["word"], lexicon))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """One row per block: the ``spellings`` of its distinct words, and its ``docs`` with their ``references``."""
+    lexicon = Lexicon(*shared.value)
     for batch in small_batches(batches, _BLOCK_BYTES):
-        words, references = _indexed(batch["text"], lexicon.value.pattern)
+        words, references = _indexed(batch["text"], lexicon.pattern)
         docs = pa.StructArray.from_arrays([batch["carried"], references], ["carried", "references"])
-        spellings = _spellings(words, lexicon.value)
+        spellings = _spellings(words, lexicon)
         yield pa.record_batch({"spellings": lists([len(words)], spellings), "docs": lists([len(docs)], docs)})
 
 
