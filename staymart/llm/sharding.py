@@ -47,7 +47,7 @@ def with_shards(
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range for each")
-    rows = carrying(records, place=f"struct({key} AS key, doc_id)", size=f"coalesce(BIGINT({size}), 0)")
+    rows = carrying(records, place=f"struct({key} AS key, false AS beyond, doc_id)", size=f"coalesce(BIGINT({size}), 0)")
     places = materialized(rows.groupBy("place").agg(*named(size="sum(size)", records="count(*)")), "shard-keys")
     splitters, ranges = _split_until_even(places, shards * ranges_per_shard)
     homes = constant(_packed(ranges, len(splitters.places) + 1, shards), "ARRAY<STRUCT<shard INT, first_slot BIGINT>>")
@@ -64,7 +64,10 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class _Splitters:
-    """Ascending places in the key order, as JSON. Range ``i`` starts at place ``i - 1``."""
+    """Ascending places in the key order, as JSON. Range ``i`` starts at place ``i - 1``.
+
+    A place is that of a record, or a key alone, which sorts before the key's records, or a key's ``beyond``.
+    """
 
     places: list[str]
     data_type: str
@@ -109,6 +112,8 @@ def _measured(ranged: DataFrame) -> list[Row]:
         "records",
         "low != high AS divisible",
         "low.key <=> high.key AS one_key",
+        "to_json(struct(low.key)) AS first_key",
+        "if(low.key <=> high.key, NULL, to_json(struct(low.key, true AS beyond))) AS first_cut",
         "if(low.key <=> high.key, to_json(high), to_json(struct(high.key))) AS last_cut",
     )
     return sorted(ranges.collect(), key=attrgetter("number"))
@@ -124,14 +129,15 @@ def _quantile_cuts(ranged: DataFrame, overfull: dict[int, Row], limit: float) ->
         .orderBy("place")
         .selectExpr("index AS number", "size", "to_json(place) AS at_record", "to_json(struct(place.key)) AS at_key")
     )
-    # Cutting off the last key too makes sure that a range shrinks even if its sample is unlucky.
-    cuts = {number: [each.last_cut] for number, each in overfull.items()}
+    # Cutting off both ends too makes a range shrink even if its sample is unlucky, and sets a heavy key apart.
+    cuts = {number: list(filter(None, (each.first_cut, each.last_cut))) for number, each in overfull.items()}
     for number, drawn in groupby(sample.collect(), attrgetter("number")):
-        filled = 0.0
+        whole, filled = overfull[number], 0.0
         for each in drawn:
+            cut = each.at_record if whole.one_key else each.at_key
             stands_for = max(each.size, bytes_per_sample)
-            if filled and filled + stands_for > limit / 2:
-                cuts[number].insert(-1, each.at_record if overfull[number].one_key else each.at_key)
+            if filled and filled + stands_for > limit / 2 and cut != whole.first_key:
+                cuts[number].insert(-1, cut)
                 filled = 0.0
             filled += stands_for
     return cuts

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from staymart.llm import sharding
 from staymart.llm.sharding import with_shards, write_shards
 from tests.builders import frame
 from tests.comparing import assert_same_rows
@@ -37,6 +38,14 @@ def test_shards_are_even_and_slots_gapless(spark, texts):
     assert_same_rows(with_shards(documents(spark, texts, 7), 6, ranges_per_shard=32), map(tuple, found))
 
 
+def test_heavy_keys_are_set_apart_in_a_few_passes(spark, monkeypatch):
+    passes, measure = [], sharding._measured
+    monkeypatch.setattr(sharding, "_measured", lambda ranged: passes.append(1) or measure(ranged))
+    records = spark.range(60_000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, id % 2, id)) AS text")
+    assert with_shards(records, 4, ranges_per_shard=4).count() == 60_000
+    assert len(passes) <= 5
+
+
 def test_written_shards_follow_the_order_of_a_string_key(spark, texts, tmp_path):
     write_shards(with_shards(documents(spark, texts), 4, key="text"), f"{tmp_path}/shards")
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
