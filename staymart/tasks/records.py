@@ -1,7 +1,7 @@
 """Finding where CSV records end in a stream of text, also when quotes are misplaced.
 
 A field is *well quoted* if it has no quote, comma or line feed, or stands wholly in quotes with the inner ones
-doubled. Well-quoted records of any width pass unchanged. A record with any other field runs from the last line that
+doubled. A well-quoted file passes unchanged, ragged or not. A record with any other field runs from the last line that
 starts like a record to the next such line, and its damaged field is quoted anew. So all text that leaves here can
 be split strictly, and no decision depends on where the stream is cut.
 
@@ -17,7 +17,11 @@ from collections.abc import Iterator
 LOOKAHEAD = 16 << 20
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+
+# One well-quoted record with its line end, or an empty line.
 _SOUND = rf'(?!\Z)(?:[^"\n]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n|\Z))*+(?:\n|\Z)'
+
+# An id is digits or a spelling of a missing value, quotes and white space aside.
 _PADDING = r'(?:[^\S\n]|")*+'
 _ID = rf"{_PADDING}(?:N/A|NaN|null|NULL|(?:[0-9]++{_PADDING})*+){_PADDING}"
 
@@ -82,6 +86,7 @@ class _Layout:
         text_over = rf'{_QUOTED}(?<=,")(?:\r?\n)++(?!{start}|\Z)'
         quoted = f"(?!{own_line}|{text_over}){_QUOTED}" if warily else _QUOTED
         sound = _SOUND.replace(_QUOTED, quoted)
+        # A record is only taken once the start of the next is in sight, because a later line may still damage it.
         self._sound_run = re.compile(f"(?>(?:{sound})+?(?={start}))++")
         self._sound_record = re.compile(rf"(?:{sound})+?(?={start}|\Z)")
         field = rf"(?>{quoted}(?=,|\Z|(?:\r?\n)++(?:{start}|\Z))\r?|[^,\n]*+)"
