@@ -41,7 +41,8 @@ def encoded(
 
     At most ``common_words`` short words, found in about ``sample_documents`` documents, are broadcast. A null or
     empty text has no ids, bytes that are not UTF-8 are read as U+FFFD, and each row is encoded whatever its id and
-    however often it is repeated.
+    however often it is repeated. Of equal merges the leftmost comes first. No rows give no rows, and ``ids`` replaces
+    an input column of that name.
     """
     rows = carrying(docs, text=TEXT).withColumn("carried", F.col("carried").dropFields("text"))
     lexicon = _lexicon(docs.sparkSession, vocabulary, _common_words(rows, vocabulary, common_words, sample_documents))

@@ -14,7 +14,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from staymart.functions.expressions import literal, literals, named, over, with_value
+from staymart.functions.expressions import literal, literals, named, over
 
 START = "start"
 
@@ -80,8 +80,8 @@ def format_conversations(turns: DataFrame, template: Template = Template(), *, t
     is the first one's number. Such turns are written all the same, so the caller decides what to drop.
 
     A null text or role counts as empty, and rows without a ``conv_id`` form one conversation. Turns without a number
-    come last, equal numbers are ordered by role and text, and repeated rows are all written. Other input columns
-    are ignored.
+    come last, equal numbers are ordered by role and text, and repeated rows are all written. Texts of any length
+    are written whole, no turns give no rows, and other input columns are ignored.
     """
     part = f"struct(conv_id, coalesce(turn div {turns_per_part}, {2**63 - 1}) AS number)"
     turn = "struct(BIGINT(turn) AS number, coalesce(role, '') AS role, coalesce(text, '') AS text)"

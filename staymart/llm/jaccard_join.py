@@ -42,6 +42,7 @@ def with_components(docs: DataFrame, similarity: Similarity = Similarity(), *, t
     Words are compared with A-Z lower-cased, and a text shorter than a shingle is one shingle. A text without words,
     or a null one, links with nothing and is kept. Of a component the row with the smallest id is kept, together with
     any exact repeats of that row. Null ids come last, and different texts under one id are different documents.
+    Texts of any length are compared whole, no rows give no rows, and a result replaces an input column of its name.
     """
     search = _Search(docs, similarity, tile_sets)
     members = connected_components(search.spanning_links()).withColumnRenamed("node", "set_id")
@@ -85,8 +86,9 @@ class _Search:
         self._similarity, self._tile_sets = similarity, tile_sets
         texts = docs.select(*named(doc_id="doc_id", digest=_DIGEST, text=TEXT))
         self.sets, suspects = self._screened(texts)
-        wanted = suspects.join(self.sets, "set_id").selectExpr("struct(doc_id, digest) AS key", "set_id", "n_shingles")
-        found = texts.selectExpr("struct(doc_id, digest) AS key", "text").join(join_side(wanted, "suspects", 128), "key")
+        key = "struct(doc_id, digest) AS key"
+        wanted = suspects.join(self.sets, "set_id").selectExpr(key, "set_id", "n_shingles")
+        found = texts.selectExpr(key, "text").join(join_side(wanted, "suspects", 128), "key")
         self._texts = materialized(found.drop("key").dropDuplicates(["set_id"]), "suspect-texts")
         self._postings = materialized(self._priced_postings(suspects), "postings")
 
@@ -112,7 +114,7 @@ class _Search:
         return self._verified(shelves, self._visits(shelves), spanning=False)
 
     def _screened(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The distinct sets, and the ``popularity`` of those that share as many segments as a link would leave equal."""
+        """The distinct sets, and the ``popularity`` of those that share enough segments to have a link."""
         sign = partial(shingles.segment_signatures, similarity=self._similarity)
         id_type = texts.schema["doc_id"].dataType.simpleString()
         signed = texts.mapInArrow(sign, f"doc_id {id_type}, digest BINARY, n_shingles BIGINT, placements {_PLACEMENTS}")
@@ -143,8 +145,9 @@ class _Search:
         schema = "signature BIGINT, set_id BIGINT, home BOOLEAN, segment BIGINT, whole BOOLEAN, probes BIGINT"
         postings = self._texts.select("set_id", "text").mapInArrow(post, schema)
         standing = "popularity + pmod(xxhash64(set_id), 1048576) / 1048576"
+        leader = f"if(count(*) > 1, max_by(set_id, {standing}), NULL)"
         wholes = postings.where("whole").join(suspects, "set_id").groupBy("signature")
-        lists = wholes.agg(*named(wholes="count_if(home)", leader=f"if(count(*) > 1, max_by(set_id, {standing}), NULL)"))
+        lists = wholes.agg(*named(wholes="count_if(home)", leader=leader))
         meeting = materialized(postings.join(materialized(lists, "lists"), "signature"), "meeting-postings")
         deletions = meeting.where("home AND NOT whole").groupBy("signature").agg(*named(deletions="count(*)"))
         return meeting.join(materialized(deletions, "deletion-lists"), "signature", "left").fillna({"deletions": 0})

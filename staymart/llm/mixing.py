@@ -50,7 +50,8 @@ def with_mix_copies(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     A null source is a source like any other. A null or empty text has size 0, and a source without words gives
     nothing. Rows that agree in id, source and text, null ids included, all count towards their source's size and
-    get the same number of copies. The draw depends only on the rows and the seed.
+    get the same number of copies. The draw depends only on the rows and the seed; ties in size go by id. Texts of
+    any length are counted whole, no rows give no rows, and a result replaces an input column of its name.
     """
     sized = docs.select(*named(key=_KEY, pool="struct(source)", size=f"BIGINT(size({WORDS}))"))
     sizes = materialized(sized.groupBy("key", "pool", "size").count(), "mix-sizes")
@@ -75,7 +76,8 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source, with the ``expected`` copies of each of its documents.
 
     Sources reach their limits in the order of limit over weight. Supposing that all before one are full gives a
-    level of words per weight; each such level is at most the true one, and one of them equals it.
+    level of words per weight; each such level is at most the true one, and one of them equals it. One task
+    works through the list of sources.
     """
     filling = "ORDER BY try_divide(most, weight), pool ROWS BETWEEN"
     given = f"coalesce(sum(most) OVER ({filling} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"

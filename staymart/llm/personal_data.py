@@ -70,7 +70,8 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     format is matched leftmost and without overlap, and a match that fails its check is dropped. A learned span has
     the kind ``identifier``, names the kind that it ``resembles`` and overlaps no seed. A null or empty text has no
     spans. Every row gets the spans of its own text, also if its id is null or repeated, and repeats of an
-    identifier in one context count as a single piece of evidence.
+    identifier in one context count as a single piece of evidence. Texts of any length are searched whole, no rows give
+    no rows, and ``spans`` replaces an input column of that name.
     """
     mentions = materialized(_mentions(docs), "mentions")
     seeds = mentions.where(f"kind != '{LEARNED}'").selectExpr("*", "kind AS resembles", "1D AS confidence")
@@ -89,7 +90,8 @@ def redacted(found: DataFrame) -> DataFrame:
     Spans that overlap are replaced as one, and a null text stays null.
     """
     mark = "concat(substr(text, done.end + 1, span.start - done.end), '[', span.kind, ']')"
-    step = f"struct(concat(done.head, if(span.start < done.end, '', {mark})) AS head, greatest(done.end, span.end) AS end)"
+    head = f"concat(done.head, if(span.start < done.end, '', {mark}))"
+    step = f"struct({head} AS head, greatest(done.end, span.end) AS end)"
     finish = "concat(done.head, substr(text, done.end + 1))"
     text = f"aggregate(spans, struct('' AS head, 0L AS end), (done, span) -> {step}, done -> {finish})"
     return found.withColumn("text", *named(text=text))

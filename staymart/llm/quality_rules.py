@@ -68,6 +68,7 @@ def with_quality_verdict(
     word are lines. ``n_stop_words`` is null unless a ``lang`` column names a language of ``stop_words``, and a
     null measure breaks no rule. A null or empty text has zero of everything else, so it is too short. Texts of
     any length are measured whole, and each row is judged alone, whatever its id and however often it is repeated.
+    No rows give no rows, and a result replaces an input column of its name.
     """
     names = ", ".join(f"if({rule.broken('measures')}, {literal(rule.name)}, NULL)" for rule in rules)
     failed = f"array_compact(CAST(array({names}) AS ARRAY<STRING>))"

@@ -43,7 +43,8 @@ def with_shards(
     shard can be from the mean. One task sorts a range, so raise ``ranges_per_shard`` for few, very large shards.
 
     Null keys and ids sort first, a null size counts as 0, and repeated rows get neighbouring slots. The last
-    shards stay empty if there are too few records.
+    shards stay empty if there are too few records, and a record is never divided, however long. A result replaces
+    an input column of its name.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range for each")

@@ -60,7 +60,7 @@ def _content(words: Words) -> np.ndarray:
 
 
 def _page(words: Words, tags: pa.ListArray) -> np.ndarray:
-    """The page's tags, its size, and the number, lengths and spacing of its lines. No word is looked at."""
+    """The page's tags, its size, and where its lines break and its spaces fall, but not what its words are."""
     sizes = np.diff(words.offsets)
     line_starts = np.union1d(np.flatnonzero(words.data == ord("\n")) + 1, words.offsets)
     lengths = np.diff(line_starts)
