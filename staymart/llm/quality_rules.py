@@ -39,6 +39,7 @@ RULES = (
     Rule("symbols", "n_symbols", per="n_words", at_most=0.1),
     Rule("stop_words", "n_stop_words", per="n_words", at_least=0.02),
     Rule("repeated_words", "n_repeat_words", per="n_words", at_most=0.3),
+    Rule("stutter", "n_stutter_words", per="n_words", at_most=0.3),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("cut_off_lines", "n_cut_off_lines", per="n_lines", at_most=0.3),
@@ -105,6 +106,7 @@ def _measures(stop_words: Mapping[str, Sequence[str]], language: str) -> dict[st
         "n_symbols": f"regexp_count({TEXT}, {_SYMBOL})",
         "n_stop_words": f"if({language} IN ({literals(stop_words)}), {stops}, NULL)" if spellings else "NULL",
         "n_repeat_words": f"if(size(words) > {REPEAT_WINDOW} AND {_may_repeat()}, {_repeated_words()}, 0)",
+        "n_stutter_words": "size(filter(words, (word, at) -> word = get(words, at - 1)))",
         "n_lines": "size(lines)",
         "line_chars": "length(concat_ws('', lines))",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",

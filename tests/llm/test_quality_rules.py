@@ -35,6 +35,7 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
         clean.replace(" ", " | "): ["symbols"],
         re.sub(r"\b(the|of|and)\b", "zzz", clean): ["stop_words"],
         f"{clean} {clean}": ["repeated_words"],
+        " ".join(f"{word} {word}" for word in clean.split()): ["stutter"],
         "\nmenu\nmenu\n".join(lines): ["repeated_lines"],
         "\n".join(f"- {line}" for line in lines): ["bullet_lines"],
         "...\n".join(lines): ["cut_off_lines"],
