@@ -46,12 +46,12 @@ def encoded(
     """
     rows = carrying(docs, text=TEXT).withColumn("carried", F.col("carried").dropFields("text"))
     lexicon = _lexicon(docs.sparkSession, vocabulary, _common_words(rows, vocabulary, common_words, sample_documents))
-    shape = named(spellings=f"CAST(NULL AS ARRAY<{_SPELLING}>)", docs="array(struct(carried, array(0) AS references))")
+    shape = named(spellings=f"CAST(NULL AS ARRAY<{_SPELLING}>)", docs="array(struct(carried, array(0) AS indexes))")
     blocks = rows.mapInArrow(partial(pieces.blocks, shared=lexicon), rows.select(*shape).schema.toNullable())
 
     def strung_together(words: Column) -> Column:
         def with_ids(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc.references, lambda reference: words[reference]))
+            ids = F.flatten(F.transform(doc.indexes, lambda index: words[index]))
             return F.struct(doc.carried.alias("carried"), ids.alias("ids"))
 
         return F.transform("docs", with_ids)

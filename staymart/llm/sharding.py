@@ -2,7 +2,7 @@
 
 Keys are sampled with a chance that follows their size, and quantiles of the sample become splitters. The ranges
 between splitters are then measured exactly, and those that are overfull are sampled and split in the same way.
-Finally consecutive ranges are packed into shards. The driver holds only samples and one line per range, and
+Finally consecutive ranges are packed into shards. Only the samples and one line per range are collected, and
 both are bounded by the number of ranges asked for.
 """
 
@@ -48,7 +48,8 @@ def with_shards(
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range for each")
-    rows = carrying(records, place=f"struct({key} AS key, false AS beyond, doc_id)", size=f"coalesce(BIGINT({size}), 0)")
+    place = f"struct({key} AS key, false AS beyond, doc_id)"
+    rows = carrying(records, place=place, size=f"coalesce(BIGINT({size}), 0)")
     places = materialized(rows.groupBy("place").agg(*named(size="sum(size)", records="count(*)")), "shard-keys")
     splitters, ranges = _split_until_even(places, shards * ranges_per_shard)
     homes = constant(_packed(ranges, len(splitters.places) + 1, shards), "ARRAY<STRUCT<shard INT, first_slot BIGINT>>")

@@ -1,4 +1,4 @@
-"""Rewriting a block of texts as its distinct words and, per text, a list of references to them."""
+"""Rewriting a block of texts as its distinct words and, per text, a list of indexes into them."""
 
 from __future__ import annotations
 
@@ -46,11 +46,11 @@ def spelled_words(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Itera
 
 
 def blocks(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row per block: the ``spellings`` of its distinct words, and its ``docs`` with their ``references``."""
+    """One row per block: the ``spellings`` of its distinct words, and its ``docs`` with their ``indexes``."""
     lexicon = Lexicon(*shared.value)
     for batch in small_batches(batches, _BLOCK_BYTES):
-        words, references = _indexed(batch["text"], lexicon.pattern)
-        docs = pa.StructArray.from_arrays([batch["carried"], references], ["carried", "references"])
+        words, indexes = _indexed(batch["text"], lexicon.pattern)
+        docs = pa.StructArray.from_arrays([batch["carried"], indexes], ["carried", "indexes"])
         spellings = _spellings(words, lexicon)
         yield pa.record_batch({"spellings": lists([len(words)], spellings), "docs": lists([len(docs)], docs)})
 
@@ -72,9 +72,9 @@ def _indexed(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
     found = (find_words(stretch.decode(errors="replace")) for stretch in stretches.dictionary.to_numpy(False))
     split = pa.array(found, pa.list_(pa.binary()), size=len(stretches.dictionary))
     words = split.flatten().dictionary_encode()
-    references = pa.ListArray.from_arrays(split.offsets, words.indices).take(stretches.indices)
-    text_offsets = references.offsets.take(np.searchsorted(cuts, offsets))
-    return words.dictionary, pa.ListArray.from_arrays(text_offsets, references.values)
+    indexes = pa.ListArray.from_arrays(split.offsets, words.indices).take(stretches.indices)
+    text_offsets = indexes.offsets.take(np.searchsorted(cuts, offsets))
+    return words.dictionary, pa.ListArray.from_arrays(text_offsets, indexes.values)
 
 
 def _spellings(words: pa.Array, lexicon: Lexicon) -> pa.StructArray:
