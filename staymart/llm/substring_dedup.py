@@ -23,7 +23,8 @@ from staymart.llm.frames import carrying, join_side, with_results
 from staymart.llm.tasks import passages
 from staymart.llm.text import TEXT
 
-_PLACE = {"id": f"coalesce(BIGINT(doc_id), {2**63 - 1})", "version": f"hash({TEXT})"}
+_ID = f"coalesce(BIGINT(doc_id), {2**63 - 1})"
+_PLACE = ("id", "version")
 _SIGHTING = "id BIGINT, version INT, position INT, known BIGINT"
 
 
@@ -33,14 +34,18 @@ def without_repeated_passages(docs: DataFrame, *, window: int = 20, period: int
     Earlier means in a document with a smaller integer id, or further up in the same one, and is judged on the
     input. Adds ``n_words``, ``n_removed`` and the ``removed_spans`` as word positions with an exclusive end.
     Anchors have ``window - period + 1`` words: a longer period gives fewer, but more of them repeat by chance.
-    The result is the same for any period. Windows are compared by a 128-bit hash.
+    The result is the same for any period. Windows are compared by a 96-bit hash, so a trillion
+    different ones have a chance of 1 in 150,000 that any two are confused.
 
     A null text comes back empty, and a text shorter than the window unchanged. Null ids come last. Different texts
     under one id are ordered by a hash, while repeats of a row are the same document and all get the same result.
     """
     if not 1 <= period <= window:
         raise ValueError("The period must be between 1 and the window")
-    texts = docs.select(*named(**_PLACE, text=TEXT))
+    # Telling apart the texts under one id widens every shuffled row, so it is done only if an id repeats.
+    ids_are_unique = docs.groupBy(*named(id=_ID)).count().where("count > 1").isEmpty()
+    columns = {"id": _ID, "version": "0" if ids_are_unique else f"hash({TEXT})", "text": TEXT}
+    texts = docs.select(*named(**columns))
     find_anchors = partial(passages.anchors, width=window - period + 1, period=period, cover=difference_cover(period))
     anchors = texts.mapInArrow(find_anchors, f"hash0 BIGINT, {_SIGHTING}")
     shared_anchors = _marks(anchors, f"count(*) {over(['hash0'])} > 1", "shared-anchors")
@@ -49,7 +54,7 @@ def without_repeated_passages(docs: DataFrame, *, window: int = 20, period: int
     windows = texts.join(shared_anchors, list(_PLACE)).mapInArrow(extend, f"hash0 BIGINT, hash1 BIGINT, {_SIGHTING}")
     repeats = _marks(windows, f"rank() {over(['hash0', 'hash1'], 'id, version, position')} > 1", "repeated-windows")
 
-    rows = carrying(docs, **_PLACE, text=TEXT).join(repeats, list(_PLACE), "left")
+    rows = carrying(docs, **columns).join(repeats, list(_PLACE), "left")
     rows = rows.select(rows["carried"].dropFields("text").alias("carried"), "text", "marks")
     results = {
         "text": "STRING",

@@ -34,7 +34,7 @@ def anchors(
 
 
 def windows(batches: Iterable[pa.RecordBatch], width: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Sightings of the windows that start up to ``reach`` words before a mark, under a 128-bit hash.
+    """Sightings of the windows that start up to ``reach`` words before a mark, under a 96-bit hash.
 
     All but the earliest of the equal ones here are known to repeat.
     """
@@ -44,6 +44,7 @@ def windows(batches: Iterable[pa.RecordBatch], width: int, reach: int) -> Iterat
         near = _covered(marked - np.minimum(words.positions[marked], reach), marked + 1, len(words.starts))
         starts = np.flatnonzero(near & words.fit(width))
         hashes = np.stack([_window_hashes(words.hashes(seed), width)[starts] for seed in (1, 2)])
+        hashes[1] >>= np.uint64(32)
         owners = words.owners[starts]
         places = np.stack([batch["id"].to_numpy()[owners], batch["version"].to_numpy()[owners], words.positions[starts]])
         order = np.lexsort([*places[::-1], *hashes])
