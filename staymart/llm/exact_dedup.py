@@ -1,6 +1,6 @@
 """Exact deduplication that treats very common texts apart from the rest.
 
-A Misra-Gries pass finds every digest that holds more than ``1 / (counters + 1)`` of all rows. Those few are
+A Misra-Gries pass finds every digest that holds more than ``1 / (max_heavy + 1)`` of all rows. Those few are
 counted exactly and their winners broadcast, so their copies are settled where they are read. Only the remaining
 rows are shuffled by digest, and none of their groups can exceed that share.
 """
@@ -18,20 +18,25 @@ from staymart.llm.tasks.frequent import summarise
 from staymart.llm.text import SPACES, TEXT
 from staymart.sources.storage import materialized
 
-COUNTERS = 4096
+MAX_HEAVY = 4096
 
-_DIGEST = f"unhex(sha2(regexp_replace({TEXT}, {SPACES}, ''), 256))"
-_CLAIM = f"struct(-length({TEXT}) AS shortness, doc_id IS NULL AS unnamed, doc_id)"
+# Of the rows with one ``digest``, the one with the smallest ``claim`` stays.
+CLAIMS = {
+    "digest": f"unhex(sha2(regexp_replace({TEXT}, {SPACES}, ''), 256))",
+    "claim": f"struct(-length({TEXT}) AS shortness, doc_id IS NULL AS unnamed, doc_id)",
+}
 
 
-def with_copy_groups(docs: DataFrame, *, counters: int = COUNTERS) -> DataFrame:
-    """Add to each row the ``keep_id``, ``group_size`` and ``text_sha256`` of its text, and whether it is ``kept``.
+def copy_groups(docs: DataFrame, *, max_heavy: int = MAX_HEAVY) -> DataFrame:
+    """Replace each ``text`` by its group's ``keep_id``, ``group_size`` and ``text_sha256``, and whether it is ``kept``.
 
     Texts are equal if they are the same without their ASCII white space, so null, empty and blank texts form one
     group. The longest original stays, then the smallest id, with a null id last. Exactly one row of each group is
-    kept, even if that row is repeated.
+    kept, even if that row is repeated. Texts of any length are hashed whole, no rows give no rows, and a result
+    replaces an input column of its name.
     """
-    rows = _with_heavy_winners(docs, counters)
+    claims = materialized(carrying(docs, **CLAIMS).withColumn("carried", F.col("carried").dropFields("text")), "claims")
+    rows = _against_winners(claims, heavy_winners(claims, max_heavy))
     group = over(["digest"], "claim", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     settled = rows.where("settled").selectExpr("carried", "digest", "winner", "copies", "false AS kept")
     contested = rows.where("NOT settled").selectExpr(
@@ -50,25 +55,28 @@ def with_copy_groups(docs: DataFrame, *, counters: int = COUNTERS) -> DataFrame:
     )
 
 
-def drop_exact_copies(docs: DataFrame, *, counters: int = COUNTERS) -> DataFrame:
-    """The rows that ``with_copy_groups`` keeps, unchanged."""
-    contested = _with_heavy_winners(docs, counters).where("NOT settled")
+def drop_exact_copies(docs: DataFrame, *, max_heavy: int = MAX_HEAVY) -> DataFrame:
+    """The rows that ``copy_groups`` keeps, unchanged."""
+    winners = heavy_winners(materialized(docs.select(*named(**CLAIMS)), "claims"), max_heavy)
+    contested = _against_winners(carrying(docs, **CLAIMS), winners).where("NOT settled")
     ranked = contested.selectExpr("carried", f"row_number() {over(['digest'], 'claim')} AS place")
     return with_results(ranked.where("place = 1"))
 
 
-def heavy_winners(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """At most ``counters`` digests, among them all heavy ones, with their exact ``copies`` and their ``winner``."""
-    claims = materialized(docs.select(*named(digest=_DIGEST, claim=_CLAIM)), "claims")
-    summaries = claims.select("digest").mapInArrow(partial(summarise, counters=counters), "digest BINARY, votes BIGINT")
-    merged = summaries.groupBy("digest").agg(*named(votes="sum(votes)"))
-    candidates = merged.orderBy(F.desc("votes"), "digest").limit(counters)
+def heavy_winners(claims: DataFrame, max_heavy: int = MAX_HEAVY) -> DataFrame:
+    """The heavy digests, of which there are at most ``max_heavy``, with their exact ``copies`` and their ``winner``.
+
+    With twice as many counters, a heavy digest keeps over half of its share in votes, and few digests can.
+    """
+    heavy_rows = claims.count() / (max_heavy + 1)
+    count_votes = partial(summarise, counters=2 * max_heavy + 1)
+    summaries = claims.select("digest").mapInArrow(count_votes, "digest BINARY, votes BIGINT")
+    candidates = summaries.groupBy("digest").agg(*named(votes="sum(votes)")).where(F.col("votes") > heavy_rows / 2)
     verified = claims.join(F.broadcast(candidates), "digest", "semi").groupBy("digest")
-    return verified.agg(*named(copies="count(*)", winner="min(claim)")).where("copies > 1")
+    return verified.agg(*named(copies="count(*)", winner="min(claim)")).where(F.col("copies") > max(heavy_rows, 1))
 
 
-def _with_heavy_winners(docs: DataFrame, counters: int) -> DataFrame:
+def _against_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
     """Every row, ``settled`` if it is known to lose against a heavy group's winner."""
-    winners = materialized(heavy_winners(docs, counters), "heavy-winners")
-    rows = carrying(docs, digest=_DIGEST, claim=_CLAIM).join(F.broadcast(winners), "digest", "left")
+    rows = rows.join(F.broadcast(materialized(winners, "heavy-winners")), "digest", "left")
     return rows.selectExpr("*", "coalesce(claim != winner, false) AS settled")

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from staymart.functions.expressions import named
 from staymart.llm import byte_bpe, chat, inputs, personal_data
-from staymart.llm.exact_dedup import with_copy_groups
+from staymart.llm.exact_dedup import copy_groups
 from staymart.llm.jaccard_join import Similarity, with_components
 from staymart.llm.mixing import Recipe, with_mix_copies
 from staymart.llm.quality_classifier import with_quality_score
@@ -103,7 +103,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space."""
-    return with_copy_groups(inputs.documents(spark, data_dir)).drop("text")
+    return copy_groups(inputs.documents(spark, data_dir))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

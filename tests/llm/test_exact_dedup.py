@@ -8,7 +8,8 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from staymart.llm.exact_dedup import drop_exact_copies, heavy_winners, with_copy_groups
+from staymart.functions.expressions import named
+from staymart.llm.exact_dedup import CLAIMS, copy_groups, drop_exact_copies, heavy_winners
 from staymart.llm.tasks.frequent import summarise
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -23,18 +24,18 @@ def texts():
     return numbered(chance, [*ODD_TEXTS, *hot, *(f"text {chance.randrange(400)}" for _ in range(600))])
 
 
-@pytest.mark.parametrize("counters", [1, 3, 4096])
-def test_groups_equal_brute_force(spark, texts, counters):
+@pytest.mark.parametrize("max_heavy", [1, 3, 4096])
+def test_groups_equal_brute_force(spark, texts, max_heavy):
     expected = brute_force.copy_groups(texts)
-    found = with_copy_groups(documents(spark, texts), counters=counters).drop("text")
+    found = copy_groups(documents(spark, texts), max_heavy=max_heavy)
     assert_same_rows(found, [(doc_id, *group) for doc_id, group in expected.items()])
     kept = [(doc_id, texts[doc_id]) for doc_id, group in expected.items() if group[2]]
-    assert_same_rows(drop_exact_copies(documents(spark, texts), counters=counters), kept)
+    assert_same_rows(drop_exact_copies(documents(spark, texts), max_heavy=max_heavy), kept)
 
 
-def test_a_group_with_a_third_of_the_rows_is_found_with_two_counters(spark, texts):
-    found = [copies for (copies,) in rows_of(heavy_winners(documents(spark, texts, 5), 2).select("copies"))]
-    assert 400 in found and len(found) <= 2
+def test_a_group_with_a_third_of_the_rows_is_heavy(spark, texts):
+    claims = documents(spark, texts, 5).select(*named(**CLAIMS))
+    assert rows_of(heavy_winners(claims, max_heavy=2).select("copies")) == [(400,)]
 
 
 def test_summary_keeps_its_error_bound_over_many_batches():
@@ -49,6 +50,6 @@ def test_summary_keeps_its_error_bound_over_many_batches():
 def test_one_of_repeated_rows_stays_and_a_null_id_loses_ties(spark):
     docs = frame(spark, "doc_id BIGINT, text STRING", [(5, "a b"), (5, "a b"), (None, "a b"), (1, "ab"), (None, "c")])
     assert_same_rows(
-        with_copy_groups(docs).select("doc_id", "keep_id", "group_size", "kept"),
+        copy_groups(docs).select("doc_id", "keep_id", "group_size", "kept"),
         [(5, 5, 4, True), (5, 5, 4, False), (None, 5, 4, False), (1, 5, 4, False), (None, None, 1, True)],
     )

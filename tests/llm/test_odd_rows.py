@@ -1,19 +1,19 @@
-"""Every operator takes nulls, huge texts, repeated rows, clashing column names and empty tables."""
+"""Every operator and stage takes nulls, huge texts, repeated rows, clashing column names and empty tables."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staymart.llm import (
-    byte_bpe,
     exact_dedup,
     frames,
     jaccard_join,
-    jobs,
     mixing,
     personal_data,
     quality_classifier,
@@ -25,23 +25,23 @@ from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, prose
 
+
+def as_operator(stage, docs):
+    return stage(docs.sparkSession, docs, "")
+
+
 ANNOTATORS = {
     "mixing": mixing.with_mix_copies,
     "personal_data": personal_data.with_personal_data,
     "sharding": lambda docs: sharding.with_shards(docs, 3),
     "classifier": lambda docs: quality_classifier.with_quality_score(docs, docs.withColumn("label", docs.doc_id % 2)),
     "substring_dedup": substring_dedup.without_repeated_passages,
-    "byte_bpe": lambda docs: byte_bpe.encoded(docs, jobs.vocabulary()),
-    "exact_dedup": exact_dedup.with_copy_groups,
+    "byte_bpe": partial(as_operator, corpus_pipeline.tokenize),
+    "exact_dedup": exact_dedup.copy_groups,
     "jaccard_join": jaccard_join.with_components,
     "quality_rules": quality_rules.with_quality_verdict,
 }
-SELECTORS = {
-    "mix": mixing.mix,
-    "drop_exact_copies": exact_dedup.drop_exact_copies,
-    "drop_near_copies": jaccard_join.drop_near_copies,
-    "drop_low_quality": quality_rules.drop_low_quality,
-}
+SELECTORS = {f"{name}_stage": partial(as_operator, stage) for name, stage in corpus_pipeline.STAGES[:-1]}
 OPERATORS = ANNOTATORS | SELECTORS
 
 WORKING_NAMES = ("carried", "key", "digest", "words", "place", "index", "id", "marks", "count", "salt", "a.b c")
