@@ -40,7 +40,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    counts = {f"n_{kind}": f"BIGINT(size(filter(spans.kind, kind -> kind = '{kind}')))" for kind in personal_data.SEED_FORMATS}
+    kinds = personal_data.SEED_FORMATS
+    counts = {f"n_{kind}": f"BIGINT(size(filter(spans.kind, kind -> kind = '{kind}')))" for kind in kinds}
     seeds = f"filter(spans, span -> span.kind != '{personal_data.LEARNED}')"
     found = personal_data.with_personal_data(inputs.documents(spark, data_dir))
     return found.select("doc_id", *named(**counts, base_sha256=f"sha2({listed(seeds)}, 256)", spans=listed("spans")))
@@ -49,8 +50,10 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so nothing is promised about adding one."""
     summary = named(content=f"xxhash64({TEXT})", bytes=RECORD_BYTES, text_crc32=f"crc32({TEXT})")
-    sharded = with_shards(inputs.documents(spark, data_dir).select("doc_id", *summary), SHARDS, key="content", size="bytes")
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard")
+    records = inputs.documents(spark, data_dir).select("doc_id", *summary)
+    return with_shards(records, SHARDS, key="content", size="bytes").selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ def without_repeated_passages(docs: DataFrame, *, window: int = 20, period: int
 
     A null text comes back empty, and a text shorter than the window unchanged. Null ids come last. Different texts
     under one id are ordered by a hash, while repeats of a row are the same document and all get the same result.
+    Texts of any length are read whole, no rows give no rows, and a result replaces an input column of its name.
     """
     if not 1 <= period <= window:
         raise ValueError("The period must be between 1 and the window")
@@ -63,7 +64,8 @@ def without_repeated_passages(docs: DataFrame, *, window: int = 20, period: int
         "removed_spans": "ARRAY<STRUCT<start BIGINT, end BIGINT>>",
     }
     schema = rows.select("carried", *named(**{name: f"CAST(NULL AS {kind})" for name, kind in results.items()})).schema
-    return with_results(rows.mapInArrow(partial(passages.cut, width=window), schema), **{name: name for name in results})
+    shortened = rows.mapInArrow(partial(passages.cut, width=window), schema)
+    return with_results(shortened, **{name: name for name in results})
 
 
 def difference_cover(period: int) -> tuple[int, ...]:

@@ -45,8 +45,8 @@ def windows(batches: Iterable[pa.RecordBatch], width: int, reach: int) -> Iterat
         starts = np.flatnonzero(near & words.fit(width))
         hashes = np.stack([_window_hashes(words.hashes(seed), width)[starts] for seed in (1, 2)])
         hashes[1] >>= np.uint64(32)
-        owners = words.owners[starts]
-        places = np.stack([batch["id"].to_numpy()[owners], batch["version"].to_numpy()[owners], words.positions[starts]])
+        documents = (batch[name].to_numpy()[words.owners[starts]] for name in ("id", "version"))
+        places = np.stack([*documents, words.positions[starts]])
         order = np.lexsort([*places[::-1], *hashes])
         starts, hashes, places = starts[order], hashes[:, order], places[:, order]
         first = _opens_group(hashes)

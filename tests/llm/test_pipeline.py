@@ -60,3 +60,4 @@ def test_the_mix_has_half_as_many_words_again_and_is_tokenised_whole(stages):
     assert words_after == pytest.approx(1.5 * words_before, rel=0.03)
     restored = stages[5].select("doc_id", byte_bpe.decoded(F.col("ids"), jobs.vocabulary()).cast("string"))
     assert_same_rows(restored, after)
+    assert stages[5].where("NOT lossless OR n_tokens != size(ids)").isEmpty()
