@@ -1,7 +1,7 @@
 """Byte-level BPE as Spark expressions.
 
 Higher-order functions fold the ranked merges over the bytes of each distinct word, looking pairs up in a literal
-rank map. That is done at two levels. The commonest words of a sample are folded once and broadcast; then each block
+rank map. That is done at two levels. The commonest words of a sample are folded once and shared; then each block
 of documents folds whatever other distinct words it holds and strings its documents together from them. The sample
 only saves time and has no effect on the ids, and no text or id is ever shuffled.
 """
@@ -12,9 +12,8 @@ from base64 import b64encode
 from collections.abc import Callable, Mapping
 from functools import partial
 
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.expressions import named
@@ -22,10 +21,11 @@ from staymart.llm.frames import carrying, constant, with_results
 from staymart.llm.tasks import pieces
 from staymart.llm.text import TEXT
 from staymart.llm.vocabulary import ID_BITS, Vocabulary
+from staymart.sources import storage
 
 _SPELLING = "STRUCT<ids ARRAY<INT>, merged BOOLEAN>"
-_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _LONGEST_COMMON_WORD = 32
+_WORD_FILES = 64
 
 # During the fold a token is one integer cell: the rank of its merge with the next token, its place, and its id.
 # The smallest cell is then the best merge, and the leftmost of equals.
@@ -39,15 +39,16 @@ def encoded(
 ) -> DataFrame:
     """Replace each whole ``text`` by its ``ids``. There are no special tokens; their strings are ordinary text.
 
-    At most ``common_words`` short words, found in about ``sample_documents`` documents, are broadcast. A null or
-    empty text has no ids, bytes that are not UTF-8 are read as U+FFFD, and each row is encoded whatever its id and
+    At most ``common_words`` short words, found in about ``sample_documents`` documents, go to every executor. A null
+    or empty text has no ids, bytes that are not UTF-8 are read as U+FFFD, and each row is encoded whatever its id and
     however often it is repeated. Of equal merges the leftmost comes first. No rows give no rows, and ``ids`` replaces
     an input column of that name.
     """
     rows = carrying(docs, text=TEXT).withColumn("carried", F.col("carried").dropFields("text"))
-    lexicon = _lexicon(docs.sparkSession, vocabulary, _common_words(rows, vocabulary, common_words, sample_documents))
+    word_files = _common_words(rows, vocabulary, common_words, sample_documents)
+    index_words = partial(pieces.blocks, lexicon=_lexicon(vocabulary), word_files=word_files)
     shape = named(spellings=f"CAST(NULL AS ARRAY<{_SPELLING}>)", docs="array(struct(carried, array(0) AS indexes))")
-    blocks = rows.mapInArrow(partial(pieces.blocks, shared=lexicon), rows.select(*shape).schema.toNullable())
+    blocks = rows.mapInArrow(index_words, rows.select(*shape).schema.toNullable())
 
     def strung_together(words: Column) -> Column:
         def with_ids(doc: Column) -> Column:
@@ -77,25 +78,27 @@ def _concatenated(ids: Column, piece_of: Mapping[int, bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda each: F.get(binary_pieces, each)), "").cast("binary")
 
 
-def _common_words(rows: DataFrame, vocabulary: Vocabulary, limit: int, sample_documents: int) -> pa.Table:
-    """The words that most blocks of a sample hold, with their ids."""
+def _common_words(rows: DataFrame, vocabulary: Vocabulary, limit: int, sample_documents: int) -> Broadcast:
+    """The words that most blocks of a sample hold, with their ids, as Parquet files that only tasks unpack."""
     spark = rows.sparkSession
     sample = rows.select("text").sample(min(1.0, sample_documents / max(rows.count(), 1)), seed=0)
     words = sample.mapInArrow(partial(pieces.block_words, pattern=vocabulary.pattern), "word BINARY")
     counted = words.where(f"length(word) <= {_LONGEST_COMMON_WORD}").groupBy("word").count()
     common = counted.orderBy(F.desc("count")).limit(limit).select("word")
-    spell = partial(pieces.spelled_words, shared=_lexicon(spark, vocabulary, _KNOWN.empty_table()))
-    spread = common.repartition(spark.sparkContext.defaultParallelism)
-    spelled = spread.mapInArrow(spell, f"word BINARY, spelling {_SPELLING}")
+    # Spark prints a plan anew at each of its shuffles, so the one that holds the rank map is kept free of them.
+    common = storage.materialized(common.repartition(min(spark.sparkContext.defaultParallelism, _WORD_FILES)), "words")
+    spell = partial(pieces.spelled_words, lexicon=_lexicon(vocabulary))
+    spelled = common.mapInArrow(spell, f"word BINARY, spelling {_SPELLING}")
     ids = _let(_rank_map(vocabulary), lambda ranks: _merged(F.col("spelling"), ranks))
-    return spelled.select("word", ids.alias("ids")).toArrow().cast(_KNOWN)
 
+    folder = storage.scratch_folder(spark, "common-words")
+    spelled.select("word", ids.alias("ids")).write.parquet(folder, compression="zstd")
+    files = spark.read.load(storage.as_pattern(folder), "binaryFile").select("content").toLocalIterator()
+    return spark.sparkContext.broadcast([file.content for file in files])
 
-def _lexicon(spark: SparkSession, vocabulary: Vocabulary, known: pa.Table) -> Broadcast:
-    """A ``Lexicon`` as a bare tuple, which an executor can unpickle without this package."""
-    whole = [{"word": word, "ids": [rank]} for word, rank in vocabulary.whole_words.items()]
-    known = pa.concat_tables([known, pa.Table.from_pylist(whole, _KNOWN)])
-    return spark.sparkContext.broadcast((vocabulary.pattern, vocabulary.byte_ids, vocabulary.merges, known))
+
+def _lexicon(vocabulary: Vocabulary) -> pieces.Lexicon:
+    return pieces.Lexicon(vocabulary.pattern, vocabulary.byte_ids, vocabulary.merges, vocabulary.whole_words)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark import Broadcast
 
@@ -17,19 +19,26 @@ from staymart.llm.tasks.words import lists, small_batches, text_bytes
 # The fold takes time quadratic in a word's length, so freak words beyond this many bytes are merged by a heap.
 LONGEST_FOLDED_WORD = 256
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 # The bytes with which a white space character can start in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Lexicon(NamedTuple):
-    """What a task needs of a vocabulary, and a table of each ``word`` whose ``ids`` are already ``known``."""
+    """What a task needs of a vocabulary."""
 
     pattern: str
     byte_ids: list[int]
     merges: dict[tuple[int, int], int]
-    known: pa.Table
+    whole_words: dict[bytes, int]
+
+    def known_words(self, files: Iterable[bytes] = ()) -> pa.Table:
+        """Each ``word`` whose ``ids`` need no merging: the whole words, and those in the Parquet ``files``."""
+        whole = pa.Table.from_pylist([{"word": word, "ids": [rank]} for word, rank in self.whole_words.items()], _KNOWN)
+        stored = (pq.ParquetFile(pa.BufferReader(file)).iter_batches(use_threads=False) for file in files)
+        return pa.Table.from_batches([*(batch.cast(_KNOWN) for batch in chain(*stored)), *whole.to_batches()], _KNOWN)
 
 
 def block_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
@@ -38,21 +47,22 @@ def block_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.
         yield pa.record_batch({"word": _indexed(batch["text"], pattern)[0]})
 
 
-def spelled_words(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def spelled_words(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     """Each ``word`` with its ``spelling``."""
-    lexicon = Lexicon(*shared.value)
+    known = lexicon.known_words()
     for batch in batches:
-        yield batch.append_column("spelling", _spellings(batch["word"], lexicon))
+        yield batch.append_column("spelling", _spellings(batch["word"], lexicon, known))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, word_files: Broadcast) -> Iterator[pa.RecordBatch]:
     """One row per block: the ``spellings`` of its distinct words, and its ``docs`` with their ``indexes``."""
-    lexicon = Lexicon(*shared.value)
+    known = lexicon.known_words(word_files.value)
     for batch in small_batches(batches, _BLOCK_BYTES):
         words, indexes = _indexed(batch["text"], lexicon.pattern)
         docs = pa.StructArray.from_arrays([batch["carried"], indexes], ["carried", "indexes"])
-        spellings = _spellings(words, lexicon)
+        spellings = _spellings(words, lexicon, known)
         yield pa.record_batch({"spellings": lists([len(words)], spellings), "docs": lists([len(docs)], docs)})
+        pa.default_memory_pool().release_unused()
 
 
 def _indexed(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
@@ -77,19 +87,19 @@ def _indexed(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
     return words.dictionary, pa.ListArray.from_arrays(text_offsets, indexes.values)
 
 
-def _spellings(words: pa.Array, lexicon: Lexicon) -> pa.StructArray:
+def _spellings(words: pa.Array, lexicon: Lexicon, known: pa.Table) -> pa.StructArray:
     """Each word's ``ids``: final if they are ``merged``, else one for each of its bytes."""
     data, offsets = text_bytes(words)
     plain = lists(np.diff(offsets), np.array(lexicon.byte_ids, np.int32)[data])
-    places = pc.index_in(lexicon.known["word"], words)
-    known = lexicon.known["ids"].filter(places.is_valid()).cast(plain.type).chunks
+    places = pc.index_in(known["word"], words)
+    found = known["ids"].filter(places.is_valid()).chunks
     long = np.flatnonzero(np.diff(offsets) > LONGEST_FOLDED_WORD)
     merged = pa.array([_merged_by_heap(ids, lexicon.merges) for ids in plain.take(long).to_pylist()], plain.type)
 
     sources = np.arange(len(words))
     sources[long] = len(words) + np.arange(len(long))
     sources[places.drop_null().to_numpy()] = len(words) + len(long) + np.arange(len(places) - places.null_count)
-    ids = pa.concat_arrays([plain, merged, *known]).take(sources)
+    ids = pa.concat_arrays([plain, merged, *found]).take(sources)
     return pa.StructArray.from_arrays([ids, pa.array(sources >= len(words))], ["ids", "merged"])
 
 
