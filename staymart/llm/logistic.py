@@ -29,20 +29,20 @@ def calibrated_fit(features: np.ndarray, labels: np.ndarray, trusted: int, penal
     The scale is fitted to margins from models that had not seen the row, against softened targets (Platt,
     "Probabilistic outputs for support vector machines", 1999).
     """
+    model = _fit(features, labels, penalty)
     margins = np.zeros(len(labels))
     for fold in range(_FOLDS):
         held_out = np.arange(len(labels)) % _FOLDS == fold
-        model = _fit(features[~held_out], labels[~held_out], penalty)
-        margins[held_out] = features[held_out] @ model.weights + model.bias
+        blind = _fit(features[~held_out], labels[~held_out], penalty, start=model)
+        margins[held_out] = features[held_out] @ blind.weights + blind.bias
 
     good = labels[:trusted].sum()
     softened = np.where(labels[:trusted], (good + 1) / (good + 2), 1 / (trusted - good + 2))
     scale = _fit(margins[:trusted, None], softened, 1e-6)
-    model = _fit(features, labels, penalty)
     return LinearModel(model.weights * scale.weights[0], float(model.bias * scale.weights[0] + scale.bias))
 
 
-def _fit(features: np.ndarray, targets: np.ndarray, penalty: float) -> LinearModel:
+def _fit(features: np.ndarray, targets: np.ndarray, penalty: float, start: LinearModel | None = None) -> LinearModel:
     """Ridge-penalised logistic regression by Newton steps, halved for as long as they do not lower the loss."""
     design = np.column_stack([features, np.ones(len(features))])
     ridge = np.append(np.full(features.shape[1], penalty), 1e-6)
@@ -51,7 +51,7 @@ def _fit(features: np.ndarray, targets: np.ndarray, penalty: float) -> LinearMod
         margins = design @ weights
         return (np.logaddexp(0, margins) - targets * margins).sum() + ridge @ weights**2 / 2
 
-    weights = np.zeros(design.shape[1])
+    weights = np.append(start.weights, start.bias) if start else np.zeros(design.shape[1])
     for _ in range(50):
         chances = (1 + np.tanh(design @ weights / 2)) / 2
         slope = design.T @ (chances - targets) + ridge * weights

@@ -83,14 +83,14 @@ def _labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(*named(label="if(min(label) = max(label), INT(min(label)), NULL)"))
     )
-    rows = features.selectExpr("*", "key.doc_id", "xxhash64(key) AS draw")
+    rows = features.selectExpr("*", "key.doc_id", f"pmod(xxhash64(key), {1 << 52}) / {1 << 52} AS draw")
     return rows.join(join_side(agreed, "labels", 32), "doc_id", "left").drop("doc_id", "n_words")
 
 
 def _co_trained(features: DataFrame, training: CoTraining) -> tuple[dict[str, str], float]:
     """Each view's calibrated log-odds as an expression, and the log-odds of a document of which nothing is known."""
-    labelled = features.where("label IS NOT NULL").orderBy("draw").limit(training.max_labelled)
-    seed = labelled.select("label", *_TEACHERS).toArrow()
+    labelled = features.where("label IS NOT NULL")
+    seed = _drawn(labelled, training.max_labelled, labelled.count()).select("label", *_TEACHERS).toArrow()
     good = pc.sum(seed["label"], min_count=0).as_py()
     counts = {1: good, 0: len(seed) - good}
     prior = math.log((counts[1] + 1) / (counts[0] + 1))
@@ -113,17 +113,28 @@ def _pseudo_labels(
     They are drawn anew in every exchange, so that a mistake of an early model does not stay in the training set.
     """
     margin = math.log(confidence / (1 - confidence))
-    picks = (
-        unlabelled.where(f"{'' if label else '-'}{models[teacher].log_odds(teacher)} >= {margin}")
-        .selectExpr(f"'{view}' AS view", f"{label} AS label", f"{view} AS features", "draw")
-        .orderBy("draw")
-        .limit(quota)
+    sure = {
+        (view, label): f"{'' if label else '-'}{models[teacher].log_odds(teacher)} >= {margin}"
         for view, teacher in _TEACHERS.items()
-        for label, quota in quotas.items()
-    )
+        for label in quotas
+    }
+    counts = unlabelled.selectExpr(*(f"count_if({condition}) AS sure" for condition in sure.values())).first()
+    picks = []
+    for (view, label), count in zip(sure, counts):
+        drawn = _drawn(unlabelled, quotas[label], count, sure[view, label])
+        picks.append(drawn.selectExpr(f"'{view}' AS view", f"{label} AS label", f"{view} AS features", "draw"))
     return stacked(picks).toArrow().sort_by("draw")
 
 
+def _drawn(rows: DataFrame, wanted: int, available: int, condition: str = "true") -> DataFrame:
+    """The ``wanted`` lowest draws of the ``available`` rows that meet the condition.
+
+    Draws that are far too high go first; otherwise every task would send in its own lowest ones.
+    """
+    likely = rows.where(f"draw <= {(1.25 * wanted + 50) / max(available, 1)}D AND {condition}")
+    return likely.orderBy("draw").limit(wanted)
+
+
 def _fitted(seed: pa.Table, view: str, training: CoTraining, lessons: pa.Table | None = None) -> LinearModel:
     parts = [(seed[view], seed["label"])] + ([] if lessons is None else [(lessons["features"], lessons["label"])])
     labels = np.concatenate([labels.to_numpy() for _, labels in parts]).astype(float)
