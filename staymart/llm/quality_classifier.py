@@ -3,7 +3,7 @@
 One model sees a document's words and another its page: source, language, size and layout. In each exchange both
 score all unlabelled documents, and each hands those it is sure of to the other as further examples. The two
 calibrated views are then combined as independent evidence. Features, scores and the choice of examples cover the
-whole corpus on Spark; only the bounded training sample is fitted on the driver.
+whole corpus on Spark; only the bounded training sample is collected and fitted.
 """
 
 from __future__ import annotations
@@ -57,12 +57,14 @@ def with_quality_score(
     ``labels`` gives some ids a ``label`` of 1 for good or 0 for bad. Null, other and contradicting labels are
     ignored. ``tags`` names the categorical metadata columns, in which null is a value like any other. A text
     without words scores 0. Without labels of both kinds nothing can be learned, and every other text gets the
-    labels' smoothed share of good. Rows with null or repeated ids are scored like the rest.
+    labels' smoothed share of good. Rows with null or repeated ids are scored like the rest. Texts of any length are
+    read whole, no rows give no rows, and a result replaces an input column of its name.
     """
     hashed_tags = f"CAST(array({', '.join(f'xxhash64({literal(tag)}, `{tag}`)' for tag in tags)}) AS ARRAY<BIGINT>)"
     key = f"struct(doc_id, xxhash64(text, {hashed_tags}) AS content)"
     rows = docs.select(*named(key=key, text=TEXT, tags=hashed_tags))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, n_words BIGINT, content ARRAY<FLOAT>, page ARRAY<FLOAT>"
+    key_type = rows.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, n_words BIGINT, content ARRAY<FLOAT>, page ARRAY<FLOAT>"
     features = materialized(_labelled(rows.mapInArrow(views, schema).where("n_words > 0"), labels), "views")
 
     log_odds, prior = _co_trained(features, training)
