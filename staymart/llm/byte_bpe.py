@@ -8,16 +8,16 @@ only saves time and has no effect on the ids, and no text or id is ever shuffled
 
 from __future__ import annotations
 
-from base64 import b64encode
 from collections.abc import Callable, Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.expressions import named
-from staymart.llm.frames import carrying, constant, with_results
+from staymart.llm.frames import carrying, large_constant, with_results
 from staymart.llm.tasks import pieces
 from staymart.llm.text import TEXT
 from staymart.llm.vocabulary import ID_BITS, Vocabulary
@@ -45,7 +45,8 @@ def encoded(
     an input column of that name.
     """
     rows = carrying(docs, text=TEXT).withColumn("carried", F.col("carried").dropFields("text"))
-    word_files = _common_words(rows, vocabulary, common_words, sample_documents)
+    rank_map = _rank_map(docs.sparkSession, vocabulary)
+    word_files = _common_words(rows, vocabulary, rank_map, common_words, sample_documents)
     index_words = partial(pieces.blocks, lexicon=_lexicon(vocabulary), word_files=word_files)
     shape = named(spellings=f"CAST(NULL AS ARRAY<{_SPELLING}>)", docs="array(struct(carried, array(0) AS indexes))")
     blocks = rows.mapInArrow(index_words, rows.select(*shape).schema.toNullable())
@@ -57,39 +58,37 @@ def encoded(
 
         return F.transform("docs", with_ids)
 
-    words = _let(_rank_map(vocabulary), lambda ranks: F.transform("spellings", lambda word: _merged(word, ranks)))
+    words = _let(rank_map, lambda ranks: F.transform("spellings", lambda word: _merged(word, ranks)))
     return with_results(blocks.select(F.inline(_let(words, strung_together))), ids="ids")
 
 
-def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
+def decoded(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null ids give null, and an id that the vocabulary lacks gives nothing."""
-    return _concatenated(ids, {rank: token for token, rank in vocabulary.ranks.items()})
+    return _concatenated(spark, ids, {rank: token for token, rank in vocabulary.ranks.items()})
 
 
-def packed(ids: Column, vocabulary: Vocabulary) -> Column:
+def packed(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     """The ids as little-endian unsigned 32-bit integers, the form in which training files hold them."""
-    return _concatenated(ids, {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()})
+    return _concatenated(spark, ids, {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()})
 
 
-def _concatenated(ids: Column, piece_of: Mapping[int, bytes]) -> Column:
-    listed = [b64encode(piece_of.get(rank, b"")).decode() for rank in range(max(piece_of) + 1)]
+def _concatenated(spark: SparkSession, ids: Column, piece_of: Mapping[int, bytes]) -> Column:
+    listed = large_constant(spark, pa.array([piece_of.get(rank, b"") for rank in range(max(piece_of) + 1)]))
     # Spark joins only strings in one pass. Casts between bytes and strings keep every byte, valid or not.
-    binary_pieces = constant(listed, "ARRAY<BINARY>").cast("ARRAY<STRING>")
-    return F.array_join(F.transform(ids, lambda each: F.get(binary_pieces, each)), "").cast("binary")
+    return F.array_join(F.transform(ids, lambda each: F.get(listed, each).cast("string")), "").cast("binary")
 
 
-def _common_words(rows: DataFrame, vocabulary: Vocabulary, limit: int, sample_documents: int) -> Broadcast:
+def _common_words(rows: DataFrame, vocabulary: Vocabulary, rank_map: Column, limit: int, documents: int) -> Broadcast:
     """The words that most blocks of a sample hold, with their ids, as Parquet files that only tasks unpack."""
     spark = rows.sparkSession
-    sample = rows.select("text").sample(min(1.0, sample_documents / max(rows.count(), 1)), seed=0)
+    sample = rows.select("text").sample(min(1.0, documents / max(rows.count(), 1)), seed=0)
     words = sample.mapInArrow(partial(pieces.block_words, pattern=vocabulary.pattern), "word BINARY")
     counted = words.where(f"length(word) <= {_LONGEST_COMMON_WORD}").groupBy("word").count()
     common = counted.orderBy(F.desc("count")).limit(limit).select("word")
-    # Spark prints a plan anew at each of its shuffles, so the one that holds the rank map is kept free of them.
-    common = storage.materialized(common.repartition(min(spark.sparkContext.defaultParallelism, _WORD_FILES)), "words")
+    spread = common.repartition(min(spark.sparkContext.defaultParallelism, _WORD_FILES))
     spell = partial(pieces.spelled_words, lexicon=_lexicon(vocabulary))
-    spelled = common.mapInArrow(spell, f"word BINARY, spelling {_SPELLING}")
-    ids = _let(_rank_map(vocabulary), lambda ranks: _merged(F.col("spelling"), ranks))
+    spelled = spread.mapInArrow(spell, f"word BINARY, spelling {_SPELLING}")
+    ids = _let(rank_map, lambda ranks: _merged(F.col("spelling"), ranks))
 
     folder = storage.scratch_folder(spark, "common-words")
     spelled.select("word", ids.alias("ids")).write.parquet(folder, compression="zstd")
@@ -101,13 +100,13 @@ def _lexicon(vocabulary: Vocabulary) -> pieces.Lexicon:
     return pieces.Lexicon(vocabulary.pattern, vocabulary.byte_ids, vocabulary.merges, vocabulary.whole_words)
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     """The rank of each pair of ids. Spark searches a map from end to end, so it is dealt into many small ones."""
     buckets: list[dict[int, int]] = [{} for _ in range(len(vocabulary.merges) // 3 | 1)]
     for (left, right), rank in vocabulary.merges.items():
         pair = left << ID_BITS | right
         buckets[pair % len(buckets)][pair] = rank
-    return constant(buckets, "ARRAY<MAP<STRING, BIGINT>>").cast("ARRAY<MAP<BIGINT, BIGINT>>")
+    return large_constant(spark, pa.array(buckets, pa.map_(pa.int64(), pa.int64())))
 
 
 def _merged(spelling: Column, ranks: Column) -> Column:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+import pickle
+import threading
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.expressions import named
@@ -32,5 +36,19 @@ def join_side(rows: DataFrame, label: str, row_bytes: str | int) -> DataFrame:
 
 
 def constant(value: list | dict, data_type: str) -> Column:
-    """A large literal. It reaches Spark as one string, which the optimiser parses once."""
+    """A literal of some thousand items. It reaches Spark as one string, which the optimiser parses once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
+def large_constant(spark: SparkSession, items: pa.Array) -> Column:
+    """A literal array of very many items, declared as a variable of the session.
+
+    The optimiser folds the variable into a literal that is one block of bytes. An ordinary literal is an object
+    per item, and is spelled out in every description of its plan that Spark keeps.
+    """
+    # A variable is null until it is set, so threads must not share one.
+    name = f"staymart_{sha256(pickle.dumps(items)).hexdigest()}_{threading.get_ident()}"
+    row = spark.createDataFrame(pa.table({"items": pa.ListArray.from_arrays([0, len(items)], items)}))
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {row.schema['items'].dataType.simpleString()}")
+    spark.sql(f"SET VARIABLE {name} = (SELECT items FROM {{row}})", row=row)
+    return F.col(f"system.session.{name}")

@@ -99,8 +99,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return byte_bpe.encoded(inputs.documents(spark, data_dir), tokens).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed(F.col("ids"), tokens), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), tokens), 256).alias("decoded_sha256"),
+        F.sha2(byte_bpe.packed(spark, F.col("ids"), tokens), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(spark, F.col("ids"), tokens), 256).alias("decoded_sha256"),
     )
 
 

@@ -20,7 +20,7 @@ def assert_like_tiktoken(spark, texts: list[str | None], vocabulary: Vocabulary,
     library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     found = encoded(documents(spark, dict(enumerate(texts))), vocabulary, **options)
     assert_same_rows(
-        found.select("doc_id", "ids", decoded(F.col("ids"), vocabulary)),
+        found.select("doc_id", "ids", decoded(spark, F.col("ids"), vocabulary)),
         [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in enumerate(texts)],
     )
 
@@ -51,7 +51,7 @@ def test_decoding_keeps_partial_characters_and_skips_unknown_ids(spark):
     vocabulary = jobs.vocabulary()
     lead = vocabulary.ranks[b"\xf0"]
     ids = frame(spark, "ids ARRAY<INT>", [([lead, -1, None, 10**7, lead],), ([],), (None,)])
-    assert rows_of(ids.select(decoded(F.col("ids"), vocabulary))) == [(b"\xf0\xf0",), (b"",), (None,)]
+    assert rows_of(ids.select(decoded(spark, F.col("ids"), vocabulary))) == [(b"\xf0\xf0",), (b"",), (None,)]
 
 
 def test_a_vocabulary_must_cover_every_byte():

@@ -54,10 +54,10 @@ def test_one_of_each_group_of_copies_stays(stages):
     assert set(dissimilar) == set(brute_force.components(distinct, *jobs.NEAR_COPIES).values()) < set(distinct)
 
 
-def test_the_mix_has_half_as_many_words_again_and_is_tokenised_whole(stages):
+def test_the_mix_has_half_as_many_words_again_and_is_tokenised_whole(spark, stages):
     before, after = (rows_of(docs.select("doc_id", "text")) for docs in stages[3:5])
     words_before, words_after = (sum(len(brute_force.words(text)) for _, text in rows) for rows in (before, after))
     assert words_after == pytest.approx(1.5 * words_before, rel=0.03)
-    restored = stages[5].select("doc_id", byte_bpe.decoded(F.col("ids"), jobs.vocabulary()).cast("string"))
+    restored = stages[5].select("doc_id", byte_bpe.decoded(spark, F.col("ids"), jobs.vocabulary()).cast("string"))
     assert_same_rows(restored, after)
     assert stages[5].where("NOT lossless OR n_tokens != size(ids)").isEmpty()
