@@ -45,7 +45,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, their number, and whether they are ``lossless``: decode to the text."""
     vocabulary = jobs.vocabulary()
     tokens = byte_bpe.encoded(docs.withColumn("text_sha256", F.expr(f"sha2({TEXT}, 256)")), vocabulary)
-    lossless = F.sha2(byte_bpe.decoded(F.col("ids"), vocabulary), 256) == F.col("text_sha256")
+    lossless = F.sha2(byte_bpe.decoded(spark, F.col("ids"), vocabulary), 256) == F.col("text_sha256")
     return tokens.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless})
 
 
