@@ -12,6 +12,8 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -91,8 +93,14 @@ class Run:
     is_last: bool
 
     def load(self, dataset: Dataset) -> None:
-        self.write(dataset)
-        self.record(dataset)
+        """Write and then record the dataset's pending partitions. Its files are measured during the write."""
+        if self._partitions(dataset):
+            entries = self.ledger_entries(dataset).persist()
+            try:
+                side_by_side(self.blocks.sparkSession, call, [partial(self.write, dataset), entries.count])
+                self.record(dataset)
+            finally:
+                entries.unpersist()
 
     def write(self, dataset: Dataset) -> None:
         """Replace the dataset's pending partitions, whatever an earlier attempt left in them."""
