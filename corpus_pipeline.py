@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staymart.llm import byte_bpe, jobs
 from staymart.llm.exact_dedup import drop_exact_copies
-from staymart.llm.jaccard_join import drop_near_copies
+from staymart.llm.jaccard_join import Similarity, drop_near_copies
 from staymart.llm.mixing import mix
 from staymart.llm.quality_rules import drop_low_quality
 from staymart.llm.text import TEXT
@@ -32,8 +32,11 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Texts without words all stay."""
-    return drop_near_copies(docs, jobs.NEAR_COPIES)
+    """Keep the document with the smallest id of each group of near copies. Texts without words all stay.
+
+    Two texts are near copies if their five-word shingles have a Jaccard similarity of 0.8 or more.
+    """
+    return drop_near_copies(docs, Similarity(words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

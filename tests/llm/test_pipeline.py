@@ -12,6 +12,7 @@ from staymart.llm import byte_bpe, jobs
 from tests.builders import read_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
+from tests.llm.corpora import documents
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,24 @@ def test_rules_drop_the_bad_and_keep_the_good_that_are_long_enough(stages, sampl
 def test_one_of_each_group_of_copies_stays(stages):
     filtered, distinct, dissimilar = map(texts_of, stages[1:4])
     assert set(distinct) == {group[0] for group in brute_force.copy_groups(filtered).values()} < set(filtered)
-    assert set(dissimilar) == set(brute_force.components(distinct, *jobs.NEAR_COPIES).values()) < set(distinct)
+    assert set(dissimilar) == set(brute_force.components(distinct, 5, 80).values()) < set(distinct)
+
+
+def test_near_copies_go_from_four_fifths_of_their_five_word_shingles(spark):
+    # These texts are made up for the test. Each comment gives the similarity to the original.
+    edits = [
+        lambda words: words[:230],  # 196 / 226
+        lambda words: ["other" if at in (30, 70, 110, 150) else words[at] for at in range(200)],  # 176 / 216
+        lambda words: words[:249],  # 196 / 245, exactly four fifths
+        lambda words: words[:250],  # 196 / 246
+        lambda words: ["other" if at % 40 == 30 else words[at] for at in range(200)],  # 171 / 221; 0.86 by three words
+    ]
+    texts = {}
+    for pair, edit in enumerate(edits):
+        words = [f"w{pair}x{at}" for at in range(250)]
+        texts |= {pair: " ".join(words[:200]), 10 + pair: " ".join(edit(words))}
+    kept = corpus_pipeline.near_dedup(spark, documents(spark, texts), "")
+    assert sorted(texts_of(kept)) == [0, 1, 2, 3, 4, 13, 14]
 
 
 def test_the_mix_has_half_as_many_words_again_and_is_tokenised_whole(spark, stages):
