@@ -14,7 +14,6 @@ from staymart.operators.combine import per_dataset
 from staymart.plans import ingest, publish, reporting
 from staymart.plans.end_to_end import SnapshotFlow
 from staymart.schemas import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT, Dataset
-from staymart.session import side_by_side
 from staymart.sources import csv_files, deliveries, inputs, storage, tables
 from staymart.sources.catalog import Database
 from staymart.sources.csv_tables import Dialect
@@ -139,19 +138,23 @@ def reload_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a crash: stop an ingest with its calendar written but not recorded, then start it again."""
+    """Rehearse a crash: finish all listings, stop with calendar output written but not recorded, then start again.
+
+    ``finished_in_run`` is 1 before the crash and 2 after it, however many of the ledger's runs either side takes.
+    """
     warehouse = storage.scratch_folder(spark, "warehouse")
     landed = inputs.table(spark, data_dir, "landed_files")
-    with ingest.started_run(landed, warehouse) as run:
-        side_by_side(spark, run.write, [LISTINGS, CALENDAR])
-        run.record(LISTINGS)
+    ingest.ingest(landed, warehouse, [LISTINGS])
+    with ingest.started_run(landed, warehouse, [CALENDAR]) as interrupted:
+        interrupted.write(CALENDAR)
+    last_before_restart = storage.last_run(spark, ingest.ledger(spark, warehouse).folder)
     ingest.ingest(landed, warehouse)
     return (
         ingest.ledger(spark, warehouse)
         .read()
         .where("readable")
         .groupBy(*ingest.UNIT)
-        .agg(*named(finished_in_run=f"if(max(run) = {run.number}, 1, 2)", files="count(*)"))
+        .agg(*named(finished_in_run=f"if(max(run) <= {last_before_restart}, 1, 2)", files="count(*)"))
         .join(_partition_sizes(spark, warehouse, "row_count"), list(ingest.UNIT), "left")
         .fillna({"row_count": 0})
     )

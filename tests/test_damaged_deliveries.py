@@ -16,7 +16,7 @@ from staymart.sources import jobs as sources
 from staymart.sources.csv_tables import CsvTable
 from staymart.streaming.file_ingest import LiveWarehouse
 from tests import brute_force
-from tests.builders import JANUARY, delivery, frame, landed, read_rows
+from tests.builders import JANUARY, delivery, frame, landed, read_rows, write_data_dir
 from tests.comparing import assert_same_rows, rows_of
 
 NAME = "a_2025-01-15_calendar.csv"
@@ -109,6 +109,26 @@ def test_a_backlog_is_worked_off_in_bounded_runs(spark, tmp_path):
     assert tables.published(spark, str(tmp_path), CALENDAR).read().count() == 3
 
 
+def test_a_backlog_is_interrupted_only_after_all_its_listings(spark, tmp_path, monkeypatch):
+    start, write, written = ingest.started_run, ingest.Run.write, []
+
+    def watched(run, dataset):
+        written.extend(unit[:2] for unit in run.units if unit[0] == dataset.name)
+        write(run, dataset)
+
+    monkeypatch.setattr(ingest, "started_run", lambda *args, **options: start(*args, **options | {"units_per_run": 2}))
+    monkeypatch.setattr(ingest.Run, "write", watched)
+    listings, calendar = ([(dataset, city) for city in "abc"] for dataset in ("listings", "calendar"))
+    files = [
+        delivery(number, f"{city}_2025-01-15_{dataset}.csv", b"id,listing_id\n1,1\n")
+        for number, (dataset, city) in enumerate(listings + calendar)
+    ]
+    found = plans.resume_interrupted_ingest(spark, write_data_dir(tmp_path, landed_files=files))
+    expected = [(*unit, JANUARY, run, 1, 1) for run, units in ((1, listings), (2, calendar)) for unit in units]
+    assert_same_rows(found, expected)
+    assert sorted(written) == sorted(listings + calendar[:2] + calendar)
+
+
 def test_two_feeds_may_use_the_same_ids(spark):
     first = [delivery(1, "tie", b"1"), delivery(2, "later", b"1", hour=1), delivery(3, "own", b"1")]
     second = [delivery(1, "tie", b"2"), delivery(2, "later", b"2"), delivery(3, "other", b"2")]
