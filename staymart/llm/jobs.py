@@ -16,7 +16,7 @@ from staymart.llm.jaccard_join import Similarity, with_components
 from staymart.llm.mixing import Recipe, with_mix_copies
 from staymart.llm.quality_classifier import with_quality_score
 from staymart.llm.quality_rules import with_quality_verdict
-from staymart.llm.sharding import RECORD_BYTES, with_shards
+from staymart.llm.sharding import with_shards
 from staymart.llm.substring_dedup import without_repeated_passages
 from staymart.llm.tasks import digests
 from staymart.llm.text import SPACES, TEXT
@@ -49,10 +49,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so nothing is promised about adding one."""
-    summary = named(content=f"xxhash64({TEXT})", bytes=RECORD_BYTES, text_crc32=f"crc32({TEXT})")
-    records = inputs.documents(spark, data_dir).select("doc_id", *summary)
-    return with_shards(records, SHARDS, key="content", size="bytes").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard"
+    return with_shards(inputs.documents(spark, data_dir), SHARDS).selectExpr(
+        "doc_id", "size", f"crc32({TEXT}) AS text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard"
     )
 
 

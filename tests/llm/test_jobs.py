@@ -56,6 +56,17 @@ def test_shard_report_fills_all_shards_evenly(spark, sample_dir, texts):
     assert max(sizes) - min(sizes) <= max(row.size for row in rows)
 
 
+def test_shard_report_hashes_the_texts_as_they_arrive_in_the_shards(spark, sample_dir, texts, monkeypatch):
+    with_shards = jobs.with_shards
+
+    def altered_on_the_way(*args, **options):
+        return with_shards(*args, **options).selectExpr("* EXCEPT (text)", "concat(text, '!') AS text")
+
+    monkeypatch.setattr(jobs, "with_shards", altered_on_the_way)
+    found = jobs.shard_assignment(spark, sample_dir).select("doc_id", "text_crc32")
+    assert_same_rows(found, [(doc_id, zlib.crc32(f"{text}!".encode())) for doc_id, text in texts.items()])
+
+
 def test_passage_report_hashes_the_kept_words(spark, sample_dir, texts):
     sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()}
     expected = [
