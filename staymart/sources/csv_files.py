@@ -1,8 +1,8 @@
 """Reading delivered CSV files, plain or gzipped, whose headers and record widths cannot be trusted.
 
 A file is first unpacked into *blocks*: a few hundred kilobytes of whole records, with the file's header. Records
-with misplaced quotes are mended on the way, and ``mended`` lists their places in the block. From there on
-everything is a Spark expression, and the blocks of one huge file can go to many tasks.
+with misplaced quotes are set apart as ``damaged``, and ``mended`` lists their places in the block. From there on
+everything is a Spark expression, the mending too, and the blocks of one huge file can go to many tasks.
 """
 
 from __future__ import annotations
@@ -11,20 +11,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staymart.functions import csv_text
-from staymart.functions.expressions import literals, named, over
+from staymart.functions import csv_mending, csv_text
+from staymart.functions.expressions import literal, literals, named, over
 from staymart.schemas import SNAPSHOT, Dataset
 from staymart.sources import deliveries as delivered
 from staymart.sources.deliveries import DELIVERY
 from staymart.tasks.records import LOOKAHEAD
-from staymart.tasks.unpacking import text_blocks
+from staymart.tasks.unpacking import PLACEHOLDER, text_blocks
 
 FILE = (*DELIVERY, *SNAPSHOT, "dataset")
 BLOCK = (*DELIVERY, "block_no")
 BLOCK_SIZE = 256 << 10
 
 _BLOCK_COLUMNS = """file_name STRING, delivery_id BIGINT, city STRING, snapshot_date DATE, dataset STRING,
-    block_no BIGINT, header STRING, text STRING, invalid_bytes BIGINT, mended ARRAY<INT>"""
+    block_no BIGINT, header STRING, text STRING, invalid_bytes BIGINT, mended ARRAY<INT>, damaged ARRAY<STRING>"""
 _BLOCKS_PER_RUN = 32
 
 
@@ -55,22 +55,32 @@ def spread(blocks: DataFrame) -> DataFrame:
     return in_runs.hint("rebalance", "dataset", *SNAPSHOT, "block_run").drop("block_run")
 
 
+def mend(blocks: DataFrame) -> DataFrame:
+    """Put the ``damaged`` records back into the text, well quoted. Blocks that are mended already stay as they are."""
+    if "damaged" not in blocks.columns:
+        return blocks
+    sound, mended = f"split(text, {literal(PLACEHOLDER)})", csv_mending.mended("damaged", "header")
+    whole = f"array_join(zip_with({sound}, {mended}, (sound, record) -> concat_ws('', sound, record)), '')"
+    return blocks.selectExpr("* EXCEPT (text, damaged)", f"if(size(damaged) = 0, text, {whole}) AS text")
+
+
 def readable_blocks(deliveries: DataFrame, dataset: Dataset | None = None) -> DataFrame:
-    """The blocks of the readable current data files, of one dataset or of all, spread over tasks."""
+    """The blocks of the readable current data files, of one dataset or of all, spread over tasks and mended there."""
     files = delivered.current(deliveries)
     blocks = unpack(files.where(f"dataset = '{dataset.name}'") if dataset else files, deliveries)
-    return blocks.where("header IS NOT NULL").hint("rebalance", *BLOCK)
+    return mend(blocks.where("header IS NOT NULL").hint("rebalance", *BLOCK))
 
 
 def with_layout(blocks: DataFrame) -> DataFrame:
-    """Replace the header by its column ``names`` and its ``width``."""
-    with_names = blocks.selectExpr("* EXCEPT (header)", f"{csv_text.fields('header')} AS names")
+    """Mend the blocks, and replace the header by its column ``names`` and its ``width``."""
+    with_names = mend(blocks).selectExpr("* EXCEPT (header)", f"{csv_text.fields('header')} AS names")
     return with_names.selectExpr("*", "size(names) AS width")
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
     """One row per record: the block's columns but its text, ``record_index`` within it, and ``fields``."""
-    records = blocks.selectExpr("* EXCEPT (text)", f"posexplode({csv_text.records('text')}) AS (record_index, record)")
+    each = f"posexplode({csv_text.records('text')}) AS (record_index, record)"
+    records = mend(blocks).selectExpr("* EXCEPT (text)", each)
     return records.selectExpr("* EXCEPT (record)", f"{csv_text.fields('record')} AS fields")
 
 
@@ -113,7 +123,9 @@ def records_by_name(blocks: DataFrame) -> DataFrame:
 
 def file_statistics(blocks: DataFrame) -> DataFrame:
     """Per file: whether it is ``readable``, its header's width, and its records and their defects."""
-    widths = f"transform({csv_text.records('text')}, record -> {csv_text.width('record')})"
+    sound = f"array_remove({csv_text.records('text')}, {literal(PLACEHOLDER)})"
+    damaged = csv_mending.widths("damaged", "header") if "damaged" in blocks.columns else "array()"
+    widths = f"concat(transform({sound}, record -> {csv_text.width('record')}), {damaged})"
     return (
         blocks.selectExpr("*", f"{csv_text.width('header')} AS width", f"{widths} AS widths")
         .groupBy(*FILE)

@@ -2,10 +2,8 @@
 
 A field is *well quoted* if it has no quote, comma or line feed, or stands wholly in quotes with the inner ones
 doubled. A well-quoted file passes unchanged, ragged or not. A record with any other field runs from the last line that
-starts like a record to the next such line, and its damaged field is quoted anew. So all text that leaves here can
+starts like a record to the next such line, and is set apart as damaged. So all other text that leaves here can
 be split strictly, and no decision depends on where the stream is cut.
-
-Mending is a best guess. It restores a record in which one field is damaged and none is missing.
 """
 
 from __future__ import annotations
@@ -27,16 +25,12 @@ _ID = rf"{_PADDING}(?:N/A|NaN|null|NULL|(?:[0-9]++{_PADDING})*+){_PADDING}"
 
 _NEXT_RECORD = re.compile(rf"(?:\r?\n)*+({_SOUND}|[^\n]++\n?)?")
 _FRAGMENT = re.compile(rf"({_QUOTED}|[^,]*+),")
-_SOUND_FIELD = re.compile(rf'{_QUOTED}|[^",\n]*+')
-
-# An odd run of quotes at either end of a field includes an enclosing quote; all other quotes are text.
-_ENCLOSING_QUOTE = re.compile(r'\A"(?=(?:"")*+(?!"))|(?<!")"(?=(?:"")*+\Z)')
 
 
 def stretches(pieces: Iterator[str], size: int, lookahead: int = LOOKAHEAD) -> Iterator[tuple[str, bool]]:
-    """The header, and then runs of about ``size`` characters of sound records or single mended ones.
+    """The header, and then runs of about ``size`` characters of sound records or single damaged ones.
 
-    ``pieces`` is the text, cut at line ends. Each stretch comes with whether it was mended.
+    ``pieces`` is the text, cut at line ends. Each stretch comes with whether it is damaged.
     """
     text, at, layout = "", 0, None
     while True:
@@ -56,7 +50,7 @@ def stretches(pieces: Iterator[str], size: int, lookahead: int = LOOKAHEAD) -> I
         else:
             layout = layout if layout.warily else _Layout(header, warily=True)
             stretch = layout.damaged_record(text, at, horizon)
-            yield _mended(stretch, layout.width) + "\n", True
+            yield stretch, True
         at += len(stretch)
 
 
@@ -115,28 +109,3 @@ class _Layout:
 
 def _fragments(record: str) -> list[str]:
     return _FRAGMENT.findall(record.rstrip("\r\n") + ",")
-
-
-def _mended(record: str, width: int) -> str:
-    """The record well quoted. It is cut at all unprotected commas, and its damaged field gets the surplus pieces."""
-    fragments = _fragments(record)
-    damaged = [place for place, fragment in enumerate(fragments) if not _SOUND_FIELD.fullmatch(fragment)]
-    if damaged and (surplus := len(fragments) - width) > 0:
-        first = min(_field_start(fragments, damaged, surplus), width - 1)
-        fragments[first : first + surplus + 1] = [",".join(fragments[first : first + surplus + 1])]
-    return ",".join(each if _SOUND_FIELD.fullmatch(each) else _quoted_anew(each) for each in fragments)
-
-
-def _field_start(fragments: list[str], damaged: list[int], surplus: int) -> int:
-    """A field starts at its opening quote. Without one, count back from its closing quote or its last prose comma."""
-    if _ENCLOSING_QUOTE.match(fragments[damaged[0]]) and fragments[damaged[0]] != '"':
-        return damaged[0]
-    last = min(damaged[-1], damaged[0] + surplus)
-    while not fragments[last].endswith('"') and last + 1 < len(fragments) and fragments[last + 1].startswith(" "):
-        last += 1
-    return min(max(last - surplus, 1), damaged[0])
-
-
-def _quoted_anew(field: str) -> str:
-    value = _ENCLOSING_QUOTE.sub("", field).replace('""', '"')
-    return f'"{value.replace('"', '""')}"'

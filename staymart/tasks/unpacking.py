@@ -21,6 +21,9 @@ from pyarrow import fs
 
 from staymart.tasks.records import count_records, stretches
 
+# Holds a damaged record's place in a block. Well-quoted text never has a lone quote in the middle of a field.
+PLACEHOLDER = '_"_'
+
 _BROKEN_ARCHIVE = (EOFError, gzip.BadGzipFile, zlib.error)
 
 _CHUNK_BYTES = 4 << 20
@@ -35,6 +38,7 @@ _BLOCK_FIELDS = pa.schema(
         "text": pa.string(),
         "invalid_bytes": pa.int64(),
         "mended": pa.list_(pa.int32()),
+        "damaged": pa.list_(pa.string()),
     }
 )
 _LISTING_FIELDS = pa.schema({"path": pa.string(), "length": pa.int64(), "landed_at": pa.timestamp("us")})
@@ -43,7 +47,10 @@ _LISTING_FIELDS = pa.schema({"path": pa.string(), "length": pa.int64(), "landed_
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_size: int, lookahead: int, headers_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Each file's text in blocks of whole, well-quoted records. An unreadable file gives one block without a header."""
+    """Each file's text in blocks of whole records. An unreadable file gives one block without a header.
+
+    Records that are not well quoted are listed unchanged in ``damaged``, and leave a ``PLACEHOLDER`` line in the text.
+    """
     for batch in batches:
         labels = batch.drop_columns([name for name in ("content", "path") if name in batch.column_names])
         owners, blocks, size = [], [], 0
@@ -84,9 +91,10 @@ def _blocks(file: dict, block_size: int, lookahead: int, headers_only: bool) ->
     parts = stretches(_decoded(_checked_chunks(file) or (), dropped), block_size, lookahead)
     header, _ = next(parts, (None, False))
     for block_no, held in enumerate(_grouped(() if headers_only else parts, block_size)):
-        text, invalid_bytes = "".join(text for text, _ in held), sum(dropped)
+        text = "".join(f"{PLACEHOLDER}\n" if damaged else text for text, damaged in held)
+        apart, invalid_bytes = [text for text, damaged in held if damaged], sum(dropped)
         dropped.clear()
-        yield dict(zip(_BLOCK_FIELDS.names, (block_no, header, text, invalid_bytes, _mended_indexes(held))))
+        yield dict(zip(_BLOCK_FIELDS.names, (block_no, header, text, invalid_bytes, _damaged_indexes(held), apart)))
 
 
 def _grouped(parts: Iterable[tuple[str, bool]], block_size: int) -> Iterator[list[tuple[str, bool]]]:
@@ -101,11 +109,11 @@ def _grouped(parts: Iterable[tuple[str, bool]], block_size: int) -> Iterator[lis
     yield held
 
 
-def _mended_indexes(parts: list[tuple[str, bool]]) -> list[int]:
+def _damaged_indexes(parts: list[tuple[str, bool]]) -> list[int]:
     indexes, records = [], 0
-    for text, mended in parts if any(mended for _, mended in parts) else ():
-        indexes += [records] * mended
-        records += count_records(text)
+    for text, damaged in parts if any(damaged for _, damaged in parts) else ():
+        indexes += [records] * damaged
+        records += 1 if damaged else count_records(text)
     return indexes
 
 

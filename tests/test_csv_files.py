@@ -6,6 +6,7 @@ import csv
 import io
 import json
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -92,17 +93,42 @@ def test_an_unclosed_quote_in_a_large_file_costs_no_record_and_no_large_block(sp
     assert rows_of(csv_files.record_counts(blocks).select("records", "salvaged_records")) == [(500_001, 1)]
 
 
+def test_one_damaged_file_is_mended_by_many_tasks(spark, many_small_tasks):
+    comment = "never closed, " + "sadly " * 100
+    record = f'1,"{comment}\n'
+    assert list(stretches(iter([f"id,comments\n{record}"]), 1000))[1:] == [(record, True)]
+    blocks = csv_files.readable_blocks(landed(spark, delivery(1, NAME, f"id,comments\n{record * 2000}".encode())))
+    rows = csv_files.raw_rows(blocks, REVIEWS).selectExpr("comments", "spark_partition_id() AS task").collect()
+    assert [row.comments for row in rows] == [comment] * 2000
+    assert len({row.task for row in rows}) > 1
+
+
+def test_statistics_count_damaged_records_as_they_are_once_mended(spark):
+    blocks = blocks_of(spark, b'id,comments,date\n1,"a, b,c\n2,"short\n3,a,b,long\n4,_"_,c\n5,"_""_",c\n')
+    for each in (blocks, csv_files.mend(blocks)):
+        found = csv_files.file_statistics(each).select("records", "short_records", "long_records", "salvaged_records")
+        assert rows_of(found) == [(5, 1, 1, 3)]
+
+
 @pytest.mark.parametrize("header", ["id,a,b", "a,id", "a,b", "id"])
-def test_any_text_leaves_well_quoted_and_the_same_however_it_is_cut(header):
-    chance = random.Random(1)
-    for _ in range(2000):
+def test_any_text_leaves_well_quoted_and_the_same_however_it_is_cut(spark, header):
+    chance, files = random.Random(1), []
+    for number in range(2000):
         text = f"{header}\n{''.join(chance.choices(['"', '"', ',', ',', '\n', '\r\n', '1', 'x', ' '], k=30))}"
         whole = list(stretches(iter([text]), 1000))
         by_line = list(stretches(iter(io.StringIO(text, newline="\n")), 1))
         assert [part for part in whole if part[1]] == [part for part in by_line if part[1]]
-        (cut,) = {"".join(stretch for stretch, _ in parts[1:]) for parts in (whole, by_line)}
+        assert len({"".join(stretch for stretch, _ in parts[1:]) for parts in (whole, by_line)}) == 1
+        files.append(delivery(number, f"{number}{NAME}", text.encode()))
+    delivered, texts = landed(spark, *files), {1000: defaultdict(str), 1: defaultdict(str)}
+    for block_size, by_file in texts.items():
+        blocks = csv_files.mend(csv_files.unpack(deliveries.current(delivered), delivered, block_size=block_size))
+        for number, _, text in sorted(rows_of(blocks.select("delivery_id", "block_no", "text"))):
+            by_file[number] += text
+    assert texts[1000] == texts[1] and len(texts[1]) == len(files)
+    for cut in texts[1].values():
         list(csv.reader(io.StringIO(cut, newline=""), strict=True))
-        assert not any(mended for _, mended in stretches(iter([f"{header}\n{cut}"]), 1000))
+        assert not any(damaged for _, damaged in stretches(iter([f"{header}\n{cut}"]), 1000))
 
 
 def test_salvage_leaves_well_quoted_records_of_any_width_as_they_are(spark, data_dir):

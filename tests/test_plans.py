@@ -65,6 +65,14 @@ def test_file_content_is_unpacked_without_being_shuffled(spark, awkward_dir):
     assert "Exchange" not in plan[: re.search(r"FileScan parquet \[[^\]]*content#", plan).start()]
 
 
+def test_records_are_mended_only_after_their_blocks_are_spread(spark, awkward_dir):
+    landed = inputs.table(spark, awkward_dir, "landed_files")
+    spread = csv_files.spread(csv_files.unpack(deliveries.current(landed), landed))
+    for rows in (csv_files.readable_blocks(landed), csv_files.raw_rows(spread, CALENDAR)):
+        after, _, before = executed_plan(rows).partition("Exchange")
+        assert "zip_with" in after and "zip_with" not in before and "MapInArrow" in before
+
+
 def test_ledger_statistics_shuffle_no_text(spark, awkward_dir, tmp_path):
     with ingest.started_run(inputs.table(spark, awkward_dir, "landed_files"), str(tmp_path)) as run:
         above_blocks = executed_plan(run.ledger_entries(CALENDAR)).partition("InMemoryTableScan")[0]
