@@ -4,11 +4,13 @@ Linked sets differ in few shingles. Hashing shingles into more segments than tha
 leaves some segment equal. More generally a set may spend 0, 1 or 2 probes on each segment, where the second finds
 segments one deletion away, and it misses nothing if it spends one more probe than there can be differences. Each
 set picks the probes with the shortest index lists (Deng, Li, Wen and Feng, "An efficient partition based method
-for exact set similarity joins", VLDB 2015). Candidates are then verified on their words.
+for exact set similarity joins", VLDB 2015). Candidates are then verified on their words. There are segments to
+spare, so a set can do without its empty ones, whose lists grow with the corpus.
 
 Three things keep large groups cheap. Identical texts are one set. Deletions are indexed only for the sets that
 share enough whole segments to have a link at all. And candidates are never listed as pairs: similar sets are put
 on one *shelf*, a set visits the shelves that its probes hit, and shelves are verified in tiles of bounded size.
+The index lists shelves, not sets, so a large group's own lists stay cheaper than those that strangers share.
 Counts are stored before they are joined back, which leaves adaptive execution free to split a crowded list.
 """
 
@@ -77,6 +79,20 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), *, til
     return links.selectExpr("least(node_id, other_id) AS doc_id", "greatest(node_id, other_id) AS other_id")
 
 
+def _without_loners(placements: DataFrame) -> DataFrame:
+    """The placements that share at least ``equal`` segments with any others.
+
+    Most segments have one owner, which an aggregate can name. Counting those spares joining every segment to its list.
+    """
+    keyed = placements.selectExpr("*", "2 * set_id + INT(home) AS placement")
+    segments = keyed.selectExpr("placement", "explode(signatures) AS signature")
+    owners = segments.groupBy("signature").agg(*named(placement="min(placement)", last="max(placement)"))
+    unshared = owners.where("placement = last").selectExpr("placement", "-1 AS leeway")
+    leeway = keyed.selectExpr("placement", "size(signatures) - equal AS leeway").unionByName(unshared)
+    sharing = leeway.groupBy("placement").agg(*named(leeway="sum(leeway)")).where("leeway >= 0").select("placement")
+    return keyed.join(join_side(sharing, "sharing", 32), "placement", "semi").drop("placement")
+
+
 class _Search:
     """The index of a corpus. ``sets`` has one row per distinct text, with a ``set_id`` and its smallest ``doc_id``."""
 
@@ -90,7 +106,7 @@ class _Search:
         wanted = suspects.join(self.sets, "set_id").selectExpr(key, "set_id", "n_shingles")
         found = texts.selectExpr(key, "text").join(join_side(wanted, "suspects", 128), "key")
         self._texts = materialized(found.drop("key").dropDuplicates(["set_id"]), "suspect-texts")
-        self._postings = materialized(self._priced_postings(suspects), "postings")
+        self._postings = materialized(self._meeting_postings(suspects), "postings")
 
     def spanning_links(self) -> DataFrame:
         """Links that connect what all links connect.
@@ -123,7 +139,7 @@ class _Search:
         sets = materialized(signed.groupBy("digest").agg(*smallest), "sets")
 
         copies = join_side(signed.select("set_id").join(sets, "set_id", "anti"), "copies", 32)
-        placements = signed.join(copies, "set_id", "anti").selectExpr("set_id", "inline(placements)")
+        placements = _without_loners(signed.join(copies, "set_id", "anti").selectExpr("set_id", "inline(placements)"))
         segments = placements.selectExpr("set_id", "home", "equal", "explode(signatures) AS signature")
         shared = materialized(segments.groupBy("signature").count().where("count > 1"), "shared-segments")
         suspects = (
@@ -136,8 +152,8 @@ class _Search:
         )
         return sets, materialized(suspects, "popularity")
 
-    def _priced_postings(self, suspects: DataFrame) -> DataFrame:
-        """The postings that can meet a whole segment, with the lengths of their two index lists.
+    def _meeting_postings(self, suspects: DataFrame) -> DataFrame:
+        """The postings that can meet a whole segment.
 
         A list's ``leader`` is its most popular set, which in a group of edited copies is the one nearest the original.
         """
@@ -147,27 +163,28 @@ class _Search:
         standing = "popularity + pmod(xxhash64(set_id), 1048576) / 1048576"
         leader = f"if(count(*) > 1, max_by(set_id, {standing}), NULL)"
         wholes = postings.where("whole").join(suspects, "set_id").groupBy("signature")
-        lists = wholes.agg(*named(wholes="count_if(home)", leader=leader))
-        meeting = materialized(postings.join(materialized(lists, "lists"), "signature"), "meeting-postings")
-        deletions = meeting.where("home AND NOT whole").groupBy("signature").agg(*named(deletions="count(*)"))
-        return meeting.join(materialized(deletions, "deletion-lists"), "signature", "left").fillna({"deletions": 0})
+        return postings.join(materialized(wholes.agg(*named(leader=leader)), "lists"), "signature")
 
     def _pivots(self) -> DataFrame:
         """Each set's ``pivot``: the leader of most of its lists."""
         pivots = self._postings.where("whole").groupBy("set_id").agg(*named(pivot="nvl(mode(leader, true), set_id)"))
         return materialized(pivots, "pivots")
 
-    def _probes(self) -> DataFrame:
-        """The non-empty lists that each set looks up, as a ``signature`` and whether it lists ``whole`` segments.
+    def _probes(self, index: DataFrame) -> DataFrame:
+        """The lists that each set looks up, as a ``signature`` and whether it lists ``whole`` segments.
 
+        A list costs its shelves, less the one that the set itself puts there. Those that cost nothing are left out.
         A segment's second probe is priced together with its first, so the cheapest probes never include it alone.
         """
+        lengths = index.groupBy("signature").agg(*named(wholes="count_if(whole)", deletions="count_if(NOT whole)"))
         lookups = (
             "struct(if(whole, 1, 2) AS level, true AS sought, wholes - INT(whole AND home) AS cost)",
             "struct(2 AS level, false AS sought, if(whole, deletions, NULL) AS cost)",
         )
         return (
-            self._postings.repartition("set_id", "home")
+            self._postings.join(materialized(lengths, "list-lengths"), "signature", "left")
+            .fillna({"wholes": 0, "deletions": 0})
+            .repartition("set_id", "home")
             .selectExpr("set_id", "home", "segment", "probes", "signature", f"inline(array({', '.join(lookups)}))")
             .where("cost IS NOT NULL")
             .selectExpr("*", f"sum(cost) {over(['set_id', 'home', 'segment'], 'level')} AS price")
@@ -177,10 +194,11 @@ class _Search:
         )
 
     def _visits(self, shelves: DataFrame) -> DataFrame:
-        """Each set with each ``shelf`` that its probes hit."""
+        """Each set with its own ``shelf`` and with each that its probes hit."""
         index = self._postings.where("home").join(shelves, "set_id").select("signature", "whole", "shelf").distinct()
-        hits = self._probes().join(materialized(index, "shelf-index"), ["signature", "whole"])
-        return hits.select("set_id", "shelf").distinct()
+        index = materialized(index, "shelf-index")
+        hits = self._probes(index).join(index, ["signature", "whole"])
+        return hits.select("set_id", "shelf").unionByName(shelves).distinct()
 
     def _verified(self, residents: DataFrame, visits: DataFrame, *, spanning: bool) -> DataFrame:
         """The links between each shelf's residents and visitors.

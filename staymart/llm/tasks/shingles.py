@@ -16,6 +16,10 @@ from staymart.tasks.graphs import lowest_connected
 
 _COLUMNS_AT_ONCE = 4096
 
+# Unrelated sets agree in segments that are empty or hold only a stock phrase. Spare segments outnumber those.
+_DIFFERENCES_PER_SPARE = 5
+_LEAST_SPARES = 4
+
 
 class Similarity(NamedTuple):
     """Texts link if their sets of shingles of so many ``words`` have a Jaccard similarity of ``percent`` or more."""
@@ -46,10 +50,11 @@ class _Placements:
 
         sizes, largest = self.set_sizes[self.owners], starts[self.bands + 1] - 1
         partner = np.minimum(sizes, largest)
-        self.segments = largest * (100 - percent) // percent + 1
+        differences = largest * (100 - percent) // percent
+        self.segments = differences + 1 + differences // _DIFFERENCES_PER_SPARE + np.minimum(differences, _LEAST_SPARES)
         # A link leaves at least ``equal`` segments alike, and has fewer than ``probes`` differences to a smaller set.
-        self.equal = self.segments - partner * (100 - percent) // percent
         self.probes = (sizes + partner) * (100 - percent) // (100 + percent) + 1
+        self.equal = self.segments - np.where(self.home, sizes * (100 - percent) // percent, self.probes - 1)
 
         placement, position = unrolled(sizes)
         self.shingles = shingles[running(self.set_sizes)[self.owners][placement] + position]

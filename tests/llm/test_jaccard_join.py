@@ -58,6 +58,30 @@ def test_a_large_group_of_close_copies_takes_linear_work(spark, monkeypatch):
     assert visits == [1499, 0]
 
 
+def test_unrelated_texts_are_not_indexed_for_their_empty_segments(spark):
+    chance = random.Random(12)
+    texts = {number: prose(chance, 30 + number) for number in range(400)}
+    texts[400] = f"{texts[200]} stamp"
+    search = jaccard_join._Search(documents(spark, texts), Similarity(5, 80), jaccard_join.TILE_SETS)
+    assert_same_rows(search._texts.select("text"), [(texts[200],), (texts[400],)])
+
+
+def test_a_large_group_is_not_compared_with_unrelated_pairs(spark, monkeypatch):
+    chance = random.Random(13)
+    original, others = prose(chance, 150), [prose(chance, 150) for _ in range(100)]
+    texts = [f"{original} stamp{number}" for number in range(400)] + others + [f"{text} stamp" for text in others]
+    visits, verify = [], jaccard_join._Search._verified
+
+    def counting(search, residents, visitors, **options):
+        visits.append(visitors.count())
+        return verify(search, residents, visitors, **options)
+
+    monkeypatch.setattr(jaccard_join._Search, "_verified", counting)
+    kept = drop_near_copies(documents(spark, dict(enumerate(texts)))).select("doc_id")
+    assert_same_rows(kept, [(doc_id,) for doc_id in (0, *range(400, 500))])
+    assert visits == [499, 0]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b"), (4, "A b"), (4, "A b"), (4, "other"), (9, "a  B"), (None, "alone"), (5, None), (6, None)]
     found = with_components(frame(spark, "doc_id BIGINT, text STRING", rows)).drop("n_shingles")
