@@ -31,6 +31,9 @@ _CHUNK_BYTES = 4 << 20
 # An archive of up to this many chunks is checked by unpacking it into memory; a larger one takes a pass of its own.
 _CHUNKS_HELD = 8
 
+# Blocks go back to Spark once they hold this many characters, whatever size a single block may have.
+_BATCH_CHARACTERS = 2 << 20
+
 _BLOCK_FIELDS = pa.schema(
     {
         "block_no": pa.int64(),
@@ -58,8 +61,8 @@ def text_blocks(
             for block in _blocks(file, block_size, lookahead, headers_only):
                 owners.append(index)
                 blocks.append(block)
-                size += len(block["text"])
-                if size >= 8 * block_size:
+                size += sum(map(len, (block["header"] or "", block["text"], *block["damaged"])))
+                if size >= _BATCH_CHARACTERS:
                     yield _labelled(labels.take(owners), blocks)
                     owners, blocks, size = [], [], 0
         if blocks:
