@@ -28,6 +28,9 @@ MERGED_COLUMNS = {
     CALENDAR: ("listing_id", "calendar_date", "available", "price", *SNAPSHOT),
 }
 
+# A task sorts this many nights in roughly 200 MB of memory.
+NIGHTS_PER_TASK = 1_500_000
+
 
 @dataclass(frozen=True)
 class MergedById:
@@ -140,18 +143,22 @@ def latest_nights(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/latest_nights", StructType.fromDDL(columns), ["city", "stay_year"])
 
 
-def merge_nights(table: PartitionedTable, calendar: DataFrame) -> None:
-    """Merge cleaned calendar rows into ``latest_nights``. Within a snapshot the cheapest row wins."""
+def merge_nights(table: PartitionedTable, calendar: DataFrame, *, nights_per_task: int = NIGHTS_PER_TASK) -> None:
+    """Merge cleaned calendar rows into ``latest_nights``. Within a snapshot the cheapest row wins.
+
+    One shuffle into ranges of the key brings a night's rows together and also keeps the files few. The ranges are
+    sized by rows, because nights compress so well that a task sized by bytes would have to sort on disk.
+    """
     key = ("city", "stay_year", "listing_id", "calendar_date")
     dated = calendar.dropna(subset=list(CALENDAR.key)).selectExpr("*", "year(calendar_date) AS stay_year")
     incoming = dated.selectExpr(*key, "available", "price", "snapshot_date AS first_seen", "snapshot_date AS last_seen")
-    stored = table.read(partitions_of(incoming, table.partition_by))
+    nights = table.read(partitions_of(incoming, table.partition_by)).unionByName(incoming)
+    tasks = max(table.spark.sparkContext.defaultParallelism, -(-nights.count() // nights_per_task))
     order = "struct(-unix_date(last_seen), isnull(price), price, isnull(available), available)"
-    # Spark sorts to find this minimum, and compares keys far faster if the first one tells them apart.
     merged = (
-        stored.unionByName(incoming)
-        .groupBy(*named(sort_prefix="xxhash64(listing_id) ^ unix_date(calendar_date)"), *key)
+        nights.repartitionByRange(tasks, *key)
+        .groupBy(*key)
         .agg(*named(winner=f"min({order})", first_seen="min(first_seen)", last_seen="max(last_seen)"))
         .select(*key, "winner.available", "winner.price", "first_seen", "last_seen")
     )
-    table.write(clustered(merged, table.partition_by))
+    table.write(merged)

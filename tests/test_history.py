@@ -47,3 +47,25 @@ def test_only_changed_review_text_is_written_and_ties_go_to_the_greatest(spark,
         table.merge(clean(frame(spark, "id STRING, comments STRING, city STRING, snapshot_date DATE", rows), REVIEWS))
     assert_same_rows(table.versions.read().select("id", "comments"), [("0", "a"), ("1", "a"), ("1", "m"), ("1", "z")])
     assert_same_rows(table.read().select("id", "comments", "last_seen"), [("0", "a", FEBRUARY), ("1", "z", FEBRUARY)])
+
+
+def test_nights_are_shuffled_once_into_tasks_of_bounded_size(spark, tmp_path, monkeypatch, capsys):
+    table = merges.latest_nights(spark, str(tmp_path))
+    written, write = [], type(table).write
+    monkeypatch.setattr(type(table), "write", lambda self, rows: (written.append(rows), write(self, rows)))
+    one_listing = spark.range(6000).selectExpr(
+        "'a' AS city",
+        "'resort' AS listing_id",
+        "date_add(DATE '2025-01-01', INT(id % 300)) AS calendar_date",
+        "'true' AS available",
+        "DOUBLE(id) AS price",
+        "DATE '2025-01-01' AS snapshot_date",
+    )
+    merges.merge_nights(table, one_listing)
+    written[0].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+    merges.merge_nights(table, one_listing, nights_per_task=210)
+    assert_same_rows(table.read().select("price"), [(float(price),) for price in range(300)])
+    per_file = table.scan().groupBy("_metadata.file_path").count().collect()
+    assert max(row["count"] for row in per_file) <= 20
