@@ -36,9 +36,11 @@ def publish_all(spark: SparkSession, raw_tables: Mapping[Dataset, DataFrame], wa
     side_by_side(spark, lambda dataset: publish(raw_tables[dataset], dataset, warehouse), raw_tables)
 
 
-def export(raw: DataFrame, dataset: Dataset, folder: str, dialect: Dialect = Dialect.QUOTED) -> CsvTable:
+def export(
+    raw: DataFrame, dataset: Dataset, folder: str, dialect: Dialect = Dialect.QUOTED, *, gzipped: bool = False
+) -> CsvTable:
     """Clean raw rows into CSV files under ``{folder}/{dataset}``, replacing only their snapshots."""
-    table = CsvTable(raw.sparkSession, f"{folder}/{dataset.name}", dataset, dialect)
+    table = CsvTable(raw.sparkSession, f"{folder}/{dataset.name}", dataset, dialect, gzipped)
     table.write(clean(tables.clustered(raw), dataset))
     return table
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.schemas import Dataset, Kind
 from staymart.sources.tables import Partition, PartitionedTable
 
+# A gzipped file cannot be split among readers, so each holds a bounded number of rows.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+
 
 class Dialect(Enum):
     """How fields are quoted. In both dialects an empty field means null."""
@@ -21,12 +24,16 @@ class Dialect(Enum):
 
 @dataclass(frozen=True)
 class CsvTable:
-    """UTF-8 files with a header, in ``{folder}/city=.../snapshot_date=.../``."""
+    """UTF-8 files with a header, in ``{folder}/city=.../snapshot_date=.../``.
+
+    They are written ``gzipped`` on request. Reading takes either kind.
+    """
 
     spark: SparkSession
     folder: str
     dataset: Dataset
     dialect: Dialect = Dialect.QUOTED
+    gzipped: bool = False
 
     @property
     def options(self) -> dict[str, str]:
@@ -63,4 +70,5 @@ class CsvTable:
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.folder, self.dataset.schema, file_format="csv", options=self.options)
+        options = self.options | (_GZIP_OPTIONS if self.gzipped else {})
+        return PartitionedTable(self.spark, self.folder, self.dataset.schema, file_format="csv", options=options)
